@@ -27,6 +27,8 @@ def locate(tables: Tables, name: str) -> str | DataFrame:
     """The path of a table, or its DataFrame if the caller supplied one."""
     if not isinstance(tables, Mapping):
         return f"{str(tables).rstrip('/')}/{name}.parquet"
+    if name not in tables:
+        raise ValueError(f"no source was given for the table {name}")
     source = tables[name]
     return source if isinstance(source, DataFrame) else str(source)
 

@@ -27,14 +27,12 @@ def live_table(spark: SparkSession, output: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output}/live_metrics", LIVE_METRIC)
 
 
-def sales_stream_job(
-    spark: SparkSession, tables: Tables, *, output: str | None = None, interval: str | None = None
-) -> DataFrame:
+def run_sales_stream(spark: SparkSession, tables: Tables, output: str | None, interval: str | None) -> StreamJob:
     """The streaming application: messages in; ``bronze``, ``silver`` and ``live_metrics`` out.
 
     At each trigger the topic is read and parsed once, into bronze. Silver and the live table follow
     bronze's committed files, so they never hold a line that bronze lacks. When one of the three ends,
-    the others are stopped. Returns, per store, what the three outputs hold.
+    the others are stopped.
     """
     with StreamJob(spark, "sales", output, interval) as job:
         job.append_files(message_lines(stream_messages(spark, tables)), "bronze")
@@ -42,9 +40,18 @@ def sales_stream_job(
         if not interval:
             job.wait()
         lines = stream_parquet(spark, job.path("bronze"), BRONZE)
-        live = _keep_live_table(job, lines, stores, _FOLLOW_INTERVAL)
+        _keep_live_table(job, lines, stores, _FOLLOW_INTERVAL)
         job.append_files(enrich(lines, stores, products), "silver", interval=_FOLLOW_INTERVAL)
-    return _summarise_layers(job.read_files("bronze", BRONZE), job.read_files("silver", SILVER), live.read())
+    return job
+
+
+def sales_stream_job(
+    spark: SparkSession, tables: Tables, *, output: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Run the streaming application, and return per store what bronze, silver and the live table hold."""
+    job = run_sales_stream(spark, tables, output, interval)
+    entries = live_table(spark, job.output).read()
+    return _summarise_layers(job.read_files("bronze", BRONZE), job.read_files("silver", SILVER), entries)
 
 
 def live_metrics_upsert_stream(

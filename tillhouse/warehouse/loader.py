@@ -8,7 +8,7 @@ failed at any point is finished by running it again, and a load that succeeded a
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -54,11 +54,23 @@ class CheckedLines:
 class LoadReport:
     """What a load read and wrote, or in ``skipped`` why it wrote nothing."""
 
-    inserted: dict[str, Increment] = field(repr=False)
+    inserted: dict[str, Increment]
     rows_read: int = 0
     rows_kept: int = 0
     rows_rejected: int = 0
     skipped: str | None = None
+    unreadable: bool = False
+
+    def __str__(self) -> str:
+        if self.skipped:
+            return f"nothing loaded: {self.skipped}"
+        inserted = ", ".join(f"{name} {increment.count}" for name, increment in self.inserted.items())
+        return f"{self.rows_read} rows read, {self.rows_kept} kept, {self.rows_rejected} rejected; inserted: {inserted}"
+
+
+def utc_today() -> dt.date:
+    """The load date of a job that runs now."""
+    return dt.datetime.now(dt.timezone.utc).date()
 
 
 def open_gold(spark: SparkSession, tables: Tables, job: str, output: str | None) -> tuple[ParquetWarehouse, AppendTable]:
@@ -88,7 +100,7 @@ def load_gold(
         causes = [line for line in str(error).splitlines() if any(code in line for code in _READ_FAILURES)]
         if not causes:
             raise
-        return _skipped(spark, f"silver is unreadable: {causes[0].lstrip(': ')}")
+        return _skipped(spark, f"silver is unreadable: {causes[0].lstrip(': ')}", unreadable=True)
     if not rows_read:
         return _skipped(spark, "silver is empty")
 
@@ -159,6 +171,8 @@ def quarantine_rejects(lines: CheckedLines, quarantine: AppendTable) -> None:
     quarantine.append(rejects)
 
 
-def _skipped(spark: SparkSession, reason: str) -> LoadReport:
-    log.warning("nothing loaded: %s", reason)
-    return LoadReport({name: Increment(empty_table(spark, STAR[name]), 0) for name in LOADED_TABLES}, skipped=reason)
+def _skipped(spark: SparkSession, reason: str, unreadable: bool = False) -> LoadReport:
+    nothing = {name: Increment(empty_table(spark, STAR[name]), 0) for name in LOADED_TABLES}
+    report = LoadReport(nothing, skipped=reason, unreadable=unreadable)
+    log.warning("%s", report)
+    return report

@@ -22,7 +22,15 @@ from tillhouse.sources.scratch import Scratch, output_folder
 from tillhouse.sources.tables import Tables, is_stream, locate, read_table, read_tables, stream_parquet, stream_table
 from tillhouse.sources.warehouse import ParquetWarehouse
 from tillhouse.streaming.runner import StreamJob
-from tillhouse.warehouse.loader import LOAD_DATE, CheckedLines, check_lines, load_dimensions, open_gold, quarantine_rejects
+from tillhouse.warehouse.loader import (
+    LOAD_DATE,
+    CheckedLines,
+    check_lines,
+    load_dimensions,
+    open_gold,
+    quarantine_rejects,
+    utc_today,
+)
 
 SUMMARY = record(date_key=LONG, store_id=LONG, line_count=LONG, amount=TOTAL, first_load=LONG, last_load=LONG)
 
@@ -84,7 +92,7 @@ def gold_continuous_load_stream(
         def load(batch: DataFrame, number: int) -> None:
             with Scratch(spark) as scratch:
                 lines = check_lines(batch, warehouse, scratch)
-                load_dimensions(lines, warehouse, load_date or dt.datetime.now(dt.timezone.utc).date(), scratch)
+                load_dimensions(lines, warehouse, load_date or utc_today(), scratch)
                 if lines.rejected:
                     quarantine.append(rejected(lines.rows), number)
                 _merge_least_facts(lines, warehouse, scratch)
