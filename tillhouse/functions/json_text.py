@@ -46,7 +46,7 @@ def read_object(text: Column, schema: StructType) -> Column:
 
     Fields may be text, integers, decimals or arrays of structs of integers and decimals.
     """
-    plain = F.when(~text.rlike(_unusual_decimals(schema)), _read_strictly(text, schema))
+    plain = F.when(~_has_unusual_decimal(text, schema), _read_strictly(text, schema))
     return F.coalesce(plain, _read_leniently(text, schema))
 
 
@@ -129,10 +129,15 @@ def _fit(tagged: Column, data_type: DataType) -> Column:
     raise TypeError(f"cannot read a JSON field as {data_type.simpleString()}")
 
 
-def _unusual_decimals(schema: StructType) -> str:
-    """Pattern for a decimal field that is quoted or has an exponent, or an escape that could hide one."""
-    names = "|".join(re.escape(name) for name in _decimal_names(schema))
-    return rf'"(?:(?:{names})"\s*+:\s*+(?:"|[-.\d]++[eE])|\w*+\\u00[3-7])'
+def _has_unusual_decimal(text: Column, schema: StructType) -> Column:
+    """Whether a decimal field is quoted or has an exponent, or an escaped letter could hide such a field.
+
+    One pattern per name is several times faster than one for all, because it begins with a literal.
+    """
+    unusual = text.rlike(r"\\u00[3-7]")
+    for name in _decimal_names(schema):
+        unusual |= text.rlike(rf'{re.escape(name)}"\s*+:\s*+(?:"|[-.\d]++[eE])')
+    return unusual
 
 
 def _decimal_names(schema: StructType) -> list[str]:

@@ -1,6 +1,7 @@
 """From till messages to sales, priced lines and enriched lines. Each step works on streams and tables."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,22 @@ def parse_sales(messages: DataFrame, schema: StructType = SALE) -> DataFrame:
 
     An unreadable message stays, with every field null.
     """
-    # Exploding a one-element array keeps later filters from being pushed down as copies of the parse.
-    sale = F.explode_outer(F.array(read_object(utf8_text(F.col("value")), schema))).alias("sale")
-    sales = messages.select("*", sale).select(
-        *messages.columns, F.col("sale").isNotNull().alias("readable"), "sale.*"
-    )
+    parsed = messages.select("*", computed_once(_sale_in_value(schema)).alias("sale"))
+    sales = parsed.select(*messages.columns, F.col("sale").isNotNull().alias("readable"), "sale.*")
     if "timestamp_utc" not in schema.names:
         return sales
-    sale_time = F.explode_outer(F.array(parse_iso_time(F.col("timestamp_utc"))))
-    return sales.select("*", sale_time.alias("sale_timestamp"))
+    return sales.select("*", computed_once(parse_iso_time(F.col("timestamp_utc"))).alias("sale_timestamp"))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a generator of one row, below which Spark cannot push a filter as a copy of the work."""
+    return F.explode_outer(F.array(value))
+
+
+@cache
+def _sale_in_value(schema: StructType) -> Column:
+    """The expression takes thousands of calls into the JVM to build, so it is built once per schema."""
+    return read_object(utf8_text(F.col("value")), schema)
 
 
 def line_amount(product: Column) -> Column:
