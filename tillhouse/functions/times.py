@@ -1,5 +1,7 @@
 """UTC calendar arithmetic that gives the same answer in every session time zone."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def utc_text(time: Column | str) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
 
 
+def day_start(day: dt.date) -> Column:
+    """The UTC midnight that begins a day, as a constant that a Parquet scan can filter by."""
+    return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
+
+
 def period_number(time: Column | str, seconds: int) -> Column:
     """The number of whole periods of that many seconds from the epoch to ``time``."""
     return F.floor(F.unix_seconds(time) / seconds)

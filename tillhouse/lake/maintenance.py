@@ -33,7 +33,7 @@ def silver_compaction(spark: SparkSession, tables: Tables, *, output: str | None
     """
     dated = read_table(spark, tables, "silver_sales").withColumn("sale_date", utc_date("sale_timestamp"))
     compacted = compacted_silver(spark, output_folder(spark, "compaction", output))
-    compacted.publish(dated.hint("rebalance", "sale_date"))
+    compacted.write(dated.hint("rebalance", "sale_date"))
     return (
         compacted.read()
         .groupBy("sale_date")
@@ -61,7 +61,7 @@ def silver_reenrich(spark: SparkSession, tables: Tables, *, output: str | None =
     """
     rows = reenrich(*read_tables(spark, tables, "silver_sales", "dim_stores", "dim_products"))
     repaired = SnapshotTable(spark, f"{output_folder(spark, 'reenrich', output)}/silver_repaired", rows.schema)
-    repaired.publish(rows)
+    repaired.write(rows)
     return repaired.read().where(F.col("store_changed") | F.col("product_changed"))
 
 

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 def report_metrics(spark: SparkSession, output: str, metrics: Mapping[str, float | None]) -> None:
     """Log the figures and publish them as the table ``metrics`` in a job's output folder."""
     log.info("%s: %s", output, ", ".join(f"{name}={value}" for name, value in metrics.items()))
-    SnapshotTable(spark, f"{output}/metrics", METRIC).publish(literal_table(spark, METRIC, list(metrics.items())))
+    SnapshotTable(spark, f"{output}/metrics", METRIC).write(literal_table(spark, METRIC, list(metrics.items())))
 
 
 def read_metrics(spark: SparkSession, output: str) -> dict[str, float | None]:

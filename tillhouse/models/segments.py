@@ -58,7 +58,7 @@ class SegmentModel:
     def save(self, spark: SparkSession, output: str) -> None:
         """Publish the model as the table ``segment_model`` in an output folder, one row per segment."""
         rows = [(number, centre, self.means, self.deviations) for number, centre in enumerate(self.centres)]
-        _model_table(spark, output).publish(literal_table(spark, _STORED_MODEL, rows))
+        _model_table(spark, output).write(literal_table(spark, _STORED_MODEL, rows))
 
     @classmethod
     def load(cls, spark: SparkSession, output: str) -> "SegmentModel":

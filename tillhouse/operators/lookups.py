@@ -1,4 +1,4 @@
-"""Finding a batch's rows in a large stored table without shuffling that table."""
+"""Joins that leave their large side where it is whenever the other side is known to be small."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import HOUR, period_number
+from tillhouse.sources.scratch import Scratch
 
-# Keys are broadcast as 8-byte hashes, so this bounds a broadcast at 8 MB however long the keys are.
+# Stored size up to which a dimension is broadcast.
+MAX_BROADCAST_BYTES = 16 << 20
+
+# Keys are broadcast as 8-byte hashes, so their number bounds the broadcast however long they are.
 MAX_BROADCAST_KEYS = 1_000_000
 
+_SALTS = 16
 _MAX_LISTED_HOURS = 500
 
 
+def look_up(rows: DataFrame, dimension: DataFrame, *key: str, where: Column | None = None) -> DataFrame:
+    """Add the dimension's other columns to each row, null where its key is null or unknown.
+
+    ``where`` is a further condition on the two sides. A dimension of up to ``MAX_BROADCAST_BYTES`` is
+    broadcast. A larger one is joined under a salt, so that the rows of a hot or null key spread over
+    several tasks also in a stateful stream, where Spark does not split skewed partitions by itself.
+    """
+    if not _is_small(dimension) and not dimension.inputFiles():
+        # A database table has no known size until it is stored as files.
+        dimension = Scratch(dimension.sparkSession).stage(dimension)
+    result = [*rows.columns, *(name for name in dimension.columns if name not in key)]
+    dimension = dimension.withColumnsRenamed({name: f"_their_{name}" for name in key})
+    match = [F.col(name) == F.col(f"_their_{name}") for name in key]
+    if _is_small(dimension):
+        dimension = F.broadcast(dimension)
+    else:
+        rows = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        dimension = dimension.withColumn("_their_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        match.append(F.col("_salt") == F.col("_their_salt"))
+    return rows.join(dimension, match if where is None else [*match, where], "left").select(*result)
+
+
 def narrow_to_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_rows: int) -> DataFrame:
     """A superset of the stored rows whose key occurs in ``wanted``, for an exact join to finish.
 
@@ -27,22 +54,25 @@ def narrow_to_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str], wan
     return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
 
 
-def rows_missing_from(
-    incoming: DataFrame, stored: DataFrame, key: Sequence[str], at_most: int | None = None
-) -> DataFrame:
-    """The incoming rows whose key is not stored yet. Give ``at_most``, their number, if they are staged."""
-    known = stored.select(*key)
-    if at_most is not None:
-        known = narrow_to_keys(known, incoming, key, at_most)
-    return incoming.join(known, list(key), "left_anti").select(*incoming.columns)
+def rows_missing_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows whose key is not among the unique stored keys; no other stored column is read.
 
+    This is an outer join because Spark moves an anti join below a ``distinct``, where it would shuffle
+    every line of a shared card instead of the card once.
+    """
+    joined = incoming.join(stored.select(*key, F.lit(True).alias("_stored")), list(key), "left")
+    return joined.where(F.col("_stored").isNull()).select(*incoming.columns)
+
+
+def near_in_time(batch: DataFrame, time: str, margin_seconds: int = 0, span: Sequence[str] = ()) -> Column:
+    """A filter that keeps at least the stored rows whose ``time`` is within the margin of one in the batch.
 
-def near_in_time(batch: DataFrame, time: str, start: str, end: str, margin_seconds: int = 0) -> Column:
-    """A filter that keeps at least the stored rows whose span comes within the margin of a batch time.
+    For stored rows that last a while, ``span`` names their first and last time instead.
 
-    It is made of plain ranges, which Parquet answers from its statistics. One range per run of hours
-    keeps a single reset till clock from stretching the filter over all history.
+    The filter is made of plain ranges, which Parquet answers from its statistics. One range per run of
+    hours keeps a single reset till clock from stretching it over all history.
     """
+    start, end = span or (time, time)
     hours = batch.select(period_number(time, HOUR)).dropna().distinct().take(_MAX_LISTED_HOURS + 1)
     if len(hours) > _MAX_LISTED_HOURS:
         return F.lit(True)
@@ -55,3 +85,8 @@ def near_in_time(batch: DataFrame, time: str, start: str, end: str, margin_secon
         for first, last in zip(firsts, lasts)
     ]
     return F.expr(" OR ".join(ranges) or "false")
+
+
+def _is_small(table: DataFrame) -> bool:
+    """By the size that ``explain("cost")`` shows, which comes from the table's files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES

@@ -1,9 +1,10 @@
 """The product catalogue over time, from its base rows and a log of unchecked changes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.checks import any_null, any_too_long, first_failure
+from tillhouse.operators.lookups import look_up
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.plans.facts import accepted
 
@@ -43,15 +44,16 @@ def product_versions(products: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def valid_between(first: Column, last: Column) -> Column:
+    """Whether a product version is valid at some time from ``first`` to ``last``."""
+    started = F.col("valid_from").isNull() | (F.col("valid_from") <= last)
+    return started & (F.col("valid_until").isNull() | (first < F.col("valid_until")))
+
+
 def with_product_as_of(lines: DataFrame, versions: DataFrame, time: str) -> DataFrame:
     """Add each line's product attributes as they stood at ``time``, null if the product was unknown."""
-    started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col(time))
-    not_ended = F.col("valid_until").isNull() | (F.col(time) < F.col("valid_until"))
-    same_product = F.col("product_id") == F.col("_product_id")
-    joined = lines.join(
-        versions.withColumnRenamed("product_id", "_product_id"), same_product & started & not_ended, "left"
-    )
-    return joined.select(*lines.columns, *ATTRIBUTES)
+    matched = look_up(lines, versions, "product_id", where=valid_between(F.col(time), F.col(time)))
+    return matched.drop("valid_from", "valid_until")
 
 
 def _states(products: DataFrame, changes: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from tillhouse.functions.checks import any_null, any_too_long, first_failure
 from tillhouse.functions.money import overflows_price
 from tillhouse.functions.times import date_key, utc_date
 from tillhouse.operators.dedup import least_per_key
-from tillhouse.schemas import LINE_KEY, PRICE
+from tillhouse.operators.lookups import look_up
+from tillhouse.schemas import FACT_KEY, LINE_KEY, PRICE
 
 
 def kept_lines(silver: DataFrame) -> DataFrame:
@@ -25,9 +26,8 @@ def with_reject_reason(
     A null store, customer or measure is allowed. Dates and customers are never unknown, because a load
     adds them before the facts.
     """
-    looked_up = lines.join(stores.select("store_id", F.lit(True).alias("_store")), "store_id", "left").join(
-        products.select("product_id", F.lit(True).alias("_product")), "product_id", "left"
-    )
+    placed = look_up(lines, stores.select("store_id", F.lit(True).alias("_store")), "store_id")
+    looked_up = look_up(placed, products.select("product_id", F.lit(True).alias("_product")), "product_id")
     reason = first_failure(
         {
             "null_key": any_null(*LINE_KEY),
@@ -42,6 +42,13 @@ def with_reject_reason(
     return looked_up.select(*lines.columns, reason.alias("reason"))
 
 
+def with_loaded_flag(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``loaded``: whether a line matches one of the distinct ``keys``, the fact key or a part of it."""
+    in_silver = keys.withColumnsRenamed(dict(zip(FACT_KEY, LINE_KEY)))
+    joined = lines.join(in_silver.withColumn("_loaded", F.lit(True)), in_silver.columns, "left")
+    return joined.select(*lines.columns, F.col("_loaded").isNotNull().alias("loaded"))
+
+
 def as_facts(lines: DataFrame) -> DataFrame:
     """Silver lines under the fact table's column names. The amount keeps the lake's wider type."""
     return lines.select(

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.json_text import read_object, utf8_text
 from tillhouse.functions.times import parse_iso_time
+from tillhouse.operators.lookups import look_up
 from tillhouse.schemas import BRONZE, LINE_AMOUNT, SALE, SILVER, TOTAL
 
 
@@ -62,21 +63,18 @@ def sale_lines(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def message_lines(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The bronze lines of the messages. Nothing is filtered: repeats and null fields stay."""
-    return sale_lines(parse_sales(messages), keep)
+    fields = sale_fields("transaction_id", "timestamp_utc", "store_id", "customer_id", "products")
+    return sale_lines(parse_sales(messages, fields), keep)
 
 
 def with_store(rows: DataFrame, stores: DataFrame, *attributes: str) -> DataFrame:
-    """Add attributes of each row's store, null for a null or unknown store.
-
-    There is no broadcast hint on dimension joins: Spark broadcasts a dimension when its measured size is
-    under the session's threshold, and otherwise shuffles and splits the skewed partitions.
-    """
-    return rows.join(stores.select("store_id", *attributes), "store_id", "left")
+    """Add attributes of each row's store, null for a null or unknown store."""
+    return look_up(rows, stores.select("store_id", *attributes), "store_id")
 
 
 def with_product(rows: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
     """Add attributes of each row's product, null for a null or unknown product."""
-    return rows.join(products.select("product_id", *attributes), "product_id", "left")
+    return look_up(rows, products.select("product_id", *attributes), "product_id")
 
 
 def enrich(lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:

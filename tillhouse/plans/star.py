@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total, total_or_zero
+from tillhouse.operators.lookups import look_up
 from tillhouse.schemas import DIMENSIONS, PRIMARY_KEYS, STAR
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Tables, read_table
@@ -19,7 +20,7 @@ def facts_with(spark: SparkSession, tables: Tables, *attributes: str) -> DataFra
     for dimension in DIMENSIONS.values():
         if wanted := [name for name in added if name in STAR[dimension].names]:
             (key,) = PRIMARY_KEYS[dimension]
-            joined = joined.join(read_table(spark, tables, dimension).select(key, *wanted), key, "left")
+            joined = look_up(joined, read_table(spark, tables, dimension).select(key, *wanted), key)
     return joined.select(*facts.columns, *added)
 
 

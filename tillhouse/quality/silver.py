@@ -61,7 +61,7 @@ def gold_rejects(spark: SparkSession, tables: Tables, *, output: str | None = No
     marked = mark_duplicates(silver, LINE_KEY, "repeat")
     checked = with_reject_reason(marked, stores, products, duplicate=F.col("repeat"))
     screened = screened_lines(spark, output_folder(spark, "rejects", output))
-    screened.publish(checked.withColumn("table", F.nvl2("reason", F.lit("quarantine"), F.lit("staging"))))
+    screened.write(checked.withColumn("table", F.nvl2("reason", F.lit("quarantine"), F.lit("staging"))))
     return screened.read().where(F.col("table") == "quarantine").drop("table")
 
 

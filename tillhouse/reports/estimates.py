@@ -30,7 +30,7 @@ def approx_customers_rollup(spark: SparkSession, tables: Tables, *, output: str
         .agg(F.count("*").alias("fact_count"), distinct_sketch("customer_id").alias("customers"))
     )
     stored = SnapshotTable(spark, f"{output_folder(spark, 'sketches', output)}/customer_sketches", sketches.schema)
-    stored.publish(sketches)
+    stored.write(sketches)
     return (
         stored.read()
         .cube("store_id", "month_start")

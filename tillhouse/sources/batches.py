@@ -6,22 +6,28 @@ again is skipped, and no file is ever overwritten or removed. One job writes to
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from tillhouse.operators.ordering import top_per_group
 from tillhouse.schemas import LONG, TEXT, extended
 from tillhouse.sources import folders
 from tillhouse.sources.tables import empty_table
 
-# Every 10th, 100th and 1000th batch also takes in the batches since the last such one, so that a
-# reader opens a few dozen folders however long a stream has run.
+# The number of the batch that holds what a table had before a stream's first batch.
+SEED = -1
+
+# Every 10th, 100th and 1000th upsert also takes in the batches since the last such one, so that a
+# reader opens few folders even after a stream has run for weeks.
 _FOLD_SPANS = (1000, 100, 10, 1)
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """One completed write."""
@@ -32,7 +38,7 @@ class Batch(NamedTuple):
 
 
 class BatchTable:
-    """A folder of numbered batches."""
+    """A folder of numbered batches, which together are the table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -40,30 +46,11 @@ class BatchTable:
         self.schema = schema
         self._partition_by = list(partition_by)
 
-    def batch(self, number: int) -> Batch | None:
-        """The batch of that number, if it was completed."""
-        parent = f"{self.path}/batch={number}"
-        for name in sorted(folders.child_names(self.spark, parent)):
-            if folders.exists(self.spark, f"{parent}/{name}/_SUCCESS"):
-                return Batch(number, name.partition("-")[2], f"{parent}/{name}")
-        return None
-
-    def batches(self, before: int | None = None) -> Iterator[Batch]:
-        """The completed batches, newest first."""
-        return filter(None, map(self.batch, self._numbers(before)))
-
-    def next_number(self) -> int:
-        """The number after that of the newest completed batch."""
-        newest = next(self.batches(), None)
-        return newest.number + 1 if newest else 0
-
-    def exists(self, before: int | None = None) -> bool:
-        """Whether any batch was completed."""
-        return next(self.batches(before), None) is not None
-
-    def write(self, rows: DataFrame, number: int, label: str = "") -> Batch:
-        """Store ``rows`` as that batch, unless it is stored already."""
-        if stored := self.batch(number):
+    def write(self, rows: DataFrame, number: int | None = None, label: str = "") -> Batch:
+        """Store ``rows`` as that batch, by default the next, unless it is stored already."""
+        if number is None:
+            number = self.next_number()
+        elif stored := self._completed(number):
             return stored
         attempt = "-".join(filter(None, [uuid.uuid4().hex[:12], label]))
         folder = f"{self.path}/batch={number}/attempt={attempt}"
@@ -71,69 +58,55 @@ class BatchTable:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return Batch(number, label, folder)
 
-    def scan(self, batches: Sequence[Batch]) -> DataFrame:
-        """The rows of these batches, each with its ``batch`` number."""
-        schema = extended(self.schema, batch=LONG, attempt=TEXT)
-        if batches:
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            rows = reader.parquet(*[batch.folder for batch in batches])
-        else:
-            rows = empty_table(self.spark, schema)
-        return rows.select(*self.schema.names, "batch")
-
-    def _numbers(self, before: int | None) -> list[int]:
-        names = folders.child_names(self.spark, self.path)
-        numbers = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        return sorted((n for n in numbers if before is None or n < before), reverse=True)
-
-
-class SnapshotTable(BatchTable):
-    """A table that is replaced as a whole. Readers see the old version until the new one is complete."""
-
-    def publish(self, rows: DataFrame, number: int | None = None) -> Batch:
-        """Make ``rows`` the table's content."""
-        return self.write(rows, self.next_number() if number is None else number)
-
     def read(self, before: int | None = None) -> DataFrame:
-        """The newest version, or the one that batch ``before`` found."""
-        return self.scan(list(islice(self.batches(before), 1))).drop("batch")
+        """The table as it is now, or as batch ``before`` found it. Later writes do not change the result."""
+        return self.scan(list(self.batches(before))).drop("batch")
 
+    def batches(self, before: int | None = None) -> Iterator[Batch]:
+        """The completed batches that make up the table, newest first."""
+        return filter(None, map(self._completed, self._numbers(before)))
 
-class _GrowingTable(BatchTable):
-    """A table whose content is spread over its batches."""
+    def exists(self, before: int | None = None) -> bool:
+        """Whether any batch was completed."""
+        return next(self.batches(before), None) is not None
 
-    def batches(self, before: int | None = None) -> Iterator[Batch]:
-        """The completed batches that no later one has taken in, newest first."""
-        limit = before
-        for number in self._numbers(before):
-            if (limit is None or number < limit) and (batch := self.batch(number)):
-                limit = _first_folded(number)
-                yield batch
+    def next_number(self) -> int:
+        """The number after that of the newest completed batch."""
+        newest = next(self.batches(), None)
+        return newest.number + 1 if newest else 0
 
-    def _with_folded(self, rows: DataFrame, number: int) -> DataFrame | None:
-        """``rows`` and the batches that this number takes in, or None if it takes in none."""
-        first = _first_folded(number)
-        folded = [batch for batch in self.batches(number) if batch.number >= first] if first < number else []
-        if not folded:
-            return None
-        return self.scan(folded).unionByName(rows.select(*self.schema.names, F.lit(number).alias("batch")))
+    def scan(self, batches: Sequence[Batch]) -> DataFrame:
+        """The rows of these batches, each with its ``batch`` number."""
+        schema = extended(self.schema, batch=LONG)
+        if not batches:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(extended(schema, attempt=TEXT)).option("basePath", self.path)
+        return reader.parquet(*[batch.folder for batch in batches]).select(*schema.names)
 
+    def _completed(self, number: int) -> Batch | None:
+        parent = f"{self.path}/batch={number}"
+        for name in sorted(folders.child_names(self.spark, parent)):
+            if folders.exists(self.spark, f"{parent}/{name}/_SUCCESS"):
+                return Batch(number, name.partition("-")[2], f"{parent}/{name}")
+        return None
 
-class AppendTable(_GrowingTable):
-    """A table that only gains rows."""
+    def _numbers(self, before: int | None) -> Iterable[int]:
+        """Candidates, descending. A stream knows its own number, and so need not list a long history."""
+        if before is not None:
+            return reversed(range(SEED, before))
+        names = folders.child_names(self.spark, self.path)
+        return sorted((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), reverse=True)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add ``rows`` as that batch, by default the next."""
-        number = self.next_number() if number is None else number
-        folded = self._with_folded(rows, number)
-        self.write(rows if folded is None else folded, number)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those that batch ``before`` found."""
-        return self.scan(list(self.batches(before))).drop("batch")
+class SnapshotTable(BatchTable):
+    """A table that each write replaces as a whole. Readers see the old one until the new one is complete."""
+
+    def batches(self, before: int | None = None) -> Iterator[Batch]:
+        """The newest completed batch."""
+        return islice(super().batches(before), 1)
 
 
-class UpsertTable(_GrowingTable):
+class UpsertTable(BatchTable):
     """A table with one row per key, nulls equal. A batch holds only the rows that it changes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
@@ -144,13 +117,18 @@ class UpsertTable(_GrowingTable):
         """Write ``rows``, one per key, over the stored ones; where ``remove`` is true, take the key out."""
         number = self.next_number() if number is None else number
         changes = rows.withColumn("removed", F.lit(False) if remove is None else remove)
-        folded = self._with_folded(changes, number)
-        self.write(changes if folded is None else self._newest(folded), number)
+        first = _first_folded(number)
+        if first < number:
+            folded = self.scan([batch for batch in self.batches(number) if batch.number >= first])
+            this_batch = changes.select(*self.schema.names, F.lit(number).alias("batch"))
+            changes = self._newest(folded.unionByName(this_batch))
+        self.write(changes, number)
 
-    def read(self, before: int | None = None, narrow=None) -> DataFrame:
+    def read(self, before: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` found.
 
-        ``narrow`` may cut the stored rows down, by key columns only, before versions are compared.
+        ``narrow`` may cut the stored rows down, by key columns only, before versions are compared. It is
+        not called while the table is empty.
         """
         batches = list(self.batches(before))
         rows = self.scan(batches)
@@ -160,11 +138,18 @@ class UpsertTable(_GrowingTable):
             rows = self._newest(rows)
         return rows.where(~F.col("removed")).drop("removed", "batch")
 
+    def batches(self, before: int | None = None) -> Iterator[Batch]:
+        """The completed batches that no later one has taken in, newest first."""
+        limit = float("inf")
+        for number in self._numbers(before):
+            if number < limit and (batch := self._completed(number)):
+                limit = _first_folded(number)
+                yield batch
+
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        return top_per_group(versions, self.key, [F.desc("batch")], 1, "_age").drop("_age")
 
 
 def _first_folded(number: int) -> int:
-    """The lowest batch number whose rows the batch of this number holds."""
+    """The lowest batch number whose rows the upsert of this number holds."""
     return number + 1 - next(span for span in _FOLD_SPANS if (number + 1) % span == 0)

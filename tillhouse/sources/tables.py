@@ -54,7 +54,8 @@ def read_tables(spark: SparkSession, tables: Tables, *names: str) -> list[DataFr
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises and removes from joins and unions."""
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).selectExpr(*columns).limit(0)
 
 
 def literal_table(spark: SparkSession, schema: StructType, rows: Sequence[Sequence]) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.operators.lookups import narrow_to_keys, near_in_time
 from tillhouse.operators.ordering import with_predecessor
 from tillhouse.plans.sales import parse_sales, sale_fields, with_store
 from tillhouse.schemas import LONG, TEXT, TIME, extended, record
-from tillhouse.sources.batches import AppendTable, SnapshotTable, UpsertTable
+from tillhouse.sources.batches import SnapshotTable, UpsertTable
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Tables, stream_messages
 from tillhouse.streaming.runner import StreamJob
@@ -46,8 +46,8 @@ def store_silences_stream(
 
         def watch(signs: DataFrame, number: int) -> None:
             remembered = last_signs.read(before=number)
-            last_signs.publish(_last_signs(signs, remembered, silence_seconds), number)
-            opened = last_signs.read().where("alerted").join(remembered, LAST_SIGN.names, "left_anti")
+            last_signs.write(_last_signs(signs, remembered, silence_seconds), number)
+            opened = last_signs.read(number + 1).where("alerted").join(remembered, LAST_SIGN.names, "left_anti")
             changes = _ended_silences(signs, remembered, silence_seconds).unionByName(
                 opened.select("store_id", F.col("last").alias("silent_from"), F.lit(False).alias("withdrawn")),
                 allowMissingColumns=True,
@@ -55,7 +55,8 @@ def store_silences_stream(
             alerts.upsert(changes, number, remove=F.col("withdrawn"))
 
         sales = parse_sales(stream_messages(spark, tables), sale_fields("store_id"))
-        known = sales.join(job.freeze(tables, "dim_stores"), "store_id", "left_semi")
+        stores = job.freeze(tables, "dim_stores").withColumn("known", F.lit(True))
+        known = with_store(sales, stores, "known").where("known")
         job.each_batch(known.select("store_id", "arrived_at"), "silences", watch)
 
     now = last_signs.read().agg(F.max("last")).scalar()
@@ -108,23 +109,25 @@ def card_in_two_cities_stream(
     alert is corrected or withdrawn. Returns all alerts.
     """
     with StreamJob(spark, "card-alerts", output, interval) as job:
-        uses = AppendTable(spark, job.path("card_uses"), CARD_USE)
+        uses = UpsertTable(spark, job.path("card_uses"), CARD_USE, ["sale_timestamp", "customer_id", "msg_offset"])
         alerts = UpsertTable(spark, job.path("card_alerts"), CARD_ALERT, ["msg_offset"])
 
         def compare(batch: DataFrame, number: int) -> None:
-            uses.append(batch, number)
-            rows = batch.withColumn("new", F.lit(True))
-            if uses.exists(before=number):
-                nearby = near_in_time(batch, "sale_timestamp", "sale_timestamp", "sale_timestamp", travel_seconds)
-                stored = narrow_to_keys(uses.read(before=number).where(nearby), batch, ["customer_id"], batch.count())
-                rows = rows.unionByName(stored.withColumn("new", F.lit(False)))
+            def nearby(stored: DataFrame) -> DataFrame:
+                in_reach = near_in_time(batch, "sale_timestamp", travel_seconds)
+                return narrow_to_keys(stored.where(in_reach), batch, ["customer_id"], batch.count())
+
+            uses.upsert(batch, number)
+            earlier = uses.read(number, nearby).withColumn("new", F.lit(False))
+            rows = batch.withColumn("new", F.lit(True)).unionByName(earlier)
             with Scratch(spark) as scratch:
                 paired = with_predecessor(rows, "customer_id", ["sale_timestamp", "msg_offset"], scratch)
                 alerts.upsert(_card_alert_changes(paired, travel_seconds), number, remove=F.col("withdrawn"))
 
         fields = sale_fields("timestamp_utc", "store_id", "customer_id")
-        sales = with_store(parse_sales(stream_messages(spark, tables), fields), job.freeze(tables, "dim_stores"), "city")
-        job.each_batch(sales.select(*CARD_USE.names).dropna(), "card_alerts", compare)
+        sales = parse_sales(stream_messages(spark, tables), fields)
+        placed = with_store(sales, job.freeze(tables, "dim_stores"), "city")
+        job.each_batch(placed.select(*CARD_USE.names).dropna(), "card_alerts", compare)
     return alerts.read()
 
 

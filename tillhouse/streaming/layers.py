@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.checks import any_null, any_of, first_failure
 from tillhouse.functions.money import total
 from tillhouse.functions.times import utc_date
-from tillhouse.plans.catalogue import product_versions, with_product_as_of
+from tillhouse.plans.catalogue import product_versions, valid_between, with_product_as_of
 from tillhouse.plans.facts import accepted, rejected
 from tillhouse.plans.sales import enrich, message_lines, parse_sales, sale_lines, with_store
-from tillhouse.schemas import BRONZE, LONG, MESSAGE, SALE, SALE_PRODUCT, SILVER, TEXT, extended, record
-from tillhouse.sources.batches import AppendTable
+from tillhouse.schemas import BRONZE, MESSAGE, SALE, SALE_PRODUCT, SILVER, TEXT, extended
+from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.tables import Tables, read_tables, stream_messages, stream_table
 from tillhouse.streaming.replay import EVENING, deliveries
 from tillhouse.streaming.runner import StreamJob
@@ -65,12 +65,12 @@ def message_quarantine_stream(
     checked = check_messages(stream_messages(spark, tables))
     checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     with StreamJob(spark, "quarantine", output, interval) as job:
-        sales = AppendTable(spark, job.path("accepted_sales"), checked.drop("value", "reason").schema)
-        refused = AppendTable(spark, job.path("quarantine"), extended(MESSAGE, transaction_id=TEXT, reason=TEXT))
+        sales = BatchTable(spark, job.path("accepted_sales"), checked.drop("value", "reason").schema)
+        refused = BatchTable(spark, job.path("quarantine"), extended(MESSAGE, transaction_id=TEXT, reason=TEXT))
 
         def split(batch: DataFrame, number: int) -> None:
-            sales.append(accepted(batch), number)
-            refused.append(rejected(batch), number)
+            sales.write(accepted(batch), number)
+            refused.write(rejected(batch), number)
 
         job.each_batch(checked, "quarantine", split)
     return refused.read().drop("value")
@@ -119,18 +119,20 @@ def silver_fresh_products_stream(
 ) -> DataFrame:
     """Like :func:`silver_stream`, but with each product as it stood when the line's message arrived.
 
-    Every batch reads the change log anew, so new and changed products need no restart. Returns the
-    lines, each with its ``msg_offset``.
+    Every batch reads the change log anew, so new and changed products need no restart. It meets only the
+    versions that were valid while it arrived, usually one per product. Returns the lines, each with its
+    ``msg_offset``.
     """
     with StreamJob(spark, "fresh-silver", output, interval) as job:
-        schema = StructType(record(msg_offset=LONG).fields + SILVER.fields)
-        silver = AppendTable(spark, job.path("fresh_silver"), schema)
+        stores = job.freeze(tables, "dim_stores")
+        silver = BatchTable(spark, job.path("fresh_silver"), StructType([MESSAGE["msg_offset"], *SILVER]))
 
-        def append(batch: DataFrame, number: int) -> None:
+        def append(messages: DataFrame, number: int) -> None:
+            arrivals = messages.agg(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))).first()
             versions = product_versions(*read_tables(spark, tables, "dim_products", "product_changes"))
-            silver.append(with_product_as_of(batch, versions, "arrived_at"), number)
+            current = versions.where(valid_between(*[F.timestamp_micros(F.lit(time)) for time in arrivals]))
+            lines = with_store(message_lines(messages, ["msg_offset", "arrived_at"]), stores, "store_name", "city")
+            silver.write(with_product_as_of(lines, current, "arrived_at"), number)
 
-        lines = message_lines(stream_messages(spark, tables), keep=["msg_offset", "arrived_at"])
-        placed = with_store(lines, job.freeze(tables, "dim_stores"), "store_name", "city")
-        job.each_batch(placed, "fresh_silver", append)
+        job.each_batch(stream_messages(spark, tables), "fresh_silver", append, cache=False)
     return silver.read()

@@ -11,7 +11,8 @@ from tillhouse.functions.times import MINUTE, more_than_apart
 from tillhouse.plans.live import dashboard_lines, entry_values, merge_entries, newest_entries
 from tillhouse.plans.sales import enrich, message_lines
 from tillhouse.schemas import BRONZE, LIVE_METRIC, SILVER
-from tillhouse.sources.batches import SnapshotTable
+from tillhouse.sources.batches import SEED, SnapshotTable
+from tillhouse.sources.redis_mirror import mirror_to_redis
 from tillhouse.sources.tables import Tables, read_table, stream_messages, stream_parquet
 from tillhouse.streaming.runner import StreamJob
 from tillhouse.streaming.windows import minute_totals
@@ -27,12 +28,14 @@ def live_table(spark: SparkSession, output: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output}/live_metrics", LIVE_METRIC)
 
 
-def run_sales_stream(spark: SparkSession, tables: Tables, output: str | None, interval: str | None) -> StreamJob:
+def run_sales_stream(
+    spark: SparkSession, tables: Tables, output: str | None, interval: str | None, redis_url: str | None = None
+) -> StreamJob:
     """The streaming application: messages in; ``bronze``, ``silver`` and ``live_metrics`` out.
 
     At each trigger the topic is read and parsed once, into bronze. Silver and the live table follow
     bronze's committed files, so they never hold a line that bronze lacks. When one of the three ends,
-    the others are stopped.
+    the others are stopped. With ``redis_url`` the live table is also copied there after each batch.
     """
     with StreamJob(spark, "sales", output, interval) as job:
         job.append_files(message_lines(stream_messages(spark, tables)), "bronze")
@@ -40,7 +43,7 @@ def run_sales_stream(spark: SparkSession, tables: Tables, output: str | None, in
         if not interval:
             job.wait()
         lines = stream_parquet(spark, job.path("bronze"), BRONZE)
-        _keep_live_table(job, lines, stores, _FOLLOW_INTERVAL)
+        _keep_live_table(job, lines, stores, _FOLLOW_INTERVAL, redis_url)
         job.append_files(enrich(lines, stores, products), "silver", interval=_FOLLOW_INTERVAL)
     return job
 
@@ -63,7 +66,7 @@ def live_metrics_upsert_stream(
     """
     with StreamJob(spark, "live-metrics", output, interval) as job:
         lines = message_lines(stream_messages(spark, tables))
-        live_table(spark, job.output).publish(read_table(spark, tables, "live_metrics"), -1)
+        live_table(spark, job.output).write(read_table(spark, tables, "live_metrics"), SEED)
         live = _keep_live_table(job, lines, job.freeze(tables, "dim_stores"))
     return live.read()
 
@@ -95,13 +98,15 @@ def messages_to_dashboard_stream(
 
 
 def _keep_live_table(
-    job: StreamJob, lines: DataFrame, stores: DataFrame, interval: str | None = None
+    job: StreamJob, lines: DataFrame, stores: DataFrame, interval: str | None = None, redis_url: str | None = None
 ) -> SnapshotTable:
     """Start merging each batch's newest minute per store name into the job's live table."""
     live = live_table(job.spark, job.output)
 
     def merge(changed: DataFrame, number: int) -> None:
-        live.publish(merge_entries(live.read(before=number), newest_entries(changed)), number)
+        live.write(merge_entries(live.read(before=number), newest_entries(changed)), number)
+        if redis_url:
+            mirror_to_redis(live.read(before=number + 1), redis_url)
 
     job.each_batch(minute_totals(dashboard_lines(lines, stores), "store_name"), "live_metrics", merge, interval)
     return live

@@ -40,10 +40,9 @@ def deduplicated_totals_stream(
 
         def add(delivered: DataFrame, number: int) -> None:
             gains = _first_deliveries(delivered, regroup=remember is not None).withColumn("new", F.lit(True))
-            if totals.exists(before=number):
-                nearby = near_in_time(gains, "window_start", "window_start", "window_start")
-                gains = gains.unionByName(totals.read(before=number).where(nearby), allowMissingColumns=True)
-            summed = gains.groupBy(*_TOTALS_KEY).agg(
+            stored = totals.read(number, lambda rows: rows.where(near_in_time(gains, "window_start")))
+            parts = gains.unionByName(stored, allowMissingColumns=True)
+            summed = parts.groupBy(*_TOTALS_KEY).agg(
                 F.sum("line_count").alias("line_count"),
                 total("total_sales").alias("total_sales"),
                 F.bool_or("new").alias("changed"),

@@ -67,13 +67,16 @@ class StreamJob:
         """The committed rows of a folder that :meth:`append_files` fills."""
         return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def each_batch(self, rows: DataFrame, name: str, handle: BatchHandler, interval: str | None = None) -> None:
-        """Start passing the new or changed rows of each non-empty batch, and its number, to ``handle``.
+    def each_batch(
+        self, rows: DataFrame, name: str, handle: BatchHandler, interval: str | None = None, cache: bool = True
+    ) -> None:
+        """Start passing the new or changed rows of each batch, and its number, to ``handle``.
 
-        A batch is computed once however often it is used. After a crash the last one is passed again.
+        After a crash the last batch is passed again. With ``cache``, which a stream with state needs, a
+        batch is computed once however often it is used, and an empty one is skipped.
         """
 
-        def process(batch: DataFrame, number: int) -> None:
+        def handle_cached(batch: DataFrame, number: int) -> None:
             batch.persist()
             try:
                 # Counting, unlike isEmpty, runs every partition, which each state store needs to commit.
@@ -82,7 +85,8 @@ class StreamJob:
             finally:
                 batch.unpersist()
 
-        self._start(rows.writeStream.outputMode("update").foreachBatch(process), name, interval)
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle_cached if cache else handle)
+        self._start(writer, name, interval)
 
     def upsert(self, rows: DataFrame, table: str, key: Sequence[str]) -> UpsertTable:
         """Start writing each batch's changed rows over their earlier values."""

@@ -16,7 +16,7 @@ from tillhouse.operators.lookups import near_in_time
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.plans.sales import message_lines, parse_sales, sale_fields, with_product, with_store
 from tillhouse.schemas import BRONZE, INT, LONG, TEXT, TIME, TOTAL, record
-from tillhouse.sources.batches import AppendTable, UpsertTable
+from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.tables import Tables, stream_messages
 from tillhouse.streaming.replay import EVENING, MIDDAY, deliveries
 from tillhouse.streaming.runner import StreamJob
@@ -68,18 +68,16 @@ def live_totals_update_feed(
     A stored log is replayed with one trigger per span between ``cuts``.
     """
     job = StreamJob(spark, "totals-feed", output, interval)
-    feed = AppendTable(spark, job.path("totals_feed"), FEED)
+    feed = UpsertTable(spark, job.path("totals_feed"), FEED, [*STORE_MINUTE, "trigger_number"])
 
     def publish(touched: DataFrame, number: int) -> None:
         key = F.struct(*STORE_MINUTE).alias("key")
-        earlier = feed.read(before=number)
-        if feed.exists(before=number):
-            earlier = earlier.where(near_in_time(touched, "window_start", "window_start", "window_start"))
+        earlier = feed.read(number, lambda rows: rows.where(near_in_time(touched, "window_start")))
         last = earlier.groupBy(key).agg(F.max(F.struct("trigger_number", "total_sales")).alias("last"))
         compared = touched.select("*", key).join(last, "key", "left")
         changed = compared.where("last IS NULL OR last.total_sales IS DISTINCT FROM total_sales")
         stamps = {"trigger_number": F.lit(number).cast("long"), "previous_total": F.col("last.total_sales")}
-        feed.append(changed.withColumns(stamps), number)
+        feed.upsert(changed.withColumns(stamps), number)
 
     stores = job.freeze(tables, "dim_stores")
     for messages in deliveries(job, tables, cuts):
@@ -163,7 +161,7 @@ def hourly_top_products_stream(
 
         def refresh(changed: DataFrame, number: int) -> None:
             totals.upsert(changed, number)
-            touched = totals.read().where(near_in_time(changed, "hour_start", "hour_start", "hour_start"))
+            touched = totals.read(number + 1, lambda rows: rows.where(near_in_time(changed, "hour_start")))
             best = top_per_group(touched, ["hour_start"], [F.desc("amount"), "product_id"], top, "product_rank")
             board.upsert(with_product(best, products, "product_name"), number)
 

@@ -39,13 +39,12 @@ def customer_visits_stream(
         visits = UpsertTable(spark, job.path("visits"), VISIT, [*_VISITOR, "visit_start", "visit_end"])
 
         def extend(batch: DataFrame, number: int) -> None:
-            pieces = _pieces(batch, gap_seconds).withColumn("stored", F.lit(False))
-            if visits.exists(before=number):
-                nearby = near_in_time(batch, "sale_timestamp", "visit_start", "visit_end", gap_seconds)
-                stored = visits.read(
-                    number, lambda rows: narrow_to_keys(rows.where(nearby), batch, _VISITOR, batch.count())
-                )
-                pieces = pieces.unionByName(stored.withColumn("stored", F.lit(True)))
+            def nearby(rows: DataFrame) -> DataFrame:
+                in_reach = near_in_time(batch, "sale_timestamp", gap_seconds, ["visit_start", "visit_end"])
+                return narrow_to_keys(rows.where(in_reach), batch, _VISITOR, batch.count())
+
+            stored = visits.read(number, nearby).withColumn("stored", F.lit(True))
+            pieces = _pieces(batch, gap_seconds).withColumn("stored", F.lit(False)).unionByName(stored)
             visits.upsert(_visit_changes(pieces, gap_seconds), number, remove=F.col("replaced"))
 
         job.each_batch(lines.select(*_VISITOR, "sale_timestamp", "line_item_total"), "visits", extend)

@@ -17,5 +17,5 @@ def wide_sales_export(spark: SparkSession, tables: Tables, *, output: str | None
     """
     wide = facts_with(spark, tables, *[name for table in DIMENSIONS.values() for name in STAR[table].names])
     published = SnapshotTable(spark, f"{output_folder(spark, 'export', output)}/wide_sales", wide.schema)
-    published.publish(wide)
+    published.write(wide)
     return published.read()

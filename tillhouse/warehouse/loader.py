@@ -15,10 +15,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookups import rows_missing_from
-from tillhouse.plans.facts import accepted_facts, customer_rows, date_rows, kept_lines, rejected, with_reject_reason
-from tillhouse.schemas import FACT_KEY, PRIMARY_KEYS, REJECTED_LINE, STAR
-from tillhouse.sources.batches import AppendTable
+from tillhouse.functions.times import day_start
+from tillhouse.operators.lookups import narrow_to_keys, rows_missing_from
+from tillhouse.plans.facts import (
+    accepted_facts,
+    as_facts,
+    customer_rows,
+    date_rows,
+    kept_lines,
+    rejected,
+    with_loaded_flag,
+    with_reject_reason,
+)
+from tillhouse.schemas import FACT_KEY, PRIMARY_KEYS, REJECTED_LINE, SILVER, STAR
+from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.scratch import Scratch, output_folder
 from tillhouse.sources.tables import Tables, empty_table, read_table
 from tillhouse.sources.warehouse import ParquetWarehouse, Warehouse
@@ -34,8 +44,8 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Increment:
-    """The rows that one step added to a table."""
+class CountedRows:
+    """Staged rows and their number."""
 
     rows: DataFrame
     count: int
@@ -43,18 +53,21 @@ class Increment:
 
 @dataclass(frozen=True)
 class CheckedLines:
-    """Staged silver lines with their reject ``reason``."""
+    """Silver lines, judged once for all the steps of a load."""
 
-    rows: DataFrame
-    count: int
-    rejected: int
+    sightings: CountedRows
+    """``sale_timestamp`` and ``customer_id`` of every line, for the dimensions."""
+    rejects: CountedRows
+    """The lines that break a constraint, with the ``reason``."""
+    new_facts: CountedRows
+    """The other lines as facts, except those that are loaded already."""
 
 
 @dataclass(frozen=True)
 class LoadReport:
     """What a load read and wrote, or in ``skipped`` why it wrote nothing."""
 
-    inserted: dict[str, Increment]
+    inserted: dict[str, CountedRows]
     rows_read: int = 0
     rows_kept: int = 0
     rows_rejected: int = 0
@@ -73,28 +86,39 @@ def utc_today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
-def open_gold(spark: SparkSession, tables: Tables, job: str, output: str | None) -> tuple[ParquetWarehouse, AppendTable]:
+def open_gold(spark: SparkSession, tables: Tables, job: str, output: str | None) -> tuple[ParquetWarehouse, BatchTable]:
     """A job's copy of the warehouse in ``tables``, and the quarantine for the lines that it refuses."""
     folder = output_folder(spark, job, output)
     return ParquetWarehouse(spark, f"{folder}/gold", base=tables), line_quarantine(spark, folder)
 
 
-def line_quarantine(spark: SparkSession, folder: str) -> AppendTable:
+def line_quarantine(spark: SparkSession, folder: str) -> BatchTable:
     """The rejected silver lines in an output folder."""
-    return AppendTable(spark, f"{folder}/rejected_lines", REJECTED_LINE)
+    return BatchTable(spark, f"{folder}/rejected_lines", REJECTED_LINE)
+
+
+def row_counts(warehouse: Warehouse) -> dict[str, int]:
+    """The size of each table that a load adds to."""
+    return {name: warehouse.read(name).count() for name in LOADED_TABLES}
 
 
 def load_gold(
-    spark: SparkSession, tables: Tables, warehouse: Warehouse, quarantine: AppendTable, load_date: dt.date
+    spark: SparkSession,
+    tables: Tables,
+    warehouse: Warehouse,
+    quarantine: BatchTable,
+    load_date: dt.date,
+    since: dt.date | None = None,
 ) -> LoadReport:
     """Deduplicate ``silver_sales``, then append its new dates, customers and facts, in that order.
 
     Lines that break a constraint go to the quarantine. If silver is empty or unreadable, nothing is
-    written and the report says why.
+    written and the report says why. With ``since``, only lines sold from that UTC date on are read.
     """
-    scratch = Scratch(spark)
     try:
         silver = read_table(spark, tables, "silver_sales")
+        if since:
+            silver = silver.where(F.col("sale_timestamp") >= day_start(since))
         rows_read = silver.count()
     except (PySparkException, Py4JJavaError) as error:
         causes = [line for line in str(error).splitlines() if any(code in line for code in _READ_FAILURES)]
@@ -102,77 +126,89 @@ def load_gold(
             raise
         return _skipped(spark, f"silver is unreadable: {causes[0].lstrip(': ')}", unreadable=True)
     if not rows_read:
-        return _skipped(spark, "silver is empty")
+        return _skipped(spark, f"silver has no sale since {since}" if since else "silver is empty")
 
-    lines = check_lines(kept_lines(silver), warehouse, scratch)
-    log.info("silver: %d rows read, %d kept, %d of them rejected", rows_read, lines.count, lines.rejected)
+    scratch = Scratch(spark)
+    loaded = loaded_keys(warehouse.read("fact_sales"), silver, rows_read)
+    lines = check_lines(kept_lines(silver), loaded, warehouse, scratch)
     inserted = load_dimensions(lines, warehouse, load_date, scratch)
-    inserted["fact_sales"] = load_facts(lines, warehouse, quarantine, scratch)
-    return LoadReport(inserted, rows_read, lines.count, lines.rejected)
+    inserted["fact_sales"] = load_facts(lines, warehouse, quarantine)
+    report = LoadReport(inserted, rows_read, lines.sightings.count, lines.rejects.count)
+    log.info("%s", report)
+    return report
+
 
+def loaded_keys(facts: DataFrame, silver: DataFrame, silver_rows: int, key: Sequence[str] = FACT_KEY) -> DataFrame:
+    """The distinct keys of the facts that these silver rows could match; no other column is read."""
+    keys = narrow_to_keys(facts.select(*key), as_facts(silver), key, silver_rows)
+    return keys if tuple(key) == FACT_KEY else keys.distinct()
 
-def check_lines(lines: DataFrame, warehouse: Warehouse, scratch: Scratch) -> CheckedLines:
-    """Judge the lines against the warehouse's constraints, once, for all the steps of a load."""
-    checked = with_reject_reason(lines, warehouse.read("dim_stores"), warehouse.read("dim_products"))
-    staged, counts = scratch.stage_measured(checked, F.array(F.count("*"), F.count("reason")))
-    return CheckedLines(staged, *counts)
+
+def check_lines(lines: DataFrame, loaded: DataFrame, warehouse: Warehouse, scratch: Scratch) -> CheckedLines:
+    """Judge the lines against the ``loaded`` keys and the warehouse's constraints, in one pass.
+
+    Deduplicated lines are partitioned by their key already, so they meet the loaded keys without a second
+    shuffle. The verdicts are staged, so a task that is retried later never reads a table that is being
+    written. Most lines were loaded by earlier runs, and of those only time and customer are staged.
+    """
+    stores, products = warehouse.read("dim_stores"), warehouse.read("dim_products")
+    checked = with_reject_reason(with_loaded_flag(lines, loaded), stores, products)
+    sighting = ["sale_timestamp", "customer_id"]
+    is_valid, is_loaded = F.col("reason").isNull(), F.col("loaded")
+    slimmed = {name: F.when(~(is_valid & is_loaded), F.col(name)) for name in SILVER.names if name not in sighting}
+    staged, (count, rejects, new) = scratch.stage_measured(
+        checked.withColumns(slimmed), F.array(F.count("*"), F.count("reason"), F.count_if(is_valid & ~is_loaded))
+    )
+    return CheckedLines(
+        CountedRows(staged.select(*sighting), count),
+        CountedRows(rejected(staged).drop("loaded"), rejects),
+        CountedRows(accepted_facts(staged.where(~is_loaded)), new),
+    )
 
 
 def load_dimensions(
     lines: CheckedLines, warehouse: Warehouse, load_date: dt.date, scratch: Scratch
-) -> dict[str, Increment]:
+) -> dict[str, CountedRows]:
     """Append the new dates and then the new customers of all lines, rejected ones included."""
-    candidates = {"dim_date": date_rows(lines.rows), "dim_customers": customer_rows(lines.rows, load_date)}
-    return {name: append_missing(warehouse, name, rows, scratch, lines.count) for name, rows in candidates.items()}
+    seen = lines.sightings.rows
+    candidates = {"dim_date": date_rows(seen), "dim_customers": customer_rows(seen, load_date)}
+    return {name: append_missing(warehouse, name, rows, scratch) for name, rows in candidates.items()}
 
 
-def load_facts(
-    lines: CheckedLines,
-    warehouse: Warehouse,
-    quarantine: AppendTable,
-    scratch: Scratch,
-    match: Sequence[str] = FACT_KEY,
-) -> Increment:
-    """Quarantine the rejected lines, and append the others unless a stored fact agrees on ``match``."""
+def load_facts(lines: CheckedLines, warehouse: Warehouse, quarantine: BatchTable) -> CountedRows:
+    """Quarantine the rejected lines and append the new facts."""
     quarantine_rejects(lines, quarantine)
-    return append_missing(warehouse, "fact_sales", accepted_facts(lines.rows), scratch, lines.count, match)
+    return append_new(warehouse, "fact_sales", lines.new_facts)
 
 
-def append_missing(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    scratch: Scratch,
-    at_most: int | None = None,
-    match: Sequence[str] | None = None,
-) -> Increment:
-    """Append the rows, ``at_most`` in number, whose key the table lacks; with none, do not write at all.
-
-    Only the table's key columns are read. The new rows are staged first, so that a task that is retried
-    during the append does not look for them in a table that is being written.
-    """
-    missing = rows_missing_from(rows, warehouse.read(name), match or PRIMARY_KEYS[name], at_most)
-    increment = Increment(*scratch.stage_counted(missing))
-    if increment.count:
-        warehouse.append(name, increment.rows)
-    log.info("%s: %d rows inserted", name, increment.count)
-    return increment
+def append_missing(warehouse: Warehouse, name: str, rows: DataFrame, scratch: Scratch) -> CountedRows:
+    """Append those of the rows, one per key, whose key the table lacks."""
+    missing = rows_missing_from(rows, warehouse.read(name), PRIMARY_KEYS[name])
+    return append_new(warehouse, name, CountedRows(*scratch.stage_counted(missing)))
+
+
+def append_new(warehouse: Warehouse, name: str, new: CountedRows) -> CountedRows:
+    """Append rows that the table lacks and report their number; with none, do not write at all."""
+    if new.count:
+        warehouse.append(name, new.rows)
+    log.info("%s: %d rows inserted", name, new.count)
+    return new
 
 
-def quarantine_rejects(lines: CheckedLines, quarantine: AppendTable) -> None:
+def quarantine_rejects(lines: CheckedLines, quarantine: BatchTable) -> None:
     """Add the rejected lines that no earlier load has quarantined."""
-    if not lines.rejected:
+    if not lines.rejects.count:
         return
-    rejects = rejected(lines.rows)
+    rejects = lines.rejects.rows
     if quarantine.exists():
         rejects = rejects.subtract(quarantine.read())
         if rejects.isEmpty():
             return
-    quarantine.append(rejects)
+    quarantine.write(rejects)
 
 
 def _skipped(spark: SparkSession, reason: str, unreadable: bool = False) -> LoadReport:
-    nothing = {name: Increment(empty_table(spark, STAR[name]), 0) for name in LOADED_TABLES}
+    nothing = {name: CountedRows(empty_table(spark, STAR[name]), 0) for name in LOADED_TABLES}
     report = LoadReport(nothing, skipped=reason, unreadable=unreadable)
     log.warning("%s", report)
     return report

@@ -10,23 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_or_zero
-from tillhouse.functions.times import date_key, utc_date
+from tillhouse.functions.times import day_start
 from tillhouse.operators.dedup import least_per_key
 from tillhouse.operators.lookups import narrow_to_keys, rows_missing_from
 from tillhouse.plans.catalogue import ATTRIBUTES, check_changes, current_products
 from tillhouse.plans.facts import accepted_facts, kept_lines, rejected, with_reject_reason
 from tillhouse.schemas import FACT_KEY, LINE_KEY, LONG, REJECTED_LINE, SILVER, STAR, TOTAL, record
 from tillhouse.sources import folders
-from tillhouse.sources.batches import AppendTable, BatchTable, SnapshotTable, UpsertTable
+from tillhouse.sources.batches import BatchTable, SnapshotTable, UpsertTable
 from tillhouse.sources.scratch import Scratch, output_folder
 from tillhouse.sources.tables import Tables, is_stream, locate, read_table, read_tables, stream_parquet, stream_table
 from tillhouse.sources.warehouse import ParquetWarehouse
 from tillhouse.streaming.runner import StreamJob
 from tillhouse.warehouse.loader import (
     LOAD_DATE,
-    CheckedLines,
+    CountedRows,
     check_lines,
     load_dimensions,
+    loaded_keys,
     open_gold,
     quarantine_rejects,
     utc_today,
@@ -42,8 +43,8 @@ def fact_sales_restate(
     tables: Tables,
     *,
     output: str | None = None,
-    first_date_key: int = 20250201,
-    last_date_key: int = 20250228,
+    first_day: dt.date = dt.date(2025, 2, 1),
+    last_day: dt.date = dt.date(2025, 2, 28),
     load_date: dt.date = LOAD_DATE,
 ) -> DataFrame:
     """Replace the facts of a period, both ends included, with a fresh load from silver; return them.
@@ -53,19 +54,23 @@ def fact_sales_restate(
     """
     warehouse, quarantine = open_gold(spark, tables, "restate", output)
     silver = read_table(spark, tables, "silver_sales")
-    sold_on = date_key(utc_date("sale_timestamp"))
-    in_period = F.col("date_key").between(first_date_key, last_date_key)
-    # A key keeps its earliest line. So later lines never matter, and of earlier ones only the key does.
-    candidates = silver.where(sold_on.between(first_date_key, last_date_key))
-    earlier = silver.where(sold_on < first_date_key).select(F.struct(*LINE_KEY).alias("earlier_key"))
-    kept = kept_lines(candidates).join(earlier, F.struct(*LINE_KEY) == F.col("earlier_key"), "left_anti")
+    start, end = day_start(first_day), day_start(last_day + dt.timedelta(days=1))
+    period = [int(f"{day:%Y%m%d}") for day in (first_day, last_day)]
+    in_period = F.col("date_key").between(*period)
+
+    # A key keeps its earliest line. So later lines never matter, and of earlier ones only key and time do.
+    sold = F.col("sale_timestamp")
+    candidates = silver.where((sold >= start) & (sold < end))
+    count = candidates.count()
+    earlier = narrow_to_keys(silver.where(sold < start).select(*LINE_KEY, sold), candidates, LINE_KEY, count)
+    kept = kept_lines(candidates.unionByName(earlier, allowMissingColumns=True)).where(sold >= start)
+
+    outside = warehouse.read("fact_sales").where(F.col("date_key").isNull() | ~in_period)
     with Scratch(spark) as scratch:
-        lines = check_lines(kept, warehouse, scratch)
+        lines = check_lines(kept, loaded_keys(outside, candidates, count), warehouse, scratch)
         load_dimensions(lines, warehouse, load_date, scratch)
         quarantine_rejects(lines, quarantine)
-        outside = warehouse.read("fact_sales").where(F.col("date_key").isNull() | ~in_period)
-        fresh = rows_missing_from(accepted_facts(lines.rows), outside, FACT_KEY, lines.count)
-        warehouse.restate_facts(first_date_key, last_date_key, fresh)
+        warehouse.restate_facts(*period, lines.new_facts.rows)
     return warehouse.read("fact_sales").where(in_period)
 
 
@@ -87,17 +92,18 @@ def gold_continuous_load_stream(
     """
     with StreamJob(spark, "continuous-load", output, interval) as job:
         warehouse, _ = open_gold(spark, tables, "continuous-load", job.output)
-        quarantine = AppendTable(spark, job.path("rejected_stream_lines"), REJECTED_LINE)
+        quarantine = BatchTable(spark, job.path("rejected_stream_lines"), REJECTED_LINE)
 
         def load(batch: DataFrame, number: int) -> None:
             with Scratch(spark) as scratch:
-                lines = check_lines(batch, warehouse, scratch)
+                settled = loaded_keys(warehouse.settled_facts(), batch, batch.count())
+                lines = check_lines(batch, settled, warehouse, scratch)
                 load_dimensions(lines, warehouse, load_date or utc_today(), scratch)
-                if lines.rejected:
-                    quarantine.append(rejected(lines.rows), number)
-                _merge_least_facts(lines, warehouse, scratch)
+                if lines.rejects.count:
+                    quarantine.write(lines.rejects.rows, number)
+                _merge_least_facts(lines.new_facts, warehouse, scratch)
 
-        job.each_batch(_silver_batches(job, tables, backlog_batches), "gold", load)
+        job.each_batch(_silver_batches(job, tables, backlog_batches), "gold", load, cache=False)
     return warehouse.merged_facts()
 
 
@@ -108,17 +114,15 @@ def _silver_batches(job: StreamJob, tables: Tables, batches: int) -> DataFrame:
     silver, source = read_table(job.spark, tables, "silver_sales"), locate(tables, "silver_sales")
     files = len(silver.inputFiles())
     if isinstance(source, DataFrame) or folders.is_file(job.spark, source):
-        parts = BatchTable(job.spark, job.path("backlog"), SILVER)
-        source, files = parts.write(silver.repartition(batches, *LINE_KEY), 0).folder, batches
+        files = batches * job.spark.sparkContext.defaultParallelism
+        source = BatchTable(job.spark, job.path("backlog"), SILVER).write(silver.repartition(files), 0).folder
     return stream_parquet(job.spark, source, SILVER, maxFilesPerTrigger=max(1, math.ceil(files / batches)))
 
 
-def _merge_least_facts(lines: CheckedLines, warehouse: ParquetWarehouse, scratch: Scratch) -> None:
-    """Write the batch's facts that are neither settled nor beaten or equalled by an earlier merge."""
-    facts = accepted_facts(lines.rows)
-    rivals = warehouse.merged_facts(lambda stored: narrow_to_keys(stored, facts, FACT_KEY, lines.count))
-    unsettled = rows_missing_from(facts, warehouse.settled_facts(), FACT_KEY, lines.count)
-    contest = unsettled.withColumn("new", F.lit(True)).unionByName(rivals.withColumn("new", F.lit(False)))
+def _merge_least_facts(unsettled: CountedRows, warehouse: ParquetWarehouse, scratch: Scratch) -> None:
+    """Write the least of a batch's facts per key, unless an earlier merge beats or equals it."""
+    rivals = warehouse.merged_facts(lambda stored: narrow_to_keys(stored, unsettled.rows, FACT_KEY, unsettled.count))
+    contest = unsettled.rows.withColumn("new", F.lit(True)).unionByName(rivals.withColumn("new", F.lit(False)))
     winners, count = scratch.stage_counted(least_per_key(contest, FACT_KEY).where("new"))
     if count:
         warehouse.merge_facts(winners)
@@ -176,9 +180,9 @@ def dim_products_upsert(spark: SparkSession, tables: Tables, *, output: str | No
     products, changes = read_tables(spark, tables, "dim_products", "product_changes")
     folder = output_folder(spark, "product-upsert", output)
     refused = rejected(check_changes(changes))
-    SnapshotTable(spark, f"{folder}/rejected_changes", refused.schema).publish(refused)
+    SnapshotTable(spark, f"{folder}/rejected_changes", refused.schema).write(refused)
     dimension = SnapshotTable(spark, f"{folder}/dim_products", STAR["dim_products"])
-    dimension.publish(current_products(products, changes))
+    dimension.write(current_products(products, changes))
 
     before = products.select("product_id", F.struct(*ATTRIBUTES).alias("before"))
     action = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != F.struct(*ATTRIBUTES), "updated")

@@ -2,16 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.checks import any_null, any_too_long
-from tillhouse.operators.dedup import least_per_key
 from tillhouse.schemas import PRIMARY_KEYS, STAR, TEXT_LIMITS
 from tillhouse.sources.scratch import Scratch, output_folder
 from tillhouse.sources.tables import Tables, read_tables
 from tillhouse.sources.warehouse import ParquetWarehouse, Warehouse
-from tillhouse.warehouse.loader import append_missing
+from tillhouse.warehouse.loader import CountedRows, append_new
 
 
 def set_up_warehouse(warehouse: Warehouse, stores: DataFrame, products: DataFrame) -> dict[str, int]:
@@ -20,15 +19,8 @@ def set_up_warehouse(warehouse: Warehouse, stores: DataFrame, products: DataFram
     A row with a null or repeated key or with overlong text is refused. Returns the refusals per table.
     """
     warehouse.create()
-    refused = {}
-    with Scratch(stores.sparkSession) as scratch:
-        for name, rows in {"dim_stores": stores, "dim_products": products}.items():
-            key = PRIMARY_KEYS[name]
-            broken = any_null(*key) | any_too_long(*[column for column in rows.columns if column in TEXT_LIMITS])
-            valid = least_per_key(rows.where(~broken), key)
-            refused[name] = rows.count() - valid.count()
-            append_missing(warehouse, name, valid, scratch)
-    return refused
+    given = {"dim_stores": stores, "dim_products": products}
+    return {name: _seed(warehouse, name, rows) for name, rows in given.items()}
 
 
 def warehouse_init(spark: SparkSession, tables: Tables, *, output: str | None = None) -> DataFrame:
@@ -50,3 +42,17 @@ def warehouse_init(spark: SparkSession, tables: Tables, *, output: str | None =
         for name in STAR
     ]
     return reduce(DataFrame.unionByName, descriptions)
+
+
+def _seed(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
+    """Append the valid rows that a dimension lacks, and return the number of invalid ones."""
+    (key,) = PRIMARY_KEYS[name]
+    broken = any_null(key) | any_too_long(*[column for column in rows.columns if column in TEXT_LIMITS])
+    repeated = F.row_number().over(Window.partitionBy(key).orderBy(broken, *rows.columns)) > 1
+    stored = warehouse.read(name).select(key, F.lit(True).alias("stored"))
+    checked = rows.withColumn("refused", broken | repeated).join(stored, key, "left")
+    is_new = ~F.col("refused") & F.col("stored").isNull()
+    with Scratch(rows.sparkSession) as scratch:
+        staged, (new, refused) = scratch.stage_measured(checked, F.array(F.count_if(is_new), F.count_if("refused")))
+        append_new(warehouse, name, CountedRows(staged.where(is_new).select(*rows.columns), new))
+    return refused
