@@ -5,6 +5,7 @@ import ast
 import datetime as dt
 import inspect
 import logging
+import time
 from collections.abc import Sequence
 from pathlib import Path
 from typing import get_args
@@ -14,7 +15,8 @@ from pyspark.sql import SparkSession
 from tillhouse.jobs import JOBS
 from tillhouse.reports.dashboard import dashboard_kpis, dashboard_store_ranking
 from tillhouse.schemas import TABLES
-from tillhouse.session import build_session
+from tillhouse.session import build_session, local_settings
+from tillhouse.sources.catalog import CatalogWarehouse
 from tillhouse.sources.database import open_database
 from tillhouse.sources.tables import locate, read_tables
 from tillhouse.sources.topic import SALES_TOPIC, kafka_messages
@@ -42,7 +44,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _init(args: argparse.Namespace) -> None:
     """Create the star schema in --warehouse and add the stores and products of --data or --table."""
-    spark = build_session()
+    spark = _session(args, "init")
     given = read_tables(spark, _files(args), "dim_stores", "dim_products")
     for name, count in set_up_warehouse(_warehouse(spark, args), *given).items():
         print(f"{name}: {count} rows refused")
@@ -50,25 +52,29 @@ def _init(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Stream messages into the bronze, silver and live tables of --lake, every 60 seconds."""
-    spark = build_session()
-    run_sales_stream(spark, _tables(spark, args), args.lake, None if args.once else LIVE_INTERVAL)
+    spark = _session(args, "stream")
+    run_sales_stream(spark, _tables(spark, args), args.lake, None if args.once else LIVE_INTERVAL, args.redis)
 
 
 def _load(args: argparse.Namespace) -> int:
     """Load the silver layer of --lake into --warehouse. The status is 1 if silver is unreadable."""
-    spark = build_session()
-    quarantine = line_quarantine(spark, args.lake)
-    report = load_gold(spark, _files(args), _warehouse(spark, args), quarantine, args.load_date or utc_today())
+    spark = _session(args, "load")
+    warehouse, quarantine = _warehouse(spark, args), line_quarantine(spark, args.lake)
+    report = load_gold(spark, _files(args), warehouse, quarantine, args.load_date or utc_today(), args.since)
     print(report)
     return int(report.unreadable)
 
 
 def _dashboard(args: argparse.Namespace) -> None:
     """Show the headline figures and the store ranking from the live table of --lake."""
-    spark = build_session()
-    tables = _tables(spark, args)
-    dashboard_kpis(spark, tables).show(truncate=False)
-    dashboard_store_ranking(spark, tables).show(args.rows, truncate=False)
+    spark = _session(args, "dashboard")
+    while True:
+        tables = _tables(spark, args)
+        dashboard_kpis(spark, tables).show(truncate=False)
+        dashboard_store_ranking(spark, tables).show(args.rows, truncate=False)
+        if not args.every:
+            return
+        time.sleep(args.every)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -78,7 +84,7 @@ def _run(args: argparse.Namespace) -> None:
     if unknown := [name for name, _ in args.option if name not in known]:
         raise SystemExit(f"{args.job} has no option {unknown[0]}; it has: {', '.join(known) or 'none'}")
     options = {name: _option_value(known[name], text) for name, text in args.option}
-    spark = build_session(f"tillhouse {args.job}")
+    spark = _session(args, args.job)
     result = job(spark, _tables(spark, args), **options)
     if args.save:
         result.write.parquet(args.save)
@@ -86,6 +92,10 @@ def _run(args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _session(args: argparse.Namespace, name: str) -> SparkSession:
+    return build_session(f"tillhouse {name}", local_settings(args.local) if args.local else None)
+
+
 def _options(job) -> dict[str, type]:
     parameters = inspect.signature(job).parameters.values()
     return {p.name: p.annotation for p in parameters if p.kind is inspect.Parameter.KEYWORD_ONLY}
@@ -120,11 +130,13 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> dict:
     if args.warehouse:
         tables |= star_tables(_warehouse(spark, args))
     if args.kafka:
-        tables["till_messages"] = kafka_messages(spark, args.kafka, args.topic)
+        tables["till_messages"] = kafka_messages(spark, args.kafka, args.topic, **dict(args.kafka_option))
     return tables | dict(args.table)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    if args.warehouse.startswith("catalog:"):
+        return CatalogWarehouse(spark, args.warehouse.removeprefix("catalog:"))
     if not args.warehouse.startswith("jdbc:"):
         return ParquetWarehouse(spark, args.warehouse, args.base)
     lines = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
@@ -152,11 +164,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_list)
     command(_init, "warehouse")
-    command(_stream, "lake").add_argument("--once", action="store_true", help="stop when no message is waiting")
-    command(_load, "lake", "warehouse").add_argument(
-        "--load-date", type=dt.date.fromisoformat, help="join date of new customers; today by default"
-    )
-    command(_dashboard).add_argument("--rows", type=int, default=20, help="stores to show")
+    stream = command(_stream, "lake")
+    stream.add_argument("--once", action="store_true", help="stop when no message is waiting")
+    stream.add_argument("--redis", metavar="URL", help="also copy the live table to this Redis server")
+    load = command(_load, "lake", "warehouse")
+    load.add_argument("--load-date", type=dt.date.fromisoformat, help="join date of new customers; today by default")
+    load.add_argument("--since", type=dt.date.fromisoformat, help="read only the sales from this UTC date on")
+    dashboard = command(_dashboard)
+    dashboard.add_argument("--rows", type=int, default=20, help="stores to show")
+    dashboard.add_argument("--every", type=float, metavar="SECONDS", help="show again and again, this far apart")
     run = command(_run)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="see the list command")
     run.add_argument("--option", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a job option")
@@ -170,8 +186,10 @@ def _add_sources(parser: argparse.ArgumentParser, required: Sequence[str]) -> No
     add("--data", help="folder with one <table>.parquet per input table")
     add("--table", type=_pair, action="append", default=[], metavar="NAME=PATH", help="one table's Parquet path")
     add("--lake", required="lake" in required, help="output folder of the stream command")
-    add("--warehouse", required="warehouse" in required, help="folder or JDBC URL of the star schema")
+    add("--warehouse", required="warehouse" in required, help="the star schema: a folder, catalog:NAME or a JDBC URL")
     add("--base", help="folder of the tables that a Parquet warehouse started as a copy of")
     add("--jdbc-properties", type=Path, help="file of NAME=VALUE lines, such as user and password")
     add("--kafka", help="bootstrap servers to read the messages from")
     add("--topic", default=SALES_TOPIC, help="Kafka topic of the messages")
+    add("--kafka-option", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a Kafka reader option")
+    add("--local", type=int, metavar="CORES", help="run on this machine instead of where spark-submit says")

@@ -2,7 +2,7 @@ r"""Read untrusted JSON into a declared struct, field by field, without leaving
 
 The rules:
 
-* text that is not exactly one well-formed JSON object gives a null struct;
+* bytes that are not exactly one well-formed JSON object in UTF-8 give a null struct;
 * a field that is missing or does not fit its type is null, and the other fields stand;
 * of a repeated name the last counts, and unknown names are ignored;
 * where text is due, any other value is read as its JSON text;
@@ -36,44 +36,35 @@ _INTEGER = r"^-?\d+\z"
 _DECIMAL = rf"^{_STRING_TAG}?([-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?0*\d{{1,3}})?)\z"
 
 
-def utf8_text(value: Column) -> Column:
-    """Bytes as text, or null where they are not valid UTF-8."""
-    return F.try_validate_utf8(value.cast("string"))
-
-
-def read_object(text: Column, schema: StructType) -> Column:
-    """``text`` as a struct of ``schema``, by the rules of this module.
+def read_object(value: Column, schema: StructType) -> Column:
+    """The bytes in ``value`` as a struct of ``schema``, by the rules of this module.
 
     Fields may be text, integers, decimals or arrays of structs of integers and decimals.
     """
+    text = value.cast("string")
     plain = F.when(~_has_unusual_decimal(text, schema), _read_strictly(text, schema))
-    return F.coalesce(plain, _read_leniently(text, schema))
-
+    return F.when(F.is_valid_utf8(text), F.coalesce(plain, _read_leniently(text, schema)))
 
-def is_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one well-formed JSON object."""
-    return _read_strictly(text, record()).isNotNull()
 
+def object_layout(value: Column) -> Column:
+    """The JSON object in ``value`` with every string emptied and every number 0; null if there is none.
 
-def tag_scalars(text: Column) -> Column:
-    """Rewrite well-formed JSON so that values read as text still tell how they were written.
-
-    Numbers are quoted, which keeps every digit, and strings gain a leading apostrophe:
-    ``{"a": 1.50, "b": "1.50"}`` becomes ``{"a": "1.50", "b": "'1.50"}``.
+    Names, order and types remain, so documents from one sender share a few layouts.
     """
-    strings_tagged = F.regexp_replace(text, _NEXT_STRING_VALUE, f'$1"{_STRING_TAG}$2')
-    return F.regexp_replace(strings_tagged, _NEXT_NUMBER, '$1"$2"')
+    text = value.cast("string")
+    layout = F.regexp_replace(F.regexp_replace(text, _NEXT_STRING_VALUE, '$1""'), _NEXT_NUMBER, r"$1\0")
+    return F.when(F.is_valid_utf8(text) & _read_strictly(text, record()).isNotNull(), layout)
 
 
-def json_type(tagged: Column) -> Column:
-    """The JSON type of a value that was read as text from the output of :func:`tag_scalars`."""
+def json_type(member: Column) -> Column:
+    """The JSON type of a value that was read as text from an :func:`object_layout`."""
     return (
-        F.when(tagged.isNull(), "null")
-        .when(tagged.startswith(_STRING_TAG), "string")
-        .when(tagged.startswith("{"), "object")
-        .when(tagged.startswith("["), "array")
-        .when(tagged.isin("true", "false"), "boolean")
-        .otherwise("number")
+        F.when(member.isNull(), "null")
+        .when(member == "", "string")
+        .when(member == "0", "number")
+        .when(member.startswith("{"), "object")
+        .when(member.startswith("["), "array")
+        .otherwise("boolean")
     )
 
 
@@ -106,10 +97,20 @@ def _read_leniently(text: Column, schema: StructType) -> Column:
         ]
         return F.when(texts.isNotNull(), F.struct(*values))
 
-    parts = F.array(_read_strictly(text, text_fields)), F.array(_members(tag_scalars(text), other_fields))
+    parts = F.array(_read_strictly(text, text_fields)), F.array(_members(_tag_scalars(text), other_fields))
     return F.get(F.zip_with(*parts, assemble), 0)
 
 
+def _tag_scalars(text: Column) -> Column:
+    """Rewrite well-formed JSON so that values read as text still tell how they were written.
+
+    Numbers are quoted, which keeps every digit, and strings gain a leading apostrophe:
+    ``{"a": 1.50, "b": "1.50"}`` becomes ``{"a": "1.50", "b": "'1.50"}``.
+    """
+    strings_tagged = F.regexp_replace(text, _NEXT_STRING_VALUE, f'$1"{_STRING_TAG}$2')
+    return F.regexp_replace(strings_tagged, _NEXT_NUMBER, '$1"$2"')
+
+
 def _members(tagged: Column, schema: StructType) -> Column:
     return F.from_json(tagged, record(**dict.fromkeys(schema.names, TEXT)))
 
@@ -134,8 +135,9 @@ def _has_unusual_decimal(text: Column, schema: StructType) -> Column:
 
     One pattern per name is several times faster than one for all, because it begins with a literal.
     """
-    unusual = text.rlike(r"\\u00[3-7]")
-    for name in _decimal_names(schema):
+    names = _decimal_names(schema)
+    unusual = text.rlike(r"\\u00[3-7]") if names else F.lit(False)
+    for name in names:
         unusual |= text.rlike(rf'{re.escape(name)}"\s*+:\s*+(?:"|[-.\d]++[eE])')
     return unusual
 

@@ -1,5 +1,6 @@
 """Every job by name. A job takes a session and its input tables and returns a DataFrame."""
 
+from tillhouse.lake.backfill import minute_totals_backfill, silver_rebuild_from_archive
 from tillhouse.lake.maintenance import silver_compaction, silver_dedup, silver_reenrich
 from tillhouse.models.churn import customer_churn_scores
 from tillhouse.models.elasticity import price_elasticity
@@ -9,7 +10,12 @@ from tillhouse.models.segments import customer_segments
 from tillhouse.quality.messages import message_schema_drift, receipt_total_check, redelivered_sales
 from tillhouse.quality.silver import gold_rejects, silver_key_violations, silver_orphan_keys, silver_quality_report
 from tillhouse.quality.timeliness import arrival_delay_by_store, late_lines_audit
-from tillhouse.quality.warehouse import silver_gold_reconciliation, warehouse_integrity_audit
+from tillhouse.quality.warehouse import (
+    card_spelling_variants,
+    live_warehouse_gap,
+    silver_gold_reconciliation,
+    warehouse_integrity_audit,
+)
 from tillhouse.reports.baskets import (
     basket_size_distribution,
     frequent_product_sets,
@@ -69,9 +75,11 @@ from tillhouse.warehouse.loads import (
     dim_date_load,
     fact_sales_load,
     fact_sales_load_whole_sales,
+    gold_load_catalog,
     gold_load_database,
     gold_load_job,
     messages_to_gold,
+    rejected_lines_retry,
 )
 from tillhouse.warehouse.merges import (
     daily_store_summary_merge,
@@ -110,7 +118,9 @@ JOBS = {
         fact_sales_load,
         fact_sales_load_whole_sales,
         gold_load_database,
+        gold_load_catalog,
         messages_to_gold,
+        rejected_lines_retry,
         fact_sales_restate,
         gold_continuous_load_stream,
         daily_store_summary_merge,
@@ -119,6 +129,8 @@ JOBS = {
         silver_dedup,
         silver_compaction,
         silver_reenrich,
+        silver_rebuild_from_archive,
+        minute_totals_backfill,
         message_schema_drift,
         receipt_total_check,
         redelivered_sales,
@@ -128,6 +140,8 @@ JOBS = {
         silver_quality_report,
         silver_gold_reconciliation,
         warehouse_integrity_audit,
+        live_warehouse_gap,
+        card_spelling_variants,
         late_lines_audit,
         arrival_delay_by_store,
         dashboard_kpis,

@@ -3,12 +3,18 @@
 A graph is a DataFrame of ``node`` and ``neighbour`` that lists each edge in both directions.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import Scratch
 
-_STEPS_PER_STAGE = 8
+# Scores are three numbers per node, so the number of nodes bounds their broadcast.
+MAX_BROADCAST_NODES = 500_000
+
+_EDGES_PER_TASK = 50_000
+_STEPS_PER_STAGE = 6
 
 
 def both_directions(edges: DataFrame, one_end: str, other_end: str, *keep: str) -> DataFrame:
@@ -59,11 +65,12 @@ def page_rank(graph: DataFrame, damping: float, tolerance: float, scratch: Scrat
     Iteration ends when every score is provably within ``tolerance``, relatively, of the exact solution:
     that holds once no node's residual exceeds ``tolerance`` times the share it gets by teleporting.
 
-    The walk on an undirected graph has only real eigenvalues, so Chebyshev acceleration applies. At a
-    damping of 0.85 it needs under a third of the steps that power iteration needs in the worst case.
+    Plain power iteration is fastest on a well-connected graph. Where it proves slow, later steps overshoot
+    (second-order Richardson iteration), which is safe because an undirected walk has only real eigenvalues.
     """
-    nodes, count = scratch.stage_counted(
-        graph.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    nodes, (count, edges, weight) = scratch.stage_measured(
+        graph.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")),
+        F.struct(F.count("*"), F.sum("degree"), F.sum("strength")),
     )
     if not count:
         return nodes.withColumn("score", F.lit(0.0))
@@ -71,37 +78,38 @@ def page_rank(graph: DataFrame, damping: float, tolerance: float, scratch: Scrat
     shares = graph.join(nodes, "node").select("node", "neighbour", (F.col("weight") / F.col("strength")).alias("share"))
     # A node hears its own scores over a loop of share 0, so that each step reads the last one only once.
     routes = scratch.stage(shares.union(nodes.select("node", "node", F.lit(0.0))))
-
-    state = nodes.select("node", F.lit(1 / count).alias("score"), F.lit(1 / count).alias("before"))
-    boosts = _chebyshev_boosts(damping)
-    residual = float("inf")
-    while residual > tolerance * teleport:
-        for _ in range(_STEPS_PER_STAGE):
-            state = _spread_scores(state, routes, damping, teleport, next(boosts))
-        state, residual = scratch.stage_measured(state, F.max(F.abs(F.col("plain") - F.col("before"))))
-    return nodes.join(state.select("node", F.col("plain").alias("score")), "node")
-
-
-def _spread_scores(state: DataFrame, routes: DataFrame, damping: float, teleport: float, boost: float) -> DataFrame:
-    """One step: ``plain`` is what power iteration gives, ``score`` its accelerated form."""
+    # The edges are placed once and stay there; only scores travel.
+    few_nodes = count <= MAX_BROADCAST_NODES
+    tasks = min(math.ceil(edges / _EDGES_PER_TASK), int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    routes = routes.repartition(tasks, "neighbour" if few_nodes else "node").persist()
+
+    guess = teleport + damping * F.col("strength") / weight
+    state = nodes.select("node", guess.alias("score"), guess.alias("before"))
+    last_moves = F.array(_largest_gap("plain", "before"), _largest_gap("before", "older"))
+    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
+    step = _next_scores(damping, teleport, boost=1.0)
+    try:
+        while True:
+            for _ in range(_STEPS_PER_STAGE):
+                sent = routes.join(F.broadcast(state) if few_nodes else state, "node")
+                state = sent.groupBy("neighbour").agg(*step).withColumnRenamed("neighbour", "node")
+            state, (residual, earlier) = scratch.stage_measured(state, last_moves)
+            if residual <= tolerance * teleport:
+                return nodes.join(state.select("node", F.col("plain").alias("score")), "node")
+            if residual > earlier * math.sqrt(overshoot - 1):
+                step = _next_scores(damping, teleport, boost=overshoot)
+    finally:
+        routes.unpersist()
+
+
+def _next_scores(damping: float, teleport: float, boost: float) -> list[Column]:
+    """Aggregates of one step: ``plain`` is what power iteration gives, ``score`` its accelerated form."""
     own = F.col("node") == F.col("neighbour")
-    received = (
-        routes.join(state, "node")
-        .groupBy("neighbour")
-        .agg(
-            (teleport + damping * F.sum(F.col("score") * F.col("share"))).alias("plain"),
-            F.max(F.when(own, F.col("score"))).alias("before"),
-            F.max(F.when(own, F.col("before"))).alias("older"),
-        )
-    )
-    score = F.col("older") + boost * (F.col("plain") - F.col("older"))
-    return received.select(F.col("neighbour").alias("node"), "plain", "before", score.alias("score"))
+    plain = teleport + damping * F.sum(F.col("score") * F.col("share"))
+    before, older = (F.max(F.when(own, F.col(name))) for name in ("score", "before"))
+    score = older + boost * (plain - older)
+    return [plain.alias("plain"), score.alias("score"), before.alias("before"), older.alias("older")]
 
 
-def _chebyshev_boosts(radius: float):
-    """Over-relaxation factors for an iteration whose eigenvalues lie within plus or minus ``radius``."""
-    yield 1.0
-    boost = 2.0
-    while True:
-        boost = 1 / (1 - boost * radius**2 / 4)
-        yield boost
+def _largest_gap(one: str, other: str) -> Column:
+    return F.max(F.abs(F.col(one) - F.col(other)))

@@ -11,8 +11,12 @@ from tillhouse.sources.scratch import Scratch
 # Stored size up to which a dimension is broadcast.
 MAX_BROADCAST_BYTES = 16 << 20
 
-# Keys are broadcast as 8-byte hashes, so their number bounds the broadcast however long they are.
-MAX_BROADCAST_KEYS = 1_000_000
+# A Bloom filter takes one byte per key, so the number of keys bounds its broadcast however long they are.
+MAX_FILTERED_KEYS = 8_000_000
+
+# A key sets four bits of one 64-bit word; about 3% of other keys then pass the filter.
+_KEYS_PER_WORD = 8
+_BITS_PER_KEY = 4
 
 _SALTS = 16
 _MAX_LISTED_HOURS = 500
@@ -43,15 +47,18 @@ def look_up(rows: DataFrame, dimension: DataFrame, *key: str, where: Column | No
 def narrow_to_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_rows: int) -> DataFrame:
     """A superset of the stored rows whose key occurs in ``wanted``, for an exact join to finish.
 
-    ``wanted_rows`` is an upper bound on the size of ``wanted``. A small batch filters the table as it is
-    scanned. For a large one the table is returned whole, and the join that follows shuffles both.
+    ``wanted_rows`` is an upper bound on the size of ``wanted``. Up to ``MAX_FILTERED_KEYS``, a Bloom filter
+    of the wanted keys thins the table as it is scanned. Beyond that the table is returned whole.
     """
-    if wanted_rows > MAX_BROADCAST_KEYS:
+    if wanted_rows > MAX_FILTERED_KEYS:
         return stored
-    hashes = wanted.select(
-        F.xxhash64(*[F.col(name).cast(stored.schema[name].dataType) for name in key]).alias("_key_hash")
-    )
-    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+    hashed = F.xxhash64(*[F.col(name).cast(stored.schema[name].dataType) for name in key])
+    word = F.pmod("_hash", F.lit(wanted_rows // _KEYS_PER_WORD + 1))
+    places = [f"CAST(shiftright(_hash, {58 - 6 * number}) & 63 AS INT)" for number in range(_BITS_PER_KEY)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = wanted.select(hashed.alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return stored.withColumn("_hash", hashed).join(F.broadcast(words), passes, "left_semi").drop("_hash")
 
 
 def rows_missing_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

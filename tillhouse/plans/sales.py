@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.json_text import read_object, utf8_text
+from tillhouse.functions.json_text import read_object
 from tillhouse.functions.times import parse_iso_time
 from tillhouse.operators.lookups import look_up
 from tillhouse.schemas import BRONZE, LINE_AMOUNT, SALE, SILVER, TOTAL
@@ -38,7 +38,7 @@ def computed_once(value: Column) -> Column:
 @cache
 def _sale_in_value(schema: StructType) -> Column:
     """The expression takes thousands of calls into the JVM to build, so it is built once per schema."""
-    return read_object(utf8_text(F.col("value")), schema)
+    return read_object(F.col("value"), schema)
 
 
 def line_amount(product: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.checks import any_null, first_failure
-from tillhouse.functions.json_text import is_object, json_type, tag_scalars, utf8_text
+from tillhouse.functions.json_text import json_type, object_layout
 from tillhouse.functions.money import or_zero
 from tillhouse.plans.sales import line_amount, lines_total, parse_sales, sale_fields
 from tillhouse.schemas import SALE, SALE_PRODUCT, TOTAL
@@ -15,35 +15,35 @@ def message_schema_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """The fields and JSON types that really occur in sales and in their products, and whether declared.
 
     Each combination comes with the number of messages that show it and their first and last arrival.
+    Messages are counted per layout first, so only the distinct layouts are taken apart.
     """
-    text = utf8_text(F.col("value"))
-    objects = read_messages(spark, tables).select("arrived_at", F.when(is_object(text), tag_scalars(text)).alias("json"))
-    sales = objects.select("arrived_at", F.explode(F.array(_members(F.col("json")))).alias("members"))
-    products = F.try_element_at(F.filter("members", lambda member: member["key"] == "products"), F.lit(-1))["value"]
-    in_products = F.transform(F.from_json(products, "array<string>"), lambda item: _shapes(_members(item), "product"))
-    shapes = F.flatten(F.array_compact(F.array_append(F.coalesce(in_products, F.array()), _shapes(F.col("members"), "sale"))))
+    layouts = (
+        read_messages(spark, tables)
+        .groupBy(object_layout(F.col("value")).alias("layout"))
+        .agg(F.count("*").alias("messages"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+    )
+    products = F.from_json(F.from_json("layout", "products string")["products"], "array<string>")
+    in_products = F.transform(F.coalesce(products, F.array()), lambda item: _shapes(item, "product"))
+    shapes = F.flatten(F.array_compact(F.array_append(in_products, _shapes(F.col("layout"), "sale"))))
 
     name = F.col("field_name")
     declared = F.when(F.col("scope") == "sale", name.isin(SALE.names)).otherwise(name.isin(SALE_PRODUCT.names))
     return (
-        sales.select("arrived_at", F.inline(F.array_distinct(shapes)))
+        layouts.select("messages", "first", "last", F.inline(F.array_distinct(shapes)))
         .groupBy("scope", "field_name", "json_type")
         .agg(
             declared.alias("declared"),
-            F.count("*").alias("message_count"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
+            F.sum("messages").alias("message_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
     )
 
 
-def _members(tagged: Column) -> Column:
-    return F.map_entries(F.from_json(tagged, "map<string, string>"))
-
-
-def _shapes(members: Column, scope: str) -> Column:
+def _shapes(layout: Column, scope: str) -> Column:
+    """The name and type of each member of a JSON object; null for any other value."""
     return F.transform(
-        members,
+        F.map_entries(F.from_json(layout, "map<string, string>")),
         lambda member: F.struct(
             F.lit(scope).alias("scope"),
             member["key"].alias("field_name"),

@@ -7,12 +7,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join partitions that have turned out this small by hashing, instead of sorting their long text keys.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Stream state lives on the executors' disks, not on their heaps, and only its changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike INT96 this type has column statistics, so filters on time skip whole row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Let streams, which run in sessions of their own, reuse generated code instead of compiling it anew.
@@ -29,13 +36,14 @@ def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None =
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Settings for a run on one machine: one shuffle partition, and so one state store, per core."""
+    """Settings for a run on one machine: one shuffle partition, and one state store in memory, per core."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.HDFSBackedStateStoreProvider",
         # On a local disk the default manager starts several processes for every checkpoint file.
         "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         ),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -86,23 +86,25 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
 
 def read_messages(spark: SparkSession, tables: Tables) -> DataFrame:
     """The message log, ready to be parsed on all cores."""
-    return _spread(spark, tables, read_table(spark, tables, "till_messages"))
+    return spread_for_parsing(read_table(spark, tables, "till_messages"))
 
 
 def stream_messages(spark: SparkSession, tables: Tables) -> DataFrame:
     """The message stream from its earliest offset, ready to be parsed on all cores."""
-    return _spread(spark, tables, stream_table(spark, tables, "till_messages"))
+    messages = stream_table(spark, tables, "till_messages")
+    if is_stream(tables, "till_messages"):
+        return messages
+    return spread_for_parsing(messages, read_table(spark, tables, "till_messages"))
 
 
-def _spread(spark: SparkSession, tables: Tables, messages: DataFrame) -> DataFrame:
+def spread_for_parsing(messages: DataFrame, waiting: DataFrame | None = None) -> DataFrame:
     """Deal out a log of a few small files, since parsing costs far more than moving the bytes.
 
-    Any larger log is parsed where it is read, without a shuffle.
+    Any larger log is parsed where it is read, without a shuffle. For a stream, ``waiting`` is its backlog.
     """
-    if isinstance(locate(tables, "till_messages"), DataFrame):
-        return messages
+    spark = messages.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = read_table(spark, tables, "till_messages").inputFiles()
+    files = (messages if waiting is None else waiting).inputFiles()
     if 0 < len(files) < cores and sum(folders.file_size(spark, f) for f in files) < cores * _MIN_BYTES_PER_CORE:
         return messages.repartition(cores, "msg_offset")
     return messages

@@ -20,6 +20,14 @@ from tillhouse.streaming.replay import EVENING, deliveries
 from tillhouse.streaming.runner import StreamJob
 
 
+def archive_messages(spark: SparkSession, tables: Tables, output: str | None, interval: str | None = None) -> DataFrame:
+    """Append every message to ``archive``, in folders by ``arrival_date``, and return the archive."""
+    messages = stream_table(spark, tables, "till_messages").withColumn("arrival_date", utc_date("arrived_at"))
+    with StreamJob(spark, "archive", output, interval) as job:
+        job.append_files(messages, "archive", partition_by=["arrival_date"])
+    return job.read_files("archive", messages.schema)
+
+
 def raw_message_archive_stream(
     spark: SparkSession, tables: Tables, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -27,10 +35,7 @@ def raw_message_archive_stream(
 
     Returns the length and SHA-256 digest of each archived message.
     """
-    messages = stream_table(spark, tables, "till_messages").withColumn("arrival_date", utc_date("arrived_at"))
-    with StreamJob(spark, "archive", output, interval) as job:
-        job.append_files(messages, "archive", partition_by=["arrival_date"])
-    return job.read_files("archive", messages.schema).select(
+    return archive_messages(spark, tables, output, interval).select(
         "msg_offset",
         "arrived_at",
         "arrival_date",

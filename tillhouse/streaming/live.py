@@ -13,7 +13,7 @@ from tillhouse.plans.sales import enrich, message_lines
 from tillhouse.schemas import BRONZE, LIVE_METRIC, SILVER
 from tillhouse.sources.batches import SEED, SnapshotTable
 from tillhouse.sources.redis_mirror import mirror_to_redis
-from tillhouse.sources.tables import Tables, read_table, stream_messages, stream_parquet
+from tillhouse.sources.tables import Tables, read_table, stream_messages
 from tillhouse.streaming.runner import StreamJob
 from tillhouse.streaming.windows import minute_totals
 
@@ -40,9 +40,7 @@ def run_sales_stream(
     with StreamJob(spark, "sales", output, interval) as job:
         job.append_files(message_lines(stream_messages(spark, tables)), "bronze")
         stores, products = job.freeze(tables, "dim_stores"), job.freeze(tables, "dim_products")
-        if not interval:
-            job.wait()
-        lines = stream_parquet(spark, job.path("bronze"), BRONZE)
+        lines = job.follow_files("bronze", BRONZE)
         _keep_live_table(job, lines, stores, _FOLLOW_INTERVAL, redis_url)
         job.append_files(enrich(lines, stores, products), "silver", interval=_FOLLOW_INTERVAL)
     return job

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.scratch import Scratch, output_folder
-from tillhouse.sources.tables import Tables, read_table
+from tillhouse.sources.tables import Tables, read_table, stream_parquet
 
 LIVE_INTERVAL = "60 seconds"
 
@@ -67,6 +67,12 @@ class StreamJob:
         """The committed rows of a folder that :meth:`append_files` fills."""
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def follow_files(self, table: str, schema: StructType) -> DataFrame:
+        """The same rows as a stream. A job that is not live first waits for the folder to be complete."""
+        if not self.interval:
+            self.wait()
+        return stream_parquet(self.spark, self.path(table), schema)
+
     def each_batch(
         self, rows: DataFrame, name: str, handle: BatchHandler, interval: str | None = None, cache: bool = True
     ) -> None:

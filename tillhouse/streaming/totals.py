@@ -103,10 +103,9 @@ def late_lines_dropped_stream(
     stores = job.freeze(tables, "dim_stores")
     measures = [F.count("*").alias("counted_lines"), total("line_item_total").alias("total_sales")]
     for messages in deliveries(job, tables, cuts):
-        lines = message_lines(messages)
-        placed = with_store(lines, stores, "store_name", "city")
         with job:
-            job.append_files(lines, "bronze")
+            job.append_files(message_lines(messages), "bronze")
+            placed = with_store(job.follow_files("bronze", BRONZE), stores, "store_name", "city")
             totals = windowed(placed, ["store_name", "city"], measures, "1 minute", lateness=lateness)
             counted = job.upsert(totals, "counted_totals", STORE_MINUTE)
 

@@ -97,11 +97,6 @@ def line_quarantine(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/rejected_lines", REJECTED_LINE)
 
 
-def row_counts(warehouse: Warehouse) -> dict[str, int]:
-    """The size of each table that a load adds to."""
-    return {name: warehouse.read(name).count() for name in LOADED_TABLES}
-
-
 def load_gold(
     spark: SparkSession,
     tables: Tables,
