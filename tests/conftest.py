@@ -41,6 +41,25 @@ def empty_tables(tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def shop(tmp_path):
+    """Input tables with two made-up stores and two products, and as yet no other row."""
+    folder = tmp_path / "tables"
+    given = {
+        "dim_stores": [(1, "Harbour", "Alba", "North"), (2, "Market", "Brig", "South")],
+        "dim_products": [(10, "Tea", "Drinks"), (11, "Salt", "Pantry")],
+    }
+    for name in TABLES:
+        add_file(folder, name, given.get(name, []))
+    return folder
+
+
+@pytest.fixture
+def output(tmp_path):
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "output")
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
@@ -52,7 +71,7 @@ def settings(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:

@@ -5,6 +5,9 @@ import json
 import math
 import os
 from collections import Counter
+from contextlib import redirect_stdout
+from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -92,3 +95,22 @@ def sale(transaction, time, store=1, customer="card-1", products=((10, 1, 1.0),)
 def data_files(folder: Path) -> set[Path]:
     """All Parquet files below a folder."""
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def add_messages(folder: Path, first_offset: int, *payloads: bytes | None, arrived: str = "12:00:00") -> None:
+    """Deliver payloads to the topic, under consecutive offsets."""
+    add_file(folder, "till_messages", [(first_offset + n, at(arrived), value) for n, value in enumerate(payloads)])
+
+
+def silver_line(transaction, product=10, time=None, store=1, customer="card-1", amount="1.00") -> tuple:
+    """A made-up line of one piece, by default sold at noon on the day that :func:`at` uses."""
+    price = Decimal(amount) if abs(Decimal(amount)) < 10**8 else None
+    sold = time or at("12:00:00")
+    return (transaction, sold, store, None, None, customer, product, None, None, 1, price, Decimal(amount))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
