@@ -130,6 +130,28 @@ def test_restating_twice_changes_the_period_and_nothing_else(spark, odd_tables,
     assert_matches_sql(ParquetWarehouse(spark, f"{output}/gold", odd_tables).read("fact_sales"), expected, odd_tables)
 
 
+def test_catalogue_changes_reach_the_next_load(spark, shop, output):
+    add_file(shop, "product_changes", [(1, 12, "Rice", None, at("09:00:00")), (2, 10, "Chai", None, at("09:00:00"))])
+    add_file(shop, "silver_sales", [silver_line("a", product=12)])
+    merged = JOBS["dim_products_upsert"](spark, shop, output=output).select("product_id", "merge_action")
+    assert rows_of(merged) == [(10, "updated"), (11, "unchanged"), (12, "inserted")]
+    assert rows_of(JOBS["fact_sales_load"](spark, shop, output=output).select("product_id")) == [(12,)]
+
+
+def test_the_summary_takes_in_each_line_once_over_many_loads(spark, shop, output):
+    def merge(*lines):
+        add_file(shop, "silver_sales", list(lines))
+        summary = JOBS["daily_store_summary_merge"](spark, shop, output=output)
+        return rows_of(summary.select("store_id", "line_count", "merge_action"))
+
+    assert merge(silver_line("a")) == [(1, 1, "inserted")]
+    assert merge(silver_line("b"), silver_line("c", store=2)) == [(1, 2, "updated"), (2, 1, "inserted")]
+    # As if that run had failed between noting its lines and merging them.
+    next(Path(output, "daily_store_summary/batch=1").rglob("_SUCCESS")).unlink()
+    assert merge() == [(1, 2, "updated"), (2, 1, "inserted")]
+    assert merge() == [(1, 2, "unchanged"), (2, 1, "unchanged")]
+
+
 def test_staging_and_quarantine_together_are_silver(spark, odd_tables, output):
     JOBS["gold_rejects"](spark, odd_tables, output=output)
     screened = screened_lines(spark, output).read()
@@ -194,6 +216,17 @@ def test_the_database_enforces_its_keys_and_a_repeated_task_does_no_harm(spark,
     assert "ReadSchema: struct<sale_id:string,product_id:bigint>" in plan_of(keys)
 
 
+@pytest.mark.parametrize("warehouse", ["database"], indirect=True)
+def test_a_large_database_table_is_read_whole_in_even_parts(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.database.MIN_ROWS_PER_READER", 10)
+    cards = sorted((card,) for card in ["", " ", "\t", "é", *(f"{n:03}' OR '1'='1" for n in range(200))])
+    warehouse.append("dim_customers", spark.createDataFrame(cards, "customer_id string"))
+    stored = warehouse.read("dim_customers")
+    assert rows_of(stored.select("customer_id")) == cards
+    parts = stored.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    assert [count for _, count in rows_of(parts)] == pytest.approx([51] * 4, abs=2)
+
+
 def test_standard_table_definitions(spark):
     database = JdbcWarehouse(spark, "jdbc:postgresql://warehouse.invalid/sales")
     assert database.definition("dim_customers") == (

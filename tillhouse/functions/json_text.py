@@ -34,6 +34,7 @@ _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_REST})*+)([-+.\deE]++)'
 _STRING_TAG = "'"
 _INTEGER = r"^-?\d+\z"
 _DECIMAL = rf"^{_STRING_TAG}?([-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?0*\d{{1,3}})?)\z"
+_UNUSUAL_DECIMAL = r'(?:"(?!-?\d++\.?\d*+")|[-.\d]++[eE][-+]?\d{3})'
 
 
 def read_object(value: Column, schema: StructType) -> Column:
@@ -131,14 +132,15 @@ def _fit(tagged: Column, data_type: DataType) -> Column:
 
 
 def _has_unusual_decimal(text: Column, schema: StructType) -> Column:
-    """Whether a decimal field is quoted or has an exponent, or an escaped letter could hide such a field.
+    """Whether a decimal field holds a long exponent or text other than a plain number.
 
-    One pattern per name is several times faster than one for all, because it begins with a literal.
+    An escaped letter could hide such a field, and so counts too. One pattern per name is several times
+    faster than one for all, because it begins with a literal.
     """
     names = _decimal_names(schema)
     unusual = text.rlike(r"\\u00[3-7]") if names else F.lit(False)
     for name in names:
-        unusual |= text.rlike(rf'{re.escape(name)}"\s*+:\s*+(?:"|[-.\d]++[eE])')
+        unusual |= text.rlike(rf'{re.escape(name)}"\s*+:\s*+{_UNUSUAL_DECIMAL}')
     return unusual
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.functions.times import utc_date
+from tillhouse.operators.lookups import look_up
 from tillhouse.plans.facts import kept_lines
 from tillhouse.schemas import DATE, SILVER, extended
 from tillhouse.sources.batches import SnapshotTable
@@ -66,7 +67,7 @@ def silver_reenrich(spark: SparkSession, tables: Tables, *, output: str | None =
 
 
 def _refresh(lines: DataFrame, dimension: DataFrame, key: str, attributes: list[str], flag: str) -> DataFrame:
-    joined = lines.join(dimension.select(key, F.struct(*attributes).alias("current")), key, "left")
+    joined = look_up(lines, dimension.select(key, F.struct(*attributes).alias("current")), key)
     current = F.coalesce("current", F.struct(*attributes))
     updates = {flag: current != F.struct(*attributes), **{name: current[name] for name in attributes}}
     return joined.withColumns(updates).drop("current")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.metrics import report_metrics
+from tillhouse.operators.lookups import look_up
 from tillhouse.operators.ordering import in_slices, numbered, running_sums, top_per_group
 from tillhouse.plans.star import dated_facts
 from tillhouse.schemas import INT, LONG, TEXT, record
@@ -38,9 +39,7 @@ def product_recommendations(
         F.max("last"),
     )
     cut_off = (last_day or 0) - held_out_days
-    pairs = pairs.select(
-        "customer_id", "product_id", (F.col("first") <= cut_off).alias("known"), (F.col("last") > cut_off).alias("later")
-    )
+    pairs = pairs.withColumns({"known": F.col("first") <= cut_off, "later": F.col("last") > cut_off})
     history = pairs.where("known")
     products, product_count = scratch.stage_counted(_by_popularity(history, scratch))
     offers = empty_table(spark, RECOMMENDATION)
@@ -62,7 +61,7 @@ def _recommend(history: DataFrame, products: DataFrame, product_count: int, top:
     customers, customer_count = scratch.stage_counted(
         numbered(history.select("customer_id").distinct(), "customer_id", "user")
     )
-    owned = history.join(customers, "customer_id").join(products, "product_id")
+    owned = look_up(history.join(customers, "customer_id"), products, "product_id")
     owned = scratch.stage(owned.select(F.col("user").cast("int"), "item"))
     tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     model = ALS(
@@ -78,7 +77,7 @@ def _recommend(history: DataFrame, products: DataFrame, product_count: int, top:
 
     candidates = best_unowned(model.userFactors, customer_count, model.itemFactors, product_count, owned, top)
     best = top_per_group(candidates, ["user"], [F.desc("score"), "item"], top, "product_rank")
-    return best.join(customers, "user").join(products, "item").select(*RECOMMENDATION.names)
+    return look_up(best.join(customers, "user"), products, "item").select(*RECOMMENDATION.names)
 
 
 def best_unowned(
@@ -141,7 +140,7 @@ def _hit_rates(pairs: DataFrame, products: DataFrame, offers: DataFrame, top: in
     """
     owned_ahead = F.count_if("known").over(Window.partitionBy("customer_id").orderBy("item"))
     customers = (
-        pairs.join(products, "product_id", "left")
+        look_up(pairs, products, "product_id")
         .join(offers, ["customer_id", "product_id"], "left")
         .withColumn("best_seller", ~F.col("known") & (F.col("item") - owned_ahead < top))
         .groupBy("customer_id")

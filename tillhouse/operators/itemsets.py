@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookups import look_up
 from tillhouse.sources.scratch import Scratch
 
 # A basket with more frequent items than this is never expanded within one task.
@@ -33,11 +34,8 @@ def gather_baskets(memberships: DataFrame, min_count: int, scratch: Scratch) ->
     """
     item_counts = scratch.stage(memberships.groupBy("item").agg(F.count("*").alias("baskets")))
     recurring = item_counts.where(F.col("baskets") >= min_count).select("item", F.col("item").alias("kept"))
-    grouped = (
-        memberships.join(recurring, "item", "left")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("kept")).alias("items"))
-    )
+    marked = look_up(memberships, recurring, "item")
+    grouped = marked.groupBy("basket").agg(F.sort_array(F.collect_list("kept")).alias("items"))
     sizes = F.array(F.count("*"), F.count_if(F.size("items") > LARGE_BASKET))
     contents, (total, large) = scratch.stage_measured(grouped, sizes)
     return Baskets(contents.where(F.size("items") > 1), item_counts, total, large)
@@ -46,7 +44,7 @@ def gather_baskets(memberships: DataFrame, min_count: int, scratch: Scratch) ->
 def frequent_pairs(baskets: Baskets, min_count: int) -> DataFrame:
     """``item`` < ``partner`` and the number of ``baskets`` holding both, where that is ``min_count`` or more.
 
-    Candidates come only from frequent items, and they flow straight into each task's counters: no row
+    Candidates come only from recurring items, and they flow straight into each task's counters: no row
     per basket and pair is stored or shuffled.
 
     Large baskets get two more measures. A frequent pair cannot lie only in the ``min_count - 1`` largest

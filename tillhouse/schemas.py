@@ -97,6 +97,9 @@ STAR = {
     "fact_sales": FACT,
 }
 
+# The tables of the star schema that grow with the volume of sales.
+GROWING_TABLES = ("dim_customers", "fact_sales")
+
 # The dimensions under the short names that audits report.
 DIMENSIONS = {"date": "dim_date", "store": "dim_stores", "product": "dim_products", "customer": "dim_customers"}
 

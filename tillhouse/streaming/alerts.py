@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tillhouse.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, more_than_apart, period_number
-from tillhouse.operators.lookups import narrow_to_keys, near_in_time
+from tillhouse.operators.lookups import look_up, narrow_to_keys, near_in_time
 from tillhouse.operators.ordering import with_predecessor
 from tillhouse.plans.sales import parse_sales, sale_fields, with_store
 from tillhouse.schemas import LONG, TEXT, TIME, extended, record
@@ -78,7 +78,7 @@ def _ended_silences(signs: DataFrame, remembered: DataFrame, silence_seconds: in
 
     No silence fits inside one slot of its own length, so only each slot's first and last sign matter.
     """
-    unseen = signs.join(remembered, "store_id", "left").where("last IS NULL OR arrived_at > last")
+    unseen = look_up(signs, remembered, "store_id").where("last IS NULL OR arrived_at > last")
     slots = unseen.groupBy("store_id", period_number("arrived_at", silence_seconds).alias("slot")).agg(
         F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"), F.lit(False).alias("alerted")
     )

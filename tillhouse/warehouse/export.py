@@ -13,7 +13,7 @@ def wide_sales_export(spark: SparkSession, tables: Tables, *, output: str | None
     """Publish every fact with all attributes of its four dimensions as ``wide_sales``, and return it.
 
     A rerun replaces the published table. Customers are the one dimension that grows with the facts: when
-    they are too many to broadcast, Spark splits the partitions of anonymous sales and shared cards.
+    they are too many to broadcast, anonymous sales and shared cards are salted over several tasks.
     """
     wide = facts_with(spark, tables, *[name for table in DIMENSIONS.values() for name in STAR[table].names])
     published = SnapshotTable(spark, f"{output_folder(spark, 'export', output)}/wide_sales", wide.schema)

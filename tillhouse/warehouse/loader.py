@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_start
 from tillhouse.operators.lookups import narrow_to_keys, rows_missing_from
+from tillhouse.plans.catalogue import current_products
 from tillhouse.plans.facts import (
     accepted_facts,
     as_facts,
@@ -190,6 +191,14 @@ def append_new(warehouse: Warehouse, name: str, new: CountedRows) -> CountedRows
     return new
 
 
+def update_products(warehouse: ParquetWarehouse, changes: DataFrame) -> None:
+    """Apply the valid catalogue changes to the product dimension; if they change nothing, do not write."""
+    stored = warehouse.read("dim_products")
+    current = current_products(stored, changes)
+    if not current.subtract(stored).isEmpty():
+        warehouse.replace_products(current)
+
+
 def quarantine_rejects(lines: CheckedLines, quarantine: BatchTable) -> None:
     """Add the rejected lines that no earlier load has quarantined."""
     if not lines.rejects.count:

@@ -9,15 +9,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total_or_zero
 from tillhouse.functions.times import day_start
 from tillhouse.operators.dedup import least_per_key
-from tillhouse.operators.lookups import narrow_to_keys, rows_missing_from
-from tillhouse.plans.catalogue import ATTRIBUTES, check_changes, current_products
-from tillhouse.plans.facts import accepted_facts, kept_lines, rejected, with_reject_reason
-from tillhouse.schemas import FACT_KEY, LINE_KEY, LONG, REJECTED_LINE, SILVER, STAR, TOTAL, record
+from tillhouse.operators.lookups import narrow_to_keys
+from tillhouse.plans.catalogue import ATTRIBUTES, check_changes
+from tillhouse.plans.facts import kept_lines, rejected
+from tillhouse.schemas import FACT_KEY, LINE_KEY, REJECTED_LINE, SILVER
 from tillhouse.sources import folders
-from tillhouse.sources.batches import BatchTable, SnapshotTable, UpsertTable
+from tillhouse.sources.batches import BatchTable, SnapshotTable
 from tillhouse.sources.scratch import Scratch, output_folder
 from tillhouse.sources.tables import Tables, is_stream, locate, read_table, read_tables, stream_parquet, stream_table
 from tillhouse.sources.warehouse import ParquetWarehouse
@@ -30,13 +29,10 @@ from tillhouse.warehouse.loader import (
     loaded_keys,
     open_gold,
     quarantine_rejects,
+    update_products,
     utc_today,
 )
 
-SUMMARY = record(date_key=LONG, store_id=LONG, line_count=LONG, amount=TOTAL, first_load=LONG, last_load=LONG)
-
-_SUMMARY_KEY = ("date_key", "store_id")
-
 
 def fact_sales_restate(
     spark: SparkSession,
@@ -128,51 +124,8 @@ def _merge_least_facts(unsettled: CountedRows, warehouse: ParquetWarehouse, scra
         warehouse.merge_facts(winners)
 
 
-def merge_into_summary(summary: UpsertTable, new_facts: DataFrame, load_number: int) -> None:
-    """Add one load's facts to the totals per day and store, writing only the groups that they touch.
-
-    A load number that was merged before is skipped, so no load counts twice.
-    """
-    this_load = F.lit(load_number).cast("long")
-    gains = new_facts.select(
-        *_SUMMARY_KEY,
-        F.lit(1).alias("line_count"),
-        F.col("total_amount").alias("amount"),
-        this_load.alias("first_load"),
-        this_load.alias("last_load"),
-    )
-    merged = (
-        gains.unionByName(summary.read(before=load_number))
-        .groupBy(*_SUMMARY_KEY)
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            total_or_zero("amount").alias("amount"),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-        )
-    )
-    summary.upsert(merged.where(F.col("last_load") == load_number), load_number)
-
-
-def daily_store_summary_merge(spark: SparkSession, tables: Tables, *, output: str | None = None) -> DataFrame:
-    """Store lines and amount per day and store of the fact table, then merge in silver's new lines.
-
-    Returns the summary with what the merge did to each group: ``inserted``, ``updated`` or ``unchanged``.
-    """
-    facts, silver, stores, products = read_tables(
-        spark, tables, "fact_sales", "silver_sales", "dim_stores", "dim_products"
-    )
-    folder = output_folder(spark, "daily-summary", output)
-    summary = UpsertTable(spark, f"{folder}/daily_store_summary", SUMMARY, _SUMMARY_KEY)
-    merge_into_summary(summary, facts, load_number=0)
-    valid = accepted_facts(with_reject_reason(kept_lines(silver), stores, products))
-    merge_into_summary(summary, rows_missing_from(valid, facts, FACT_KEY), load_number=1)
-    action = F.when(F.col("first_load") == 1, "inserted").when(F.col("last_load") == 1, "updated")
-    return summary.read().withColumn("merge_action", action.otherwise("unchanged")).drop("first_load", "last_load")
-
-
 def dim_products_upsert(spark: SparkSession, tables: Tables, *, output: str | None = None) -> DataFrame:
-    """Publish the product dimension with each product's latest valid change applied.
+    """Apply each product's latest valid change to the product dimension, inserting the new products.
 
     Invalid changes go to ``rejected_changes`` with a reason. Returns the dimension with how each product
     compares to the given one: ``inserted``, ``updated`` or ``unchanged``.
@@ -181,10 +134,10 @@ def dim_products_upsert(spark: SparkSession, tables: Tables, *, output: str | No
     folder = output_folder(spark, "product-upsert", output)
     refused = rejected(check_changes(changes))
     SnapshotTable(spark, f"{folder}/rejected_changes", refused.schema).write(refused)
-    dimension = SnapshotTable(spark, f"{folder}/dim_products", STAR["dim_products"])
-    dimension.write(current_products(products, changes))
+    warehouse, _ = open_gold(spark, tables, "product-upsert", folder)
+    update_products(warehouse, changes)
 
     before = products.select("product_id", F.struct(*ATTRIBUTES).alias("before"))
     action = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != F.struct(*ATTRIBUTES), "updated")
-    compared = dimension.read().join(before, "product_id", "left")
+    compared = warehouse.read("dim_products").join(before, "product_id", "left")
     return compared.withColumn("merge_action", action.otherwise("unchanged")).drop("before")
