@@ -12,7 +12,7 @@ from tests.support import assert_matches_sql, rows_of, run_sql, sample_tables
 from tillhouse.definitions import definition
 from tillhouse.models import recommendations
 from tillhouse.models.churn import customer_churn_scores
-from tillhouse.models.forecast import store_sales_forecast
+from tillhouse.models.forecast import forecast_revenue, store_sales_forecast
 from tillhouse.models.metrics import read_metrics
 from tillhouse.models.segments import SegmentModel, customer_segments
 from tillhouse.reports.baskets import product_anchor_rank
@@ -65,6 +65,12 @@ def test_held_out_amounts_change_no_forecast(spark, odd_tables):
     assert rows_of(store_sales_forecast(spark, changed).drop("actual_amount")) == forecasts
 
 
+def test_one_enormous_day_does_not_carry_into_the_forecast(spark):
+    days = [(1, day, 1_000_000 if day == 190 else 100, 10) for day in range(210)]
+    history = spark.createDataFrame(days, "store_id long, day int, amount long, facts long")
+    assert [row[-1] for row in rows_of(forecast_revenue(history, 209, 7))] == pytest.approx([100] * 7, rel=0.1)
+
+
 def test_churn_scores_beat_recency_and_the_overall_rate(spark, large_tables, output):
     scores = customer_churn_scores(spark, large_tables, output=output)
     _, recency, churned, probability = map(np.array, zip(*rows_of(scores)))

@@ -7,6 +7,8 @@ down. A day's forecast is the product of
 * the store's share of it, smoothed with the half-life that did best in a backtest; and
 * the weekday's share of the store's week, drawn towards the chain's pattern while the store has little
   history.
+
+A one-off, such as a backlog that was booked under a single date, is cut down before the model sees it.
 """
 
 from collections.abc import Sequence
@@ -29,6 +31,8 @@ _STORE_HALF_LIVES = (2, 4, 8, 16, 32)
 # With this many facts, a store's own weekday pattern counts as much as the chain's.
 _PATTERN_PRIOR_FACTS = 20_000
 
+_ORDINARY_SHARE = 0.99
+
 
 def store_sales_forecast(
     spark: SparkSession, tables: Tables, *, output: str | None = None, horizon_days: int = HORIZON_DAYS
@@ -74,6 +78,7 @@ def daily_revenue(facts: DataFrame) -> DataFrame:
 
 def forecast_revenue(history: DataFrame, origin: int, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The ``forecast`` per store and ``day`` after ``origin``, from :func:`daily_revenue` up to that day."""
+    history = _without_spikes(history)
     earlier = origin - horizon_days
     backtest = _predict(history.where(F.col("day") <= earlier), earlier, horizon_days, _STORE_HALF_LIVES)
     scores = (
@@ -86,6 +91,14 @@ def forecast_revenue(history: DataFrame, origin: int, horizon_days: int = HORIZO
     return _predict(history, origin, horizon_days, [half_life]).drop("half_life")
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Cap each day at twice the best of the store's ordinary days, which are all but its top 1%."""
+    store = Window.partitionBy("store_id")
+    ranked = history.withColumn("ordinary", F.cume_dist().over(store.orderBy("amount", "day")) <= _ORDINARY_SHARE)
+    cap = 2 * F.max(F.when(F.col("ordinary") & (F.col("amount") > 0), F.col("amount"))).over(store)
+    return ranked.withColumn("amount", F.least("amount", cap)).drop("ordinary")
+
+
 def _predict(history: DataFrame, origin: int, horizon_days: int, half_lives: Sequence[int]) -> DataFrame:
     """Forecasts for each candidate half-life. The windows run over one row per store."""
     amount = F.greatest(F.col("amount").cast("double"), F.lit(0.0))

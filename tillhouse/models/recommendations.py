@@ -22,6 +22,8 @@ RECOMMENDATION = record(customer_id=TEXT, product_rank=INT, product_id=LONG)
 CUSTOMERS_PER_TILE = 1024
 PRODUCTS_PER_TILE = 8192
 
+_POPULARITY_WEIGHT = 0.4
+
 
 def product_recommendations(
     spark: SparkSession, tables: Tables, *, output: str | None = None, top: int = 10, held_out_days: int = HELD_OUT_DAYS
@@ -50,11 +52,11 @@ def product_recommendations(
 
 
 def _by_popularity(history: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each product's ``item`` number: 0 for the one with the most buyers, ties going to the lower id."""
+    """Each product's ``buyers`` and ``item`` number: 0 for the most bought, ties going to the lower id."""
     order = [F.desc("buyers"), "product_id"]
     buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"), F.lit(1).alias("one"))
     ranked = running_sums(in_slices(buyers, order, scratch), F.col("slice"), order, {"place": "one"})
-    return ranked.select("product_id", (F.col("place") - 1).cast("int").alias("item"))
+    return ranked.select("product_id", "buyers", (F.col("place") - 1).cast("int").alias("item"))
 
 
 def _recommend(history: DataFrame, products: DataFrame, product_count: int, top: int, scratch: Scratch) -> DataFrame:
@@ -65,9 +67,10 @@ def _recommend(history: DataFrame, products: DataFrame, product_count: int, top:
     owned = scratch.stage(owned.select(F.col("user").cast("int"), "item"))
     tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     model = ALS(
-        rank=16,
-        maxIter=6,
-        regParam=0.1,
+        rank=32,
+        maxIter=4,
+        regParam=0.25,
+        alpha=2.0,
         implicitPrefs=True,
         nonnegative=True,
         numUserBlocks=min(tasks, math.ceil(customer_count / CUSTOMERS_PER_TILE)),
@@ -75,7 +78,14 @@ def _recommend(history: DataFrame, products: DataFrame, product_count: int, top:
         seed=1,
     ).fit(owned.withColumn("rating", F.lit(1.0)))
 
-    candidates = best_unowned(model.userFactors, customer_count, model.itemFactors, product_count, owned, top)
+    # One more factor, shared by all customers, lets popularity decide where a history says little.
+    popularity = (F.col("buyers") / customer_count).cast("float")
+    weight = F.lit(_POPULARITY_WEIGHT).cast("float")
+    users = model.userFactors.withColumn("features", F.array_append("features", weight))
+    items = model.itemFactors.join(products, F.col("id") == F.col("item")).select(
+        "id", F.array_append("features", popularity).alias("features")
+    )
+    candidates = best_unowned(users, customer_count, items, product_count, owned, top)
     best = top_per_group(candidates, ["user"], [F.desc("score"), "item"], top, "product_rank")
     return look_up(best.join(customers, "user"), products, "item").select(*RECOMMENDATION.names)
 

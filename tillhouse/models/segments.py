@@ -19,9 +19,6 @@ MEASURES = ("recency_days", "sale_count", "amount")
 _VECTOR = ArrayType(DoubleType())
 _STORED_MODEL = record(segment=INT, centre=_VECTOR, means=_VECTOR, deviations=_VECTOR)
 
-# k-means finds a local optimum, so the best of a few starts is kept.
-_SEEDS = (1, 2, 3)
-
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -32,8 +29,11 @@ class SegmentModel:
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, customers: DataFrame, segments: int) -> "SegmentModel":
-        """Learn up to that many segments; there are fewer only if customers differ in fewer ways."""
+    def fit(cls, customers: DataFrame, segments: int, starts: int = 1) -> "SegmentModel":
+        """Learn up to that many segments; there are fewer only if customers differ in fewer ways.
+
+        k-means finds a local optimum, so of several ``starts`` the best is kept.
+        """
         logs = _log_measures()
         count, means, deviations = customers.agg(
             F.count("*"), F.array([F.avg(x) for x in logs]), F.array([F.stddev_pop(x) for x in logs])
@@ -42,7 +42,7 @@ class SegmentModel:
             origin = [0.0] * len(MEASURES)
             return cls(origin, origin, [origin])
         points = customers.select(array_to_vector(F.array(_scaled(means, deviations))).alias("features"))
-        fits = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points) for seed in _SEEDS]
+        fits = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points) for seed in range(starts)]
         best = min(fits, key=lambda model: model.summary.trainingCost)
         return cls(means, deviations, sorted(centre.tolist() for centre in best.clusterCenters()))
 
@@ -70,11 +70,11 @@ class SegmentModel:
 
 
 def customer_segments(
-    spark: SparkSession, tables: Tables, *, output: str | None = None, segments: int = 5
+    spark: SparkSession, tables: Tables, *, output: str | None = None, segments: int = 5, starts: int = 1
 ) -> DataFrame:
     """Give every customer a segment, and save the model so that new customers can be assigned later."""
     customers = customer_measures(spark, tables)
-    model = SegmentModel.fit(customers, segments)
+    model = SegmentModel.fit(customers, segments, starts)
     model.save(spark, output_folder(spark, "segments", output))
     return model.assign(customers)
 
