@@ -121,7 +121,8 @@ def _facts(chance, date_keys, silver):
             date_key, store, card = chance.rarely([(7, 2, "a")], sale)
             key = f"f{number}", chance.skewed(PRODUCT_IDS)
             amount = chance.rarely([None, Decimal("-40.00"), Decimal("999.99")], chance.choice(PRICES))
-            facts[key] = (key[0], date_key, store, key[1], card, chance.choice(QUANTITIES), chance.choice(PRICES), amount)
+            quantity, price = chance.choice(QUANTITIES), chance.choice(PRICES)
+            facts[key] = (key[0], date_key, store, key[1], card, quantity, price, amount)
     for sale_id, time, store, _, _, card, product, _, _, quantity, price, amount in chance.sample(silver, 150):
         if None not in (sale_id, product) and abs(amount or 0) < 10**8:
             date_key = chance.rarely([None, 20250131], time and _date_key(time))
@@ -145,12 +146,14 @@ def _payload(chance, number, arrival):
     sold = arrival.replace(tzinfo=None) - dt.timedelta(minutes=chance.skewed([0, 0, 1, 2, 10, 11, 30, 61, 400, -3]))
     offset_form = (sold + dt.timedelta(hours=2)).isoformat() + "+02:00"
     odd_times = [None, "", "2025", "10:30:00", "2025-02-30T10:00:00", "2025-03-31", "1969-12-31T22:00:30Z", 20250331]
+    odd_prices = ["free", "4.505", 99999999.99, 1e12, None, [1]]
+    odd_products = [None, [], {"product_id": 10}, "none"]
 
     def line():
         fields = {
             "product_id": chance.rarely([None, "10", 10.5, 2**70], chance.skewed(PRODUCT_IDS)),
             "quantity": chance.rarely(["two", 0.5, 2**31 - 1, 2**31, True], chance.choice(QUANTITIES)),
-            "unit_price": chance.rarely(["free", "4.505", 99999999.99, 1e12, None, [1]], chance.choice([2.5, 1.005, 0])),
+            "unit_price": chance.rarely(odd_prices, chance.choice([2.5, 1.005, 0])),
         }
         return chance.rarely([None, 5, [fields], {"coupon": True}], fields)
 
@@ -159,7 +162,7 @@ def _payload(chance, number, arrival):
         "timestamp_utc": chance.rarely(odd_times, chance.skewed([sold.isoformat(), str(sold), offset_form])),
         "store_id": chance.rarely(["1", 1.5, {"id": 1}], chance.skewed(STORE_IDS)),
         "customer_id": chance.rarely([42, False], chance.skewed(CARDS[:12])),
-        "products": chance.rarely([None, [], {"product_id": 10}, "none"], [line() for _ in range(chance.randint(1, 6))]),
+        "products": chance.rarely(odd_products, [line() for _ in range(chance.randint(1, 6))]),
         "total_amount": chance.choice([2.5, 5, "2.50", None, "void", 1e9]),
         chance.skewed(["payment_method", "Store_ID", "note"]): chance.choice(["cash", "Cash", 'a "b": 1\\', 3, None]),
     }

@@ -138,6 +138,28 @@ def test_catalogue_changes_reach_the_next_load(spark, shop, output):
     assert rows_of(JOBS["fact_sales_load"](spark, shop, output=output).select("product_id")) == [(12,)]
 
 
+def test_a_dimension_of_many_batches_is_stored_anew_as_one(spark, shop, output, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_DIMENSION_BATCHES", 2)
+    warehouse = ParquetWarehouse(spark, output, base=shop)
+    for store in range(3, 7):
+        warehouse.append("dim_stores", literal_table(spark, STAR["dim_stores"], [(store, None, None, None)]))
+    stores = warehouse.read("dim_stores")
+    assert rows_of(stores.select("store_id")) == [(store,) for store in range(1, 7)]
+    assert len({Path(path).parent for path in stores.inputFiles()}) == 2
+
+
+def test_a_restatement_replaces_earlier_merged_facts_but_not_later_ones(spark, shop, output):
+    day = dt.date(2025, 3, 31)
+    add_file(shop, "silver_sales", [silver_line("a", amount="1.00")])
+    JOBS["gold_continuous_load_stream"](spark, shop, output=output, backlog_batches=1)
+    add_file(shop, "silver_sales", [silver_line("a", time=at("08:00:00"), amount="2.00")])
+    JOBS["fact_sales_restate"](spark, shop, output=output, first_day=day, last_day=day)
+    add_file(shop, "silver_sales", [silver_line("b", amount="3.00")])
+    JOBS["gold_continuous_load_stream"](spark, shop, output=output, backlog_batches=1)
+    facts = ParquetWarehouse(spark, f"{output}/gold", shop).read("fact_sales")
+    assert rows_of(facts.select("sale_id", "total_amount")) == [("a", 2), ("b", 3)]
+
+
 def test_the_summary_takes_in_each_line_once_over_many_loads(spark, shop, output):
     def merge(*lines):
         add_file(shop, "silver_sales", list(lines))

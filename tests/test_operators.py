@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 
 import numpy as np
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
 from tillhouse.operators import graph, itemsets, lookups
-from tillhouse.operators.dedup import least_per_key, mark_duplicates
+from tillhouse.operators.dedup import least_per_key, mark_duplicates, row_digest
 from tillhouse.operators.ordering import earlier_maximum, in_slices, numbered, running_sums, with_predecessor
 from tillhouse.operators.quantiles import exact_percentiles
 from tillhouse.operators.rollup import rollup
@@ -44,7 +44,9 @@ def by_key(rows) -> dict:
     return groups
 
 
-def test_each_key_keeps_its_least_row(spark):
+@pytest.mark.parametrize("hot_key_rows", [1, 100, 10_000])
+def test_each_key_keeps_its_least_row(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr("tillhouse.operators.dedup.HOT_KEY_ROWS", hot_key_rows)
     rows = skewed_rows()
     least = Counter(min(group, key=lambda row: [(v is None, v) for v in row]) for group in by_key(rows).values())
     assert Counter(rows_of(least_per_key(frame(spark, rows), ["key"]))) == least
@@ -54,6 +56,12 @@ def test_each_key_keeps_its_least_row(spark):
     assert Counter(row[:-1] for row in marked if not row[-1]) == least
 
 
+def test_a_digest_tells_nulls_and_column_boundaries_apart(spark):
+    rows = list(product([None, "", "a", "aa"], repeat=3))
+    digests = spark.createDataFrame(rows * 2, "x string, y string, z string").select(row_digest(["x", "y", "z"]))
+    assert list(Counter(rows_of(digests)).values()) == [2] * len(rows)
+
+
 def test_percentiles_are_exact_over_the_whole_range(spark):
     rows = [row for row in skewed_rows() if row[1] is not None]
     percents = [1, 50, 99, 100]

@@ -40,12 +40,14 @@ def test_minute_totals_of_a_stored_log_equal_those_of_the_stream(spark, odd_tabl
     assert_matches_sql(store_minute_totals(log, stores), definition("store_minute_totals_stream"), odd_tables)
 
 
-def test_a_line_is_late_once_its_window_ended_ten_minutes_ago(spark, shop, output):
+def test_a_line_is_late_once_its_window_ended_ten_minutes_ago(spark, shop, output, caplog):
+    caplog.set_level("INFO", "tillhouse")
     add_messages(shop, 0, sale("a", "10:00:30"), sale("b", "10:11:00"))
     store_minute_totals_stream(spark, shop, output=output)
     add_messages(shop, 2, sale("too late", "10:00:59"), sale("just in time", "10:01:00"), sale("c", "10:11:30"))
     totals = store_minute_totals_stream(spark, shop, output=output).select("window_start", "total_sales")
     assert rows_of(totals) == [(at("10:00:00"), 1), (at("10:01:00"), 1), (at("10:11:00"), 2)]
+    assert "3 rows read" in caplog.messages[-1] and "1 late groups dropped" in caplog.messages[-1]
 
 
 def test_closed_windows_leave_the_state(spark, shop, output):

@@ -23,7 +23,7 @@ from tillhouse.sources.topic import SALES_TOPIC, kafka_messages
 from tillhouse.sources.warehouse import ParquetWarehouse, Warehouse, star_tables
 from tillhouse.streaming.live import live_table, run_sales_stream
 from tillhouse.streaming.runner import LIVE_INTERVAL
-from tillhouse.warehouse.loader import line_quarantine, load_gold, utc_today
+from tillhouse.warehouse.loader import line_quarantine, load_gold
 from tillhouse.warehouse.setup import set_up_warehouse
 
 
@@ -60,7 +60,7 @@ def _load(args: argparse.Namespace) -> int:
     """Load the silver layer of --lake into --warehouse. The status is 1 if silver is unreadable."""
     spark = _session(args, "load")
     warehouse, quarantine = _warehouse(spark, args), line_quarantine(spark, args.lake)
-    report = load_gold(spark, _files(args), warehouse, quarantine, args.load_date or utc_today(), args.since)
+    report = load_gold(spark, _files(args), warehouse, quarantine, args.load_date, args.since)
     print(report)
     return int(report.unreadable)
 
@@ -78,12 +78,14 @@ def _dashboard(args: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    """Run one job, and show its result or save it as Parquet."""
+    """Run one job, and show its result or save it as Parquet. A load date is today's unless it is given."""
     job = JOBS[args.job]
     known = _options(job)
     if unknown := [name for name, _ in args.option if name not in known]:
         raise SystemExit(f"{args.job} has no option {unknown[0]}; it has: {', '.join(known) or 'none'}")
     options = {name: _option_value(known[name], text) for name, text in args.option}
+    if "load_date" in known:
+        options.setdefault("load_date", None)
     spark = _session(args, args.job)
     result = job(spark, _tables(spark, args), **options)
     if args.save:

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import top_per_group
 
+HOT_KEY_ROWS = 1000
+
+# A frequent-items sketch of this size finds every key that has a thousandth of the rows.
+_TRACKED_KEYS = 6000
+
 
 def least_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The least row of each key."""
@@ -21,17 +26,33 @@ def mark_duplicates(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame
     """All rows, with ``flag`` true on every one but a single copy of each key's least row.
 
     No row may be dropped before the shuffle here, so a hot key is salted instead: its rows first compete
-    within their input split, and only the winners of the splits ever meet in one task.
+    within their input split, and only the winners of the splits ever meet in one task. All other rows are
+    shuffled once. Finding the hot keys takes a scan of its own, so ``rows`` should be stored.
     """
-    order = _row_order(rows, key)
-    within_split = Window.partitionBy(*key, "_split").orderBy(*order)
-    among_winners = Window.partitionBy(*key, "_lost_in").orderBy(*order)
-    return (
-        rows.withColumn("_split", F.spark_partition_id())
-        .withColumn("_lost_in", F.when(F.row_number().over(within_split) > 1, F.col("_split")))
-        .withColumn(flag, F.col("_lost_in").isNotNull() | (F.row_number().over(among_winners) > 1))
+
+    def loses_among(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*key, *group).orderBy(*_row_order(rows, key))) > 1
+
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    (frequent,) = hashed.selectExpr(f"approx_top_k(_hash, {_TRACKED_KEYS}, {_TRACKED_KEYS})").first()
+    hot_hashes = [f"{value}L" for value, count in frequent if count >= HOT_KEY_ROWS]
+    if not hot_hashes:
+        return rows.withColumn(flag, loses_among())
+    is_hot = F.expr(f"_hash IN ({', '.join(hot_hashes)})")
+    hot = (
+        hashed.where(is_hot)
+        .withColumn("_split", F.spark_partition_id())
+        .withColumn("_lost_in", F.when(loses_among("_split"), F.col("_split")))
+        .withColumn(flag, F.col("_lost_in").isNotNull() | loses_among("_lost_in"))
         .drop("_split", "_lost_in")
     )
+    return hashed.where(~is_hot).withColumn(flag, loses_among()).unionByName(hot).drop("_hash")
+
+
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """128 bits that stand in for a wide row where copies are only counted. Hashes skip nulls, hence the flags."""
+    content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return [F.expr(f"xxhash64({half}, {content})").alias(f"_digest_{half}") for half in range(2)]
 
 
 def _row_order(rows: DataFrame, key: Sequence[str]) -> list[Column]:

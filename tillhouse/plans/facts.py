@@ -90,7 +90,8 @@ def date_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_rows(lines: DataFrame, load_date: dt.date) -> DataFrame:
-    """A row of the customer dimension for each card in the lines that the warehouse can hold."""
+def customer_rows(lines: DataFrame, load_date: dt.date | None) -> DataFrame:
+    """A row of the customer dimension for each card that it can hold, joined on ``load_date`` or else today."""
+    joined = load_date or dt.datetime.now(dt.timezone.utc).date()
     cards = lines.select("customer_id").dropna().where(~any_too_long("customer_id")).distinct()
-    return cards.withColumn("join_date", F.lit(load_date.isoformat()).cast("date"))
+    return cards.withColumn("join_date", F.lit(joined.isoformat()).cast("date"))

@@ -1,12 +1,12 @@
 """Checks of the silver layer against what the warehouse will demand of it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.checks import any_null, any_of, any_too_long, first_failure, has_text
 from tillhouse.functions.money import overflows_price, total_or_zero
 from tillhouse.functions.times import date_key, utc_date
-from tillhouse.operators.dedup import mark_duplicates
+from tillhouse.operators.dedup import mark_duplicates, row_digest
 from tillhouse.plans.facts import with_reject_reason
 from tillhouse.quality import foreign_keys
 from tillhouse.schemas import LINE_KEY, REJECTED_LINE, SILVER, TEXT, extended
@@ -18,7 +18,9 @@ from tillhouse.sources.tables import Tables, read_table, read_tables
 def silver_key_violations(spark: SparkSession, tables: Tables) -> DataFrame:
     """The (sale, product) keys that could not be a primary key: ``null_key``, ``exact_copies`` or ``conflict``."""
     keys = (
-        _distinct_rows(read_table(spark, tables, "silver_sales"))
+        read_table(spark, tables, "silver_sales")
+        .groupBy(*LINE_KEY, *row_digest(SILVER.names))
+        .agg(F.count("*").alias("copies"))
         .groupBy(*LINE_KEY)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
     )
@@ -77,20 +79,19 @@ def silver_quality_report(spark: SparkSession, tables: Tables) -> DataFrame:
         ),
     }
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
     return (
-        _distinct_rows(read_table(spark, tables, "silver_sales"))
-        .groupBy(utc_date("sale_timestamp").alias("sale_date"))
+        read_table(spark, tables, "silver_sales")
+        .withColumns({"sale_date": utc_date("sale_timestamp"), **checks})
+        .groupBy("sale_date", *checks, *row_digest(SILVER.names))
+        .agg(F.count("*").alias("copies"))
+        .groupBy("sale_date")
         .agg(
             F.sum("copies").alias("line_count"),
-            *[rows_where(failed).alias(name) for name, failed in checks.items()],
-            (rows_where(~any_of(checks.values())) / F.sum("copies")).alias("clean_share"),
+            *[rows_where(F.col(name)).alias(name) for name in checks],
+            (rows_where(~any_of(map(F.col, checks))) / F.sum("copies")).alias("clean_share"),
             (F.sum("copies") - F.count("*")).alias("extra_copies"),
         )
     )
-
-
-def _distinct_rows(silver: DataFrame) -> DataFrame:
-    return silver.groupBy(*SILVER.names).agg(F.count("*").alias("copies"))

@@ -82,14 +82,10 @@ def product_affinity_groups(
         baskets.item_counts.select(F.col("item").alias("node"))
         .join(groups, "node", "left")
         .join(graph.groupBy("node").agg(F.count("*").alias("link_count")), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
         .join(groups.groupBy("component").agg(F.count("*").alias("group_size")), "component", "left")
         .fillna({"group_size": 1, "link_count": 0})
-        .select(
-            F.col("node").alias("product_id"),
-            F.coalesce("component", "node").alias("group_id"),
-            "group_size",
-            "link_count",
-        )
+        .select(F.col("node").alias("product_id"), F.col("component").alias("group_id"), "group_size", "link_count")
     )
 
 

@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT *, lead(window_end, 1, TIMESTAMPTZ 'infinity') OVER (PARTITION BY store_name ORDER BY window_end) AS replaced_at
+    SELECT *, lead(window_end, 1, TIMESTAMPTZ 'infinity')
+                  OVER (PARTITION BY store_name ORDER BY window_end) AS replaced_at
     FROM {named_minute_totals}
 )
 SELECT m.window_end, (sum(total_sales) FILTER (t.window_end = m.window_end))::DECIMAL(28, 2) AS minute_sales,

@@ -15,16 +15,17 @@ from tillhouse.sources.tables import Tables, read_tables
 def top_products_per_store(spark: SparkSession, tables: Tables, *, top: int = 10) -> DataFrame:
     """Each store's products with the most revenue, ties going to the lower id, and their share of it."""
     facts, products = read_tables(spark, tables, "fact_sales", "dim_products")
-    sold = (
+    sold = Scratch(spark).stage(
         facts.where(F.col("store_id").isNotNull())
         .groupBy("store_id", "product_id")
         .agg(
             F.coalesce(F.sum("quantity_sold"), F.lit(0)).alias("units"),
             total_or_zero("total_amount").alias("amount"),
         )
-        .withColumn("store_amount", F.sum("amount").over(Window.partitionBy("store_id")))
     )
-    best = top_per_group(sold, ["store_id"], [F.desc("amount"), "product_id"], top, "product_rank")
+    stores = sold.groupBy("store_id").agg(F.sum("amount").alias("store_amount"))
+    leaders = top_per_group(sold, ["store_id"], [F.desc("amount"), "product_id"], top, "product_rank")
+    best = leaders.join(stores, "store_id")
     share = F.when(F.col("store_amount") > 0, ratio(F.col("amount"), F.col("store_amount")))
     return with_product(best, products, "product_name").select(
         "store_id", "product_rank", "product_id", "product_name", "units", "amount", share.alias("store_share")

@@ -17,11 +17,17 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join partitions that have turned out this small by hashing, instead of sorting their long text keys.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep a sketch per store and month in memory, rather than sorting the rows once there are 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Stream state lives on the executors' disks, not on their heaps, and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike INT96 this type has column statistics, so filters on time skip whole row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# These can be set only before the session starts.
+_STARTUP_SETTINGS = {
     # Let streams, which run in sessions of their own, reuse generated code instead of compiling it anew.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -31,8 +37,12 @@ SETTINGS = {
 
 
 def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; master, resources and ``spark.checkpoint.dir`` come from the cluster."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session. ``SETTINGS`` apply where neither ``settings`` nor the cluster says otherwise."""
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {*dict(spark.sparkContext.getConf().getAll()), *(settings or {})}
+    for setting in SETTINGS.keys() - chosen:
+        spark.conf.set(setting, SETTINGS[setting])
+    return spark
 
 
 def local_settings(cores: int) -> dict[str, str]:

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as Hadoop's own type."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,7 +23,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """Length in bytes of a file named as ``DataFrame.inputFiles`` names it."""
-    system, location = hadoop_path(spark, spark._jvm.java.net.URI(uri))
+    system, location = hadoop_path(spark, _java(spark, "java.net.URI")(uri))
     return system.getFileStatus(location).getLen()
 
 
@@ -32,4 +32,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     system, location = hadoop_path(spark, path)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Fetched as one text, "{folder/a,folder/b}", because every single entry would cost calls into the JVM.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return [entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:]] if len(paths) else []
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -10,6 +10,7 @@ Every job takes two options:
     the job works off the input that is waiting and returns.
 """
 
+import logging
 import time
 from collections.abc import Callable, Sequence
 
@@ -24,9 +25,12 @@ from tillhouse.sources.tables import Tables, read_table, stream_parquet
 LIVE_INTERVAL = "60 seconds"
 
 _POLL_SECONDS = 0.02
+_LIVE_POLL_SECONDS = 1
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob:
     """The queries of one job. Leaving its ``with`` block waits for them and leaves none running."""
@@ -36,6 +40,7 @@ class StreamJob:
         self.output = output_folder(spark, name, output)
         self.interval = interval
         self._queries: list[StreamingQuery] = []
+        self._last_logged: dict[str, int] = {}
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -104,11 +109,22 @@ class StreamJob:
         """Return when all input is worked off or, when live, when any query ends. Raise if one fails."""
         while self._queries:
             ended = [query for query in self._queries if not query.isActive]
+            if log.isEnabledFor(logging.INFO):
+                self._log_progress(self._queries if self.interval else ended)
             for query in ended:
                 query.awaitTermination()
             if len(ended) == len(self._queries) or (ended and self.interval):
                 return
-            time.sleep(_POLL_SECONDS)
+            time.sleep(_LIVE_POLL_SECONDS if self.interval else _POLL_SECONDS)
+
+    def _log_progress(self, queries: Sequence[StreamingQuery]) -> None:
+        """One line for each new batch. Spark drops late rows only after it has combined them into groups."""
+        for batch in (batch for query in queries for batch in query.recentProgress):
+            if batch.numInputRows and batch.batchId > self._last_logged.get(batch.name, -1):
+                self._last_logged[batch.name] = batch.batchId
+                late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                figures = batch.batchId, batch.numInputRows, batch.batchDuration, late
+                log.info("%s batch %d: %d rows read in %d ms, %d late groups dropped", batch.name, *figures)
 
     def _start(self, writer: DataStreamWriter, name: str, interval: str | None) -> None:
         trigger = {"processingTime": interval or self.interval} if self.interval else {"availableNow": True}

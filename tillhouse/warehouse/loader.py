@@ -34,7 +34,7 @@ from tillhouse.sources.scratch import Scratch, output_folder
 from tillhouse.sources.tables import Tables, empty_table, read_table
 from tillhouse.sources.warehouse import ParquetWarehouse, Warehouse
 
-# Jobs stamp new customers with this date unless they are given another, so that reruns agree.
+# Jobs stamp new customers with this date, so that reruns agree, unless given another or None for today.
 LOAD_DATE = dt.date(2025, 4, 2)
 
 LOADED_TABLES = ("dim_date", "dim_customers", "fact_sales")
@@ -82,11 +82,6 @@ class LoadReport:
         return f"{self.rows_read} rows read, {self.rows_kept} kept, {self.rows_rejected} rejected; inserted: {inserted}"
 
 
-def utc_today() -> dt.date:
-    """The load date of a job that runs now."""
-    return dt.datetime.now(dt.timezone.utc).date()
-
-
 def open_gold(spark: SparkSession, tables: Tables, job: str, output: str | None) -> tuple[ParquetWarehouse, BatchTable]:
     """A job's copy of the warehouse in ``tables``, and the quarantine for the lines that it refuses."""
     folder = output_folder(spark, job, output)
@@ -103,7 +98,7 @@ def load_gold(
     tables: Tables,
     warehouse: Warehouse,
     quarantine: BatchTable,
-    load_date: dt.date,
+    load_date: dt.date | None = None,
     since: dt.date | None = None,
 ) -> LoadReport:
     """Deduplicate ``silver_sales``, then append its new dates, customers and facts, in that order.
@@ -127,7 +122,7 @@ def load_gold(
     scratch = Scratch(spark)
     loaded = loaded_keys(warehouse.read("fact_sales"), silver, rows_read)
     lines = check_lines(kept_lines(silver), loaded, warehouse, scratch)
-    inserted = load_dimensions(lines, warehouse, load_date, scratch)
+    inserted = load_dimensions(lines.sightings.rows, warehouse, load_date, scratch)
     inserted["fact_sales"] = load_facts(lines, warehouse, quarantine)
     report = LoadReport(inserted, rows_read, lines.sightings.count, lines.rejects.count)
     log.info("%s", report)
@@ -141,11 +136,11 @@ def loaded_keys(facts: DataFrame, silver: DataFrame, silver_rows: int, key: Sequ
 
 
 def check_lines(lines: DataFrame, loaded: DataFrame, warehouse: Warehouse, scratch: Scratch) -> CheckedLines:
-    """Judge the lines against the ``loaded`` keys and the warehouse's constraints, in one pass.
+    """Judge deduplicated lines against the ``loaded`` keys and the warehouse's constraints, in one pass.
 
-    Deduplicated lines are partitioned by their key already, so they meet the loaded keys without a second
-    shuffle. The verdicts are staged, so a task that is retried later never reads a table that is being
-    written. Most lines were loaded by earlier runs, and of those only time and customer are staged.
+    The lines are partitioned by their key already, so they meet the loaded keys without a second shuffle.
+    The verdicts are staged, so a task that is retried later never reads a table that is being written.
+    Most lines were loaded by earlier runs, and of those only time and customer are staged.
     """
     stores, products = warehouse.read("dim_stores"), warehouse.read("dim_products")
     checked = with_reject_reason(with_loaded_flag(lines, loaded), stores, products)
@@ -163,11 +158,10 @@ def check_lines(lines: DataFrame, loaded: DataFrame, warehouse: Warehouse, scrat
 
 
 def load_dimensions(
-    lines: CheckedLines, warehouse: Warehouse, load_date: dt.date, scratch: Scratch
+    lines: DataFrame, warehouse: Warehouse, load_date: dt.date | None, scratch: Scratch
 ) -> dict[str, CountedRows]:
     """Append the new dates and then the new customers of all lines, rejected ones included."""
-    seen = lines.sightings.rows
-    candidates = {"dim_date": date_rows(seen), "dim_customers": customer_rows(seen, load_date)}
+    candidates = {"dim_date": date_rows(lines), "dim_customers": customer_rows(lines, load_date)}
     return {name: append_missing(warehouse, name, rows, scratch) for name, rows in candidates.items()}
 
 
@@ -196,7 +190,7 @@ def update_products(warehouse: ParquetWarehouse, changes: DataFrame) -> None:
     stored = warehouse.read("dim_products")
     current = current_products(stored, changes)
     if not current.subtract(stored).isEmpty():
-        warehouse.replace_products(current)
+        warehouse.replace("dim_products", current)
 
 
 def quarantine_rejects(lines: CheckedLines, quarantine: BatchTable) -> None:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_start
 from tillhouse.operators.dedup import least_per_key
-from tillhouse.operators.lookups import narrow_to_keys
+from tillhouse.operators.lookups import narrow_to_keys, rows_missing_from
 from tillhouse.plans.catalogue import ATTRIBUTES, check_changes
-from tillhouse.plans.facts import kept_lines, rejected
+from tillhouse.plans.facts import accepted_facts, kept_lines, rejected, with_reject_reason
 from tillhouse.schemas import FACT_KEY, LINE_KEY, REJECTED_LINE, SILVER
 from tillhouse.sources import folders
 from tillhouse.sources.batches import BatchTable, SnapshotTable
@@ -23,14 +23,12 @@ from tillhouse.sources.warehouse import ParquetWarehouse
 from tillhouse.streaming.runner import StreamJob
 from tillhouse.warehouse.loader import (
     LOAD_DATE,
-    CountedRows,
     check_lines,
     load_dimensions,
     loaded_keys,
     open_gold,
     quarantine_rejects,
     update_products,
-    utc_today,
 )
 
 
@@ -41,7 +39,7 @@ def fact_sales_restate(
     output: str | None = None,
     first_day: dt.date = dt.date(2025, 2, 1),
     last_day: dt.date = dt.date(2025, 2, 28),
-    load_date: dt.date = LOAD_DATE,
+    load_date: dt.date | None = LOAD_DATE,
 ) -> DataFrame:
     """Replace the facts of a period, both ends included, with a fresh load from silver; return them.
 
@@ -64,7 +62,7 @@ def fact_sales_restate(
     outside = warehouse.read("fact_sales").where(F.col("date_key").isNull() | ~in_period)
     with Scratch(spark) as scratch:
         lines = check_lines(kept, loaded_keys(outside, candidates, count), warehouse, scratch)
-        load_dimensions(lines, warehouse, load_date, scratch)
+        load_dimensions(lines.sightings.rows, warehouse, load_date, scratch)
         quarantine_rejects(lines, quarantine)
         warehouse.restate_facts(*period, lines.new_facts.rows)
     return warehouse.read("fact_sales").where(in_period)
@@ -91,15 +89,13 @@ def gold_continuous_load_stream(
         quarantine = BatchTable(spark, job.path("rejected_stream_lines"), REJECTED_LINE)
 
         def load(batch: DataFrame, number: int) -> None:
+            checked = with_reject_reason(batch, warehouse.read("dim_stores"), warehouse.read("dim_products"))
             with Scratch(spark) as scratch:
-                settled = loaded_keys(warehouse.settled_facts(), batch, batch.count())
-                lines = check_lines(batch, settled, warehouse, scratch)
-                load_dimensions(lines, warehouse, load_date or utc_today(), scratch)
-                if lines.rejects.count:
-                    quarantine.write(lines.rejects.rows, number)
-                _merge_least_facts(lines.new_facts, warehouse, scratch)
-
-        job.each_batch(_silver_batches(job, tables, backlog_batches), "gold", load, cache=False)
+                load_dimensions(batch, warehouse, load_date, scratch)
+                quarantine.write(rejected(checked), number)
+                _merge_least_facts(accepted_facts(checked), batch.count(), warehouse, scratch)
+
+        job.each_batch(_silver_batches(job, tables, backlog_batches), "gold", load)
     return warehouse.merged_facts()
 
 
@@ -115,11 +111,18 @@ def _silver_batches(job: StreamJob, tables: Tables, batches: int) -> DataFrame:
     return stream_parquet(job.spark, source, SILVER, maxFilesPerTrigger=max(1, math.ceil(files / batches)))
 
 
-def _merge_least_facts(unsettled: CountedRows, warehouse: ParquetWarehouse, scratch: Scratch) -> None:
-    """Write the least of a batch's facts per key, unless an earlier merge beats or equals it."""
-    rivals = warehouse.merged_facts(lambda stored: narrow_to_keys(stored, unsettled.rows, FACT_KEY, unsettled.count))
-    contest = unsettled.rows.withColumn("new", F.lit(True)).unionByName(rivals.withColumn("new", F.lit(False)))
-    winners, count = scratch.stage_counted(least_per_key(contest, FACT_KEY).where("new"))
+def _merge_least_facts(facts: DataFrame, at_most: int, warehouse: ParquetWarehouse, scratch: Scratch) -> None:
+    """Write the least of the facts per key, unless the key is settled or an earlier merge is no greater.
+
+    Copies are dropped before the shuffle, and the winners meet the settled keys without a second one.
+    """
+
+    def near_batch(stored: DataFrame) -> DataFrame:
+        return narrow_to_keys(stored, facts, FACT_KEY, at_most)
+
+    rivals = warehouse.merged_facts(near_batch).withColumn("new", F.lit(False))
+    least = least_per_key(facts.withColumn("new", F.lit(True)).unionByName(rivals), FACT_KEY).where("new")
+    winners, count = scratch.stage_counted(rows_missing_from(least, near_batch(warehouse.settled_facts()), FACT_KEY))
     if count:
         warehouse.merge_facts(winners)
 
