@@ -91,6 +91,7 @@ def _dates(chance):
 
 def _silver(chance):
     days = ["2025-02-14", "2025-01-31", "2025-02-01", "2025-02-28", "2025-03-01", "2000-01-01", "1969-12-31"]
+    days += ["0001-01-03", "1582-10-10", "9999-12-30"]
     rows = []
     for _ in range(500):
         time = at(chance.choice(["00:00:00", "12:30:00", "23:59:59.999999"]), chance.skewed(days))

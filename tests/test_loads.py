@@ -15,7 +15,7 @@ from tillhouse.quality.silver import screened_lines
 from tillhouse.schemas import FACT, SILVER, STAR
 from tillhouse.sources.catalog import CatalogWarehouse
 from tillhouse.sources.database import JdbcWarehouse, in_memory_warehouse
-from tillhouse.sources.tables import literal_table, read_table, read_tables
+from tillhouse.sources.tables import literal_table, read_silver_since, read_table, read_tables
 from tillhouse.sources.warehouse import ParquetWarehouse
 from tillhouse.warehouse.loader import LOAD_DATE, line_quarantine, load_gold, loaded_keys
 from tillhouse.warehouse.setup import set_up_warehouse
@@ -192,6 +192,14 @@ def test_one_date_of_compacted_silver_is_one_file(spark, odd_tables, output):
     assert day.selectExpr("input_file_name()").distinct().count() == 1
 
 
+def test_recent_sales_are_read_without_opening_earlier_dates(spark, shop, output):
+    add_file(shop, "silver_sales", [silver_line("old", time=at("23:59:59", "2025-03-30")), silver_line("new")])
+    JOBS["silver_compaction"](spark, shop, output=output)
+    next(Path(output).rglob("sale_date=2025-03-30/*.parquet")).write_text("made up for the test: not Parquet")
+    tables = {"silver_sales": compacted_silver(spark, output).read()}
+    assert rows_of(read_silver_since(spark, tables, dt.date(2025, 3, 31))) == [silver_line("new")]
+
+
 def test_repaired_silver_needs_no_second_repair(spark, odd_tables):
     silver, *dimensions = read_tables(spark, odd_tables, "silver_sales", "dim_stores", "dim_products")
     twice = reenrich(reenrich(silver, *dimensions).select(*SILVER.names), *dimensions)

@@ -7,6 +7,7 @@ Every job takes its inputs as ``tables``, which is either
   :mod:`tillhouse.sources.topic` or the tables of a warehouse.
 """
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from os import PathLike
 
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import TABLES
+from tillhouse.functions.times import day_start
+from tillhouse.schemas import SILVER, TABLES
 from tillhouse.sources import folders
 
 Tables = str | PathLike | Mapping[str, str | PathLike | DataFrame]
@@ -41,10 +43,15 @@ def is_stream(tables: Tables, name: str) -> bool:
 
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """A table as it is now. Of a folder that a stream writes, only committed files are read."""
-    source = locate(tables, name)
-    if isinstance(source, DataFrame):
-        return source.select(*TABLES[name].names)
-    return spark.read.schema(TABLES[name]).parquet(source)
+    return _as_stored(spark, tables, name).to(TABLES[name])
+
+
+def read_silver_since(spark: SparkSession, tables: Tables, day: dt.date) -> DataFrame:
+    """The silver lines sold from a UTC date on. Of compacted silver, earlier dates' folders are not opened."""
+    silver = _as_stored(spark, tables, "silver_sales")
+    if "sale_date" in silver.columns:
+        silver = silver.where(F.col("sale_date") >= day.isoformat())
+    return silver.where(F.col("sale_timestamp") >= day_start(day)).to(SILVER)
 
 
 def read_tables(spark: SparkSession, tables: Tables, *names: str) -> list[DataFrame]:
@@ -108,3 +115,9 @@ def spread_for_parsing(messages: DataFrame, waiting: DataFrame | None = None) ->
     if 0 < len(files) < cores and sum(folders.file_size(spark, f) for f in files) < cores * _MIN_BYTES_PER_CORE:
         return messages.repartition(cores, "msg_offset")
     return messages
+
+
+def _as_stored(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """A table with any further columns that it has, such as those of its partition folders."""
+    source = locate(tables, name)
+    return source if isinstance(source, DataFrame) else spark.read.schema(TABLES[name]).parquet(source)

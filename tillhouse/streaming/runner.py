@@ -6,8 +6,8 @@ Every job takes two options:
     The folder for its tables and checkpoints. Started again on the same folder, a job goes on where it
     stopped, and neither loses nor doubles a row. The default is a new folder under the shared one.
 ``interval``
-    The trigger interval of a job that runs until it is stopped, usually ``LIVE_INTERVAL``. Without one,
-    the job works off the input that is waiting and returns.
+    The trigger interval of a job that runs until it is stopped, usually ``LIVE_INTERVAL``, which is
+    60 seconds. Without one, the job works off the input that is waiting and returns.
 """
 
 import logging
@@ -110,17 +110,18 @@ class StreamJob:
         while self._queries:
             ended = [query for query in self._queries if not query.isActive]
             if log.isEnabledFor(logging.INFO):
-                self._log_progress(self._queries if self.interval else ended)
+                for query in self._queries if self.interval else ended:
+                    self._log_progress(query)
             for query in ended:
                 query.awaitTermination()
             if len(ended) == len(self._queries) or (ended and self.interval):
                 return
             time.sleep(_LIVE_POLL_SECONDS if self.interval else _POLL_SECONDS)
 
-    def _log_progress(self, queries: Sequence[StreamingQuery]) -> None:
+    def _log_progress(self, query: StreamingQuery) -> None:
         """One line for each new batch. Spark drops late rows only after it has combined them into groups."""
-        for batch in (batch for query in queries for batch in query.recentProgress):
-            if batch.numInputRows and batch.batchId > self._last_logged.get(batch.name, -1):
+        for batch in [query.lastProgress] if query.isActive else query.recentProgress:
+            if batch and batch.numInputRows and batch.batchId > self._last_logged.get(batch.name, -1):
                 self._last_logged[batch.name] = batch.batchId
                 late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
                 figures = batch.batchId, batch.numInputRows, batch.batchDuration, late

@@ -65,7 +65,8 @@ def live_totals_update_feed(
     """Publish at every trigger the one-minute store totals that are new or differ from their last value.
 
     Returns the feed: each change with its ``trigger_number`` and the ``previous_total`` that it replaces.
-    A stored log is replayed with one trigger per span between ``cuts``.
+    With ``interval=LIVE_INTERVAL`` a trigger comes every 60 seconds. Without an interval, the stored log is
+    replayed with one trigger per span between ``cuts``.
     """
     job = StreamJob(spark, "totals-feed", output, interval)
     feed = UpsertTable(spark, job.path("totals_feed"), FEED, [*STORE_MINUTE, "trigger_number"])

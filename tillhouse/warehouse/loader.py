@@ -15,7 +15,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_start
 from tillhouse.operators.lookups import narrow_to_keys, rows_missing_from
 from tillhouse.plans.catalogue import current_products
 from tillhouse.plans.facts import (
@@ -31,7 +30,7 @@ from tillhouse.plans.facts import (
 from tillhouse.schemas import FACT_KEY, PRIMARY_KEYS, REJECTED_LINE, SILVER, STAR
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.scratch import Scratch, output_folder
-from tillhouse.sources.tables import Tables, empty_table, read_table
+from tillhouse.sources.tables import Tables, empty_table, read_silver_since, read_table
 from tillhouse.sources.warehouse import ParquetWarehouse, Warehouse
 
 # Jobs stamp new customers with this date, so that reruns agree, unless given another or None for today.
@@ -107,9 +106,7 @@ def load_gold(
     written and the report says why. With ``since``, only lines sold from that UTC date on are read.
     """
     try:
-        silver = read_table(spark, tables, "silver_sales")
-        if since:
-            silver = silver.where(F.col("sale_timestamp") >= day_start(since))
+        silver = read_silver_since(spark, tables, since) if since else read_table(spark, tables, "silver_sales")
         rows_read = silver.count()
     except (PySparkException, Py4JJavaError) as error:
         causes = [line for line in str(error).splitlines() if any(code in line for code in _READ_FAILURES)]
