@@ -28,9 +28,13 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# What follows a string's opening quote, up to and including the closing one.
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+
+# These go on from the previous match, so they never begin inside a string. Group 1 is the text passed over.
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+)"({_STRING_REST})'
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_REST})*+)([-+.\deE]++)'
+
 _STRING_TAG = "'"
 _INTEGER = r"^-?\d+\z"
 _DECIMAL = rf"^{_STRING_TAG}?([-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?0*\d{{1,3}})?)\z"

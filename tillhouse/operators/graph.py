@@ -68,6 +68,8 @@ def page_rank(graph: DataFrame, damping: float, tolerance: float, scratch: Scrat
     Plain power iteration is fastest on a well-connected graph. Where it proves slow, later steps overshoot
     (second-order Richardson iteration), which is safe because an undirected walk has only real eigenvalues.
     """
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie strictly between 0 and 1")
     nodes, (count, edges, weight) = scratch.stage_measured(
         graph.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")),
         F.struct(F.count("*"), F.sum("degree"), F.sum("strength")),
@@ -88,18 +90,21 @@ def page_rank(graph: DataFrame, damping: float, tolerance: float, scratch: Scrat
     last_moves = F.array(_largest_gap("plain", "before"), _largest_gap("before", "older"))
     overshoot = 2 / (1 + math.sqrt(1 - damping**2))
     step = _next_scores(damping, teleport, boost=1.0)
+    # Every step shrinks the error by the damping at least, so after this many only rounding is left.
+    enough_steps = math.log(tolerance * teleport / 2, damping)
     try:
-        while True:
+        for _ in range(math.ceil(enough_steps / _STEPS_PER_STAGE)):
             for _ in range(_STEPS_PER_STAGE):
                 sent = routes.join(F.broadcast(state) if few_nodes else state, "node")
                 state = sent.groupBy("neighbour").agg(*step).withColumnRenamed("neighbour", "node")
             state, (residual, earlier) = scratch.stage_measured(state, last_moves)
             if residual <= tolerance * teleport:
-                return nodes.join(state.select("node", F.col("plain").alias("score")), "node")
+                break
             if residual > earlier * math.sqrt(overshoot - 1):
                 step = _next_scores(damping, teleport, boost=overshoot)
     finally:
         routes.unpersist()
+    return nodes.join(state.select("node", F.col("plain").alias("score")), "node")
 
 
 def _next_scores(damping: float, teleport: float, boost: float) -> list[Column]:
