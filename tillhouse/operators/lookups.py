@@ -1,11 +1,13 @@
 """Joins that leave their large side where it is whenever the other side is known to be small."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import HOUR, period_number
+from tillhouse.operators.skew import hot_keys, shuffle_tasks
 from tillhouse.sources.scratch import Scratch
 
 # Stored size up to which a dimension is broadcast.
@@ -18,7 +20,6 @@ MAX_FILTERED_KEYS = 8_000_000
 _KEYS_PER_WORD = 8
 _BITS_PER_KEY = 4
 
-_SALTS = 16
 _MAX_LISTED_HOURS = 500
 
 
@@ -26,39 +27,51 @@ def look_up(rows: DataFrame, dimension: DataFrame, *key: str, where: Column | No
     """Add the dimension's other columns to each row, null where its key is null or unknown.
 
     ``where`` is a further condition on the two sides. A dimension of up to ``MAX_BROADCAST_BYTES`` is
-    broadcast. A larger one is joined under a salt, so that the rows of a hot or null key spread over
-    several tasks also in a stateful stream, where Spark does not split skewed partitions by itself.
+    broadcast. With a larger one, the rows of a hot key are spread by a hash over as many tasks as they fill,
+    and only that key's dimension rows are copied. Rows with a null key spread over all tasks and need no copy.
     """
     if not _is_small(dimension) and not dimension.inputFiles():
         # A database table has no known size until it is stored as files.
         dimension = Scratch(dimension.sparkSession).stage(dimension)
-    result = [*rows.columns, *(name for name in dimension.columns if name not in key)]
-    dimension = dimension.withColumnsRenamed({name: f"_their_{name}" for name in key})
-    match = [F.col(name) == F.col(f"_their_{name}") for name in key]
+    theirs = {name: f"_their_{name}" for name in key}
+    match = [F.col(name) == F.col(their_name) for name, their_name in theirs.items()]
     if _is_small(dimension):
-        dimension = F.broadcast(dimension)
+        dimension, salts = F.broadcast(dimension), []
     else:
-        rows = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        dimension = dimension.withColumn("_their_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        match.append(F.col("_salt") == F.col("_their_salt"))
-    return rows.join(dimension, match if where is None else [*match, where], "left").select(*result)
+        salts = [f"_salt_of_{name}" for name in (key[0], theirs[key[0]])]
+        dimension = dimension.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in key})
+        spread, unmatchable = _spread(rows, key), F.array_contains(F.array([F.isnull(name) for name in key]), True)
+        ways = F.when(unmatchable, shuffle_tasks(rows.sparkSession)).otherwise(spread)
+        rows = rows.withColumn(salts[0], F.when(ways > 1, F.pmod(_row_hash(rows), ways).cast("int")).otherwise(0))
+        dimension = dimension.withColumn(salts[1], F.explode(F.sequence(F.lit(0), spread - 1)))
+        match.append(F.col(salts[0]) == F.col(salts[1]))
+    joined = rows.join(dimension.withColumnsRenamed(theirs), match if where is None else [*match, where], "left")
+    return joined.drop(*theirs.values(), *salts)
 
 
 def narrow_to_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_rows: int) -> DataFrame:
-    """A superset of the stored rows whose key occurs in ``wanted``, for an exact join to finish.
+    """A superset of the stored rows whose key occurs in ``wanted``, for an exact join to finish."""
+    return split_by_keys(stored, wanted, key, wanted_rows)[0]
+
+
+def split_by_keys(
+    stored: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key may occur in ``wanted``, and those whose key surely does not.
 
     ``wanted_rows`` is an upper bound on the size of ``wanted``. Up to ``MAX_FILTERED_KEYS``, a Bloom filter
-    of the wanted keys thins the table as it is scanned. Beyond that the table is returned whole.
+    of the wanted keys divides the table as it is scanned. Beyond that the first part is the whole table.
     """
     if wanted_rows > MAX_FILTERED_KEYS:
-        return stored
+        return stored, stored.limit(0)
     hashed = F.xxhash64(*[F.col(name).cast(stored.schema[name].dataType) for name in key])
     word = F.pmod("_hash", F.lit(wanted_rows // _KEYS_PER_WORD + 1))
     places = [f"CAST(shiftright(_hash, {58 - 6 * number}) & 63 AS INT)" for number in range(_BITS_PER_KEY)]
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
     words = wanted.select(hashed.alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return stored.withColumn("_hash", hashed).join(F.broadcast(words), passes, "left_semi").drop("_hash")
+    stored, words = stored.withColumn("_hash", hashed), F.broadcast(words)
+    return stored.join(words, passes, "left_semi").drop("_hash"), stored.join(words, passes, "left_anti").drop("_hash")
 
 
 def rows_missing_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -94,6 +107,26 @@ def near_in_time(batch: DataFrame, time: str, margin_seconds: int = 0, span: Seq
     return F.expr(" OR ".join(ranges) or "false")
 
 
+def _spread(rows: DataFrame, key: Sequence[str]) -> Column:
+    """The number of tasks for the rows of a key.
+
+    A stream's hot keys are not known in advance, and Spark does not split the tasks of a stateful one. There every
+    key gets the square root of all tasks, which balances a hot task's rows against the copies of the dimension.
+    """
+    if rows.isStreaming:
+        return F.lit(math.isqrt(shuffle_tasks(rows.sparkSession)) + 1)
+    hot, hashed = hot_keys(rows, key), F.xxhash64(*key)
+    if not hot:
+        return F.lit(1)
+    spreads = F.expr(f"map({', '.join(f'{value}L, {spread}' for value, spread in hot.items())})")
+    return F.when(hashed.isin(*hot), spreads[hashed]).otherwise(1)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that have one, as maps do not."""
+    return F.xxhash64(*[rows[n] for n, field in enumerate(rows.schema) if "map<" not in field.dataType.simpleString()])
+
+
 def _is_small(table: DataFrame) -> bool:
     """By the size that ``explain("cost")`` shows, which comes from the table's files."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
