@@ -48,7 +48,8 @@ def edited(text: str, seed, edits: int) -> str:
 def documents(rows) -> pa.Table:
     """A table from texts, or from tuples of the first few columns."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
-    named = [{"lang": "aa", "source": "web", "n_chars": len(row[1] or "")} | dict(zip(DOCUMENTS.names, row)) for row in rows]
+    usual = {"lang": "aa", "source": "web"}
+    named = [usual | {"n_chars": len(row[1] or "")} | dict(zip(DOCUMENTS.names, row)) for row in rows]
     return pa.Table.from_pylist(named, DOCUMENTS)
 
 
@@ -71,7 +72,8 @@ def odd_documents() -> pa.Table:
             (None, None, None, None, None),
             (-(2**63), f"{prose(3, 50)} {shared}"),
             (2**63 - 1, f"  {shared}\r\n{prose(4, 55, 'cc')} ", "cc", "Web"),
-            (8, "a b c\x1cd\x85e \x00 é é İ ΟΔΟΣ 😀😀 漢字かな <|endoftext|> <|ENDOFTEXT|> it's  I'LL", "aa", "é"),
+            (8, "a\xa0b\u2003c\x1cd\x85e \x00 é e\u0301 İ ΟΔΟΣ 😀😀 漢字かな", "aa", "é"),
+            (8, "<|endoftext|> <|ENDOFTEXT|> it's  I'LL"),
             (9, "echo " * 120, "aa", ""),
             (10, "tick tock " * 60 + "\nsame line\nsame line\n \n \nsame line"),
             (11, "12 345 #$% 6789 ***"),

@@ -38,8 +38,8 @@ def pages(rows) -> pa.Table:
 
 
 def record(record_type: str, name: str, block: bytes, *lines: str) -> bytes:
-    head = ["WARC/1.0", f"warc-type: {record_type}", f"WARC-Record-ID: <{name}>", *lines, f"Content-Length: {len(block)}"]
-    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    head = ["WARC/1.0", f"warc-type: {record_type}", f"WARC-Record-ID: <{name}>", *lines]
+    return "\r\n".join([*head, f"Content-Length: {len(block)}"]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 @pytest.mark.parametrize("kind", ["sample and odd", "empty"])
@@ -52,14 +52,16 @@ def test_each_payload_is_stored_once_under_its_largest_page(spark, stored, kind)
     for payload, ids in by_payload.items():
         *others, largest = sorted(ids, key=lambda page_id: (page_id is not None, page_id))
         content = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.update([(largest, *content, "response", None), *((other, *content, "revisit", largest) for other in others)])
+        expected[(largest, *content, "response", None)] += 1
+        expected.update((other, *content, "revisit", largest) for other in others)
     assert Counter(rows_of(warc_round_trip(spark, {"pages": with_clashing_columns(stored(pages(rows)))}))) == expected
 
 
 def test_payloads_come_back_byte_for_byte_in_whole_transactions(spark, stored, output, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_FILTERED_KEYS", 0)
     chance = random.Random(0)
-    htmls = ["".join(chance.choices("\r\nx", k=n % 13 * (n % 50))) for n in range(600)] + ["x" * (17 << 20)] + ["same page"] * 3
+    htmls = ["".join(chance.choices("\r\nx", k=n % 13 * (n % 50))) for n in range(600)]
+    htmls += ["x" * (17 << 20)] + ["same page"] * 3
     archive_pages(stored(pages((n, f"http://a.example/{n}", html) for n, html in enumerate(htmls))), output, 9)
     captures = resolve_revisits(assemble_captures(read_records(spark, output)), "target_uri").collect()
     assert len({row.record_id for row in captures}) == len(captures) == len(htmls)

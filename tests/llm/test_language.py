@@ -46,7 +46,8 @@ def test_every_row_gets_a_learned_language_unless_it_has_no_letter(spark, tables
 
 
 def test_switches_of_language_are_found_by_the_word(stored):
-    model = train_language_model(stored(documents([(n, prose(n, 80, lang), lang) for lang in SYLLABLES for n in range(30)])))
+    labelled = documents([(n, prose(n, 80, lang), lang) for lang in SYLLABLES for n in range(30)])
+    model = train_language_model(stored(labelled))
     mixed = f"{prose('a', 20)} 42 {prose('b', 49, 'bb')}\n{prose('c', 10, 'cc')}"
     late_switch = f"{prose('d', 30_000)} {prose('e', 50_000, 'cc')}"
     result = identify_language(stored(documents([mixed, late_switch])), model)

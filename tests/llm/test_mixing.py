@@ -34,7 +34,8 @@ def test_each_source_comes_within_a_document_of_its_target(spark, tables, corpus
     result = source_mix(spark, tables)
     for row in (found := result.collect()):
         by_source[row.source].append(row)
-    assert Counter(row[:2] for row in found) == Counter((row["doc_id"], len(words_of(row["text"]))) for row in corpus.to_pylist())
+    measured = [(row["doc_id"], len(words_of(row["text"]))) for row in corpus.to_pylist()]
+    assert Counter(row[:2] for row in found) == Counter(measured)
     for source, target in reshared_targets(sizes).items():
         rows = by_source[source]
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in rows)
@@ -53,7 +54,7 @@ def test_the_flow_is_greatest_and_of_those_the_cheapest(monkeypatch):
         for (source, pattern), amount in zip(arcs, amounts):
             given[pattern] += amount
             taken[source] += amount
-        if all(given[pattern] <= 2 * sizes[pattern] for pattern in sizes) and all(taken[s] <= wanted[s] for s in wanted):
+        if all(given[pattern] <= 2 * sizes[pattern] for pattern in sizes) and taken <= Counter(wanted):
             return given.total(), -sum(max(given[pattern] - sizes[pattern], 0) for pattern in sizes)
         return None
 
@@ -62,7 +63,8 @@ def test_the_flow_is_greatest_and_of_those_the_cheapest(monkeypatch):
         wanted = {source: chance.randrange(5) for source in "abc"}
         flows = quotas.route(sizes, wanted, 2)
         every_flow = product(*(range(wanted[source] + 1) for source, _ in arcs))
-        assert merit([flows[source].get(pattern, 0) for source, pattern in arcs]) == max(filter(None, map(merit, every_flow)))
+        best = max(filter(None, map(merit, every_flow)))
+        assert merit([flows[source].get(pattern, 0) for source, pattern in arcs]) == best
 
 
 def test_overlapping_sources_are_served_without_needless_repeats(stored, monkeypatch):
@@ -77,7 +79,8 @@ def test_overlapping_sources_are_served_without_needless_repeats(stored, monkeyp
     assert taken == {"news": 11_000, "science": 19_000, None: 15_000, "unwanted": 0}
     copies = rows_of(result.select("doc_id", "copies"))
     assert {count for doc_id, count in copies if doc_id % 5 < 3} == {1}
-    assert rows_of(repeat_documents(result).select("doc_id", "copy")) == [(n, c) for n, count in copies for c in range(count)]
+    repeated = [(doc_id, copy) for doc_id, count in copies for copy in range(count)]
+    assert rows_of(repeat_documents(result).select("doc_id", "copy")) == repeated
     assert rows_of(mixed(2, seed=1).select("doc_id", "copies")) != copies
     monkeypatch.setattr(mixing, "SORTED_DOCUMENTS", 0)
     assert rows_of(mixed(7).select("doc_id", "copies")) == copies

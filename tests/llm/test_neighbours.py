@@ -34,7 +34,8 @@ def assert_good_search(found: list[tuple], vectors: np.ndarray) -> None:
 
 def test_recall_on_the_sample(spark):
     table = pq.read_table(f"{sample_tables('sf0.1')}/embeddings.parquet").sort_by("vec_id")
-    assert_good_search(rows_of(embedding_neighbours(spark, sample_tables("sf0.1"))), np.array(table["embedding"].to_pylist()))
+    found = embedding_neighbours(spark, sample_tables("sf0.1"))
+    assert_good_search(rows_of(found), np.array(table["embedding"].to_pylist()))
 
 
 def test_many_cells_unequal_norms_and_a_hot_vector(spark, stored, monkeypatch):

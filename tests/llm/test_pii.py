@@ -34,8 +34,12 @@ FORMATS = {
 
 
 def plain_spans(text: str) -> list[tuple]:
-    matches = ((kind, match, holds) for kind, (pattern, holds) in FORMATS.items() for match in re.finditer(pattern, text))
-    return [(kind, *match.span()) for kind, match, holds in matches if holds(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, holds) in FORMATS.items()
+        for match in re.finditer(pattern, text)
+        if holds(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +85,8 @@ def test_the_model_adds_what_formats_miss_and_spares_look_alikes(stored, model):
         "pay to DE89 3704 0044 0532 0130 00 now": "pay to [IBAN] now",
         "😀 jo@example.com, +1 (202) 555-0175": "😀 [EMAIL], [PHONE]",
     }
-    harmless = ["see commit 0123abcd4567ef89a0b1c2d3e4f5a6b7c8d9e0f1 too", "order 8837461920 of 2024", "version 2.10.3", "", None]
+    harmless = ["see commit 0123abcd4567ef89a0b1c2d3e4f5a6b7c8d9e0f1 too", "order 8837461920 of 2024"]
+    harmless += ["version 2.10.3", "", None]
     found = redact_personal_data(stored(documents([*cases, *harmless])), model).collect()
     assert {row.text: row.redacted_text for row in found} == cases | {text: text for text in harmless}
 
@@ -90,9 +95,10 @@ def test_precision_and_recall_on_unseen_examples(stored, model):
     texts, marked = zip(*planted_examples([prose(1, 2000, "bb")], 1500, seed=1))
     rows = sorted(redact_personal_data(stored(documents(texts)), model).select("doc_id", "pii_spans").collect())
     hidden = [{place for span in row.pii_spans for place in range(span.start, span.end)} for row in rows]
-    assert np.mean([{*range(span.start, span.end)} <= hidden[n] for n, spans in enumerate(marked) for span in spans]) > 0.95
+    caught = [{*range(span.start, span.end)} <= hidden[n] for n, spans in enumerate(marked) for span in spans]
     added = [(n, span) for n, row in enumerate(rows) for span in row.pii_spans if not span.base]
-    assert np.mean([any(true.start < span.end and span.start < true.end for true in marked[n]) for n, span in added]) > 0.95
+    justified = [any(true.start < span.end and span.start < true.end for true in marked[n]) for n, span in added]
+    assert np.mean(caught) > 0.95 and np.mean(justified) > 0.95
 
 
 def test_boosted_trees_learn_an_interaction_with_calibrated_probabilities():
@@ -100,5 +106,6 @@ def test_boosted_trees_learn_an_interaction_with_calibrated_probabilities():
     features = random_numbers.integers(10, size=(9000, 4)).astype(float)
     truth = np.where((features[:, 0] > 3) ^ (features[:, 1] > 5), 0.9, 0.2)
     positive = random_numbers.random(len(truth)) < truth
-    trees = fit_boosted_trees(features[:6000], positive[:6000], trees=10, depth=3).calibrated(features[6000:], positive[6000:])
+    trees = fit_boosted_trees(features[:6000], positive[:6000], trees=10, depth=3)
+    trees = trees.calibrated(features[6000:], positive[6000:])
     assert np.abs(trees.probability(features) - truth).mean() < 0.03

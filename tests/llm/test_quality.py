@@ -1,4 +1,4 @@
-"""Quality counts against SQL, and the label model against known accuracies and human labels."""
+"""Quality counts against SQL, and the label model against known accuracies and given labels."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import assert_matches_definition, documents, prose, sample_documents
-from tests.support import sample_tables
+from tests.support import rows_of, sample_tables
 from tillhouse.llm.quality import RULES, Rule, fit_label_model, judge_quality
 from tillhouse.llm.queries import quality_rules
 
@@ -30,7 +30,7 @@ def test_accuracies_are_recovered_without_labels(stored):
 def test_verdicts_agree_with_labels_despite_a_rule_that_guesses(stored):
     guessing = Rule("guess", "word_chars % 2 = 0", "word_chars % 2 = 1")
     judged = judge_quality(stored(sample_documents("sf0.01")), [*RULES, guessing]).where("n_words >= 50").collect()
-    labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{sample_tables('sf0.01')}/labels.parquet").to_pylist()}
+    labels = dict(rows_of(pq.read_table(f"{sample_tables('sf0.01')}/labels.parquet", columns=["doc_id", "quality"])))
     assert np.mean([row.good == labels[row.doc_id] for row in judged if row.doc_id in labels]) > 0.99
     assert sum(row.good and "guess" in row.objections for row in judged) > 300
 

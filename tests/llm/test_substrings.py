@@ -44,9 +44,11 @@ def test_equal_windows_have_the_same_anchor_in_any_surroundings(alphabet, width)
 
 def test_layout_spans_and_further_columns_are_kept(stored):
     long = " ".join(f"w{n}" for n in range(300_000))
-    texts = [" Dear all,\n\nsee you soon\tBye\n", "see  you\nsoon", "Hello see you soon", f"{long} see you soon w7 w8 w9"]
+    texts = [" Dear all,\n\nsee you soon\tBye\n", "see  you\nsoon", "Hello see you soon"]
+    texts.append(f"{long} see you soon w7 w8 w9")
     cut = remove_repeated_passages(with_clashing_columns(stored(documents(texts))), 3).orderBy("doc_id").collect()
     assert [row.kept_text for row in cut[:3]] == [" Dear all,\n\nBye\n", "", "Hello "]
-    assert [list(map(tuple, row.removed)) for row in cut] == [[(2, 5)], [(0, 3)], [(1, 4)], [(7, 10), (300_000, 300_006)]]
+    spans = [[(2, 5)], [(0, 3)], [(1, 4)], [(7, 10), (300_000, 300_006)]]
+    assert [list(map(tuple, row.removed)) for row in cut] == spans
     assert len(words_of(cut[3].kept_text)) == cut[3].n_words - cut[3].n_removed == 299_997
     assert [row.places for row in cut] == ["0", "1", "2", "3"]

@@ -3,7 +3,6 @@
 import base64
 import hashlib
 import random
-import sys
 from collections import Counter
 
 import numpy as np
@@ -22,7 +21,8 @@ from tillhouse.llm.pre_tokens import PRE_TOKEN
 from tillhouse.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY, bpe_round_trip, token_counts
 from tillhouse.llm.vocabularies import vocabulary_file
 
-FRAGMENTS = [*"ab e  \n\t'sldt1.<|>éΣİ漢😀 　́\x1c\x85\x00", "'re", "ing", "<|endoftext|>", "<|startoftext|>", "\r\n"]
+FRAGMENTS = [*"ab e  \n\t'sldt1.<|>éΣİ漢😀\xa0\u3000\u0301\x1c\x85\x00", "'re", "ing", "\r\n"]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>"]
 
 
 def library_encoding(name: str = BYTE_VOCABULARY) -> tiktoken.Encoding:
@@ -64,7 +64,8 @@ def test_counts_of_unusual_texts_with_few_frequent_words(stored, monkeypatch, na
     monkeypatch.setattr(counting, "FREQUENT_WORDS", 5)
     texts, tokenizer = [*scrambled_texts(3000), prose(0, 200_000)], Tokenizer.from_file(str(vocabulary_file(name)))
     counted = counting.count_tokens(stored(documents(texts)), vocabulary_file(name))
-    assert [row[2] for row in rows_of(counted)] == [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+    expected = [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+    assert [tokens for *_, tokens in rows_of(counted)] == expected
 
 
 def test_digests_of_the_round_trip_match_the_library(spark, tables, corpus, library):
@@ -95,8 +96,8 @@ def test_windows_grow_through_endless_words(code, library):
 
 
 def test_every_character_is_split_as_the_library_splits_it(code, library):
-    characters = [chr(point) for point in range(sys.maxunicode + 1) if point < 0xD800 or 0xDFFF < point < 0x34000]
-    texts = ["".join(f"{mark}'s " for mark in characters[first : first + 500]) for first in range(0, len(characters), 500)]
+    characters = list(map(chr, [*range(0xD800), *range(0xE000, 0x34000)]))
+    texts = ["".join(f"{mark}'s " for mark in characters[n : n + 500]) for n in range(0, len(characters), 500)]
     assert code.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 

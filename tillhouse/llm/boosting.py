@@ -13,7 +13,7 @@ _RIDGE = 1.0
 
 
 class BoostedTrees(NamedTuple):
-    """Complete binary trees. Row ``t`` of each array is a tree, in which node ``n`` has children ``2n`` and ``2n + 1``."""
+    """Complete binary trees. A row of each array is a tree, whose node ``n`` leads to ``2n`` and ``2n + 1``."""
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -72,7 +72,8 @@ def fit_boosted_trees(
             model.feature[tree, nodes : 2 * nodes] = feature
             model.threshold[tree, nodes : 2 * nodes] = edges[feature, last_left_bin]
             node = 2 * node + (bins[rows, feature[node]] > last_left_bin[node])
-        model.leaf_value[tree] = rate * np.bincount(node, slope, leaves) / (np.bincount(node, curvature, leaves) + _RIDGE)
+        newton_step = np.bincount(node, slope, leaves) / (np.bincount(node, curvature, leaves) + _RIDGE)
+        model.leaf_value[tree] = rate * newton_step
         log_odds += model.leaf_value[tree, node]
     return model
 

@@ -34,14 +34,15 @@ def archive_pages(
     small, large = rows.where(F.col("bytes") < min_revisit_bytes), rows.where(F.col("bytes") >= min_revisit_bytes)
     with Workspace(pages.sparkSession) as scratch:
         index = scratch.stage(large.drop("payload").withColumn("row", F.monotonically_increasing_id()))
-        payloads = index.groupBy("sha1").agg(F.max(F.struct("page_id", "uri", "row")).alias("first"), F.count("*").alias("n"))
+        first = F.max(F.struct("page_id", "uri", "row")).alias("first")
+        payloads = index.groupBy("sha1").agg(first, F.count("*").alias("n"))
         repeated, count = scratch.stage_counted(payloads.where("n > 1").drop("n"))
         perhaps_repeated, single = split_by_keys(large, repeated, ["sha1"], count)
-        originals = top_per_group(perhaps_repeated, ["sha1"], [F.desc("page_id"), F.desc("uri")], 1, "rank").drop("rank")
+        originals = top_per_group(perhaps_repeated, ["sha1"], [F.desc("page_id"), F.desc("uri")], 1, "rank")
         revisits = index.join(repeated, "sha1").where("row != first.row")
         # A response that can be revisited is named by its payload alone, and any other capture also by its row.
         captures = small.withColumn("row", F.monotonically_increasing_id()) if min_revisit_bytes > 0 else small.limit(0)
-        for part in (single, originals, revisits):
+        for part in (single, originals.drop("rank"), revisits):
             captures = captures.unionByName(part, allowMissingColumns=True)
         write_records(captures, _transaction(captured_at), folder)
 
@@ -82,7 +83,8 @@ def resolve_revisits(captures: DataFrame, *carried: str) -> DataFrame:
     content = [name for name in ("payload_bytes", "payload_digest", "payload") if name in captures.columns]
     original = F.struct("record_id", *carried).alias("original")
     responses = captures.where(~is_revisit).select(F.col("record_id").alias("refers_to"), *content, original)
-    revisits = captures.where(is_revisit).drop(*content).join(responses.dropDuplicates(["refers_to"]), "refers_to", "left")
+    responses = responses.dropDuplicates(["refers_to"])
+    revisits = captures.where(is_revisit).drop(*content).join(responses, "refers_to", "left")
     return captures.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
@@ -96,8 +98,8 @@ def _transaction(captured_at: str) -> Column:
     is_revisit, uri = F.col("first").isNotNull(), F.col("uri")
 
     def record(record_type: Column, role: str, fields: dict[str, Column], block: Column) -> Column:
-        common = {"WARC-Record-ID": _record_id(role, F.col("row")), "WARC-Date": F.lit(captured_at), "WARC-Target-URI": uri}
-        return warc_record({"WARC-Type": record_type, **common, **fields}, block)
+        identity = {"WARC-Type": record_type, "WARC-Record-ID": _record_id(role, F.col("row"))}
+        return warc_record({**identity, "WARC-Date": F.lit(captured_at), "WARC-Target-URI": uri, **fields}, block)
 
     concurrent = {"WARC-Concurrent-To": _record_id("capture", F.col("row"))}
     host, path = (F.regexp_extract(uri, r"^[^:/?#]+://([^/?#]*)/?([^#]*)", part) for part in (1, 2))
@@ -113,11 +115,12 @@ def _transaction(captured_at: str) -> Column:
     }
     about_request = {**concurrent, "Content-Type": F.lit("application/http; msgtype=request")}
     about_metadata = {**concurrent, "Content-Type": F.lit("application/warc-fields")}
+    metadata = header_lines({"page-id": F.col("page_id").cast("string")})
     capture_type = F.when(is_revisit, "revisit").otherwise("response")
     return F.array(
         record(F.lit("request"), "request", about_request, request),
         record(capture_type, "capture", about_capture, F.concat(head, F.coalesce("payload", F.lit(b"")))),
-        record(F.lit("metadata"), "metadata", about_metadata, header_lines({"page-id": F.col("page_id").cast("string")})),
+        record(F.lit("metadata"), "metadata", about_metadata, metadata),
     )
 
 
@@ -130,7 +133,8 @@ def _record_id(role: str, row: Column) -> Column:
 def _base32(sha1: Column) -> Column:
     """Hexadecimal digits in the base32 alphabet of RFC 4648, forty bits at a time."""
     groups = [F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in range(1, 40, 10)]
-    return F.translate(F.concat(*groups), (string.digits + string.ascii_uppercase)[:32], string.ascii_uppercase + "234567")
+    digits = (string.digits + string.ascii_uppercase)[:32]
+    return F.translate(F.concat(*groups), digits, string.ascii_uppercase + "234567")
 
 
 def _as_uri(url: Column) -> Column:

@@ -1,5 +1,6 @@
 """A linear-chain conditional random field (Lafferty and others, 2001) that gives each word of a text a language."""
 
+import string
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -37,7 +38,7 @@ class LetterWords(NamedTuple):
         """Split the texts at ASCII white space."""
         lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
         words, counts = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
-        spellings = pc.utf8_lower(pc.ascii_trim(words.dictionary, _ASCII_MARKS))
+        spellings = pc.utf8_lower(pc.ascii_trim(words.dictionary, string.punctuation + string.digits))
         has_letter = pc.match_substring_regex(spellings, r"\pL").to_numpy(zero_copy_only=False)
         spelling, offsets = words.indices.to_numpy(), offsets_of(counts)
         kept = np.flatnonzero(has_letter[spelling])
@@ -45,9 +46,6 @@ class LetterWords(NamedTuple):
         return cls(spellings, spelling[kept], kept - np.repeat(offsets[:-1], counts), counts)
 
 
-_ASCII_MARKS = "".join(character for character in map(chr, range(0x21, 0x7F)) if not character.isalpha())
-
-
 class WordCrf:
     """Weights of each word feature for each language, and of each language following another."""
 
@@ -78,15 +76,16 @@ class WordCrf:
             return model
         random, firsts = np.random.default_rng(seed), offsets_of(words.counts)[:-1]
         chances = 1 / np.bincount(label)[label] / len(languages)
-        parameters = (model.weights, model.transitions)
+        parameters, rates = (model.weights, model.transitions), (_LEARNING_RATE, _TRANSITION_RATE)
         squares = [np.full_like(values, 1e-2) for values in parameters]
         for _ in range(_STEPS):
             pair = random.choice(len(label), (_CHAINS_PER_STEP, 2), p=chances)
             switch = random.integers(1, int(_CHAIN_WORDS / _SWITCHING_CHAINS), (_CHAINS_PER_STEP, 1))
             text = np.where(np.arange(_CHAIN_WORDS) < switch, pair[:, :1], pair[:, 1:])
-            word = firsts[text] + (random.integers(1 << 30, size=switch.shape) + np.arange(_CHAIN_WORDS)) % words.counts[text]
+            place = random.integers(1 << 30, size=switch.shape) + np.arange(_CHAIN_WORDS)
+            word = firsts[text] + place % words.counts[text]
             gradients = model._gradients(words.spellings.take(words.spelling[word.ravel()]), label[text])
-            for values, gradient, square, rate in zip(parameters, gradients, squares, (_LEARNING_RATE, _TRANSITION_RATE)):
+            for values, gradient, square, rate in zip(parameters, gradients, squares, rates):
                 square += gradient**2
                 values += rate * gradient / np.sqrt(square)
         return model

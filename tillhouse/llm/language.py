@@ -34,8 +34,8 @@ def train_language_model(
     An example is a passage of ``example_chars`` characters from anywhere in its text. The sample depends on the texts
     and the seed alone. Rows without a label or a letter teach nothing, and with no other rows no language is learned.
     """
-    text = text_of(text_column)
-    rows = labelled.select(F.col(label_column).alias("lang"), text.alias("text"), F.xxhash64(F.lit(seed), text).alias("draw"))
+    rows = labelled.select(F.col(label_column).alias("lang"), text_of(text_column).alias("text"))
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
@@ -68,18 +68,18 @@ def identify_language(docs: DataFrame, model: WordCrf, text_column: str = "text"
 def _label(texts: pa.Array, model: WordCrf) -> dict:
     words = LetterWords.of(texts)
     if not model.languages or not len(words.spelling):
-        return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "lang_spans": [[]] * len(texts)}
+        undetermined = {"lang_pred": UNDETERMINED, "score": 0.0, "lang_spans": []}
+        return {name: [value] * len(texts) for name, value in undetermined.items()}
     marginals, text, names = model.marginals(words), owners(words.counts), pa.array([*model.languages, UNDETERMINED])
     expected = np.stack([np.bincount(text, column, len(texts)) for column in marginals.T], axis=1)
     likeliest = marginals.argmax(axis=1)
     starts = run_starts(text, likeliest)
     lasts = np.append(starts[1:], len(text)) - 1
-    spans = [words.number[starts], words.number[lasts] + 1, names.take(likeliest[starts])]
+    runs = [words.number[starts], words.number[lasts] + 1, names.take(likeliest[starts])]
+    spans = pa.StructArray.from_arrays(runs, ["start", "end", "lang"])
     return {
         "lang_pred": names.take(np.where(words.counts > 0, expected.argmax(axis=1), len(model.languages))),
         # Rounded to the digits that single precision holds however the texts are batched.
         "score": (expected.max(axis=1) / np.maximum(words.counts, 1)).round(5),
-        "lang_spans": list_array(
-            np.searchsorted(starts, offsets_of(words.counts)), pa.StructArray.from_arrays(spans, ["start", "end", "lang"])
-        ),
+        "lang_spans": list_array(np.searchsorted(starts, offsets_of(words.counts)), spans),
     }

@@ -86,8 +86,9 @@ def mix_sources(
         raise ValueError(f"the documents fall into more than {MAX_PATTERNS} sets of sources")
     stretches = _plan({name: words for name, words, _ in sorted(totals)}, weights, Fraction(budget), max_epochs)
     plan = scratch.stage(docs.sparkSession.createDataFrame(pa.Table.from_pylist(stretches, _PLAN)))
-    ends = plan.join(_last_draws(sized, plan, max((rows for *_, rows in totals), default=0), scratch), _PLAN.names[:2], "left")
-    end = F.struct("turn", "source", "source_size", "target", "laps", F.coalesce("last_draw", F.lit(-1)).alias("last_draw"))
+    last_draws = _last_draws(sized, plan, max((rows for *_, rows in totals), default=0), scratch)
+    ends = plan.join(last_draws, ["pattern", "turn"], "left").fillna({"last_draw": -1})
+    end = F.struct("turn", "source", "source_size", "target", "laps", "last_draw")
     key, track, own_draw, own_size = (unused_name() for _ in range(4))
     tracks = ends.groupBy(F.col("pattern").alias(key)).agg(F.sort_array(F.collect_list(end)).alias(track))
 
@@ -98,7 +99,7 @@ def mix_sources(
 
     def share(stretch: Column, turn: Column) -> Column:
         copies = passes(stretch) - passes(F.get(track, turn - 1))
-        return F.struct(*[stretch[name].alias(name) for name in ("source", "source_size", "target")], copies.alias("copies"))
+        return stretch.dropFields("turn", "laps", "last_draw").withField("copies", copies)
 
     placed = look_up(docs.withColumns({key: pattern, own_draw: draw, own_size: size}), scratch.stage(tracks), key)
     result = {"size": F.col(own_size), "copies": passes(F.element_at(track, -1)), "shares": F.transform(track, share)}

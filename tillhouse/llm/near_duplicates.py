@@ -154,7 +154,7 @@ class _Search:
         return holders.where("nodes = 1").groupBy("node").agg(F.count("*").alias("n_own"))
 
     def _links(self, groups: DataFrame) -> DataFrame:
-        """Links between components ``a`` and ``b`` that connect all similar pairs of a probe and a node of its group."""
+        """Links between components, ``a`` and ``b``, that connect each probe with its group's similar nodes."""
         minhash, least_agreement = self._minhash, self._minhash.least_agreement()
         members = self.scratch.stage(groups.join(self._nodes.drop("doc_id", "copies"), "node"))
         signatures = _gathered(self._tiled(members), "node", *TEXT_KEY, "band", "n_shingles", "n_own", "signature")

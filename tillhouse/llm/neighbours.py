@@ -103,7 +103,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id``, ``vector`` and ``norm``, which a null or non-finite component makes null or non-finite too."""
     named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part.cast("double") * part))
-    return named.withColumn("norm", norm).where(F.col("id").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < math.inf))
+    return named.withColumn("norm", norm).where("id IS NOT NULL AND norm > 0 AND norm < double('inf')")
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -146,8 +146,8 @@ class _Space:
                 asked += [row] * len(best)
                 found.append(best)
                 scores.append(score)
-        query_ids = queries["query_id"].take(np.array(asked, np.int64))
-        return pa.table({"query_id": query_ids, "ids": ids.take(np.concatenate(found)), "score": np.concatenate(scores)})
+        query_ids, found_ids = queries["query_id"].take(np.array(asked, np.int64)), ids.take(np.concatenate(found))
+        return pa.table({"query_id": query_ids, "ids": found_ids, "score": np.concatenate(scores)})
 
     def _search_one(self, tree: KdTree, vectors, least_id, target, projected, norm, floor):
         best, scores = np.empty(0, np.int64), np.empty(0)
@@ -176,8 +176,8 @@ class _Index:
             return {"projection": list_array(dimensions * np.arange(len(vectors) + 1), projections.ravel())}
 
         drawn = points.where(F.pmod(F.xxhash64("vector"), F.lit(rows)) < min(SAMPLE_ROWS, 256 << depth))
-        sample = with_computed(drawn, project, "projection array<double>", F.col("vector")).select("projection").toArrow()
-        top = Splits.fit(sample["projection"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions), depth)
+        sample = with_computed(drawn, project, "projection array<double>", F.col("vector")).drop("vector", "ids")
+        top = Splits.fit(sample.toArrow()[0].combine_chunks().flatten().to_numpy().reshape(-1, dimensions), depth)
 
         def locate(vectors: pa.Array) -> dict:
             return {"cell": top.leaf_of(space.project_points(_matrix(vectors)))}

@@ -50,7 +50,8 @@ def fit_pii_model(examples: Iterable[tuple[str, Iterable[Span]]], miss_cost: flo
     features, positive, kinds = features[held_out], positive[held_out], kinds[held_out]
     trees = trees.calibrated(features, positive)
     chance = trees.probability(features)
-    return PiiModel(trees, {kind: _threshold(chance[kinds == kind], positive[kinds == kind], miss_cost) for kind in KINDS})
+    thresholds = {kind: _threshold(chance[kinds == kind], positive[kinds == kind], miss_cost) for kind in KINDS}
+    return PiiModel(trees, thresholds)
 
 
 def train_pii_model(
@@ -90,7 +91,8 @@ def _threshold(chance: np.ndarray, positive: np.ndarray, miss_cost: float) -> fl
     ideal = 1 / (1 + miss_cost)
 
     def cost(threshold: float) -> tuple[float, float]:
-        return miss_cost * (chance[positive] < threshold).sum() + (chance[~positive] >= threshold).sum(), abs(threshold - ideal)
+        leaks, needless = (chance[positive] < threshold).sum(), (chance[~positive] >= threshold).sum()
+        return miss_cost * leaks + needless, abs(threshold - ideal)
 
     return float(min([ideal, *np.linspace(0.1, 0.9, 17)], key=cost))
 

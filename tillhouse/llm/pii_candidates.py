@@ -40,7 +40,11 @@ _GENERATORS = [
         ),
         ("ip", r":[0-9A-Fa-f]{0,4}:", r"(?i)(?<![\w:])([0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7})(?![\w:])"),
         ("iban", r"[0-9](?<=[A-Z]{2}[0-9])", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
-        ("secret", r"[0-9](?:[A-Za-z]|(?<=[A-Za-z][0-9]))", r"(?<![\w+/-])((?=[\w+/-]*[0-9])[A-Za-z0-9_+/-]{20,}={0,2})"),
+        (
+            "secret",
+            r"[0-9](?:[A-Za-z]|(?<=[A-Za-z][0-9]))",
+            r"(?<![\w+/-])((?=[\w+/-]*[0-9])[A-Za-z0-9_+/-]{20,}={0,2})",
+        ),
         ("secret", r"[:=]", r"(?i)(?:pass(?:wor[dt])?|pwd|secret|token|key)[\"']? ?[:=] ?[\"']?([^\s\"']{6,})"),
     ]
 ]
@@ -64,7 +68,7 @@ CUES = {
 }
 _CUE = re.compile("|".join(rf"(?<![^\W_])(?P<{name}>{'|'.join(words)})\b" for name, words in CUES.items()))
 _CONTEXT_CHARS = 32
-_CLASS_OF = str.maketrans(string.digits + string.ascii_lowercase + string.ascii_uppercase, "0" * 10 + "a" * 26 + "A" * 26)
+_CLASS_OF = str.maketrans(string.digits + string.ascii_letters, "0" * 10 + "a" * 26 + "A" * 26)
 
 
 class Span(NamedTuple):
@@ -84,7 +88,8 @@ def base_spans(text: str) -> list[Span]:
         start = floor + len(text[floor : domain.start()].rstrip(_ADDRESS_CHARACTERS))
         if start < domain.start():
             found.append(Span("email", start, taken := domain.end()))
-    for kind, pattern, holds in [("ip", _DOTTED_QUAD, _is_ip), ("card", _DIGIT_RUN, _is_card), ("phone", _DIALLED, _is_phone)]:
+    formats = ("ip", _DOTTED_QUAD, _is_ip), ("card", _DIGIT_RUN, _is_card), ("phone", _DIALLED, _is_phone)
+    for kind, pattern, holds in formats:
         found += [Span(kind, *match.span()) for match in pattern.finditer(text) if holds(match[0])]
     return found
 
@@ -103,7 +108,8 @@ def span_features(text: str, span: Span) -> list[float]:
     before, after = text[max(span.start - _CONTEXT_CHARS, 0) : span.start], text[span.end : span.end + 3]
     shape, groups = value.translate(_CLASS_OF), _NUMBER_GROUP.findall(value) or [""]
     digits, lowered = "".join(groups), before.lower()
-    cue_gaps = dict.fromkeys(CUES, _CONTEXT_CHARS) | {cue.lastgroup: len(lowered) - cue.end() for cue in _CUE.finditer(lowered)}
+    cue_gaps = dict.fromkeys(CUES, _CONTEXT_CHARS)
+    cue_gaps |= {cue.lastgroup: len(lowered) - cue.end() for cue in _CUE.finditer(lowered)}
     return [
         *(span.kind == kind for kind in KINDS),
         len(value),

@@ -20,7 +20,7 @@ _TELLING = {
         *("+# (###) ###-####", "+## ## #### ####", "+###########"),
     ),
     "national_id": ("###-##-####",),
-    "iban": ("DE## #### #### #### #### ##", "FR#########################", "GB## ^^^^ #### #### #### ##", "NL##^^^^##########"),
+    "iban": ("DE## #### #### #### #### ##", "FR" + "#" * 25, "GB## ^^^^ #### #### #### ##", "NL##^^^^##########"),
     "secret": ("^^^^#^^^^#^^#^^^^^^#", "sk_#" + "*" * 28, "*" * 38 + "#*"),
 }
 
@@ -33,13 +33,19 @@ _AMBIGUOUS = {
 }
 
 _HARMLESS = (
-    *("97#-#-####-####-#", "#.##.#", "#.#.####.#####", "19## - 20##", "20## 20## 20## 20##", "# ### ### ###", "######.##"),
-    *("## # ### ## # ## ###", "# # ## # ## #", "1#:3#:2#", "17###########", "#.##########", "& at &.&", "&-&-&-&-20##-&"),
-    *("^^##^^^^####", "^^## #### ####", "&/&/##/&/&_&", "key: &&", "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "###.###.###.###"),
-    *("##.###.##.###", "###.##.#.##", "20##-0#-1# 1#:2#", "########"),
+    *("#.##.#", "#.#.####.#####", "###.###.###.###", "##.###.##.###", "###.##.#.##"),
+    *("19## - 20##", "20## 20## 20## 20##", "1#:3#:2#", "20##-0#-1# 1#:2#", "17###########"),
+    *("########", "# ### ### ###", "######.##", "#.##########", "## # ### ## # ## ###", "# # ## # ## #"),
+    *("97#-#-####-####-#", "^^##^^^^####", "^^## #### ####", "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~"),
+    *("& at &.&", "&-&-&-&-20##-&", "&/&/##/&/&_&", "key: &&"),
 )
 
-_ALPHABETS = {"#": string.digits, "~": "0123456789abcdef", "^": string.ascii_uppercase, "*": string.ascii_letters + string.digits}
+_ALPHABETS = {
+    "#": string.digits,
+    "~": "0123456789abcdef",
+    "^": string.ascii_uppercase,
+    "*": string.ascii_letters + string.digits,
+}
 _CUE_FORMS = ("{} ", "{}: ", "{} = ", '{} = "', "{}=", "{} no. ", "{} is ")
 _ENDINGS = (" ", " ", " ", ", ", ".\n", '" ', "! ")
 

@@ -60,7 +60,8 @@ def substring_dedup(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def token_counts(spark: SparkSession, tables: Tables, vocabularies: str | None = None) -> DataFrame:
     """Count the tokens of each document, and mark those that do not fit a model's context."""
-    counted = count_tokens(read_corpus_table(spark, tables, "documents"), vocabulary_file(WORD_VOCABULARY, vocabularies))
+    docs = read_corpus_table(spark, tables, "documents")
+    counted = count_tokens(docs, vocabulary_file(WORD_VOCABULARY, vocabularies))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -108,7 +109,8 @@ def source_mix(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mix the sources to one and a half times the corpus, and report the words taken from each document."""
     mixed = mix_sources(read_corpus_table(spark, tables, "documents"), **MIX)
     of_source = [F.col("shares")[0][name].alias(name) for name in ("source_size", "target")]
-    return mixed.select("doc_id", "size", *of_source, (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+    taken = F.col("copies") * F.col("size")
+    return mixed.select("doc_id", "size", *of_source, taken.alias("taken"), "source", "copies")
 
 
 def bpe_round_trip(spark: SparkSession, tables: Tables, vocabularies: str | None = None) -> DataFrame:

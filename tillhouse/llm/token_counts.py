@@ -110,8 +110,8 @@ def count_tokens(
 
     schema = "frequent_tokens long, rare array<struct<pre_token: string, uses: int>>"
     joined = with_computed(texts, join_frequent, schema, F.col("text"), slice_size=_SLICE_BYTES)
-    numbered = joined.withColumns({"n_bytes": F.octet_length("text").cast("long"), "row": F.monotonically_increasing_id()})
-    rows = scratch.stage(numbered.drop("text"))
+    measured = joined.withColumn("n_bytes", F.octet_length("text").cast("long")).drop("text")
+    rows = scratch.stage(measured.withColumn("row", F.monotonically_increasing_id()))
     rare = rows.select("row", F.inline("rare"))
     rare_tokens = (
         rare.join(scratch.stage(_with_pieces(rare, tokenizer)), "pre_token")

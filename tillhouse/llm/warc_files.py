@@ -75,8 +75,8 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
         stream = _RecordStream("", payloads)
         for batch in (whole[part] for whole in batches for part in slices(whole["piece"])):
             data, offsets = flat_bytes(batch["piece"])
-            records = []
-            for first, last in pairwise([*run_starts(batch["file"].dictionary_encode().indices.to_numpy()), len(batch)]):
+            records, files = [], batch["file"].dictionary_encode().indices.to_numpy()
+            for first, last in pairwise([*run_starts(files), len(batch)]):
                 if (file := batch["file"][first].as_py()) != stream.file:
                     records += stream.close()
                     stream = _RecordStream(file, payloads)
@@ -93,7 +93,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 def _open_member(record: bytes, level: int) -> bytes:
     """A record as gzip, less a last zero byte, which the text writer adds as its line separator.
 
-    A gzip member ends with the highest byte of its length. For a huge record an empty member follows to supply the zero.
+    A gzip member ends with the highest byte of its length. After a huge record an empty member supplies the zero.
     """
     compressor = zlib.compressobj(level, wbits=31, memLevel=8 if len(record) > 2048 else 4)
     member = compressor.compress(record) + compressor.flush()
