@@ -25,6 +25,8 @@ NOT_AN_OBJECT = [
     b'{"store_id": NaN}',
     b"{'store_id': 1}",
     b'{"store_id": 1} tail',
+    b'{"store_id": 1}],"closed":true} garbage',
+    b'{"store_id": 1}],"x":[1',
     b'{"store_id": 1}{"store_id": 2}',
     b'{"store_id": 1}, {"store_id": 2}',
     b'{"note": "line\nbreak"}',
@@ -35,6 +37,7 @@ NOT_AN_OBJECT = [
 JSON_VALUES = [
     *["null", "true", "0", "-0", "7", "-7", "2147483647", "2147483648", "9223372036854775807", "9223372036854775808"],
     *["2.0", "0.005", "-0.005", "1.004999", "1874e-2", "1E3", "99999999.994", "99999999.995", "1e99999999"],
+    *["1e-1000", '"-5E-99999999"', "0.0e1000"],
     *['""', '"7"', '"4.505"', '"12,50"', '"1e2"', '"free"', r'"a \"b\": 1\\"', '"[{}]"', "[]", "[1]", '{"a":1}'],
 ]
 
@@ -75,6 +78,22 @@ def test_only_one_complete_object_is_readable(spark):
     assert set(evaluate(spark, NOT_AN_OBJECT, "binary", object_layout)) == {None}
 
 
+def test_text_around_an_object_is_judged_as_a_strict_parser_judges_it(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    chance, parts = random.Random(1), [*']}[{,:" \n1\\', '"x"', "true", '],"x":[', "]}", ',{"x":true}', "{}"]
+    texts = [
+        chance.choice(['{"store_id":1}', '{"store_id":1', '{"x":[{}', ""]) + "".join(chance.choices(parts, k=n % 5))
+        for n in range(20_000)
+    ]
+    readable = evaluate(spark, [text.encode() for text in texts], "binary", lambda v: read_object(v, SALE).isNotNull())
+    assert [text for text, found in zip(texts, readable) if found != is_object(text)] == []
+
+
 def test_random_messages_are_read_field_by_field(spark):
     chance = random.Random(3)
 
@@ -100,6 +119,8 @@ def test_random_messages_are_read_field_by_field(spark):
 
 def test_any_value_fits_a_text_field(spark):
     texts = {'" a\\u00e9\\n"': " aé\n", '""': "", "17": "17", "true": "true", "[1,2]": "[1,2]", "null": None}
+    as_written = ["1.50", "12345678901234567890.5", "-0", "1E5", "1e999", """{"a":[1.50,"'b",null],"1":"2"}"""]
+    texts |= {value: value for value in as_written} | {'"1.50"': "1.50", '''"'[1]"''': "'[1]"}
     payloads = [f'{{"customer_id": {value}{rest}}}'.encode() for rest in ("", ', "store_id": "x"') for value in texts]
     found = evaluate(spark, payloads, "binary", lambda value: read_object(value, SALE)["customer_id"])
     assert found == [*texts.values()] * 2

@@ -5,7 +5,7 @@ The rules:
 * bytes that are not exactly one well-formed JSON object in UTF-8 give a null struct;
 * a field that is missing or does not fit its type is null, and the other fields stand;
 * of a repeated name the last counts, and unknown names are ignored;
-* where text is due, any other value is read as its JSON text;
+* where text is due, any other value is read as its JSON text, with numbers as they were written;
 * decimals may be quoted or carry an exponent, and are rounded half up.
 
 ``from_json`` alone falls short of them. It accepts text after the object, loses its place in an array
@@ -15,12 +15,13 @@ document on which that pass stumbles is taken apart piece by piece.
 """
 
 import re
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DecimalType, IntegralType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, IntegralType, StructType
 
-from tillhouse.schemas import TEXT, record
+from tillhouse.schemas import FLAG, TEXT, extended, record
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -28,6 +29,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# The member name of the frame in which a document is parsed. No sender can know it, and it is never stored.
+_SEAL = f"s{secrets.token_hex(12)}"
+
 # What follows a string's opening quote, up to and including the closing one.
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 
@@ -38,6 +42,13 @@ _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_REST})*+)([-+.\deE]++)'
 _STRING_TAG = "'"
 _INTEGER = r"^-?\d+\z"
 _DECIMAL = rf"^{_STRING_TAG}?([-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?0*\d{{1,3}})?)\z"
+_VANISHING_DECIMAL = (
+    rf"^{_STRING_TAG}?[-+]?(?=\.?\d)(?:\d{{0,900}}+(?:\.\d*+)?[eE]-0*+\d{{4,}}|0*+\.?0*+[eE][-+]?\d++)\z"
+)
+_NEXT_TAGGED_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+)(?:("){_STRING_TAG}({_STRING_REST})|"([^"]*+)")'
+
+# What a text field looks like if ``from_json`` may have passed a number in it through a double.
+_PERHAPS_REWRITTEN = r'^(?:-?\d++\.\d|[\[{]|"?-?Infinity|0\z)'
 _UNUSUAL_DECIMAL = r'(?:"(?!-?\d++\.?\d*+")|[-.\d]++[eE][-+]?\d{3})'
 
 
@@ -47,7 +58,7 @@ def read_object(value: Column, schema: StructType) -> Column:
     Fields may be text, integers, decimals or arrays of structs of integers and decimals.
     """
     text = value.cast("string")
-    plain = F.when(~_has_unusual_decimal(text, schema), _read_strictly(text, schema))
+    plain = F.when(~_has_unusual_decimal(text, schema), _read_strictly(text, schema, verbatim=True))
     return F.when(F.is_valid_utf8(text), F.coalesce(plain, _read_leniently(text, schema)))
 
 
@@ -73,37 +84,41 @@ def json_type(member: Column) -> Column:
     )
 
 
-def _read_strictly(text: Column, schema: StructType) -> Column:
+def _read_strictly(text: Column, schema: StructType, verbatim: bool = False) -> Column:
     """The struct if ``text`` is one object whose declared fields all fit, else null.
 
-    The text is parsed inside a frame, so that anything after the object breaks the frame.
+    The text is parsed as the first element of an array whose second must be the seal. Anything after the object
+    moves or hides the seal, and no text can forge it. With ``verbatim``, a text field fits only if it is surely
+    as it was written.
     """
     frame = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        record(body=ArrayType(schema), closed=BooleanType(), error=TEXT),
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        record(**{_SEAL: ArrayType(extended(schema, **{_SEAL: FLAG}))}, error=TEXT),
         _STANDARD_JSON,
     )
-    intact = F.filter(F.array(frame), lambda f: f["error"].isNull() & f["closed"] & (F.size(f["body"]) == 1))
-    return F.get(F.get(intact, 0)["body"], 0)
 
+    def is_intact(parsed: Column) -> Column:
+        body = parsed[_SEAL]
+        intact = parsed["error"].isNull() & (F.size(body) == 2) & F.get(body, 0).isNotNull() & F.get(body, 1)[_SEAL]
+        for field in schema:
+            if verbatim and field.dataType == TEXT:
+                intact &= ~F.get(body, 0)[field.name].rlike(_PERHAPS_REWRITTEN).eqNullSafe(True)
+        return intact
 
-def _read_leniently(text: Column, schema: StructType) -> Column:
-    """The struct with every unfit field null, or null if ``text`` is not one object.
+    def unsealed(parsed: Column) -> Column:
+        return F.struct(*[parsed[_SEAL][0][name].alias(name) for name in schema.names])
 
-    Any value fits a text field, so the strict read of those alone fails only on bad syntax.
-    """
-    text_fields = StructType([field for field in schema if field.dataType == TEXT])
-    other_fields = StructType([field for field in schema if field.dataType != TEXT])
+    return F.get(F.transform(F.filter(F.array(frame), is_intact), unsealed), 0)
+
+
+def _read_leniently(text: Column, schema: StructType) -> Column:
+    """The struct with every unfit field null, or null if ``text`` is not one object."""
 
-    def assemble(texts: Column, others: Column) -> Column:
-        values = [
-            (texts[f.name] if f.dataType == TEXT else _fit(others[f.name], f.dataType)).alias(f.name)
-            for f in schema
-        ]
-        return F.when(texts.isNotNull(), F.struct(*values))
+    def assemble(members: Column) -> Column:
+        return F.struct(*[_fit(members[field.name], field.dataType).alias(field.name) for field in schema])
 
-    parts = F.array(_read_strictly(text, text_fields)), F.array(_members(_tag_scalars(text), other_fields))
-    return F.get(F.zip_with(*parts, assemble), 0)
+    fields = F.get(F.transform(F.array(_members(_tag_scalars(text), schema)), assemble), 0)
+    return F.when(_read_strictly(text, record()).isNotNull(), fields)
 
 
 def _tag_scalars(text: Column) -> Column:
@@ -122,10 +137,14 @@ def _members(tagged: Column, schema: StructType) -> Column:
 
 def _fit(tagged: Column, data_type: DataType) -> Column:
     """A tagged value as ``data_type``, or null if it does not fit."""
+    if data_type == TEXT:
+        untagged = F.regexp_replace(tagged, _NEXT_TAGGED_VALUE, "$1$2$3$4")
+        return F.when(tagged.startswith(_STRING_TAG), F.substr(tagged, F.lit(2))).otherwise(untagged)
     if isinstance(data_type, IntegralType):
         return F.when(tagged.rlike(_INTEGER), tagged.try_cast(data_type))
     if isinstance(data_type, DecimalType):
-        return F.when(tagged.rlike(_DECIMAL), F.regexp_extract(tagged, _DECIMAL, 1).try_cast(data_type))
+        usual = F.when(tagged.rlike(_DECIMAL), F.regexp_extract(tagged, _DECIMAL, 1))
+        return usual.when(tagged.rlike(_VANISHING_DECIMAL), "0").try_cast(data_type)
     if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
         fields = data_type.elementType
         elements = F.transform(F.from_json(tagged, ArrayType(TEXT)), lambda item: _members(item, fields))

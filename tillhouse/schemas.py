@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DATE = DateType()
@@ -88,6 +90,9 @@ FACT = record(
     total_amount=PRICE,
 )
 
+# What a table of totals notes of each fact that it has counted.
+COUNTED_LINE = record(sale_id=TEXT, product_id=LONG, date_key=LONG, store_id=LONG, total_amount=PRICE)
+
 # The star schema, dimensions before the facts that point at them.
 STAR = {
     "dim_stores": record(store_id=LONG, store_name=TEXT, city=TEXT, governorate=TEXT),
