@@ -15,6 +15,7 @@ from tillhouse.operators.dedup import least_per_key, mark_duplicates, row_digest
 from tillhouse.operators.ordering import earlier_maximum, in_slices, numbered, running_sums, with_predecessor
 from tillhouse.operators.quantiles import exact_percentiles
 from tillhouse.operators.rollup import rollup
+from tillhouse.operators.skew import hot_keys
 from tillhouse.sources.scratch import Scratch
 
 
@@ -46,7 +47,7 @@ def by_key(rows) -> dict:
 
 @pytest.mark.parametrize("hot_key_rows", [1, 100, 10_000])
 def test_each_key_keeps_its_least_row(spark, monkeypatch, hot_key_rows):
-    monkeypatch.setattr("tillhouse.operators.dedup.HOT_KEY_ROWS", hot_key_rows)
+    monkeypatch.setattr("tillhouse.operators.skew.HOT_KEY_ROWS", hot_key_rows)
     rows = skewed_rows()
     least = Counter(min(group, key=lambda row: [(v is None, v) for v in row]) for group in by_key(rows).values())
     assert Counter(rows_of(least_per_key(frame(spark, rows), ["key"]))) == least
@@ -115,6 +116,21 @@ def test_a_dimension_is_broadcast_only_if_it_is_small(spark, scratch, settings,
     assert Counter(rows_of(joined)) == Counter((*row, names.get(row[0])) for row in rows)
 
 
+@pytest.mark.parametrize("tasks", [6, 60])
+def test_only_a_hot_key_is_spread_and_over_its_share_of_the_cluster(spark, settings, tasks):
+    settings({"spark.sql.shuffle.partitions": str(tasks)})
+    rows = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    assert list(hot_keys(rows, ["key"]).values()) == [2 * tasks // 3]
+
+
+def test_a_batch_of_very_many_hours_still_leaves_out_the_long_gaps(spark):
+    hours = spark.range(100_000).select("id", F.timestamp_seconds(F.col("id") * 3600).alias("time"))
+    batch = hours.where("id = 7 OR id BETWEEN 90000 AND 91000 AND id % 2 = 0")
+    near = lookups.near_in_time(batch, "time")
+    assert batch.where(near).count() == 502 and hours.where(near).count() < 1000
+    assert hours.where(lookups.near_in_time(batch.limit(0), "time")).isEmpty()
+
+
 def test_narrowing_keeps_every_wanted_key_and_few_others(spark):
     stored = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("id"), F.lit("x").alias("name"))
     wanted = stored.where("id IS NULL OR id < 2000").withColumn("id", F.col("id").cast("int"))

@@ -10,11 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import top_per_group
-
-HOT_KEY_ROWS = 1000
-
-# A frequent-items sketch of this size finds every key that has a thousandth of the rows.
-_TRACKED_KEYS = 6000
+from tillhouse.operators.skew import hot_keys
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -34,8 +30,7 @@ def mark_duplicates(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame
         return F.row_number().over(Window.partitionBy(*key, *group).orderBy(*_row_order(rows, key))) > 1
 
     hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    (frequent,) = hashed.selectExpr(f"approx_top_k(_hash, {_TRACKED_KEYS}, {_TRACKED_KEYS})").first()
-    hot_hashes = [f"{value}L" for value, count in frequent if count >= HOT_KEY_ROWS]
+    hot_hashes = [f"{value}L" for value in hot_keys(rows, key)]
     if not hot_hashes:
         return rows.withColumn(flag, loses_among())
     is_hot = F.expr(f"_hash IN ({', '.join(hot_hashes)})")

@@ -1,9 +1,9 @@
 """Joins that leave their large side where it is whenever the other side is known to be small."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import HOUR, period_number
@@ -20,7 +20,7 @@ MAX_FILTERED_KEYS = 8_000_000
 _KEYS_PER_WORD = 8
 _BITS_PER_KEY = 4
 
-_MAX_LISTED_HOURS = 500
+_MAX_TIME_RANGES = 64
 
 
 def look_up(rows: DataFrame, dimension: DataFrame, *key: str, where: Column | None = None) -> DataFrame:
@@ -54,6 +54,15 @@ def narrow_to_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str], wan
     return split_by_keys(stored, wanted, key, wanted_rows)[0]
 
 
+def near_keys(batch: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function like :func:`narrow_to_keys` for the non-null keys of a batch.
+
+    It also bounds the first key column. Where ids rise with time, Parquet then skips all older row groups.
+    """
+    count, least, greatest = batch.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+    return lambda stored: narrow_to_keys(stored.where(F.col(key[0]).between(least, greatest)), batch, key, count)
+
+
 def split_by_keys(
     stored: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_rows: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -89,16 +98,19 @@ def near_in_time(batch: DataFrame, time: str, margin_seconds: int = 0, span: Seq
 
     For stored rows that last a while, ``span`` names their first and last time instead.
 
-    The filter is made of plain ranges, which Parquet answers from its statistics. One range per run of
-    hours keeps a single reset till clock from stretching it over all history.
+    The filter is made of plain ranges, which Parquet answers from its statistics. It leaves out the longest gaps
+    between the batch's hours, so a reset till clock does not stretch it over all history. One task orders
+    those hours, of which the calendar bounds the number.
     """
     start, end = span or (time, time)
-    hours = batch.select(period_number(time, HOUR)).dropna().distinct().take(_MAX_LISTED_HOURS + 1)
-    if len(hours) > _MAX_LISTED_HOURS:
-        return F.lit(True)
-    listed = {hour for (hour,) in hours}
-    firsts = sorted(hour for hour in listed if hour - 1 not in listed)
-    lasts = sorted(hour for hour in listed if hour + 1 not in listed)
+    hours = batch.select(period_number(time, HOUR).alias("hour")).dropna().distinct()
+    in_order = Window.orderBy("hour")
+    final = F.max("hour").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    gaps = hours.withColumns({"gap": F.col("hour") - F.lag("hour").over(in_order), "final": final})
+    longest_first = gaps.where("gap IS NULL OR gap > 1").orderBy(F.desc_nulls_first("gap"), "hour")
+    runs = sorted(longest_first.take(_MAX_TIME_RANGES))
+    firsts = [run.hour for run in runs]
+    lasts = [run.hour - run.gap for run in runs[1:]] + [run.final for run in runs[:1]]
     ranges = [
         f"({end} >= timestamp_seconds({first * HOUR - margin_seconds})"
         f" AND {start} < timestamp_seconds({(last + 1) * HOUR + margin_seconds}))"

@@ -12,19 +12,21 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.schemas import LONG, TEXT, extended
+from tillhouse.schemas import FLAG, LONG, TEXT, extended
 from tillhouse.sources import folders
 from tillhouse.sources.tables import empty_table
 
 # The number of the batch that holds what a table had before a stream's first batch.
 SEED = -1
 
-# Every 10th, 100th and 1000th upsert also takes in the batches since the last such one, so that a
-# reader opens few folders even after a stream has run for weeks.
-_FOLD_SPANS = (1000, 100, 10, 1)
+# The label of a batch that holds all of its table.
+WHOLE = "whole"
+
+# Ten folders that hold equally many upserts become one, so a reader opens few even after weeks of streaming.
+FOLDED_AT_ONCE = 10
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -44,7 +46,7 @@ class BatchTable:
         self.spark = spark
         self.path = str(path)
         self.schema = schema
-        self._partition_by = list(partition_by)
+        self.partition_by = list(partition_by)
 
     def write(self, rows: DataFrame, number: int | None = None, label: str = "") -> Batch:
         """Store ``rows`` as that batch, by default the next, unless it is stored already."""
@@ -54,17 +56,24 @@ class BatchTable:
             return stored
         attempt = "-".join(filter(None, [uuid.uuid4().hex[:12], label]))
         folder = f"{self.path}/batch={number}/attempt={attempt}"
-        writer = rows.select(*self.schema.names).write.partitionBy(*self._partition_by)
+        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return Batch(number, label, folder)
 
+    def replace(self, rows: DataFrame) -> Batch:
+        """Make ``rows`` the whole table."""
+        return self.write(rows, label=WHOLE)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as batch ``before`` found it. Later writes do not change the result."""
         return self.scan(list(self.batches(before))).drop("batch")
 
     def batches(self, before: int | None = None) -> Iterator[Batch]:
         """The completed batches that make up the table, newest first."""
-        return filter(None, map(self._completed, self._numbers(before)))
+        for batch in filter(None, map(self._completed, self._numbers(before))):
+            yield batch
+            if batch.label == WHOLE:
+                return
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any batch was completed."""
@@ -110,19 +119,21 @@ class UpsertTable(BatchTable):
     """A table with one row per key, nulls equal. A batch holds only the rows that it changes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        super().__init__(spark, path, extended(schema, removed=BooleanType()))
+        super().__init__(spark, path, extended(schema, removed=FLAG))
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, number: int | None = None, remove: Column | None = None) -> None:
         """Write ``rows``, one per key, over the stored ones; where ``remove`` is true, take the key out."""
         number = self.next_number() if number is None else number
         changes = rows.withColumn("removed", F.lit(False) if remove is None else remove)
-        first = _first_folded(number)
-        if first < number:
-            folded = self.scan([batch for batch in self.batches(number) if batch.number >= first])
+        live, upserts, taken = list(self.batches(number)), 1, 0
+        peers = FOLDED_AT_ONCE - 1
+        while [_folded(batch)[0] for batch in live[taken : taken + peers]] == [upserts] * peers:
+            upserts, taken = upserts * FOLDED_AT_ONCE, taken + peers
+        if taken:
             this_batch = changes.select(*self.schema.names, F.lit(number).alias("batch"))
-            changes = self._newest(folded.unionByName(this_batch))
-        self.write(changes, number)
+            changes = self._newest(self.scan(live[:taken]).unionByName(this_batch))
+        self.write(changes, number, f"{upserts}_{live[taken].number + 1 if taken < len(live) else SEED}")
 
     def read(self, before: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` found.
@@ -143,13 +154,14 @@ class UpsertTable(BatchTable):
         limit = float("inf")
         for number in self._numbers(before):
             if number < limit and (batch := self._completed(number)):
-                limit = _first_folded(number)
+                limit = _folded(batch)[1]
                 yield batch
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return top_per_group(versions, self.key, [F.desc("batch")], 1, "_age").drop("_age")
 
 
-def _first_folded(number: int) -> int:
-    """The lowest batch number whose rows the upsert of this number holds."""
-    return number + 1 - next(span for span in _FOLD_SPANS if (number + 1) % span == 0)
+def _folded(batch: Batch) -> tuple[int, int]:
+    """How many upserts a batch holds, and the lowest batch number for which it stands."""
+    upserts, _, first = batch.label.partition("_")
+    return int(upserts or 1), int(first or batch.number)

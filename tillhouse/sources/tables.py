@@ -4,11 +4,12 @@ Every job takes its inputs as ``tables``, which is either
 
 * a folder that holds ``<name>.parquet``, a file or a folder, for each table, or
 * a mapping from table name to a Parquet path or to a DataFrame, such as the Kafka stream of
-  :mod:`tillhouse.sources.topic` or the tables of a warehouse.
+  :mod:`tillhouse.sources.topic` or the tables of a warehouse. A table that is costly to open may be given
+  as a function that returns it.
 """
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,14 @@ from tillhouse.functions.times import day_start
 from tillhouse.schemas import SILVER, TABLES
 from tillhouse.sources import folders
 
-Tables = str | PathLike | Mapping[str, str | PathLike | DataFrame]
+Tables = str | PathLike | Mapping[str, str | PathLike | DataFrame | Callable[[], DataFrame]]
 
 # Input with less than this per core has too few Parquet row groups to keep the cores busy.
 _MIN_BYTES_PER_CORE = 32 << 20
 
+# By default a stream skips any file that is a week older than the newest, as a restored one would be.
+_ANY_FILE_AGE = "1000000d"
+
 
 def locate(tables: Tables, name: str) -> str | DataFrame:
     """The path of a table, or its DataFrame if the caller supplied one."""
@@ -31,7 +35,7 @@ def locate(tables: Tables, name: str) -> str | DataFrame:
         return f"{str(tables).rstrip('/')}/{name}.parquet"
     if name not in tables:
         raise ValueError(f"no source was given for the table {name}")
-    source = tables[name]
+    source = tables[name]() if callable(tables[name]) else tables[name]
     return source if isinstance(source, DataFrame) else str(source)
 
 
@@ -88,7 +92,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
     if folders.is_file(spark, path):
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_FILE_AGE, **options).parquet(path)
 
 
 def read_messages(spark: SparkSession, tables: Tables) -> DataFrame:
