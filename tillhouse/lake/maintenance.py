@@ -12,6 +12,7 @@ from tillhouse.operators.lookups import look_up
 from tillhouse.plans.facts import kept_lines
 from tillhouse.schemas import DATE, SILVER, extended
 from tillhouse.sources.batches import SnapshotTable
+from tillhouse.sources.catalog import Publisher
 from tillhouse.sources.scratch import output_folder
 from tillhouse.sources.tables import Tables, read_table, read_tables
 
@@ -26,17 +27,22 @@ def compacted_silver(spark: SparkSession, output: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output}/silver_by_date", extended(SILVER, sale_date=DATE), ["sale_date"])
 
 
-def silver_compaction(spark: SparkSession, tables: Tables, *, output: str | None = None) -> DataFrame:
+def silver_compaction(
+    spark: SparkSession, tables: Tables, *, output: str | None = None, database: str | None = None
+) -> DataFrame:
     """Rewrite the stream's many small files into folders by UTC sale date; a rerun replaces the result.
 
     Rebalancing gives a quiet date one file and splits a busy one over as many tasks as its size needs.
+    It is published as ``silver_by_date`` in the catalog ``database``, by default that of ``output``.
     Returns, per date of the new table, its lines, sales, amount and first and last sale time.
     """
     dated = read_table(spark, tables, "silver_sales").withColumn("sale_date", utc_date("sale_timestamp"))
-    compacted = compacted_silver(spark, output_folder(spark, "compaction", output))
+    folder = output_folder(spark, "compaction", output)
+    compacted = compacted_silver(spark, folder)
     compacted.write(dated.hint("rebalance", "sale_date"))
     return (
-        compacted.read()
+        Publisher(spark, folder, database)
+        .publish(compacted)
         .groupBy("sale_date")
         .agg(
             F.count("*").alias("line_count"),

@@ -9,8 +9,8 @@ from tillhouse.functions.checks import any_null, any_too_long, first_failure
 from tillhouse.functions.money import overflows_price
 from tillhouse.functions.times import date_key, utc_date
 from tillhouse.operators.dedup import least_per_key
-from tillhouse.operators.lookups import look_up
-from tillhouse.schemas import FACT_KEY, LINE_KEY, PRICE
+from tillhouse.operators.lookups import look_up, rows_missing_from
+from tillhouse.schemas import FACT, FACT_KEY, LINE_KEY, PRICE
 
 
 def kept_lines(silver: DataFrame) -> DataFrame:
@@ -78,6 +78,22 @@ def accepted_facts(checked: DataFrame) -> DataFrame:
     return as_facts(accepted(checked)).withColumn("total_amount", F.col("total_amount").try_cast(PRICE))
 
 
+def improving_facts(facts: DataFrame, standing: DataFrame, settled: DataFrame) -> DataFrame:
+    """The least of the facts per key, unless the key is ``settled`` or its ``standing`` fact is no greater.
+
+    The struct ``replaced`` is that standing fact, if any. Copies are dropped before the shuffle, and the winners
+    meet both tables without a second one.
+    """
+
+    def nulls_last(prefix: str) -> Column:
+        parts = [part for name in FACT.names for part in (F.isnull(prefix + name), F.col(prefix + name))]
+        return F.struct([part.alias(f"_{number}") for number, part in enumerate(parts)])
+
+    least = rows_missing_from(least_per_key(facts, FACT_KEY), settled, FACT_KEY)
+    met = least.join(standing.select(*FACT_KEY, F.struct(*FACT.names).alias("replaced")), list(FACT_KEY), "left")
+    return met.where(F.col("replaced").isNull() | (nulls_last("") < nulls_last("replaced.")))
+
+
 def date_rows(lines: DataFrame) -> DataFrame:
     """A row of the date dimension for each UTC date on which a line was sold."""
     dates = lines.select(utc_date("sale_timestamp").alias("full_date")).dropna().distinct()

@@ -1,21 +1,97 @@
-"""Publication of the star schema for tools that do not join."""
+"""Publication of the star schema for reporting tools, under names in the catalog that never change.
+
+The names are in ``database``. The default is one that belongs to the ``output`` folder.
+"""
+
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.money import total_or_zero
+from tillhouse.operators.dedup import least_per_key
+from tillhouse.operators.lookups import near_keys, rows_missing_from
+from tillhouse.plans.facts import accepted_facts, with_reject_reason
 from tillhouse.plans.star import facts_with
-from tillhouse.schemas import DIMENSIONS, STAR
-from tillhouse.sources.batches import SnapshotTable
+from tillhouse.schemas import DIMENSIONS, FACT_KEY, LONG, STAR, TEXT, TOTAL, record
+from tillhouse.sources.batches import BatchTable, SnapshotTable
+from tillhouse.sources.catalog import Publisher, database_of
 from tillhouse.sources.scratch import output_folder
-from tillhouse.sources.tables import Tables
+from tillhouse.sources.tables import Tables, read_table
+from tillhouse.sources.warehouse import ParquetWarehouse, PublishedWarehouse
+from tillhouse.streaming.runner import StreamJob
+from tillhouse.warehouse.loader import LOAD_DATE
+from tillhouse.warehouse.merges import load_continuously
+
+STAGE_FIGURES = record(stage=TEXT, date_key=LONG, governorate=TEXT, fact_count=LONG, amount=TOTAL)
 
 
-def wide_sales_export(spark: SparkSession, tables: Tables, *, output: str | None = None) -> DataFrame:
+def wide_sales_export(
+    spark: SparkSession, tables: Tables, *, output: str | None = None, database: str | None = None
+) -> DataFrame:
     """Publish every fact with all attributes of its four dimensions as ``wide_sales``, and return it.
 
     A rerun replaces the published table. Customers are the one dimension that grows with the facts: when
     they are too many to broadcast, anonymous sales and shared cards are salted over several tasks.
     """
+    folder = output_folder(spark, "export", output)
     wide = facts_with(spark, tables, *[name for table in DIMENSIONS.values() for name in STAR[table].names])
-    published = SnapshotTable(spark, f"{output_folder(spark, 'export', output)}/wide_sales", wide.schema)
-    published.write(wide)
-    return published.read()
+    stored = SnapshotTable(spark, f"{folder}/wide_sales", wide.schema)
+    stored.write(wide)
+    return Publisher(spark, folder, database).publish(stored)
+
+
+def gold_open_tables(
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    output: str | None = None,
+    database: str | None = None,
+    first_day: dt.date = dt.date(2025, 2, 1),
+    last_day: dt.date = dt.date(2025, 2, 28),
+    load_date: dt.date | None = LOAD_DATE,
+    backlog_batches: int = 3,
+) -> DataFrame:
+    """Publish the five tables, and keep them right through a continuous load and the restatement of a period.
+
+    Returns facts and amount per date and governorate as a reporting tool reads them after each ``stage``:
+    ``given``, ``loaded`` and ``restated``. Run again on the same ``output``, it goes on with the first stage whose
+    figures are missing.
+    """
+    job = StreamJob(spark, "open-tables", output, None)
+    warehouse = PublishedWarehouse(spark, job.path("gold"), database or database_of(job.output))
+    warehouse.start_from(tables)
+    period = [int(f"{day:%Y%m%d}") for day in (first_day, last_day)]
+    stages = [
+        ("given", lambda: None),
+        ("loaded", lambda: load_continuously(job, tables, warehouse, load_date, backlog_batches)),
+        ("restated", lambda: _restate(warehouse, read_table(spark, tables, "silver_sales"), *period)),
+    ]
+    figures = BatchTable(spark, job.path("stage_figures"), STAGE_FIGURES)
+    for name, run_stage in stages[figures.next_number() :]:
+        run_stage()
+        figures.write(_as_a_tool_reads(spark, warehouse.database).withColumn("stage", F.lit(name)))
+    return figures.read()
+
+
+def _restate(warehouse: ParquetWarehouse, silver: DataFrame, first: int, last: int) -> None:
+    """Load a period afresh by the rule of the continuous load: of a key's valid facts, the least stands."""
+    valid = accepted_facts(with_reject_reason(silver, warehouse.read("dim_stores"), warehouse.read("dim_products")))
+    in_period = F.col("date_key").between(first, last)
+    near = near_keys(valid.where(in_period), FACT_KEY)
+    # The date is compared first, so a key with a valid fact before the period has its least one there.
+    outside = warehouse.read("fact_sales").where(~in_period.eqNullSafe(True))
+    taken = near(outside.unionByName(valid.where(F.col("date_key") < first))).select(*FACT_KEY).distinct()
+    fresh = rows_missing_from(least_per_key(valid.where(in_period), FACT_KEY), taken, FACT_KEY)
+    warehouse.restate_facts(first, last, fresh)
+
+
+def _as_a_tool_reads(spark: SparkSession, database: str) -> DataFrame:
+    return (
+        spark.table(f"{database}.fact_sales")
+        .groupBy("date_key", "store_id")
+        .agg(F.count("*").alias("facts"), F.sum("total_amount").alias("amount"))
+        .join(spark.table(f"{database}.dim_stores"), "store_id", "left")
+        .groupBy("date_key", "governorate")
+        .agg(F.sum("facts").alias("fact_count"), total_or_zero("amount").alias("amount"))
+    )

@@ -1,5 +1 @@
-SELECT * EXCLUDE (place) FROM {lines_as_facts} AS l ANTI JOIN fact_sales USING (sale_id, product_id)
-QUALIFY row_number() OVER (
-    PARTITION BY l.sale_id, l.product_id
-    ORDER BY l.date_key, l.store_id, l.customer_id, l.quantity_sold, l.unit_price, l.total_amount
-) = 1
+SELECT * FROM {least_facts} ANTI JOIN fact_sales USING (sale_id, product_id)

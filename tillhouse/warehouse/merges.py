@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_start
-from tillhouse.operators.dedup import least_per_key
-from tillhouse.operators.lookups import narrow_to_keys, rows_missing_from
+from tillhouse.operators.lookups import narrow_to_keys, near_keys
 from tillhouse.plans.catalogue import ATTRIBUTES, check_changes
-from tillhouse.plans.facts import accepted_facts, kept_lines, rejected, with_reject_reason
+from tillhouse.plans.facts import accepted_facts, as_facts, improving_facts, kept_lines, rejected, with_reject_reason
 from tillhouse.schemas import FACT_KEY, LINE_KEY, REJECTED_LINE, SILVER
 from tillhouse.sources import folders
 from tillhouse.sources.batches import BatchTable, SnapshotTable
@@ -84,19 +83,32 @@ def gold_continuous_load_stream(
     changes nothing. A backlog is worked off in about ``backlog_batches`` batches. With a ``load_date``
     of None, new customers join on the day of their batch.
     """
-    with StreamJob(spark, "continuous-load", output, interval) as job:
-        warehouse, _ = open_gold(spark, tables, "continuous-load", job.output)
-        quarantine = BatchTable(spark, job.path("rejected_stream_lines"), REJECTED_LINE)
+    job = StreamJob(spark, "continuous-load", output, interval)
+    warehouse, _ = open_gold(spark, tables, "continuous-load", job.output)
+    load_continuously(job, tables, warehouse, load_date, backlog_batches)
+    return warehouse.merged_facts()
 
-        def load(batch: DataFrame, number: int) -> None:
-            checked = with_reject_reason(batch, warehouse.read("dim_stores"), warehouse.read("dim_products"))
-            with Scratch(spark) as scratch:
-                load_dimensions(batch, warehouse, load_date, scratch)
-                quarantine.write(rejected(checked), number)
-                _merge_least_facts(accepted_facts(checked), batch.count(), warehouse, scratch)
 
+def load_continuously(
+    job: StreamJob, tables: Tables, warehouse: ParquetWarehouse, load_date: dt.date | None, backlog_batches: int
+) -> None:
+    """Run the stream of :func:`gold_continuous_load_stream` into a given warehouse."""
+    quarantine = BatchTable(job.spark, job.path("rejected_stream_lines"), REJECTED_LINE)
+
+    def load(batch: DataFrame, number: int) -> None:
+        checked = with_reject_reason(batch, warehouse.read("dim_stores"), warehouse.read("dim_products"))
+        with Scratch(job.spark) as scratch:
+            load_dimensions(batch, warehouse, load_date, scratch)
+            quarantine.write(rejected(checked), number)
+            near = near_keys(as_facts(batch), FACT_KEY)
+            standing, settled = warehouse.merged_facts(near), near(warehouse.settled_facts())
+            better = improving_facts(accepted_facts(checked), standing, settled)
+            winners, count = scratch.stage_counted(better.withColumn("corrects", F.isnotnull("replaced")))
+            if count:
+                warehouse.merge_facts(winners)
+
+    with job:
         job.each_batch(_silver_batches(job, tables, backlog_batches), "gold", load)
-    return warehouse.merged_facts()
 
 
 def _silver_batches(job: StreamJob, tables: Tables, batches: int) -> DataFrame:
@@ -111,22 +123,6 @@ def _silver_batches(job: StreamJob, tables: Tables, batches: int) -> DataFrame:
     return stream_parquet(job.spark, source, SILVER, maxFilesPerTrigger=max(1, math.ceil(files / batches)))
 
 
-def _merge_least_facts(facts: DataFrame, at_most: int, warehouse: ParquetWarehouse, scratch: Scratch) -> None:
-    """Write the least of the facts per key, unless the key is settled or an earlier merge is no greater.
-
-    Copies are dropped before the shuffle, and the winners meet the settled keys without a second one.
-    """
-
-    def near_batch(stored: DataFrame) -> DataFrame:
-        return narrow_to_keys(stored, facts, FACT_KEY, at_most)
-
-    rivals = warehouse.merged_facts(near_batch).withColumn("new", F.lit(False))
-    least = least_per_key(facts.withColumn("new", F.lit(True)).unionByName(rivals), FACT_KEY).where("new")
-    winners, count = scratch.stage_counted(rows_missing_from(least, near_batch(warehouse.settled_facts()), FACT_KEY))
-    if count:
-        warehouse.merge_facts(winners)
-
-
 def dim_products_upsert(spark: SparkSession, tables: Tables, *, output: str | None = None) -> DataFrame:
     """Apply each product's latest valid change to the product dimension, inserting the new products.
 
