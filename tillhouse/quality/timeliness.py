@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_or_zero
-from tillhouse.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, period_end, period_start, utc_date
-from tillhouse.operators.ordering import earlier_maximum
+from tillhouse.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, period_end
 from tillhouse.operators.quantiles import exact_percentiles
+from tillhouse.plans.lateness import is_late, trigger_time, with_stream_clock
 from tillhouse.plans.sales import message_lines, parse_sales, sale_fields
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Tables, read_messages
@@ -27,21 +27,15 @@ def late_lines_audit(
     """
     lines = message_lines(read_messages(spark, tables), keep=["arrived_at"]).dropna(subset="sale_timestamp")
     cells = Scratch(spark).stage(
-        lines.groupBy(
-            period_start("arrived_at", MINUTE).alias("batch"),
-            period_end("sale_timestamp", MINUTE).alias("window_end"),
-            "store_id",
-        ).agg(
+        lines.groupBy(trigger_time(), period_end("sale_timestamp", MINUTE).alias("window_end"), "store_id").agg(
             F.count("*").alias("lines"),
             F.sum("line_item_total").alias("amount"),
             F.max("sale_timestamp").alias("newest"),
         )
     )
-    batches = cells.groupBy("batch").agg(F.max("newest").alias("newest"))
-    clock = earlier_maximum(batches, utc_date("batch"), "batch", "newest", "newest_before").drop("newest")
-    late = micros_between("window_end", "newest_before") >= F.col("allowed_minutes").cast("long") * _MICROS_PER_MINUTE
+    late = is_late("window_end", F.col("allowed_minutes"))
     return (
-        cells.join(clock, "batch")
+        with_stream_clock(cells, "newest")
         .withColumn("allowed_minutes", F.explode(F.lit(list(allowed_minutes))))
         .groupBy("allowed_minutes", "store_id")
         .agg(

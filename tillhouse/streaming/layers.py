@@ -100,7 +100,8 @@ def bronze_schema_upgrade_stream(
     payment method over both layouts.
     """
     job = StreamJob(spark, "bronze-upgrade", output, None)
-    for messages, added in zip(deliveries(job, tables, [upgrade_at]), [{}, {"payment_method": TEXT}], strict=True):
+    for upgraded, messages in deliveries(job, tables, [upgrade_at]):
+        added = {"payment_method": TEXT} if upgraded else {}
         with job:
             job.append_files(sale_lines(parse_sales(messages, extended(SALE, **added)), list(added)), "bronze")
     lines = job.read_files("bronze", extended(BRONZE, payment_method=TEXT))

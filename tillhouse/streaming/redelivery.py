@@ -2,23 +2,24 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
 from tillhouse.functions.times import MINUTE, period_start
-from tillhouse.operators.lookups import near_in_time
+from tillhouse.operators.lookups import narrow_to_keys, near_in_time
 from tillhouse.plans.sales import lines_total, parse_sales, sale_fields
-from tillhouse.schemas import LONG, TIME, TOTAL, record
+from tillhouse.schemas import LONG, TEXT, TIME, TOTAL, record
 from tillhouse.sources.batches import UpsertTable
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Tables, stream_messages
 from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.sums import add_to_totals
 from tillhouse.streaming.windows import LATENESS
 
-TOTALS = record(window_start=TIME, store_id=LONG, line_count=LONG, total_sales=TOTAL)
+# ``priced_sales`` tells a total of zero from one whose every amount has been taken back.
+TOTALS = record(window_start=TIME, store_id=LONG, line_count=LONG, total_sales=TOTAL, priced_sales=LONG)
 
-_TOTALS_KEY = ("window_start", "store_id")
-_SALE_KEY = ("transaction_id", "anonymous_offset")
+_MESSAGE = record(msg_offset=LONG, batch_time=TIME, window_start=TIME, store_id=LONG, lines=LONG, amount=TOTAL)
 
 
 def deduplicated_totals_stream(
@@ -29,28 +30,29 @@ def deduplicated_totals_stream(
     interval: str | None = None,
     remember: dt.timedelta | None = None,
 ) -> DataFrame:
-    """Keep lines and sales per minute and store, counting only the first message of each transaction.
+    """Keep lines and sales per minute and store, counting only each transaction's message of lowest offset.
 
-    Messages without a transaction id all count. Seen ids live in the state store, so a batch costs the
-    same however long the job has run. They are kept for good unless ``remember`` says how long after its
+    Messages without a transaction id all count, and take no state. Seen ids live in the state store, so a batch
+    costs the same however long the job has run. Only if a lower offset turns up in a later batch is the message
+    that was counted looked up and taken back. Ids are kept for good unless ``remember`` says how long after its
     arrival a message can still be delivered again; state is then released after twice that time.
     """
     with StreamJob(spark, "deduplicated-totals", output, interval) as job:
-        totals = UpsertTable(spark, job.path("deduplicated_totals"), TOTALS, _TOTALS_KEY)
+        totals = UpsertTable(spark, job.path("deduplicated_totals"), TOTALS, ["window_start", "store_id"])
+        schema = record(transaction_id=TEXT, message=_MESSAGE)
+        counted = UpsertTable(spark, job.path("counted_messages"), schema, ["transaction_id"])
 
         def add(delivered: DataFrame, number: int) -> None:
-            gains = _first_deliveries(delivered, regroup=remember is not None).withColumn("new", F.lit(True))
-            stored = totals.read(number, lambda rows: rows.where(near_in_time(gains, "window_start")))
-            parts = gains.unionByName(stored, allowMissingColumns=True)
-            summed = parts.groupBy(*_TOTALS_KEY).agg(
-                F.sum("line_count").alias("line_count"),
-                total("total_sales").alias("total_sales"),
-                F.bool_or("new").alias("changed"),
-            )
-            totals.upsert(summed.where("changed"), number)
+            with Scratch(spark) as scratch:
+                winners = _winners(_across_windows(delivered) if remember else delivered, counted, number, scratch)
+                counted.upsert(winners.dropna(subset="transaction_id"), number)
+                gains = winners.select(F.inline(F.array(_gain("message", 1), _gain("replaced", -1))))
+                gains = gains.where("window_start IS NOT NULL AND line_count != 0")
+                add_to_totals(totals, gains, number, near_in_time(gains, "window_start"), F.col("line_count") == 0)
 
         job.each_batch(_track_deliveries(stream_messages(spark, tables), remember), "deduplicated_totals", add)
-    return totals.read()
+    known_total = F.when(F.col("priced_sales") > 0, F.col("total_sales"))
+    return totals.read().withColumn("total_sales", known_total).drop("priced_sales")
 
 
 def _track_deliveries(messages: DataFrame, remember: dt.timedelta | None) -> DataFrame:
@@ -61,39 +63,49 @@ def _track_deliveries(messages: DataFrame, remember: dt.timedelta | None) -> Dat
     sales = parse_sales(messages, sale_fields("transaction_id", "timestamp_utc", "store_id", "products"))
     message = F.struct(
         "msg_offset",
-        period_start("sale_timestamp", MINUTE).alias("window_start"),
-        "store_id",
-        F.array_size("products").cast("long").alias("line_count"),
-        lines_total(F.col("products")).alias("total_sales"),
-    )
-    keyed = sales.select(
-        "transaction_id",
-        F.when(F.col("transaction_id").isNull(), F.col("msg_offset")).alias("anonymous_offset"),
-        "arrived_at",
-        message.alias("message"),
         # In a stream this is the batch's own time, which a replay of the batch repeats.
-        F.current_timestamp().alias("batch_time"),
+        F.current_timestamp(),
+        period_start("sale_timestamp", MINUTE),
+        "store_id",
+        F.array_size("products"),
+        lines_total(F.col("products")),
     )
-    groups = list(_SALE_KEY)
+    sales = sales.select("transaction_id", "arrived_at", message.cast(_MESSAGE).alias("message"))
+    named, groups = sales.dropna(subset="transaction_id"), ["transaction_id"]
     if remember:
         # Of a message's two overlapping windows, the older reaches back at least as far as asked.
         seconds = int(remember.total_seconds())
-        keyed = keyed.withWatermark("arrived_at", LATENESS)
+        named = named.withWatermark("arrived_at", LATENESS)
         groups.append(F.window("arrived_at", f"{2 * seconds} seconds", f"{seconds} seconds"))
-    return keyed.groupBy(*groups).agg(
-        F.min("message").alias("message"),
-        F.min("batch_time").alias("first_batch"),
-        F.max("batch_time").alias("last_batch"),
+    batch_time = F.col("message.batch_time")
+    tracked = named.groupBy(*groups).agg(
+        F.min("message").alias("message"), F.min(batch_time).alias("first_batch"), F.max(batch_time).alias("last_batch")
     )
+    anonymous = sales.where("transaction_id IS NULL").select("transaction_id", "message", batch_time, batch_time)
+    return tracked.drop("window").union(anonymous)
+
+
+def _across_windows(delivered: DataFrame) -> DataFrame:
+    """One row for the two windows of each sale."""
+    sales = delivered.dropna(subset="transaction_id").groupBy("transaction_id")
+    merged = sales.agg(F.min("message"), F.min("first_batch"), F.max("last_batch"))
+    return delivered.where("transaction_id IS NULL").union(merged)
+
+
+def _winners(delivered: DataFrame, counted: UpsertTable, number: int, scratch: Scratch) -> DataFrame:
+    """Each ``message`` of this batch that counts, with the earlier one that it has ``replaced``, if any."""
+    winners = delivered.where("message.batch_time = last_batch")
+    overtaking = winners.where("first_batch != last_batch")
+    fresh = winners.where("first_batch = last_batch").withColumn("replaced", F.lit(None).cast(_MESSAGE))
+    if not (count := overtaking.count()):
+        return fresh
+    earlier = counted.read(number, lambda rows: narrow_to_keys(rows, overtaking, ["transaction_id"], count))
+    met = overtaking.join(earlier.withColumnRenamed("message", "replaced"), "transaction_id")
+    return fresh.unionByName(scratch.stage(met.where("message.msg_offset < replaced.msg_offset")))
 
 
-def _first_deliveries(delivered: DataFrame, regroup: bool) -> DataFrame:
-    """What the sales that no earlier batch held add to the totals."""
-    if regroup:
-        delivered = delivered.groupBy(*_SALE_KEY).agg(
-            F.min("message").alias("message"),
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
-        )
-    new = delivered.where(F.col("first_batch") == F.col("last_batch")).select("message.*")
-    return new.where(F.col("window_start").isNotNull() & (F.col("line_count") > 0)).select(*TOTALS.names)
+def _gain(message: str, sign: int) -> Column:
+    """What counting a message, or taking it back, adds to the totals."""
+    sale = F.col(message)
+    measures = sale["lines"], sale["amount"], sale["amount"].isNotNull().cast("int")
+    return F.struct(sale["window_start"], sale["store_id"], *[measure * sign for measure in measures]).cast(TOTALS)

@@ -19,22 +19,22 @@ MIDDAY = "2025-03-31T12:30:00Z"
 EVENING = "2025-03-31T18:00:00Z"
 
 
-def deliveries(job: StreamJob, tables: Tables, cuts: Sequence[str]) -> Iterator[DataFrame]:
-    """Yield the same stream once per delivery, each time with one more span of arrivals waiting in it.
+def deliveries(job: StreamJob, tables: Tables, cuts: Sequence[str]) -> Iterator[tuple[int, DataFrame]]:
+    """Yield the number of each delivery, and a stream in which its span of arrivals is waiting.
 
-    ``cuts`` are the ascending arrival times at which a new delivery begins. Work each delivery off before
-    asking for the next. A live job, or a source that is a stream already, gets that stream once.
+    ``cuts`` are the ascending arrival times at which a new delivery begins. Work each delivery off before asking
+    for the next: only then is the next one written, so a job that is started again goes on with the last one
+    written. A live job, or a source that is a stream already, gets that stream as the last delivery.
     """
     if job.interval or not cuts or is_stream(tables, "till_messages"):
-        yield stream_messages(job.spark, tables)
+        yield len(cuts), stream_messages(job.spark, tables)
         return
     log = read_messages(job.spark, tables)
     inbox = BatchTable(job.spark, job.path("deliveries"), MESSAGE)
-    for number, (start, end) in enumerate(zip([None, *cuts], [*cuts, None])):
+    for number in range(max(inbox.next_number() - 1, 0), len(cuts) + 1):
         span = log
-        if start:
-            span = span.where(F.col("arrived_at") >= F.lit(start).cast("timestamp"))
-        if end:
-            span = span.where(F.col("arrived_at") < F.lit(end).cast("timestamp"))
-        inbox.write(span, number)
-        yield stream_parquet(job.spark, inbox.path, MESSAGE, recursiveFileLookup=True)
+        if number > 0:
+            span = span.where(F.col("arrived_at") >= F.lit(cuts[number - 1]).cast("timestamp"))
+        if number < len(cuts):
+            span = span.where(F.col("arrived_at") < F.lit(cuts[number]).cast("timestamp"))
+        yield number, stream_parquet(job.spark, inbox.write(span, number).folder, MESSAGE, recursiveFileLookup=True)

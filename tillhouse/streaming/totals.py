@@ -6,26 +6,29 @@ and task to the state store. See :mod:`tillhouse.streaming.runner` for ``output`
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.functions.sketches import distinct_sketch
-from tillhouse.functions.times import MINUTE, period_start
+from tillhouse.functions.times import HOUR, MINUTE, period_end, period_start
 from tillhouse.operators.lookups import near_in_time
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.plans.lateness import is_late, trigger_time, with_stream_clock
 from tillhouse.plans.sales import message_lines, parse_sales, sale_fields, with_product, with_store
 from tillhouse.schemas import BRONZE, INT, LONG, TEXT, TIME, TOTAL, record
-from tillhouse.sources.batches import UpsertTable
+from tillhouse.sources.batches import SnapshotTable, UpsertTable
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Tables, stream_messages
 from tillhouse.streaming.replay import EVENING, MIDDAY, deliveries
 from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.sums import add_to_totals
 from tillhouse.streaming.windows import LATENESS, minute_totals, windowed
 
 STORE_MINUTE = ("window_start", "store_name", "city")
 
 FEED = record(
-    trigger_number=LONG,
+    trigger_time=TIME,
     window_start=TIME,
     window_end=TIME,
     store_name=TEXT,
@@ -34,6 +37,8 @@ FEED = record(
     previous_total=TOTAL,
 )
 
+PRODUCT_HOUR = record(hour_start=TIME, product_id=LONG, units=LONG, amount=TOTAL)
+
 LEADERBOARD = record(
     hour_start=TIME, product_rank=INT, product_id=LONG, product_name=TEXT, units=LONG, amount=TOTAL
 )
@@ -55,38 +60,54 @@ def store_minute_totals_stream(
 
 
 def live_totals_update_feed(
-    spark: SparkSession,
-    tables: Tables,
-    *,
-    output: str | None = None,
-    interval: str | None = None,
-    cuts: Sequence[str] = (MIDDAY, EVENING),
+    spark: SparkSession, tables: Tables, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Publish at every trigger the one-minute store totals that are new or differ from their last value.
+    """Publish every 60 seconds the one-minute store totals that are new or differ from their last value.
 
-    Returns the feed: each change with its ``trigger_number`` and the ``previous_total`` that it replaces.
-    With ``interval=LIVE_INTERVAL`` a trigger comes every 60 seconds. Without an interval, the stored log is
-    replayed with one trigger per span between ``cuts``.
+    Returns the feed: each change with its ``trigger_time`` and the ``previous_total`` that it replaces. A message
+    belongs to the trigger at the end of its arrival minute, or to the next that is not yet published, and as in the
+    live totals a line may be ten minutes late. So a backlog, whose triggers one batch works out all at once, gives the
+    same feed as a job that was running all along.
     """
-    job = StreamJob(spark, "totals-feed", output, interval)
-    feed = UpsertTable(spark, job.path("totals_feed"), FEED, [*STORE_MINUTE, "trigger_number"])
-
-    def publish(touched: DataFrame, number: int) -> None:
-        key = F.struct(*STORE_MINUTE).alias("key")
-        earlier = feed.read(number, lambda rows: rows.where(near_in_time(touched, "window_start")))
-        last = earlier.groupBy(key).agg(F.max(F.struct("trigger_number", "total_sales")).alias("last"))
-        compared = touched.select("*", key).join(last, "key", "left")
-        changed = compared.where("last IS NULL OR last.total_sales IS DISTINCT FROM total_sales")
-        stamps = {"trigger_number": F.lit(number).cast("long"), "previous_total": F.col("last.total_sales")}
-        feed.upsert(changed.withColumns(stamps), number)
-
-    stores = job.freeze(tables, "dim_stores")
-    for messages in deliveries(job, tables, cuts):
-        with job:
-            job.each_batch(store_minute_totals(messages, stores), "totals_feed", publish)
+    with StreamJob(spark, "totals-feed", output, interval) as job:
+        feed = UpsertTable(spark, job.path("totals_feed"), FEED, [*STORE_MINUTE, "trigger_time"])
+        progress = SnapshotTable(spark, job.path("feed_progress"), record(last_trigger=LONG, newest_sale=LONG))
+
+        def publish(lines: DataFrame, number: int) -> None:
+            reached = progress.read(number).first() or (None, None)
+            last_trigger, newest_sale = (F.timestamp_micros(F.lit(micros).cast(LONG)) for micros in reached)
+            trigger = F.greatest(trigger_time(), period_end(last_trigger, MINUTE)).alias("trigger_time")
+            minute = period_start("sale_timestamp", MINUTE).alias("window_start")
+            measures = total("line_item_total").alias("amount"), F.max("sale_timestamp").alias("newest")
+            with Scratch(spark) as scratch:
+                cells = scratch.stage(lines.groupBy(trigger, minute, "store_name", "city").agg(*measures))
+                timed = with_stream_clock(cells, "newest").withColumn("clock", F.greatest("clock", newest_sale))
+                published = feed.read(number, lambda rows: rows.where(near_in_time(cells, "window_start")))
+                in_time = timed.where(~is_late(period_end("window_start", MINUTE)))
+                feed.upsert(_changed_totals(in_time, published), number)
+                ends = F.max("trigger_time"), F.greatest(F.max("newest"), newest_sale)
+                progress.write(cells.agg(*map(F.unix_micros, ends)).toDF(*progress.schema.names), number)
+
+        lines = message_lines(stream_messages(spark, tables), ["arrived_at"]).dropna(subset="sale_timestamp")
+        placed = with_store(lines, job.freeze(tables, "dim_stores"), "store_name", "city")
+        needed = placed.select("arrived_at", "sale_timestamp", "store_name", "city", "line_item_total")
+        job.each_batch(needed, "totals_feed", publish)
     return feed.read()
 
 
+def _changed_totals(gains: DataFrame, published: DataFrame) -> DataFrame:
+    """The rows of the feed for the ``amount`` that each trigger adds to each store minute."""
+    last = top_per_group(published, STORE_MINUTE, [F.desc("trigger_time")], 1, "published")
+    steps = gains.unionByName(last.withColumnRenamed("total_sales", "amount"), allowMissingColumns=True)
+    history = Window.partitionBy(*STORE_MINUTE).orderBy("trigger_time")
+    return (
+        steps.withColumn("total_sales", F.sum("amount").over(history).cast(TOTAL))
+        .withColumns({"previous_total": F.lag("total_sales").over(history), "step": F.row_number().over(history)})
+        .where("published IS NULL AND (step = 1 OR total_sales IS DISTINCT FROM previous_total)")
+        .withColumn("window_end", period_end("window_start", MINUTE))
+    )
+
+
 def late_lines_dropped_stream(
     spark: SparkSession,
     tables: Tables,
@@ -103,7 +124,7 @@ def late_lines_dropped_stream(
     job = StreamJob(spark, "late-lines", output, None)
     stores = job.freeze(tables, "dim_stores")
     measures = [F.count("*").alias("counted_lines"), total("line_item_total").alias("total_sales")]
-    for messages in deliveries(job, tables, cuts):
+    for _, messages in deliveries(job, tables, cuts):
         with job:
             job.append_files(message_lines(messages), "bronze")
             placed = with_store(job.follow_files("bronze", BRONZE), stores, "store_name", "city")
@@ -147,25 +168,26 @@ def hourly_top_products_stream(
 ) -> DataFrame:
     """Keep a leaderboard of each hour's best-selling products by amount, ties going to the lower id.
 
-    All product totals are stored, since a return can bring a product back from below the board. After a
-    batch only the hours that it touched are ranked again.
+    All product totals are stored, since a return can bring a product back from below the board. Each batch
+    is added to them, however late its lines are, and only the hours that it touched are ranked again.
     """
-    lines = message_lines(stream_messages(spark, tables)).dropna(subset=["product_id", "line_item_total"])
-    measures = [F.sum("quantity").alias("units"), total("line_item_total").alias("amount")]
-    hourly = windowed(lines, ["product_id"], measures, "1 hour")
-    hourly = hourly.drop("window_end").withColumnRenamed("window_start", "hour_start")
+    lines = message_lines(stream_messages(spark, tables)).select(
+        period_start("sale_timestamp", HOUR), "product_id", "quantity", "line_item_total"
+    )
+    sold = lines.toDF(*PRODUCT_HOUR.names).dropna(subset=["hour_start", "product_id", "amount"])
     with StreamJob(spark, "top-products", output, interval) as job:
         products = job.freeze(tables, "dim_products")
-        totals = UpsertTable(spark, job.path("product_hours"), hourly.schema, ["hour_start", "product_id"])
+        totals = UpsertTable(spark, job.path("product_hours"), PRODUCT_HOUR, ["hour_start", "product_id"])
         board = UpsertTable(spark, job.path("leaderboard"), LEADERBOARD, ["hour_start", "product_rank"])
 
-        def refresh(changed: DataFrame, number: int) -> None:
-            totals.upsert(changed, number)
-            touched = totals.read(number + 1, lambda rows: rows.where(near_in_time(changed, "hour_start")))
+        def refresh(batch: DataFrame, number: int) -> None:
+            near = near_in_time(batch, "hour_start")
+            add_to_totals(totals, batch, number, near)
+            touched = totals.read(number + 1, lambda rows: rows.where(near))
             best = top_per_group(touched, ["hour_start"], [F.desc("amount"), "product_id"], top, "product_rank")
             board.upsert(with_product(best, products, "product_name"), number)
 
-        job.each_batch(hourly, "leaderboard", refresh)
+        job.each_batch(sold, "leaderboard", refresh)
     return board.read()
 
 

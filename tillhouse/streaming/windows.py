@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.functions.times import DAY, MICROS_PER_SECOND, period_number
+from tillhouse.plans.lateness import LATENESS_MINUTES
 
-LATENESS = "10 minutes"
+LATENESS = f"{LATENESS_MINUTES} minutes"
 
 
 def windowed(
