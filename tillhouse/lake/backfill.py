@@ -5,15 +5,15 @@ They publish to ``output``, by default a new folder; a rerun replaces what they
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.functions.times import MINUTE, period_end, period_start
 from tillhouse.plans.catalogue import current_products
-from tillhouse.plans.sales import enrich, message_lines
-from tillhouse.schemas import SILVER
-from tillhouse.sources.batches import SnapshotTable
+from tillhouse.plans.sales import message_lines, with_product, with_store
+from tillhouse.schemas import DATE, SILVER, extended
+from tillhouse.sources.batches import WHOLE, BatchTable, SnapshotTable
 from tillhouse.sources.scratch import Scratch, output_folder
 from tillhouse.sources.tables import Tables, read_table, read_tables, spread_for_parsing
 from tillhouse.streaming.layers import archive_messages
@@ -30,20 +30,30 @@ def silver_rebuild_from_archive(
     """Rebuild silver from the raw bytes, as after a parsing fix, with the catalogue as it stands today.
 
     The archive in ``output`` is brought up to date first. With ``first_day`` or ``last_day``, only the
-    folders of those arrival dates are read. Publishes ``silver_rebuilt`` and returns it.
+    folders of those arrival dates are read, and only their lines are replaced. Returns all of ``silver_rebuilt``.
     """
     folder = output_folder(spark, "rebuild", output)
     messages = archive_messages(spark, tables, folder)
-    if first_day:
-        messages = messages.where(F.col("arrival_date") >= first_day.isoformat())
-    if last_day:
-        messages = messages.where(F.col("arrival_date") <= last_day.isoformat())
+    label = f"{first_day or ''}_{last_day or ''}" if first_day or last_day else WHOLE
     stores, products, changes = read_tables(spark, tables, "dim_stores", "dim_products", "product_changes")
-    rebuilt = SnapshotTable(spark, f"{folder}/silver_rebuilt", SILVER)
+    rebuilt = BatchTable(spark, f"{folder}/silver_rebuilt", extended(SILVER, arrival_date=DATE), ["arrival_date"])
     with Scratch(spark) as scratch:
+        lines = message_lines(spread_for_parsing(messages.where(_arrived_in(label))), ["arrival_date"])
+        placed = with_store(lines, stores, "store_name", "city")
         catalogue = scratch.stage(current_products(products, changes))
-        rebuilt.write(enrich(message_lines(spread_for_parsing(messages)), stores, catalogue))
-    return rebuilt.read()
+        rebuilt.write(with_product(placed, catalogue, "product_name", "category"), label=label)
+    batches = list(rebuilt.batches())
+    silver = rebuilt.scan(batches)
+    for batch in batches:
+        silver = silver.where((F.col("batch") >= batch.number) | ~_arrived_in(batch.label))
+    return silver.select(*SILVER.names)
+
+
+def _arrived_in(label: str) -> Column:
+    """Whether a row's arrival date is among those that the rebuild with this label covers."""
+    first, last = ("", "") if label == WHOLE else label.split("_")
+    day = F.col("arrival_date")
+    return (day >= first if first else F.lit(True)) & (day <= last if last else F.lit(True))
 
 
 def minute_totals_backfill(spark: SparkSession, tables: Tables, *, output: str | None = None) -> DataFrame:

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_or_zero
-from tillhouse.operators.lookups import rows_missing_from
+from tillhouse.operators.lookups import look_up, narrow_to_keys, rows_missing_from
 from tillhouse.plans.facts import accepted_facts, kept_lines, with_reject_reason
-from tillhouse.schemas import FACT_KEY, LONG, PRICE, TEXT, TOTAL, record
+from tillhouse.schemas import COUNTED_LINE, FACT_KEY, LONG, TOTAL, record
 from tillhouse.sources.batches import SEED, BatchTable, UpsertTable
 from tillhouse.sources.scratch import Scratch, output_folder
 from tillhouse.sources.tables import Tables, read_tables
 from tillhouse.warehouse.loader import loaded_keys
 
 SUMMARY = record(date_key=LONG, store_id=LONG, line_count=LONG, amount=TOTAL, first_load=LONG, last_load=LONG)
-MERGED_LINE = record(sale_id=TEXT, product_id=LONG, date_key=LONG, store_id=LONG, total_amount=PRICE)
 
 _SUMMARY_KEY = ("date_key", "store_id")
 
@@ -21,30 +20,43 @@ _SUMMARY_KEY = ("date_key", "store_id")
 def daily_store_summary_merge(spark: SparkSession, tables: Tables, *, output: str | None = None) -> DataFrame:
     """Keep lines and amount per day and store: sum the facts once, then merge in silver's new lines.
 
-    Run it on the same ``output`` before each fact load. It remembers the lines that it has merged, so none
-    counts twice. Returns the summary with what this run's merge did to each group: ``inserted``,
-    ``updated`` or ``unchanged``.
+    It notes every line that it has summed, and matches later ones against those. So run again on the same
+    ``output``, before or after any fact load, it counts each new fact or line exactly once. Returns the summary
+    with what this run's merge did to each group: ``inserted``, ``updated`` or ``unchanged``.
     """
     facts, silver, stores, products = read_tables(
         spark, tables, "fact_sales", "silver_sales", "dim_stores", "dim_products"
     )
     folder = output_folder(spark, "daily-summary", output)
     summary = UpsertTable(spark, f"{folder}/daily_store_summary", SUMMARY, _SUMMARY_KEY)
-    merged = BatchTable(spark, f"{folder}/summarised_lines", MERGED_LINE)
-    merge_into_summary(summary, facts, SEED)
+    merged = BatchTable(spark, f"{folder}/summarised_lines", COUNTED_LINE)
+    first_run = not merged.exists()
+    merge_into_summary(summary, merged.scan([merged.write(facts, SEED)]), SEED)
 
     load = summary.next_number()
-    counted = facts.select(*MERGED_LINE.names).unionByName(merged.read(before=load))
-    valid = accepted_facts(with_reject_reason(kept_lines(silver), stores, products)).select(*MERGED_LINE.names)
+    counted = merged.read(before=load)
+    valid = accepted_facts(with_reject_reason(kept_lines(silver), stores, products)).select(*COUNTED_LINE.names)
     with Scratch(spark) as scratch:
-        known = loaded_keys(counted, silver, silver.count())
-        new, count = scratch.stage_counted(rows_missing_from(valid, known, FACT_KEY))
+        new = rows_missing_from(valid, loaded_keys(facts, silver, silver.count()), FACT_KEY)
+        if not first_run:
+            new, count = scratch.stage_counted(new.unionByName(_facts_of_unsettled_days(facts, counted, scratch)))
+            new = rows_missing_from(new, narrow_to_keys(counted, new, FACT_KEY, count), FACT_KEY)
+        new, count = scratch.stage_counted(new)
         if count:
             merge_into_summary(summary, merged.scan([merged.write(new, load)]), load)
     action = F.when(F.col("first_load") == load, "inserted").when(F.col("last_load") == load, "updated")
     return summary.read().withColumn("merge_action", action.otherwise("unchanged")).drop("first_load", "last_load")
 
 
+def _facts_of_unsettled_days(facts: DataFrame, counted: DataFrame, scratch: Scratch) -> DataFrame:
+    """The facts of the days whose keys are not exactly those counted. A checksum finds them without a shuffle."""
+    day = F.coalesce("date_key", F.lit(0)).alias("day")
+    facts = facts.select(*COUNTED_LINE.names)
+    checksums = facts.union(counted).groupBy(day).agg(F.bit_xor(F.xxhash64(*FACT_KEY)).alias("difference"))
+    marked = look_up(facts.select("*", day), scratch.stage(checksums.where("difference != 0")), "day")
+    return marked.where("difference IS NOT NULL").select(*COUNTED_LINE.names)
+
+
 def merge_into_summary(summary: UpsertTable, new_facts: DataFrame, load_number: int) -> None:
     """Add one load's facts to the totals per day and store, writing only the groups that they touch.
 
