@@ -16,6 +16,7 @@ from tillhouse.models.forecast import forecast_revenue, store_sales_forecast
 from tillhouse.models.metrics import read_metrics
 from tillhouse.models.segments import SegmentModel, customer_segments
 from tillhouse.reports.baskets import product_anchor_rank
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import read_tables
 
 FACTS = f"({definition('dated_facts')})"
@@ -153,8 +154,7 @@ def test_recommendations_beat_the_best_sellers(spark, large_tables, output):
 
 
 def test_offers_are_new_and_run_out_only_with_the_catalogue(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(recommendations, "CUSTOMERS_PER_TILE", 16)
-    monkeypatch.setattr(recommendations, "PRODUCTS_PER_TILE", 8)
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_TASTE", 1)
     offers = offers_of(recommendations.product_recommendations(spark, odd_tables))
     earlier, _ = purchases(odd_tables)
     catalogue = set().union(*earlier.values())
@@ -164,6 +164,16 @@ def test_offers_are_new_and_run_out_only_with_the_catalogue(spark, odd_tables, m
         assert len(offers[card]) == min(10, len(catalogue - owned))
 
 
+def test_the_products_scored_for_a_customer_do_not_grow_with_the_catalogue(spark):
+    factors = F.array([F.hash("id", F.lit(factor)).cast("float") for factor in range(8)])
+    users = spark.range(50).select(F.col("id").cast("int").alias("user"), factors.alias("tastes"))
+    items = spark.range(100_000).select(F.col("id").cast("int").alias("item"), factors.alias("appeal"))
+    owned = users.select("user", F.explode(F.sequence(F.lit(0), "user")).alias("item"))
+    with Scratch(spark) as scratch:
+        scored = recommendations.candidates(users, items, 100_000, owned, 10, scratch).groupBy("user").count()
+        assert [20 <= count <= 80 for _, count in rows_of(scored)] == [True] * 50
+
+
 def test_anchor_scores_solve_the_page_rank_equations(spark, odd_tables):
     pairs = f"SELECT product_a, product_b, basket_count FROM ({definition('product_pairs')}) WHERE basket_count >= 2"
     edges = rows_of(run_sql(pairs, odd_tables))

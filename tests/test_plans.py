@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import plan_of, sample_tables
 from tillhouse.jobs import JOBS
 from tillhouse.plans.sales import enrich, message_lines
+from tillhouse.plans.star import facts_with
 from tillhouse.sources.tables import read_tables
 
 
@@ -42,4 +44,24 @@ def test_reports_scan_the_facts_once_for_the_columns_they_need(spark, odd_tables
     plan = plan_of(JOBS[name](spark, odd_tables))
     [schema] = re.findall(r"fact_sales\.parquet.*?ReadSchema: (\S+)", plan, re.DOTALL)
     assert set(re.findall(r"(\w+):", schema)) == columns
-    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    assert ("CartesianProduct" in plan or "NestedLoop" in plan) == (name == "store_daily_trend")
+
+
+def test_filters_reach_the_facts_through_dimensions_too_large_to_broadcast(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.lookups.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("tillhouse.operators.skew.HOT_KEY_ROWS", 5)
+    plan = plan_of(facts_with(spark, odd_tables, "join_date", "city").where("date_key = 20250214"))
+    assert "EqualTo(date_key,20250214)" in plan
+
+
+def test_no_product_below_the_support_enters_the_pairs(spark, monkeypatch):
+    tables, seen = sample_tables("sf0.001"), {}
+
+    def expand(baskets, threshold, _):
+        entered = baskets.contents.select(F.explode("items").alias("item")).join(baskets.item_counts, "item")
+        seen.update(threshold=threshold, rarest=entered.agg(F.min("baskets")).first()[0])
+        return baskets.item_counts.select(F.array("item").alias("items"), "baskets")
+
+    monkeypatch.setattr("tillhouse.reports.baskets.frequent_sets", expand)
+    JOBS["frequent_product_sets"](spark, tables, min_support=0.015)
+    assert seen["rarest"] >= seen["threshold"] > 5

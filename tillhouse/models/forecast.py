@@ -31,11 +31,18 @@ _STORE_HALF_LIVES = (2, 4, 8, 16, 32)
 # With this many facts, a store's own weekday pattern counts as much as the chain's.
 _PATTERN_PRIOR_FACTS = 20_000
 
+# In training, a day counts for at most this many times the best ordinary day. None trains on the days as they were.
+SPIKE_FACTOR = 2
 _ORDINARY_SHARE = 0.99
 
 
 def store_sales_forecast(
-    spark: SparkSession, tables: Tables, *, output: str | None = None, horizon_days: int = HORIZON_DAYS
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    output: str | None = None,
+    horizon_days: int = HORIZON_DAYS,
+    spike_factor: int | None = SPIKE_FACTOR,
 ) -> DataFrame:
     """Hold out the last ``horizon_days``, train on the days before, and return forecast next to actual.
 
@@ -44,7 +51,7 @@ def store_sales_forecast(
     scratch = Scratch(spark)
     days, last_day = scratch.stage_measured(daily_revenue(dated_facts(spark, tables, "store_id")), F.max("day"))
     origin = (last_day or 0) - horizon_days
-    forecasts = forecast_revenue(days.where(F.col("day") <= origin), origin, horizon_days)
+    forecasts = forecast_revenue(days.where(F.col("day") <= origin), origin, horizon_days, spike_factor)
 
     actual = days.select("store_id", "day", F.col("amount").alias("actual"))
     last_week = days.where(F.col("day").between(origin - 6, origin)).select(
@@ -76,9 +83,12 @@ def daily_revenue(facts: DataFrame) -> DataFrame:
     )
 
 
-def forecast_revenue(history: DataFrame, origin: int, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_revenue(
+    history: DataFrame, origin: int, horizon_days: int = HORIZON_DAYS, spike_factor: int | None = SPIKE_FACTOR
+) -> DataFrame:
     """The ``forecast`` per store and ``day`` after ``origin``, from :func:`daily_revenue` up to that day."""
-    history = _without_spikes(history)
+    if spike_factor:
+        history = _without_spikes(history, spike_factor)
     earlier = origin - horizon_days
     backtest = _predict(history.where(F.col("day") <= earlier), earlier, horizon_days, _STORE_HALF_LIVES)
     scores = (
@@ -91,11 +101,11 @@ def forecast_revenue(history: DataFrame, origin: int, horizon_days: int = HORIZO
     return _predict(history, origin, horizon_days, [half_life]).drop("half_life")
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Cap each day at twice the best of the store's ordinary days, which are all but its top 1%."""
+def _without_spikes(history: DataFrame, factor: int) -> DataFrame:
+    """Cap each day at ``factor`` times the best of the store's ordinary days, which are all but its top 1%."""
     store = Window.partitionBy("store_id")
     ranked = history.withColumn("ordinary", F.cume_dist().over(store.orderBy("amount", "day")) <= _ORDINARY_SHARE)
-    cap = 2 * F.max(F.when(F.col("ordinary") & (F.col("amount") > 0), F.col("amount"))).over(store)
+    cap = factor * F.max(F.when(F.col("ordinary") & (F.col("amount") > 0), F.col("amount"))).over(store)
     return ranked.withColumn("amount", F.least("amount", cap)).drop("ordinary")
 
 

@@ -3,12 +3,13 @@
 import math
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.metrics import report_metrics
 from tillhouse.operators.lookups import look_up
 from tillhouse.operators.ordering import in_slices, numbered, running_sums, top_per_group
+from tillhouse.operators.skew import shuffle_tasks
 from tillhouse.plans.star import dated_facts
 from tillhouse.schemas import INT, LONG, TEXT, record
 from tillhouse.sources.scratch import Scratch, output_folder
@@ -18,11 +19,13 @@ HELD_OUT_DAYS = 60
 
 RECOMMENDATION = record(customer_id=TEXT, product_rank=INT, product_id=LONG)
 
-# One task scores this many customers against this many products at a time: 32 MB of scores.
-CUSTOMERS_PER_TILE = 1024
-PRODUCTS_PER_TILE = 8192
+# A factor of the model is a taste. Candidates are the leading products of a customer's main tastes, and best-sellers.
+TASTES_PER_CUSTOMER = 3
+PRODUCTS_PER_TASTE = 20
 
+_FACTORS = 32
 _POPULARITY_WEIGHT = 0.4
+_CUSTOMERS_PER_BLOCK = 1024
 
 
 def product_recommendations(
@@ -65,82 +68,49 @@ def _recommend(history: DataFrame, products: DataFrame, product_count: int, top:
     )
     owned = look_up(history.join(customers, "customer_id"), products, "product_id")
     owned = scratch.stage(owned.select(F.col("user").cast("int"), "item"))
-    tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(history.sparkSession)
     model = ALS(
-        rank=32,
+        rank=_FACTORS,
         maxIter=4,
         regParam=0.25,
         alpha=2.0,
         implicitPrefs=True,
         nonnegative=True,
-        numUserBlocks=min(tasks, math.ceil(customer_count / CUSTOMERS_PER_TILE)),
-        numItemBlocks=min(tasks, math.ceil(customer_count / CUSTOMERS_PER_TILE), product_count),
+        numUserBlocks=min(tasks, math.ceil(customer_count / _CUSTOMERS_PER_BLOCK)),
+        numItemBlocks=min(tasks, math.ceil(customer_count / _CUSTOMERS_PER_BLOCK), product_count),
         seed=1,
     ).fit(owned.withColumn("rating", F.lit(1.0)))
 
-    # One more factor, shared by all customers, lets popularity decide where a history says little.
-    popularity = (F.col("buyers") / customer_count).cast("float")
-    weight = F.lit(_POPULARITY_WEIGHT).cast("float")
-    users = model.userFactors.withColumn("features", F.array_append("features", weight))
-    items = model.itemFactors.join(products, F.col("id") == F.col("item")).select(
-        "id", F.array_append("features", popularity).alias("features")
-    )
-    candidates = best_unowned(users, customer_count, items, product_count, owned, top)
-    best = top_per_group(candidates, ["user"], [F.desc("score"), "item"], top, "product_rank")
-    return look_up(best.join(customers, "user"), products, "item").select(*RECOMMENDATION.names)
+    users = scratch.stage(model.userFactors.toDF("user", "tastes"))
+    items = scratch.stage(model.itemFactors.toDF("item", "appeal").join(products, "item"))
+    scored = look_up(candidates(users, items, product_count, owned, top, scratch), items, "item")
+    affinity = " + ".join(f"tastes[{factor}] * appeal[{factor}]" for factor in range(_FACTORS))
+    # Popularity decides where a history says little.
+    score = F.expr(affinity) + _POPULARITY_WEIGHT * F.col("buyers") / customer_count
+    scored = scored.select("user", "item", "product_id", score.alias("score"))
+    best = top_per_group(scored, ["user"], [F.desc("score"), "item"], top, "product_rank")
+    return best.join(customers, "user").select(*RECOMMENDATION.names)
 
 
-def best_unowned(
-    users: DataFrame, user_count: int, items: DataFrame, item_count: int, owned: DataFrame, top: int
+def candidates(
+    users: DataFrame, items: DataFrame, item_count: int, owned: DataFrame, top: int, scratch: Scratch
 ) -> DataFrame:
-    """Per ``user`` and tile of items, the ``top`` items not in ``owned`` by ``score``, their dot product.
+    """The ``user``, with their ``tastes``, and each ``item`` that is worth scoring for them and not ``owned``.
 
-    ``users`` and ``items`` hold an ``id``, counted from 0, and ``features``. Each tile is one matrix
-    product inside a task, and only its winners leave it. The built-in ``recommendForAllUsers`` cannot
-    leave out what a customer owns.
+    Their number per user does not depend on the catalogue. The best-sellers reach past all that a user owns, so
+    they alone fill the ``top`` places while the catalogue can.
     """
-
-    def every_tile(count: int, size: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit((count - 1) // size)))
-
-    def tile_of(number: str, size: int) -> Column:
-        return F.floor(F.col(number) / size).cast("int")
-
-    def score_tile(user_rows, item_rows):
-        # Defined here and importing for itself, it travels whole to executors that lack this package.
-        import numpy as np
-        import pandas as pd
-
-        item_rows = item_rows.sort_values("id")
-        item_ids = item_rows["id"].to_numpy()
-        scores = np.stack(user_rows["features"]) @ np.stack(item_rows["features"]).T
-        for row, items_owned in zip(scores, user_rows["owned"]):
-            if items_owned is not None:
-                row[np.searchsorted(item_ids, items_owned)] = -np.inf
-        winners = np.argpartition(-scores, min(top, len(item_ids)) - 1, axis=1)[:, :top]
-        result = pd.DataFrame(
-            {
-                "user": np.repeat(user_rows["id"].to_numpy(), winners.shape[1]),
-                "item": item_ids[winners].ravel(),
-                "score": np.take_along_axis(scores, winners, axis=1).ravel(),
-            }
-        )
-        return result[result["score"] > -np.inf]
-
-    tile = ["user_tile", "item_tile"]
-    owned_in_tile = owned.groupBy(F.col("user").alias("id"), tile_of("item", PRODUCTS_PER_TILE).alias("item_tile")).agg(
-        F.collect_list("item").alias("owned")
-    )
-    user_side = (
-        users.withColumn("user_tile", tile_of("id", CUSTOMERS_PER_TILE))
-        .withColumn("item_tile", every_tile(item_count, PRODUCTS_PER_TILE))
-        .join(owned_in_tile, ["id", "item_tile"], "left")
-    )
-    item_side = items.withColumn("item_tile", tile_of("id", PRODUCTS_PER_TILE)).withColumn(
-        "user_tile", every_tile(user_count, CUSTOMERS_PER_TILE)
-    )
-    tiles = user_side.groupBy(*tile).cogroup(item_side.groupBy(*tile))
-    return tiles.applyInPandas(score_tile, "user int, item int, score float")
+    by_taste = items.select("item", F.posexplode("appeal").alias("taste", "weight"))
+    leaders = top_per_group(by_taste, ["taste"], [F.desc("weight"), "item"], PRODUCTS_PER_TASTE, "place")
+    strongest = F.sort_array(F.transform("tastes", lambda weight, n: F.struct(-weight, n.alias("taste"))))["taste"]
+    main_tastes = users.select("user", F.explode(F.slice(strongest, 1, TASTES_PER_CUSTOMER)).alias("taste"))
+    liked = look_up(main_tastes, scratch.stage(leaders.select("taste", F.col("item").alias("liked"))), "taste")
+    lists = liked.unionByName(owned, allowMissingColumns=True).groupBy("user")
+    lists = lists.agg(F.collect_list("liked").alias("liked"), F.collect_list("item").alias("owned"))
+    best_sellers = F.sequence(F.lit(0), F.least(F.size("owned") + 2 * top, F.lit(item_count)) - 1)
+    popular = F.slice(F.array_except(best_sellers, "owned"), 1, 2 * top)
+    proposed = F.array_union(F.array_except("liked", "owned"), popular)
+    return lists.join(users, "user").select("user", "tastes", F.explode(proposed).alias("item"))
 
 
 def _hit_rates(pairs: DataFrame, products: DataFrame, offers: DataFrame, top: int) -> dict[str, float | None]:

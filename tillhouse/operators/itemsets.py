@@ -82,15 +82,15 @@ def frequent_sets(baskets: Baskets, min_count: int, scratch: Scratch) -> DataFra
     grown, count = scratch.stage_counted(
         frequent_pairs(baskets, min_count).select(F.array("item").alias("stem"), "partner", "baskets")
     )
-    remainders = baskets.contents.withColumn("item", F.explode("items")).select(
-        F.array("item").alias("stem"), F.col("items").alias("rest"), F.lit(1).alias("weight")
+    remainders = baskets.contents.select("items", F.posexplode("items").alias("place", "item")).selectExpr(
+        "array(item) AS stem", "slice(items, place + 2, size(items)) AS rest", "1 AS weight"
     )
     while count:
         found.append(grown.select(F.array_append("stem", F.col("partner")).alias("items"), "baskets"))
         # A frequent set one item larger would need that many frequent subsets of the present size.
         if count <= len(found):
             break
-        remainders = scratch.stage(_advance(remainders, grown))
+        remainders = scratch.stage(_advance(remainders, grown, scratch))
         grown, count = scratch.stage_counted(
             remainders.select("stem", F.explode("rest").alias("partner"), "weight")
             .groupBy("stem", "partner")
@@ -100,15 +100,15 @@ def frequent_sets(baskets: Baskets, min_count: int, scratch: Scratch) -> DataFra
     return reduce(DataFrame.unionByName, found)
 
 
-def _advance(remainders: DataFrame, grown: DataFrame) -> DataFrame:
+def _advance(remainders: DataFrame, grown: DataFrame, scratch: Scratch) -> DataFrame:
     """Move one more item of each remainder into its stem.
 
     An item stays in the rest only if it frequently follows both the old stem and the new stem's tail.
     """
-    followers = grown.groupBy("stem").agg(F.collect_list("partner")).toDF("known", "followers")
+    followers = scratch.stage(grown.groupBy("stem").agg(F.collect_list("partner")).toDF("known", "followers"))
 
     def keep_followers(rows: DataFrame, of: Column) -> DataFrame:
-        joined = rows.join(followers, of == F.col("known"))
+        joined = look_up(rows.withColumn("known", of), followers, "known").where(F.col("followers").isNotNull())
         return joined.select("stem", F.array_intersect("followers", "rest").alias("rest"), "weight")
 
     longer = (

@@ -37,9 +37,9 @@ def basket_size_distribution(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def product_pair_rules(spark: SparkSession, tables: Tables, *, min_baskets: int = 5) -> DataFrame:
     """Support, confidence in both directions, and lift of each pair that shares ``min_baskets`` or more."""
-    baskets = _baskets(spark, tables, min_baskets, Scratch(spark))
+    baskets = product_baskets(spark, tables, min_baskets, Scratch(spark))
     both, with_a, with_b = (F.col(name).cast("double") for name in ("baskets", "item_baskets", "partner_baskets"))
-    return _counted_pairs(baskets, min_baskets).select(
+    return counted_pairs(baskets, min_baskets).select(
         F.col("item").alias("product_a"),
         F.col("partner").alias("product_b"),
         F.col("baskets").alias("basket_count"),
@@ -55,8 +55,9 @@ def frequent_product_sets(
 ) -> DataFrame:
     """Every set of products, of any size, in at least ``min_baskets`` and ``min_support`` of the baskets."""
     scratch = Scratch(spark)
-    baskets = _baskets(spark, tables, min_baskets, scratch)
-    threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets.total))
+    total = _memberships(spark, tables).select("basket").distinct().count()
+    threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
+    baskets = product_baskets(spark, tables, threshold, scratch)
     return frequent_sets(baskets, threshold, scratch).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
@@ -74,9 +75,9 @@ def product_affinity_groups(
     the more frequent one. A group is named by its lowest id; a product without links is its own group.
     """
     scratch = Scratch(spark)
-    baskets = _baskets(spark, tables, min_baskets, scratch)
+    baskets = product_baskets(spark, tables, min_baskets, scratch)
     strong = F.col("baskets") * 100 >= F.greatest("item_baskets", "partner_baskets") * min_percent
-    graph = scratch.stage(both_directions(_counted_pairs(baskets, min_baskets).where(strong), "item", "partner"))
+    graph = scratch.stage(both_directions(counted_pairs(baskets, min_baskets).where(strong), "item", "partner"))
     groups = connected_components(graph, scratch)
     return (
         baskets.item_counts.select(F.col("item").alias("node"))
@@ -97,21 +98,26 @@ def product_anchor_rank(
     High scores mark the products that anchor baskets. Scores add up to 1.
     """
     scratch = Scratch(spark)
-    pairs = frequent_pairs(_baskets(spark, tables, min_baskets, scratch), min_baskets)
+    pairs = frequent_pairs(product_baskets(spark, tables, min_baskets, scratch), min_baskets)
     graph = scratch.stage(both_directions(pairs.withColumnRenamed("baskets", "weight"), "item", "partner", "weight"))
     ranks = page_rank(graph, damping, tolerance, scratch)
     return ranks.toDF("product_id", "neighbour_count", "total_weight", "score")
 
 
-def _baskets(spark: SparkSession, tables: Tables, min_baskets: int, scratch: Scratch) -> Baskets:
-    sold = read_table(spark, tables, "fact_sales").where(F.col("quantity_sold") > 0)
-    return gather_baskets(sold.select("sale_id", "product_id").toDF("basket", "item"), min_baskets, scratch)
+def product_baskets(spark: SparkSession, tables: Tables, min_baskets: int, scratch: Scratch) -> Baskets:
+    """The baskets of all sales, without the products that are in fewer than ``min_baskets``."""
+    return gather_baskets(_memberships(spark, tables), min_baskets, scratch)
 
 
-def _counted_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+def counted_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The frequent pairs with the number of baskets of each of their two products."""
     return (
         frequent_pairs(baskets, min_baskets)
         .join(baskets.item_counts.toDF("item", "item_baskets"), "item")
         .join(baskets.item_counts.toDF("partner", "partner_baskets"), "partner")
     )
+
+
+def _memberships(spark: SparkSession, tables: Tables) -> DataFrame:
+    sold = read_table(spark, tables, "fact_sales").where(F.col("quantity_sold") > 0)
+    return sold.select("sale_id", "product_id").toDF("basket", "item")

@@ -56,8 +56,8 @@ def store_hourly_traffic(spark: SparkSession, tables: Tables) -> DataFrame:
 def store_daily_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each known store's revenue on every known date, with its last seven days and its month to date."""
     stores, dates = read_tables(spark, tables, "dim_stores", "dim_date")
-    calendar = dates.agg(F.collect_set("full_date")).scalar()
-    every_day = stores.withColumn("days", calendar).select("store_id", F.explode("days").alias("full_date"))
+    # The report has a row for each store and date, and neither dimension grows with the sales.
+    every_day = stores.select("store_id").crossJoin(dates.select("full_date").dropna().distinct())
     days = every_day.join(store_days(spark, tables), ["store_id", "full_date"], "left")
     week = Window.partitionBy("store_id").orderBy(F.unix_date("full_date")).rangeBetween(-6, 0)
     month = Window.partitionBy("store_id", F.trunc("full_date", "month")).orderBy("full_date")
