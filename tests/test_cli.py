@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import add_messages, rows_of, sale
+from tests.support import add_file, add_messages, at, rows_of, sale, silver_line
 from tillhouse import cli
 from tillhouse.jobs import JOBS
+from tillhouse.sources.warehouse import ParquetWarehouse
 
 
 @pytest.fixture
@@ -33,6 +34,20 @@ def test_from_messages_to_a_report(spark, shop, output, run):
     assert rows_of(spark.read.parquet(f"{output}/report").select("product_name", "units")) == [("Tea", 2)]
 
 
+def test_compacted_silver_is_loaded_into_a_published_warehouse(spark, shop, output, run, monkeypatch):
+    places = ["--lake", f"{output}/lake", "--warehouse", f"{output}/gold", "--publish", "shop"]
+    add_file(shop, "silver_sales", [silver_line("old", time=at("10:00:00", "2025-03-01")), silver_line("new")])
+    run("init", "--data", shop, *places)
+    run("run", "silver_compaction", "--data", shop, "--option", f"output={output}/lake")
+    run("load", "--compacted", "--since", "2025-03-31", *places)
+    assert rows_of(spark.sql("SELECT sale_id FROM shop.fact_sales")) == [("new",)]
+
+    opened, read = [], ParquetWarehouse.read
+    monkeypatch.setattr(ParquetWarehouse, "read", lambda warehouse, name: opened.append(name) or read(warehouse, name))
+    run("dashboard", *places)
+    assert set(opened) == {"dim_stores"}
+
+
 def test_every_job_is_listed_and_unknown_options_are_refused(run):
     listed = run("list")
     assert all(f"{name}(" in listed for name in JOBS)

@@ -19,12 +19,14 @@ from tillhouse.jobs import JOBS
         "wide_sales_export",
         "silver_reenrich",
         "product_pair_rules",
+        "checkout_offers_stream",
+        "lapsed_customer_erasure",
     ],
 )
 def test_with_every_size_limit_exceeded(spark, odd_tables, settings, monkeypatch, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("tillhouse.operators.lookups.MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr("tillhouse.operators.lookups.MAX_FILTERED_KEYS", 0)
-    monkeypatch.setattr("tillhouse.operators.dedup.HOT_KEY_ROWS", 5)
+    monkeypatch.setattr("tillhouse.operators.skew.HOT_KEY_ROWS", 5)
     monkeypatch.setattr("tillhouse.operators.itemsets.LARGE_BASKET", 3)
     assert_matches_sql(JOBS[name](spark, odd_tables), definition(name), odd_tables)

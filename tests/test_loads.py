@@ -1,8 +1,10 @@
 """The guarantees of the warehouse and lake jobs: order, reruns, quarantine. All sales are made up."""
 
 import datetime as dt
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -10,10 +12,12 @@ from tests.support import add_file, assert_matches_sql, at, data_files, plan_of,
 from tillhouse.definitions import definition
 from tillhouse.jobs import JOBS
 from tillhouse.lake.maintenance import compacted_silver, reenrich
+from tillhouse.lake.replay import replay_folder
+from tillhouse.models.metrics import read_metrics
 from tillhouse.plans.facts import kept_lines, with_loaded_flag
 from tillhouse.quality.silver import screened_lines
 from tillhouse.schemas import FACT, SILVER, STAR
-from tillhouse.sources.catalog import CatalogWarehouse
+from tillhouse.sources.catalog import CatalogWarehouse, database_of
 from tillhouse.sources.database import JdbcWarehouse, in_memory_warehouse
 from tillhouse.sources.tables import literal_table, read_silver_since, read_table, read_tables
 from tillhouse.sources.warehouse import ParquetWarehouse
@@ -106,6 +110,8 @@ def test_a_load_reads_only_what_the_stream_committed(spark, odd_tables, output):
         "fact_sales_load_whole_sales",
         "messages_to_gold",
         "rejected_lines_retry",
+        "gold_load_catalog",
+        "gold_open_tables",
         "daily_store_summary_merge",
     ],
 )
@@ -116,12 +122,89 @@ def test_a_rerun_writes_nothing(spark, odd_tables, output, name):
     assert written and data_files(output) == written
 
 
-@pytest.mark.parametrize("name", ["silver_compaction", "wide_sales_export", "dim_products_upsert"])
+@pytest.mark.parametrize(
+    "name", ["silver_compaction", "wide_sales_export", "dim_products_upsert", "silver_replay_messages"]
+)
 def test_a_rerun_replaces_what_was_published(spark, odd_tables, output, name):
     JOBS[name](spark, odd_tables, output=output)
     assert_matches_sql(JOBS[name](spark, odd_tables, output=output), definition(name), odd_tables)
 
 
+def test_plain_sql_sees_each_published_row_once_after_a_rerun(spark, shop, output):
+    for number in range(2):
+        add_file(shop, "silver_sales", [silver_line(str(number))])
+        add_file(shop, "fact_sales", [(str(number), 20250331, 1, 10, None, 1, None, None)])
+        for name in ("silver_compaction", "wide_sales_export"):
+            JOBS[name](spark, shop, output=output, database="published")
+    reader = spark.newSession()
+    assert rows_of(reader.sql("SELECT sale_id FROM published.wide_sales")) == [("0",), ("1",)]
+    assert rows_of(reader.sql("SELECT transaction_id FROM published.silver_by_date")) == [("0",), ("1",)]
+
+
+def test_open_tables_are_right_after_a_failure_in_the_last_stage(spark, odd_tables, output):
+    JOBS["gold_open_tables"](spark, odd_tables, output=output, database="open_gold")
+    next(Path(output, "stage_figures/batch=2").rglob("_SUCCESS")).unlink()
+    figures = JOBS["gold_open_tables"](spark, odd_tables, output=output, database="open_gold")
+    assert_matches_sql(figures, definition("gold_open_tables"), odd_tables)
+    reader, warehouse = spark.newSession(), ParquetWarehouse(spark, f"{output}/gold")
+    for name in STAR:
+        assert rows_of(reader.table(f"open_gold.{name}")) == rows_of(warehouse.read(name))
+
+
+def test_merged_facts_are_read_without_a_shuffle_and_with_pushed_filters(spark, shop, output):
+    for lines in [["a", "b"], ["c"]], [["a"]]:
+        for names in lines:
+            add_file(shop, "silver_sales", [silver_line(name, amount=str(len(lines))) for name in names])
+        JOBS["gold_continuous_load_stream"](spark, shop, output=output)
+    facts = ParquetWarehouse(spark, f"{output}/gold").read("fact_sales").where("date_key = 20250331")
+    plan = plan_of(facts)
+    assert "EqualTo(date_key,20250331)" in plan and ") Exchange" not in plan and "Window" not in plan
+    assert rows_of(facts.select("sale_id", "total_amount")) == [("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_a_retry_moves_the_recovered_lines_out_of_the_quarantine(spark, shop, output):
+    add_file(shop, "product_changes", [(1, 12, "Rice", None, at("09:00:00"))])
+    add_file(shop, "silver_sales", [silver_line("a", 12), silver_line("b", 13), silver_line("c", 12, store=404)])
+    JOBS["rejected_lines_retry"](spark, shop, output=output)
+    assert rows_of(line_quarantine(spark, output).read().select("transaction_id")) == [("b",), ("c",)]
+    assert rows_of(spark.read.parquet(f"{output}/resolved_lines").select("transaction_id")) == [("a",)]
+
+
+def test_bucketed_files_keep_their_layout_when_the_catalog_is_lost(spark, shop, output, settings):
+    add_file(shop, "silver_sales", [silver_line(str(number)) for number in range(20)])
+    assert JOBS["gold_load_catalog"](spark, shop, output=output).count() == 20
+    for name in STAR:
+        spark.sql(f"DROP TABLE {database_of(output)}_bucketed.{name}")
+    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    add_file(shop, "silver_sales", [silver_line("new")])
+    assert rows_of(JOBS["gold_load_catalog"](spark, shop, output=output).select("sale_id")) == [("new",)]
+
+
+def test_no_file_of_an_erasure_holds_a_lapsed_card(spark, shop, output):
+    old = silver_line("a", time=at("23:59:59", "2024-12-31"), customer="lapsed")
+    add_file(shop, "silver_sales", [old, old, silver_line("b")])
+    add_file(shop, "dim_customers", [("lapsed", None), ("card-1", None)])
+    first, second = (rows_of(JOBS["lapsed_customer_erasure"](spark, shop, output=output)) for _ in range(2))
+    assert first == second and ("silver_sales", None, 2, 2) in first
+    assert not any("lapsed" in str(pq.ParquetFile(path).read().to_pylist()) for path in data_files(output))
+    assert read_metrics(spark, output) == {
+        "customers_erased": 1,
+        "silver_sales_rows_changed": 2,
+        "fact_sales_rows_changed": 0,
+        "dim_customers_rows_changed": 1,
+    }
+    with pytest.raises(ValueError, match="another cut-off"):
+        JOBS["lapsed_customer_erasure"](spark, shop, output=output, cut_off=dt.date(2026, 1, 1))
+
+
+def test_replayed_messages_stream_back_into_the_kept_lines(spark, odd_tables, output):
+    lines = JOBS["silver_replay_messages"](spark, odd_tables, output=output).count()
+    bronze = JOBS["bronze_stream"](spark, {"till_messages": replay_folder(spark, output)}).drop("line_item_total")
+    kept = f"SELECT {', '.join(bronze.columns)} FROM ({definition('silver_replay_messages')})"
+    assert_matches_sql(bronze, kept, odd_tables)
+    assert read_metrics(spark, output)["rows_left_out"] == read_table(spark, odd_tables, "silver_sales").count() - lines
+
+
 def test_restating_twice_changes_the_period_and_nothing_else(spark, odd_tables, output):
     for _ in range(2):
         JOBS["fact_sales_restate"](spark, odd_tables, output=output)
@@ -174,6 +257,14 @@ def test_the_summary_takes_in_each_line_once_over_many_loads(spark, shop, output
     assert merge() == [(1, 2, "unchanged"), (2, 1, "unchanged")]
 
 
+def test_the_summary_counts_facts_that_were_loaded_between_two_merges(spark, shop, output):
+    add_file(shop, "silver_sales", [silver_line("a")])
+    JOBS["daily_store_summary_merge"](spark, shop, output=output)
+    add_file(shop, "silver_sales", [silver_line("b")])
+    add_file(shop, "fact_sales", [(name, 20250331, 1, 10, None, 1, None, Decimal(1)) for name in "abc"])
+    assert rows_of(JOBS["daily_store_summary_merge"](spark, shop, output=output)) == [(20250331, 1, 3, 3, "updated")]
+
+
 def test_staging_and_quarantine_together_are_silver(spark, odd_tables, output):
     JOBS["gold_rejects"](spark, odd_tables, output=output)
     screened = screened_lines(spark, output).read()
@@ -214,6 +305,13 @@ def test_a_rebuild_can_keep_to_some_arrival_dates(spark, odd_tables):
     assert not rebuilt.isEmpty()
 
 
+def test_rebuilding_one_day_keeps_the_others(spark, odd_tables, output):
+    name, day = "silver_rebuild_from_archive", dt.date(2025, 4, 1)
+    JOBS[name](spark, odd_tables, output=output)
+    rebuilt = JOBS[name](spark, odd_tables, output=output, first_day=day, last_day=day)
+    assert_matches_sql(rebuilt, definition(name), odd_tables)
+
+
 def test_set_up_refuses_null_and_repeated_keys(spark, shop, output):
     rows = [(1, "A", None, None), (1, "B", None, None), (None, "C", None, None), (2, "D", None, "g" * 101)]
     stores, warehouse = literal_table(spark, STAR["dim_stores"], rows), ParquetWarehouse(spark, output)

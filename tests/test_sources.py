@@ -1,5 +1,7 @@
 """Sinks that may be written twice, the shared folder, and the adapters for Kafka and Redis."""
 
+import json
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock, call, patch
@@ -9,9 +11,10 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.support import at, data_files, rows_of
+from tillhouse.reports.dashboard import dashboard_from_store
 from tillhouse.schemas import LONG, TEXT, record
 from tillhouse.sources.batches import BatchTable, SnapshotTable, UpsertTable
-from tillhouse.sources.redis_mirror import mirror_to_redis
+from tillhouse.sources.redis_mirror import mirror_to_redis, redis_at
 from tillhouse.sources.scratch import Scratch, shared_root
 from tillhouse.sources.tables import literal_table
 from tillhouse.sources.topic import kafka_options, records_as_messages
@@ -44,7 +47,8 @@ def test_a_snapshot_is_replaced_without_disturbing_its_readers(spark, output):
     assert rows_of(reader) == [("old", 1)]
 
 
-def test_upserts_keep_the_newest_row_of_each_key_in_few_folders(spark, output):
+def test_upserts_keep_the_newest_row_of_each_key_in_few_folders(spark, output, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.batches.FOLDED_AT_ONCE", 2)
     table, expected = UpsertTable(spark, output, PAIR, ["key"]), {}
     changes = {0: "a", 1: None, 2: "gone", 9: "a", 15: None, 19: "gone", 40: "b", 99: "", 101: "b"}
     for number, key in changes.items():
@@ -55,6 +59,14 @@ def test_upserts_keep_the_newest_row_of_each_key_in_few_folders(spark, output):
     assert dict(rows_of(table.read(before=15))) == {"a": 9, None: 1, "gone": 2}
 
 
+def test_folders_are_folded_whichever_batches_were_empty(spark, output):
+    table = UpsertTable(spark, output, PAIR, ["key"])
+    for number in range(0, 24, 2):
+        table.upsert(pairs(spark, (str(number % 3), number)), number)
+    assert [batch.number for batch in table.batches()] == [22, 20, 18]
+    assert rows_of(table.read()) == [("0", 18), ("1", 22), ("2", 20)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark, settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     (tmp_path / "other.txt").write_text("not ours")
@@ -88,3 +100,25 @@ def test_live_entries_become_redis_hashes():
         mirror_to_redis(SimpleNamespace(foreachPartition=lambda write: write(rows)), "redis://cache.invalid")
     commands = redis.Redis.from_url.return_value.__enter__.return_value.pipeline.return_value
     assert commands.mock_calls == [call.hset("a", mapping={"total": "1.00"}), call.execute()]
+
+
+def test_each_refresh_of_the_dashboard_is_one_new_reading_of_the_store(spark, tmp_path):
+    stored = tmp_path / "store.json"
+    stores = literal_table(spark, record(store_name=TEXT), [("A",), ("A",), ("B",), ("C",), (None,)])
+
+    def connect():
+        hashes, keys = json.loads(stored.read_text()), []
+        commands = SimpleNamespace(hgetall=keys.append, execute=lambda: [hashes.get(key[-1], {}) for key in keys])
+        return nullcontext(SimpleNamespace(pipeline=lambda transaction: commands))
+
+    stored.write_text(json.dumps({"A": {"total_sales_last_minute": "2.00"}, "B": {"total_sales_last_minute": "2"}}))
+    first = dashboard_from_store(stores, connect)
+    stored.write_text("{}")
+    assert rows_of(first) == [
+        ("A", "shown", 1, 2, "N/A", 2, 1),
+        ("B", "no_total", None, None, None, 2, 1),
+        ("C", "no_entry", None, None, None, 2, 1),
+    ]
+    assert {row[1:] for row in rows_of(dashboard_from_store(stores, connect))} == {("no_entry", None, None, None, 0, 0)}
+    with pytest.raises(ConnectionError, match="key-value store cannot be read"):
+        dashboard_from_store(stores, redis_at("redis://cache.invalid"))

@@ -9,6 +9,7 @@ from tests.support import add_file, assert_matches_sql, rows_of, run_sql
 from tillhouse.definitions import definition
 from tillhouse.jobs import JOBS
 from tillhouse.session import SETTINGS
+from tillhouse.sources.batches import BatchTable
 
 # Windows with a lateness limit need their messages in order of sale time, or some would be late.
 BY_SALE_TIME = "sale_timestamp"
@@ -21,9 +22,11 @@ ORDERS = {
     "live_metrics_upsert_stream": BY_SALE_TIME,
     "messages_to_dashboard_stream": BY_SALE_TIME,
     "category_sliding_sales_stream": BY_SALE_TIME,
-    "hourly_top_products_stream": BY_SALE_TIME,
-    "deduplicated_totals_stream": BY_ARRIVAL,
     "store_silences_stream": BY_ARRIVAL,
+    "hourly_top_products_stream": ANY_ORDER,
+    "deduplicated_totals_stream": ANY_ORDER,
+    "sales_to_date_stream": ANY_ORDER,
+    "checkout_offers_stream": ANY_ORDER,
     "bronze_stream": ANY_ORDER,
     "silver_stream": ANY_ORDER,
     "raw_message_archive_stream": ANY_ORDER,
@@ -47,18 +50,18 @@ def crash_after_writing(batches: dict[Path, int]) -> None:
                     entry.unlink()
 
 
-def run_in_parts(spark, name, source: Path, table: str, rows, output: str):
+def run_in_parts(spark, name, source: Path, table: str, rows, output: str, cuts=None):
     """Deliver a table's rows in three parts, one per start; the second start crashes."""
     tables = Path(output).with_name("tables")
     shutil.copytree(source, tables, ignore=shutil.ignore_patterns(f"{table}.parquet"))
-    third = len(rows) // 3
-    add_file(tables, table, rows[:third])
+    first, second = cuts or (len(rows) // 3, len(rows) // 3 * 2)
+    add_file(tables, table, rows[:first])
     JOBS[name](spark, tables, output=output)
     done = committed_batches(output)
-    add_file(tables, table, rows[third : 2 * third])
+    add_file(tables, table, rows[first:second])
     JOBS[name](spark, tables, output=output)
     crash_after_writing(done)
-    add_file(tables, table, rows[2 * third :])
+    add_file(tables, table, rows[second:])
     return JOBS[name](spark, tables, output=output)
 
 
@@ -73,6 +76,32 @@ def test_message_streams(spark, odd_tables, output, name):
     assert_matches_sql(result, definition(name), odd_tables)
 
 
+def test_the_feed_of_several_batches_is_that_of_one(spark, odd_tables, output):
+    name, rows = "live_totals_update_feed", messages(odd_tables, "arrived_at")
+    minutes = [time.replace(second=0, microsecond=0) for time in rows["arrived_at"].to_pylist()]
+    cuts = [minutes.index(minutes[len(rows) * third // 3]) for third in (1, 2)]
+    result = run_in_parts(spark, name, odd_tables, "till_messages", rows, output, cuts)
+    assert_matches_sql(result, definition(name), odd_tables)
+
+
+@pytest.mark.parametrize("delivery_complete", [True, False])
+def test_a_stop_between_the_starts_of_a_schema_upgrade(spark, odd_tables, output, monkeypatch, delivery_complete):
+    name, write = "bronze_schema_upgrade_stream", BatchTable.write
+
+    def write_and_stop(table, rows, number):
+        batch = write(table, rows, number)
+        if number == 1:
+            if not delivery_complete:
+                Path(batch.folder, "_SUCCESS").unlink()
+            raise ConnectionError
+        return batch
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(BatchTable, "write", write_and_stop)
+        JOBS[name](spark, odd_tables, output=output)
+    assert_matches_sql(JOBS[name](spark, odd_tables, output=output), definition(name), odd_tables)
+
+
 def test_continuous_load(spark, odd_tables, output):
     name, lines = "gold_continuous_load_stream", run_sql("FROM silver_sales", odd_tables)
     result = run_in_parts(spark, name, odd_tables, "silver_sales", lines, output)

@@ -1,31 +1,30 @@
 """What the streams do from one batch to the next. All sales are made up for the tests."""
 
 import datetime as dt
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, add_messages, assert_matches_sql, at, data_files, rows_of, sale
+from tests.support import add_file, add_messages, assert_matches_sql, at, data_files, rows_of, sale, silver_line
 from tillhouse.definitions import definition
-from tillhouse.operators.ordering import top_per_group
 from tillhouse.plans.sales import message_lines
 from tillhouse.sources.tables import read_table, stream_messages
 from tillhouse.streaming.alerts import card_in_two_cities_stream, store_silences_stream
-from tillhouse.streaming.layers import silver_fresh_products_stream
+from tillhouse.streaming.layers import bronze_stream, silver_fresh_products_stream
 from tillhouse.streaming.live import live_metrics_upsert_stream, live_table, sales_stream_job
+from tillhouse.streaming.offers import checkout_offers_stream
 from tillhouse.streaming.redelivery import deduplicated_totals_stream
 from tillhouse.streaming.runner import StreamJob
-from tillhouse.streaming.totals import (
-    STORE_MINUTE,
-    live_totals_update_feed,
-    store_minute_totals,
-    store_minute_totals_stream,
-)
+from tillhouse.streaming.serving import sales_to_date_stream
+from tillhouse.streaming.totals import live_totals_update_feed, store_minute_totals, store_minute_totals_stream
 from tillhouse.streaming.visits import customer_visits_stream
 from tillhouse.streaming.windows import minute_totals
+from tillhouse.warehouse.merges import gold_continuous_load_stream
 
 
 def wait_until(condition, seconds=90):
@@ -105,21 +104,74 @@ def test_a_failing_query_stops_the_others_and_fails_the_job(spark, shop, output)
     assert not spark.streams.active
 
 
-def test_the_feed_holds_only_totals_that_changed(spark, shop):
-    add_messages(shop, 0, sale("a", "10:00:00"), sale("b", "10:00:00", store=2), arrived="10:00:05")
+def test_the_running_feed_holds_only_totals_that_changed_and_equals_a_replay(spark, shop, output):
     free = sale("d", "10:00:40", store=2, products=[(10, 1, 0)])
-    add_messages(shop, 2, sale("c", "10:00:30"), free, arrived="10:01:05")
-    feed = live_totals_update_feed(spark, shop, cuts=["2025-03-31T10:01:00Z"])
-    changes = rows_of(feed.select("trigger_number", "store_name", "previous_total", "total_sales"))
-    assert [change[1:] for change in changes] == [("Harbour", None, 1), ("Market", None, 1), ("Harbour", 1, 2)]
-
-
-def test_the_feed_ends_at_the_totals_of_all_lines_in_time(spark, odd_tables):
-    feed = live_totals_update_feed(spark, odd_tables)
-    last = top_per_group(feed, STORE_MINUTE, [feed.trigger_number.desc()], 1, "age")
-    counted = f"""SELECT window_start, store_name, city, total_sales
-                  FROM ({definition("late_lines_dropped_stream")}) WHERE counted_lines > 0"""
-    assert_matches_sql(last.select(*STORE_MINUTE, "total_sales"), counted, odd_tables)
+    arrivals = {
+        "10:00:05": [sale("a", "10:00:00"), sale("b", "10:00:00", store=2)],
+        "10:01:05": [sale("c", "10:00:30"), free, sale("e", "10:11:00")],
+        "10:12:00": [sale("too late", "10:00:59"), sale("f", "10:11:30")],
+    }
+    with ThreadPoolExecutor() as threads:
+        running = threads.submit(live_totals_update_feed, spark, shop, output=output, interval="100 milliseconds")
+        try:
+            for number, (arrived, payloads) in enumerate(arrivals.items()):
+                add_messages(shop, 10 * number, *payloads, arrived=arrived)
+                committed = Path(output, f"checkpoints/totals_feed/commits/{number}")
+                wait_until(lambda marker=committed: running.done() or marker.exists())
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        feed = running.result(timeout=60)
+    assert rows_of(feed.select("trigger_time", "window_start", "store_name", "previous_total", "total_sales")) == [
+        (at("10:01:00"), at("10:00:00"), "Harbour", None, 1),
+        (at("10:01:00"), at("10:00:00"), "Market", None, 1),
+        (at("10:02:00"), at("10:00:00"), "Harbour", 1, 2),
+        (at("10:02:00"), at("10:11:00"), "Harbour", None, 1),
+        (at("10:13:00"), at("10:11:00"), "Harbour", 1, 2),
+    ]
+    assert rows_of(live_totals_update_feed(spark, shop)) == rows_of(feed)
+
+
+def test_a_restored_file_is_read_however_old(spark, shop, output):
+    jobs = {"till_messages": bronze_stream, "silver_sales": gold_continuous_load_stream}
+    for number in range(2):
+        add_messages(shop, number, sale(str(number), "10:00:00"))
+        add_file(shop, "silver_sales", [silver_line(str(number))])
+        for table, job in jobs.items():
+            written = time.time() - number * dt.timedelta(days=8).total_seconds()
+            os.utime(max(data_files(shop / f"{table}.parquet")), (written, written))
+            assert job(spark, shop, output=output).count() == number + 1
+
+
+def test_a_lower_offset_in_a_later_batch_takes_the_place_of_the_counted_message(spark, shop, output):
+    def totals():
+        return rows_of(deduplicated_totals_stream(spark, shop, output=output).drop("window_start"))
+
+    unpriced = [(10, 1, None)]
+    add_messages(shop, 5, sale("a", "10:00:00", products=[(10, 1, 9)]), sale("b", "10:00:00", store=2))
+    add_messages(shop, 7, sale(None, "10:00:00", products=unpriced))
+    assert totals() == [(1, 2, 9), (2, 1, 1)]
+    add_messages(shop, 1, sale("a", "10:00:00", store=3), sale("b", None))
+    assert totals() == [(1, 1, None), (3, 1, 1)]
+    state = spark.read.format("statestore").load(f"{output}/checkpoints/deduplicated_totals")
+    assert rows_of(state.select("key.transaction_id")) == [("a",), ("b",)]
+
+
+def test_the_served_view_is_unmoved_by_a_load_between_two_starts(spark, shop, output):
+    add_messages(shop, 0, sale("a", "10:00:00", store=2))
+    assert rows_of(sales_to_date_stream(spark, shop, output=output)) == [(20250331, 2, 0, 0, 1, 1)]
+    add_file(shop, "fact_sales", [(name, 20250331, 1, 10, None, 1, None, None) for name in "ab"])
+    add_messages(shop, 1, sale("a", "2025-03-30T10:00:00"), sale("b", "10:00:00"))
+    view = sales_to_date_stream(spark, shop, output=output)
+    assert rows_of(view) == [(20250330, 1, 0, 0, 1, 1), (20250331, 1, 0, 0, 1, 1)]
+
+
+def test_offers_keep_the_rules_of_the_first_start(spark, shop, output):
+    add_file(shop, "fact_sales", [(str(n // 2), None, 1, 10 + n % 2, None, 1, None, None) for n in range(10)])
+    checkout_offers_stream(spark, shop, output=output)
+    add_file(shop, "fact_sales", [(f"alone {n}", None, 1, 10, None, 1, None, None) for n in range(5)])
+    add_messages(shop, 0, sale("a", None), sale("both", None, products=[(10, 1, 1), (11, 1, 1)]), b"{")
+    assert rows_of(checkout_offers_stream(spark, shop, output=output)) == [(0, "a", 10, 11, 1.0)]
 
 
 def test_catalogue_changes_need_no_restart(spark, shop, output):

@@ -7,20 +7,23 @@ import inspect
 import logging
 import time
 from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from tillhouse.jobs import JOBS
-from tillhouse.reports.dashboard import dashboard_kpis, dashboard_store_ranking
-from tillhouse.schemas import TABLES
+from tillhouse.lake.maintenance import compacted_silver
+from tillhouse.reports.dashboard import dashboard_from_store, dashboard_kpis, dashboard_store_ranking
+from tillhouse.schemas import STAR, TABLES
 from tillhouse.session import build_session, local_settings
 from tillhouse.sources.catalog import CatalogWarehouse
 from tillhouse.sources.database import open_database
-from tillhouse.sources.tables import locate, read_tables
+from tillhouse.sources.redis_mirror import redis_at
+from tillhouse.sources.tables import locate, read_table, read_tables
 from tillhouse.sources.topic import SALES_TOPIC, kafka_messages
-from tillhouse.sources.warehouse import ParquetWarehouse, Warehouse, star_tables
+from tillhouse.sources.warehouse import ParquetWarehouse, PublishedWarehouse, Warehouse
 from tillhouse.streaming.live import live_table, run_sales_stream
 from tillhouse.streaming.runner import LIVE_INTERVAL
 from tillhouse.warehouse.loader import line_quarantine, load_gold
@@ -60,18 +63,22 @@ def _load(args: argparse.Namespace) -> int:
     """Load the silver layer of --lake into --warehouse. The status is 1 if silver is unreadable."""
     spark = _session(args, "load")
     warehouse, quarantine = _warehouse(spark, args), line_quarantine(spark, args.lake)
-    report = load_gold(spark, _files(args), warehouse, quarantine, args.load_date, args.since)
+    tables = _files(args) | ({"silver_sales": compacted_silver(spark, args.lake).read()} if args.compacted else {})
+    report = load_gold(spark, tables, warehouse, quarantine, args.load_date, args.since)
     print(report)
     return int(report.unreadable)
 
 
 def _dashboard(args: argparse.Namespace) -> None:
-    """Show the headline figures and the store ranking from the live table of --lake."""
+    """Show the headline figures and the store ranking from the live table of --lake, or from --redis."""
     spark = _session(args, "dashboard")
     while True:
         tables = _tables(spark, args)
-        dashboard_kpis(spark, tables).show(truncate=False)
-        dashboard_store_ranking(spark, tables).show(args.rows, truncate=False)
+        if args.redis:
+            dashboard_from_store(read_table(spark, tables, "dim_stores"), redis_at(args.redis)).show(args.rows, False)
+        else:
+            dashboard_kpis(spark, tables).show(truncate=False)
+            dashboard_store_ranking(spark, tables).show(args.rows, truncate=False)
         if not args.every:
             return
         time.sleep(args.every)
@@ -128,9 +135,10 @@ def _files(args: argparse.Namespace) -> dict:
 def _tables(spark: SparkSession, args: argparse.Namespace) -> dict:
     tables = _files(args)
     if args.lake:
-        tables["live_metrics"] = live_table(spark, args.lake).read()
+        tables["live_metrics"] = live_table(spark, args.lake).read
     if args.warehouse:
-        tables |= star_tables(_warehouse(spark, args))
+        warehouse = _warehouse(spark, args)
+        tables |= {name: partial(warehouse.read, name) for name in STAR}
     if args.kafka:
         tables["till_messages"] = kafka_messages(spark, args.kafka, args.topic, **dict(args.kafka_option))
     return tables | dict(args.table)
@@ -139,6 +147,10 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if args.warehouse.startswith("catalog:"):
         return CatalogWarehouse(spark, args.warehouse.removeprefix("catalog:"))
+    if args.publish:
+        if args.base or args.warehouse.startswith("jdbc:"):
+            raise SystemExit("--publish needs a warehouse folder without --base")
+        return PublishedWarehouse(spark, args.warehouse, args.publish)
     if not args.warehouse.startswith("jdbc:"):
         return ParquetWarehouse(spark, args.warehouse, args.base)
     lines = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
@@ -172,7 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, "lake", "warehouse")
     load.add_argument("--load-date", type=dt.date.fromisoformat, help="join date of new customers; today by default")
     load.add_argument("--since", type=dt.date.fromisoformat, help="read only the sales from this UTC date on")
+    load.add_argument("--compacted", action="store_true", help="read what silver_compaction last wrote to --lake")
     dashboard = command(_dashboard)
+    dashboard.add_argument("--redis", metavar="URL", help="read the entries from this Redis server")
     dashboard.add_argument("--rows", type=int, default=20, help="stores to show")
     dashboard.add_argument("--every", type=float, metavar="SECONDS", help="show again and again, this far apart")
     run = command(_run)
@@ -190,6 +204,7 @@ def _add_sources(parser: argparse.ArgumentParser, required: Sequence[str]) -> No
     add("--lake", required="lake" in required, help="output folder of the stream command")
     add("--warehouse", required="warehouse" in required, help="the star schema: a folder, catalog:NAME or a JDBC URL")
     add("--base", help="folder of the tables that a Parquet warehouse started as a copy of")
+    add("--publish", metavar="DATABASE", help="keep the tables of a warehouse folder readable in this catalog database")
     add("--jdbc-properties", type=Path, help="file of NAME=VALUE lines, such as user and password")
     add("--kafka", help="bootstrap servers to read the messages from")
     add("--topic", default=SALES_TOPIC, help="Kafka topic of the messages")

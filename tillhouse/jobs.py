@@ -2,6 +2,7 @@
 
 from tillhouse.lake.backfill import minute_totals_backfill, silver_rebuild_from_archive
 from tillhouse.lake.maintenance import silver_compaction, silver_dedup, silver_reenrich
+from tillhouse.lake.replay import silver_replay_messages
 from tillhouse.models.churn import customer_churn_scores
 from tillhouse.models.elasticity import price_elasticity
 from tillhouse.models.forecast import store_sales_forecast
@@ -59,7 +60,9 @@ from tillhouse.streaming.layers import (
     silver_stream,
 )
 from tillhouse.streaming.live import live_metrics_upsert_stream, messages_to_dashboard_stream, sales_stream_job
+from tillhouse.streaming.offers import checkout_offers_stream
 from tillhouse.streaming.redelivery import deduplicated_totals_stream
+from tillhouse.streaming.serving import sales_to_date_stream
 from tillhouse.streaming.totals import (
     approx_live_shoppers_stream,
     category_sliding_sales_stream,
@@ -69,7 +72,8 @@ from tillhouse.streaming.totals import (
     store_minute_totals_stream,
 )
 from tillhouse.streaming.visits import customer_visits_stream
-from tillhouse.warehouse.export import wide_sales_export
+from tillhouse.warehouse.erasure import lapsed_customer_erasure
+from tillhouse.warehouse.export import gold_open_tables, wide_sales_export
 from tillhouse.warehouse.loads import (
     dim_customers_load,
     dim_date_load,
@@ -122,6 +126,11 @@ JOBS = {
         daily_store_summary_merge,
         dim_products_upsert,
         wide_sales_export,
+        gold_open_tables,
+        lapsed_customer_erasure,
+        silver_replay_messages,
+        sales_to_date_stream,
+        checkout_offers_stream,
         silver_dedup,
         silver_compaction,
         silver_reenrich,

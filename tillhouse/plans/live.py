@@ -53,7 +53,12 @@ def entry_values(entries: DataFrame) -> DataFrame:
     )
 
 
+def has_total() -> Column:
+    """Whether an entry's total is well formed."""
+    return F.col("total_sales_last_minute").rlike(r"^-?\d{1,18}\.\d\d\z")
+
+
 def shown_entries(entries: DataFrame, stores: DataFrame) -> DataFrame:
     """The values of the entries that belong to a known store name and hold a well-formed total."""
-    well_formed = entries.where(F.col("total_sales_last_minute").rlike(r"^-?\d{1,18}\.\d\d\z"))
+    well_formed = entries.where(has_total())
     return entry_values(well_formed.join(stores.select(metric_key("store_name")), "metric_key", "left_semi"))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero, total
 from tillhouse.functions.times import MINUTE, period_end, utc_date, utc_text
 from tillhouse.operators.ordering import running_sums
-from tillhouse.plans.live import dashboard_lines, shown_entries
+from tillhouse.plans.live import dashboard_lines, has_total, metric_key, shown_entries
 from tillhouse.plans.sales import message_lines
 from tillhouse.schemas import TOTAL
+from tillhouse.sources.redis_mirror import Connect, fetch_entries
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Tables, read_messages, read_table, read_tables
 
@@ -39,6 +40,28 @@ def dashboard_store_ranking(spark: SparkSession, tables: Tables) -> DataFrame:
     return entries.select(rank.cast("long").alias("store_rank"), "*").orderBy("store_rank")
 
 
+def dashboard_from_store(stores: DataFrame, connect: Connect) -> DataFrame:
+    """The whole dashboard from one fresh reading of a key-value store, with a row for each known store name.
+
+    ``status`` is ``shown``, ``no_total`` or ``no_entry``. Shown stores have their rank, total and time, and every
+    row repeats the headline figures. As in :func:`dashboard_store_ranking`, one task numbers the stores.
+    """
+    names = stores.select("store_name", metric_key("store_name")).dropna().distinct()
+    entries = names.join(fetch_entries(names, connect, Scratch(stores.sparkSession)), "metric_key")
+    entries = entries.withColumn("total_sales", F.when(has_total(), F.col("total_sales_last_minute").try_cast(TOTAL)))
+    shown, ranking = F.col("total_sales").isNotNull(), Window.orderBy(F.desc("total_sales"), "store_name")
+    chain = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return entries.select(
+        "store_name",
+        F.when(shown, "shown").when(F.col("exists"), "no_total").otherwise("no_entry").alias("status"),
+        F.when(shown, F.row_number().over(ranking).cast("long")).alias("store_rank"),
+        "total_sales",
+        F.when(shown, F.coalesce("last_updated", F.lit("N/A"))).alias("last_updated"),
+        or_zero(F.sum("total_sales").over(chain)).alias("chain_sales"),
+        F.count("total_sales").over(chain).alias("active_stores"),
+    )
+
+
 def dashboard_kpi_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each minute with sales, its true figures next to those that the dashboard would have shown.
 

@@ -1,9 +1,56 @@
 """A copy of the live table in Redis, for dashboards that poll it. Needs the ``redis`` package on the executors."""
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 
+from tillhouse.schemas import FLAG, LIVE_METRIC, extended
+from tillhouse.sources.scratch import Scratch
+
 _ENTRIES_PER_CALL = 1000
 
+# Opens a client with the ``pipeline`` and ``hgetall`` of the ``redis`` package, which answers in text.
+Connect = Callable[[], AbstractContextManager]
+
+
+def redis_at(url: str) -> Connect:
+    """The way to connect to a Redis server."""
+
+    def connect():
+        import redis
+
+        return redis.Redis.from_url(url, decode_responses=True)
+
+    return connect
+
+
+def fetch_entries(keys: DataFrame, connect: Connect, scratch: Scratch) -> DataFrame:
+    """One reading of the entry of each ``metric_key``: its fields, null if absent, and whether it ``exists``.
+
+    The executors fetch by key, many in one call, and write nothing. Raises ``ConnectionError`` if they cannot.
+    """
+    fields, per_call = LIVE_METRIC.names[1:], _ENTRIES_PER_CALL
+
+    def fetch(batches):
+        import pyarrow as pa
+
+        with connect() as client:
+            for batch in (whole[n : n + per_call] for whole in batches for n in range(0, len(whole), per_call)):
+                commands = client.pipeline(transaction=False)
+                for key in batch["metric_key"].to_pylist():
+                    commands.hgetall(key)
+                entries = commands.execute()
+                for name in fields:
+                    batch = batch.append_column(name, pa.array([entry.get(name) for entry in entries], pa.string()))
+                yield batch.append_column("exists", pa.array(map(bool, entries)))
+
+    try:
+        return scratch.stage(keys.select("metric_key").mapInArrow(fetch, extended(LIVE_METRIC, exists=FLAG)))
+    except PythonException as error:
+        raise ConnectionError(f"the key-value store cannot be read: {str(error).strip().splitlines()[-1]}") from error
+
 
 def mirror_to_redis(entries: DataFrame, url: str) -> None:
     """Store each entry as the hash ``metric_key``, with one field for each of its other non-null columns.
