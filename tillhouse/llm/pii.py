@@ -57,10 +57,11 @@ def fit_pii_model(examples: Iterable[tuple[str, Iterable[Span]]], miss_cost: flo
 def train_pii_model(
     docs: DataFrame, examples: int = 6000, prose_docs: int = 200, seed: int = 0, text_column: str = "text"
 ) -> PiiModel:
-    """Fit on ``examples`` made-up cases, planted among words of ``prose_docs`` documents that the seed draws."""
+    """Fit on ``examples`` made-up cases, planted among words of at most ``prose_docs`` texts that the seed draws."""
     text = text_of(text_column)
-    drawn = docs.select(F.xxhash64(F.lit(seed), text).alias("draw"), F.substring(text, 1, _PROSE_CHARS).alias("prose"))
-    prose = [row.prose for row in drawn.orderBy("draw").limit(prose_docs).collect()]
+    draw = F.pmod(F.xxhash64(F.lit(seed), text), F.lit(max(docs.count(), 1)))
+    drawn = docs.where(draw < prose_docs).select(F.substring(text, 1, _PROSE_CHARS).alias("prose")).distinct()
+    prose = [row.prose for row in drawn.orderBy(F.xxhash64("prose")).take(prose_docs)]
     return fit_pii_model(planted_examples(prose, examples, seed))
 
 

@@ -8,6 +8,7 @@ table, meet the documents where these are read. Only the others are shuffled.
 """
 
 import re
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -95,7 +96,7 @@ def count_tokens(
     """
     tokenizer, scratch = PreTokenizer(tokenizer_file), Workspace(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"))
-    frequent = _with_pieces(_frequent_pre_tokens(texts, tokenizer), tokenizer).toArrow().combine_chunks()
+    frequent = _with_pieces(_frequent_pre_tokens(texts, tokenizer, scratch), tokenizer).toArrow().combine_chunks()
 
     def join_frequent(batch: pa.Array) -> dict:
         pre_tokens, text, pre_token, uses = tokenizer.frequencies(batch)
@@ -128,7 +129,7 @@ def _with_pieces(rows: DataFrame, tokenizer: PreTokenizer) -> DataFrame:
     return map_slices(distinct, tokenizer.pieces, "pre_token string, pieces long", by="pre_token")
 
 
-def _frequent_pre_tokens(texts: DataFrame, tokenizer: PreTokenizer) -> DataFrame:
+def _frequent_pre_tokens(texts: DataFrame, tokenizer: PreTokenizer, scratch: Workspace) -> DataFrame:
     """The pre-tokens of the words that slices repeat most. Which ones these are decides only where they are joined."""
 
     def repeated_words(batch: pa.RecordBatch) -> dict:
@@ -141,5 +142,9 @@ def _frequent_pre_tokens(texts: DataFrame, tokenizer: PreTokenizer) -> DataFrame
         return {"pre_token": [found for word in batch["word"].to_pylist() for found in tokenizer.split(word)]}
 
     words = map_slices(texts.select("text"), repeated_words, "word string, uses long", "text", _SLICE_BYTES)
-    ranked = words.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word")
-    return map_slices(ranked.limit(FREQUENT_WORDS).repartition("word"), split, "pre_token string", by="word")
+    # A histogram of some hundred levels finds the cut, where a sort would send each task's best words to one.
+    ranked = scratch.stage(words.groupBy("word").agg(F.floor(8 * F.log2(F.sum("uses"))).alias("level")))
+    levels = sorted(ranked.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(words for _, words in levels)
+    admitted = [level for (level, _), total in zip(levels, totals) if total <= FREQUENT_WORDS]
+    return map_slices(ranked.where(F.col("level").isin(admitted)), split, "pre_token string", by="word")
