@@ -92,10 +92,10 @@ def map_slices(
     return rows.mapInArrow(compute_slices, schema)
 
 
-def with_texts(wanted: DataFrame, wanted_rows: int, docs: DataFrame, text: Column) -> DataFrame:
-    """Add the column ``text`` to rows that have its ``TEXT_KEY``. Copies of a text are dropped before any shuffle."""
+def texts_of(docs: DataFrame, text: Column, wanted: DataFrame, wanted_rows: int) -> DataFrame:
+    """``TEXT_KEY`` and ``text``, once, of at least the texts that ``wanted`` names. Copies go before the shuffle."""
     texts = narrow_to_keys(docs.select(*text_key(text), text.alias("text")), wanted, TEXT_KEY, wanted_rows)
-    return wanted.join(texts.dropDuplicates(TEXT_KEY), TEXT_KEY)
+    return texts.dropDuplicates(TEXT_KEY)
 
 
 def split_by_text(docs: DataFrame, text: Column, wanted: DataFrame, wanted_rows: int) -> tuple[DataFrame, DataFrame]:

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.components import connected_components
-from tillhouse.llm.frames import TEXT_KEY, map_slices, split_by_text, text_key, text_of, with_computed, with_texts
+from tillhouse.llm.frames import TEXT_KEY, map_slices, split_by_text, text_key, text_of, texts_of, with_computed
 from tillhouse.llm.minhash import MinHash, agreements, overlaps
 from tillhouse.llm.workspace import Workspace
+from tillhouse.operators.lookups import narrow_to_keys
 from tillhouse.operators.ordering import top_per_group
 
 # Each side of a tile holds about this many nodes or shingles, whichever is reached first.
@@ -70,8 +71,8 @@ class _Search:
 
     def __init__(self, docs: DataFrame, minhash: MinHash, id_column: str, text_column: str):
         self.scratch = Workspace(docs.sparkSession)
-        self._docs, self._text, self._minhash = docs, text_of(text_column), minhash
-        keyed = docs.select(F.col(id_column).alias("doc_id"), *text_key(self._text), self._text.alias("text"))
+        self._minhash, text = minhash, text_of(text_column)
+        keyed = docs.select(F.col(id_column).alias("doc_id"), *text_key(text), text.alias("text"))
         signed = with_computed(keyed, minhash.sign, "n_shingles long, signature array<long>", F.col("text"))
         self.signed = self.scratch.stage(signed.drop("text"))
         texts = self.signed.where("n_shingles > 0").groupBy(*TEXT_KEY, "n_shingles")
@@ -79,10 +80,15 @@ class _Search:
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")
         )
         self._nodes = self.scratch.stage(nodes.withColumn("node", F.monotonically_increasing_id()))
+        self._members = self._bucket_members()
+        # The corpus is read a second time for the texts that share a bucket, and then no more.
+        sharing = self._nodes.select("node", *TEXT_KEY).join(self._members.select("node").distinct(), "node")
+        sharing, count = self.scratch.stage_counted(sharing)
+        self._texts = self.scratch.stage(texts_of(docs, text, sharing, count).join(sharing, TEXT_KEY).drop(*TEXT_KEY))
 
     def grouped_texts(self) -> DataFrame:
         """The texts in groups of several rows: ``TEXT_KEY``, ``component_id``, and ``leads`` for one of each group."""
-        members = self._bucket_members()
+        members = self._members
         by_hubs = connected_components(self._links(self._around_hubs(members)), self.scratch)
         merged = connected_components(self._links(self._open_buckets(_labelled(members, by_hubs))), self.scratch)
         texts = _labelled(self._nodes.drop("signature"), by_hubs).drop("node").withColumnRenamed("component", "node")
@@ -148,7 +154,7 @@ class _Search:
             distinct, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
             return {"shingle": distinct, "node": nodes[first], "nodes": counts}
 
-        texts = self._with_texts(self._nodes.join(members.select("node").distinct(), "node").select("node", *TEXT_KEY))
+        texts = self._with_texts(members.select("node").distinct())
         counted = map_slices(texts, shingles, "shingle long, node long, nodes long", by="text")
         holders = counted.groupBy("shingle").agg(F.sum("nodes").alias("nodes"), F.min("node").alias("node"))
         return holders.where("nodes = 1").groupBy("node").agg(F.count("*").alias("n_own"))
@@ -156,9 +162,9 @@ class _Search:
     def _links(self, groups: DataFrame) -> DataFrame:
         """Links between components, ``a`` and ``b``, that connect each probe with its group's similar nodes."""
         minhash, least_agreement = self._minhash, self._minhash.least_agreement()
-        members = self.scratch.stage(groups.join(self._nodes.drop("doc_id", "copies"), "node"))
-        signatures = _gathered(self._tiled(members), "node", *TEXT_KEY, "band", "n_shingles", "n_own", "signature")
-        schema = ", ".join(f"{name} long" for name in [*_TILE, "block", "component", *TEXT_KEY])
+        members = self.scratch.stage(groups.join(self._nodes.select("node", "n_shingles", "signature"), "node"))
+        signatures = _gathered(self._tiled(members), "node", "band", "n_shingles", "n_own", "signature")
+        schema = ", ".join(f"{name} long" for name in [*_TILE, "block", "component", "node"])
         likely = map_slices(signatures, lambda tiles: _screen(tiles, minhash, least_agreement), schema, by="members")
         texts = _gathered(self._with_texts(likely), "text")
         return map_slices(texts, lambda tiles: _confirm(tiles, minhash), "a long, b long", "members", BLOCK_NODES)
@@ -181,7 +187,8 @@ class _Search:
         return placed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
     def _with_texts(self, rows: DataFrame) -> DataFrame:
-        return with_texts(*self.scratch.stage_counted(rows), self._docs, self._text)
+        rows, count = self.scratch.stage_counted(rows)
+        return rows.join(narrow_to_keys(self._texts, rows, ["node"], count), "node")
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -219,7 +226,7 @@ def _screen(tiles: pa.RecordBatch, minhash: MinHash, least_agreement: int) -> di
             pairs &= (signature[left, None, earlier] != signature[right, earlier]).all(axis=2)
             likely[left[pairs.any(axis=1)]] = likely[right[pairs.any(axis=0)]] = True
     tile = np.repeat(np.arange(len(tiles)), tiles["members"].value_lengths())[likely]
-    kept = {name: members.field(name).filter(likely) for name in ("block", "component", *TEXT_KEY)}
+    kept = {name: members.field(name).filter(likely) for name in ("block", "component", "node")}
     return kept | {name: tiles[name].take(tile) for name in _TILE}
 
 

@@ -33,9 +33,9 @@ from tillhouse.llm.frames import (
     split_by_text,
     text_key,
     text_of,
+    texts_of,
     unused_name,
     with_computed,
-    with_texts,
 )
 from tillhouse.llm.recompression import window_anchors
 from tillhouse.llm.words import Words
@@ -90,7 +90,8 @@ def _repeated_places(docs: DataFrame, text: Column, width: int, scratch: Workspa
     unsettled = scratch.stage(kinds.where("copies = 1").select("anchor").distinct())
     examples = kinds.join(unsettled, "anchor").select("anchor", "place.*")
     wanted = examples.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("places"))
-    reread = with_texts(*scratch.stage_counted(wanted), docs, text)
+    wanted, count = scratch.stage_counted(wanted)
+    reread = wanted.join(texts_of(docs, text, wanted, count), TEXT_KEY)
     windows = scratch.stage(map_slices(reread, lambda rows: _single_windows(rows, width), _STRETCH, "text"))
     repeated = windows.groupBy(*_CONTENT).agg(F.sum("windows").alias("uses")).where("uses > 1").select(*_CONTENT)
     verified = windows.join(scratch.stage(repeated), _CONTENT, "left_semi")
