@@ -11,6 +11,9 @@ import numpy as np
 _BINS = 32
 _RIDGE = 1.0
 
+# Each tree chooses its splits on this share of the rows, and its leaf values on all.
+_SPLITTING_SHARE = 0.3
+
 
 class BoostedTrees(NamedTuple):
     """Complete binary trees. A row of each array is a tree, whose node ``n`` leads to ``2n`` and ``2n + 1``."""
@@ -47,7 +50,7 @@ class BoostedTrees(NamedTuple):
 
 
 def fit_boosted_trees(
-    features: np.ndarray, positive: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+    features: np.ndarray, positive: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3, seed: int = 0
 ) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps, splitting level by level on histograms of the features."""
     width, leaves = features.shape[1], 1 << depth
@@ -55,16 +58,18 @@ def fit_boosted_trees(
     bins = np.column_stack([np.searchsorted(limits, column) for limits, column in zip(edges, features.T)])
     cells, rows = bins + _BINS * np.arange(width), np.arange(len(features))
     model = BoostedTrees(np.zeros((trees, leaves), np.int64), np.zeros((trees, leaves)), np.zeros((trees, leaves)))
-    log_odds = np.zeros(len(features))
+    log_odds, random = np.zeros(len(features)), np.random.default_rng(seed)
     for tree in range(trees):
         chance = _logistic(log_odds)
         slope, curvature = positive - chance, chance * (1 - chance)
         node = np.zeros(len(features), np.int64)
+        drawn = np.flatnonzero(random.random(len(features)) < _SPLITTING_SHARE)
+        drawn_cells, drawn_weights = cells[drawn], [np.repeat(values[drawn], width) for values in (slope, curvature)]
         for nodes in 1 << np.arange(depth):
-            cell = (cells + (node * width * _BINS)[:, None]).ravel()
+            cell = (drawn_cells + (node[drawn] * width * _BINS)[:, None]).ravel()
             left_slope, left_curvature = (
-                np.bincount(cell, np.repeat(weights, width), nodes * width * _BINS).reshape(nodes, width, -1).cumsum(2)
-                for weights in (slope, curvature)
+                np.bincount(cell, weights, nodes * width * _BINS).reshape(nodes, width, -1).cumsum(2)
+                for weights in drawn_weights
             )
             gain = left_slope**2 / (left_curvature + _RIDGE)
             gain += (left_slope[..., -1:] - left_slope) ** 2 / (left_curvature[..., -1:] - left_curvature + _RIDGE)

@@ -7,6 +7,7 @@ import random
 import re
 import string
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from tillhouse.llm.pii_candidates import CUES, KINDS, Span, iban_remainder, passes_luhn
 
@@ -14,7 +15,7 @@ from tillhouse.llm.pii_candidates import CUES, KINDS, Span, iban_remainder, pass
 _TELLING = {
     "email": ("& [at] & [dot] com", "&.&(at)&.org", "& at & dot com", "&## @ &.net", "&[at]&.&.com", "&ü&@&é.de"),
     "ip": ("2~~~:~~~:~~~~:~~:~~~~:~~~~:~~~:~~~~", "2~~~:~~~::~~~~:~~~", "fe80::~~~~:~~~~:~~~~:~~~~"),
-    "card": ("#### #### #### ####", "####-####-####-####", "################", "3### ###### #####"),
+    "card": ("4### #### #### ####", "5### #### #### ####", "4###-####-####-####", "#" * 16, "3### ###### #####"),
     "phone": (
         *("(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##", "0###/#######"),
         *("+# (###) ###-####", "+## ## #### ####", "+###########"),
@@ -40,6 +41,10 @@ _HARMLESS = (
     *("& at &.&", "&-&-&-&-20##-&", "&/&/##/&/&_&", "key: &&"),
 )
 
+# Numbers that stand right next to a value, as in a table or a log, where a base format runs on past its end.
+_NEIGHBOURS = ("#", "##", "###", "1#/2#", "3##.#.#.##", "##.##")
+_CROWDED_SHARE = 0.2
+
 _ALPHABETS = {
     "#": string.digits,
     "~": "0123456789abcdef",
@@ -62,19 +67,18 @@ def planted_examples(prose: Sequence[str], count: int, seed: int) -> Iterator[tu
             kind, cue, value = _draw(chance, words)
             if cue:
                 text += chance.choice(_CUE_FORMS).format(chance.choice([cue, cue, cue.title(), cue.upper()]))
+            elif chance.random() < _CROWDED_SHARE:
+                text += _fill(_NEIGHBOURS, chance, words) + " "
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
-            text += value + chance.choice(_ENDINGS)
+            follower = f" {_fill(_NEIGHBOURS, chance, words)}" if chance.random() < _CROWDED_SHARE else ""
+            text += value + follower + chance.choice(_ENDINGS)
         yield text + chance.choice(words), spans
 
 
 def _draw(chance: random.Random, words: Sequence[str]) -> tuple[str | None, str | None, str]:
     """The kind of a value or None if it is harmless, the cue before it if any, and the value."""
-
-    def fill(templates: Sequence[str]) -> str:
-        template = chance.choice(templates)
-        return "".join(chance.choice(words if mark == "&" else _ALPHABETS.get(mark, mark)) for mark in template)
-
+    fill = partial(_fill, chance=chance, words=words)
     kind, case = chance.choice(KINDS), chance.random()
     cue, other_cue = chance.choice(CUES[kind]), chance.choice(CUES["harmless"])
     if case < 0.25:
@@ -89,6 +93,11 @@ def _draw(chance: random.Random, words: Sequence[str]) -> tuple[str | None, str
     return kind, chance.choice([None, cue]), value if chance.random() < 0.3 else _with_check_digits(kind, value)
 
 
+def _fill(templates: Sequence[str], chance: random.Random, words: Sequence[str]) -> str:
+    template = chance.choice(templates)
+    return "".join(chance.choice(words if mark == "&" else _ALPHABETS.get(mark, mark)) for mark in template)
+
+
 def _with_check_digits(kind: str, value: str) -> str:
     if kind == "card":
         return next(value[:-1] + last for last in string.digits if passes_luhn(re.sub(r"\D", "", value[:-1]) + last))
