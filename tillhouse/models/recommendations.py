@@ -24,6 +24,8 @@ TASTES_PER_CUSTOMER = 3
 PRODUCTS_PER_TASTE = 20
 
 _FACTORS = 32
+_REGULARISATION = 0.25
+_PURCHASE_CONFIDENCE = 2.0
 _POPULARITY_WEIGHT = 0.4
 _CUSTOMERS_PER_BLOCK = 1024
 
@@ -72,8 +74,8 @@ def _recommend(history: DataFrame, products: DataFrame, product_count: int, top:
     model = ALS(
         rank=_FACTORS,
         maxIter=4,
-        regParam=0.25,
-        alpha=2.0,
+        regParam=_REGULARISATION,
+        alpha=_PURCHASE_CONFIDENCE,
         implicitPrefs=True,
         nonnegative=True,
         numUserBlocks=min(tasks, math.ceil(customer_count / _CUSTOMERS_PER_BLOCK)),
