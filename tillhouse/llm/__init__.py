@@ -13,5 +13,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the tasks, so executors need numpy and pyarrow but no copy of this package.
+# Task code travels with the tasks, so executors need the libraries that it uses but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,10 @@
 WITH docs AS MATERIALIZED {document_words},
+placed AS (SELECT document, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs),
 phrases AS (
-  SELECT document, start FROM docs, unnest(range(1, len(words) - 1)) AS starts(start)
-  QUALIFY count(*) OVER (PARTITION BY document, words[start], words[start + 1], words[start + 2]) > 1),
+  SELECT document, start FROM (
+    SELECT *, lead(word) OVER onwards AS second, lead(word, 2) OVER onwards AS third FROM placed
+    WINDOW onwards AS (PARTITION BY document ORDER BY start))
+  WHERE third IS NOT NULL QUALIFY count(*) OVER (PARTITION BY document, word, second, third) > 1),
 repeats AS (
   SELECT document, count(DISTINCT start + step) AS words FROM phrases, range(3) AS steps(step) GROUP BY document),
 counted AS (
