@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import SYLLABLES, documents, prose, sample_documents
 from tests.support import plan_of, rows_of
-from tillhouse.llm.crf import forward_backward
+from tillhouse.llm.crf import cut_into_pieces, forward_backward
 from tillhouse.llm.language import identify_language, train_language_model
 from tillhouse.llm.queries import language_id
 
@@ -25,8 +25,12 @@ def test_forward_backward_sums_over_all_labellings():
             marginals[places, path] += weight
             for step in pairwise(path):
                 pairs[step] += weight
-    found = forward_backward(potentials, word, lengths, transitions)
+    found = forward_backward(potentials[word], lengths, transitions)
     assert found[0] == pytest.approx(marginals) and found[1] == pytest.approx(pairs)
+    for size in (1, 2, 9):
+        informed = potentials[word]
+        pieces = cut_into_pieces(informed, lengths, transitions, size)
+        assert pieces.max() <= size and forward_backward(informed, pieces, transitions)[0] == pytest.approx(marginals)
 
 
 def test_held_out_documents_are_right_and_their_labels_unused(spark, stored):

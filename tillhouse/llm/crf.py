@@ -17,6 +17,10 @@ _GRAM_BYTES = (1, 2, 3, 4)
 # A word enters the lexicon, and gets weights of its own, if the examples hold it this often.
 _LEXICON_USES = 3
 
+# A long text is worked on in pieces side by side. That costs a factor of the number of languages more arithmetic.
+_PIECE_WORDS = 2048
+_MAX_LANGUAGES_IN_PIECES = 24
+
 _CHAIN_WORDS = 24
 _CHAINS_PER_STEP = 128
 _STEPS = 120
@@ -58,8 +62,11 @@ class WordCrf:
 
     def marginals(self, words: LetterWords) -> np.ndarray:
         """For each word, the probability of each language given the whole of its text."""
-        potentials = self._potentials(self._features(words.spellings))
-        return forward_backward(potentials, words.spelling, words.counts, np.exp(self.transitions))[0]
+        potentials = self._potentials(self._features(words.spellings)).take(words.spelling, axis=0)
+        lengths, transitions = words.counts, np.exp(self.transitions)
+        if len(self.languages) <= _MAX_LANGUAGES_IN_PIECES:
+            lengths = cut_into_pieces(potentials, lengths, transitions, _PIECE_WORDS)
+        return forward_backward(potentials, lengths, transitions)[0]
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: Sequence[str], seed: int) -> "WordCrf":
@@ -94,7 +101,7 @@ class WordCrf:
         """Observed minus expected feature and transition counts of chains whose labels are the rows of ``truth``."""
         features, every_word = list(self._features(spellings)), np.arange(truth.size)
         lengths = np.full(len(truth), truth.shape[1])
-        expected, pairs = forward_backward(self._potentials(features), every_word, lengths, np.exp(self.transitions))
+        expected, pairs = forward_backward(self._potentials(features), lengths, np.exp(self.transitions))
         surprise, for_transitions = -expected, -pairs
         surprise[every_word, truth.ravel()] += 1
         np.add.at(for_transitions, (truth[:, :-1], truth[:, 1:]), 1)
@@ -132,20 +139,49 @@ def _hashed(grams: np.ndarray, kind: int) -> np.ndarray:
     return (salted * np.uint32(0x9E3779B1) >> np.uint32(32 - _FEATURE_BITS)).astype(np.int64)
 
 
+def cut_into_pieces(potentials: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, size: int) -> np.ndarray:
+    """The lengths of chains of at most ``size`` positions that have exactly the label probabilities of these.
+
+    What the rest of a chain says about a piece is multiplied into the ``potentials`` at its two ends.
+    """
+    pieces = -(-lengths // size)
+    number = ranges(np.zeros_like(pieces), pieces)
+    piece_lengths = np.minimum(np.repeat(lengths, pieces) - size * number, size)
+    is_cut = np.repeat(pieces > 1, pieces)
+    starts, sizes = offsets_of(piece_lengths)[:-1][is_cut], piece_lengths[is_cut]
+    # The weight of all paths through each piece, from each first label to each last one.
+    through = potentials[starts, None] * np.eye(len(transitions), dtype=potentials.dtype)
+    for step in range(1, sizes.max(initial=0)):
+        going = np.flatnonzero(sizes > step)
+        further = through[going] @ transitions * potentials[starts[going] + step, None]
+        through[going] = further / further.sum(axis=(1, 2), keepdims=True)
+    before, after = np.ones((2, len(starts), len(transitions)))
+    continuing = np.flatnonzero(number[is_cut])
+    for piece in continuing:
+        before[piece] = before[piece - 1] @ through[piece - 1] @ transitions
+        before[piece] /= before[piece].sum()
+    for piece in continuing[::-1]:
+        after[piece - 1] = transitions @ through[piece] @ after[piece]
+        after[piece - 1] /= after[piece - 1].sum()
+    potentials[starts] *= before
+    potentials[starts + sizes - 1] *= after
+    return piece_lengths
+
+
 def forward_backward(
-    potentials: np.ndarray, word: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
+    potentials: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The label probabilities of each position of consecutive chains, and the expected count of each transition.
 
-    ``word`` picks the row of ``potentials`` for each position. The chains advance together, longest first.
+    ``potentials`` has a row for each position. The chains advance together, longest first.
     """
     place = np.empty(len(lengths), np.int64)
     place[np.argsort(-lengths, kind="stable")] = np.arange(len(lengths))
     time = ranges(np.zeros_like(lengths), lengths)
     bounds = offsets_of(np.bincount(time))
     packed = bounds[time] + np.repeat(place, lengths)
-    by_time = np.empty_like(word)
-    by_time[packed] = word
+    by_time = np.empty_like(packed)
+    by_time[packed] = np.arange(len(packed))
     fits = potentials.take(by_time, axis=0)
     steps, add_up = list(pairwise(bounds.tolist())), np.ones_like(transitions)
 
