@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import text_of
+from tillhouse.llm.frames import join_summary, text_of
 from tillhouse.llm.warc_files import header_lines, warc_record, write_records
 from tillhouse.llm.workspace import Workspace
 from tillhouse.operators.lookups import split_by_keys
@@ -44,7 +44,7 @@ def archive_pages(
         captures = small.withColumn("row", F.monotonically_increasing_id()) if min_revisit_bytes > 0 else small.limit(0)
         for part in (single, originals.drop("rank"), revisits):
             captures = captures.unionByName(part, allowMissingColumns=True)
-        write_records(captures, _transaction(captured_at), folder)
+        write_records(captures, _transaction(folder, captured_at), folder)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def resolve_revisits(captures: DataFrame, *carried: str) -> DataFrame:
     original = F.struct("record_id", *carried).alias("original")
     responses = captures.where(~is_revisit).select(F.col("record_id").alias("refers_to"), *content, original)
     responses = responses.dropDuplicates(["refers_to"])
-    revisits = captures.where(is_revisit).drop(*content).join(responses, "refers_to", "left")
+    revisits = join_summary(captures.where(is_revisit).drop(*content), responses, "refers_to", "left")
     return captures.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
@@ -93,15 +93,15 @@ def page_id_of(metadata: Column) -> Column:
     return F.get(metadata, 0)["fields"]["page-id"].try_cast("long")
 
 
-def _transaction(captured_at: str) -> Column:
+def _transaction(archive: str, captured_at: str) -> Column:
     """The three records of a capture, which is a revisit if it has the ``first`` row of its payload."""
     is_revisit, uri = F.col("first").isNotNull(), F.col("uri")
 
     def record(record_type: Column, role: str, fields: dict[str, Column], block: Column) -> Column:
-        identity = {"WARC-Type": record_type, "WARC-Record-ID": _record_id(role, F.col("row"))}
+        identity = {"WARC-Type": record_type, "WARC-Record-ID": _record_id(archive, role, F.col("row"))}
         return warc_record({**identity, "WARC-Date": F.lit(captured_at), "WARC-Target-URI": uri, **fields}, block)
 
-    concurrent = {"WARC-Concurrent-To": _record_id("capture", F.col("row"))}
+    concurrent = {"WARC-Concurrent-To": _record_id(archive, "capture", F.col("row"))}
     host, path = (F.regexp_extract(uri, r"^[^:/?#]+://([^/?#]*)/?([^#]*)", part) for part in (1, 2))
     request = F.concat(F.lit("GET /"), path, F.lit(" HTTP/1.1\r\n"), header_lines({"Host": host}), F.lit("\r\n"))
     about_body = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("bytes").cast("string")}
@@ -109,7 +109,7 @@ def _transaction(captured_at: str) -> Column:
     about_capture = {
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.col("sha1"))),
         "WARC-Profile": F.when(is_revisit, _SAME_PAYLOAD),
-        "WARC-Refers-To": F.when(is_revisit, _record_id("capture", F.lit(None))),
+        "WARC-Refers-To": F.when(is_revisit, _record_id(archive, "capture", F.lit(None))),
         "WARC-Refers-To-Target-URI": F.col("first.uri"),
         "Content-Type": F.lit("application/http; msgtype=response"),
     }
@@ -124,9 +124,9 @@ def _transaction(captured_at: str) -> Column:
     )
 
 
-def _record_id(role: str, row: Column) -> Column:
-    """A UUID made from the record's role, its payload's hash and, unless that is null, the number of its row."""
-    digits = F.md5(F.concat_ws(" ", F.lit(role), "sha1", row.cast("string")))
+def _record_id(archive: str, role: str, row: Column) -> Column:
+    """A UUID made from the record's archive and role, its payload's hash and its row number, if it has one."""
+    digits = F.md5(F.concat_ws(" ", F.lit(archive), F.lit(role), "sha1", row.cast("string")))
     return F.regexp_replace(digits, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 

@@ -92,6 +92,15 @@ def map_slices(
     return rows.mapInArrow(compute_slices, schema)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold any share, with an aggregate that has one row for each key.
+
+    Spark splits the task of a hot key only if both sides come straight from a shuffle. So the summary's key is
+    written in a form that makes Spark shuffle it again instead of joining it where it was aggregated.
+    """
+    return rows.join(summary.withColumn(key, F.greatest(key, key)), key, how)
+
+
 def texts_of(docs: DataFrame, text: Column, wanted: DataFrame, wanted_rows: int) -> DataFrame:
     """``TEXT_KEY`` and ``text``, once, of at least the texts that ``wanted`` names. Copies go before the shuffle."""
     texts = narrow_to_keys(docs.select(*text_key(text), text.alias("text")), wanted, TEXT_KEY, wanted_rows)
