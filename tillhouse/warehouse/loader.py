@@ -99,11 +99,13 @@ def load_gold(
     quarantine: BatchTable,
     load_date: dt.date | None = None,
     since: dt.date | None = None,
+    scratch: Scratch | None = None,
 ) -> LoadReport:
     """Deduplicate ``silver_sales``, then append its new dates, customers and facts, in that order.
 
     Lines that break a constraint go to the quarantine. If silver is empty or unreadable, nothing is
     written and the report says why. With ``since``, only lines sold from that UTC date on are read.
+    The report's rows lie in ``scratch``, by default one that lasts as long as the application.
     """
     try:
         silver = read_silver_since(spark, tables, since) if since else read_table(spark, tables, "silver_sales")
@@ -116,7 +118,7 @@ def load_gold(
     if not rows_read:
         return _skipped(spark, f"silver has no sale since {since}" if since else "silver is empty")
 
-    scratch = Scratch(spark)
+    scratch = scratch or Scratch(spark)
     loaded = loaded_keys(warehouse.read("fact_sales"), silver, rows_read)
     lines = check_lines(kept_lines(silver), loaded, warehouse, scratch)
     inserted = load_dimensions(lines.sightings.rows, warehouse, load_date, scratch)
