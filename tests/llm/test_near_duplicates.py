@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tests.support import plan_of
 from tillhouse.llm import near_duplicates
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.minhash import MinHash, agreements, overlaps
@@ -50,7 +51,7 @@ def test_no_link_is_lost_in_crowded_buckets(spark, stored, monkeypatch):
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(stored):
     docs = with_clashing_columns(stored(odd_documents()))
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and "row_number(), 1, Partial" in plan_of(kept)
     assert sorted(str(row.doc_id) for row in docs.exceptAll(kept).collect()) == ["5", "7", "None"]
 
 

@@ -11,6 +11,7 @@ corpus, so its pairs are never listed:
    tile returns a spanning forest of its links.
 """
 
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -20,8 +21,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.components import connected_components
-from tillhouse.llm.frames import TEXT_KEY, map_slices, split_by_text, text_key, text_of, texts_of, with_computed
+from tillhouse.llm.frames import (
+    TEXT_KEY,
+    join_summary,
+    map_slices,
+    split_by_text,
+    text_key,
+    text_of,
+    texts_of,
+    with_computed,
+)
 from tillhouse.llm.minhash import MinHash, agreements, overlaps
+from tillhouse.llm.words import WORD_PATTERN
 from tillhouse.llm.workspace import Workspace
 from tillhouse.operators.lookups import narrow_to_keys
 from tillhouse.operators.ordering import top_per_group
@@ -59,11 +70,12 @@ def drop_near_duplicates(
     search = _Search(docs, minhash, id_column, text_column)
     grouped, count = search.scratch.stage_counted(search.grouped_texts())
     affected, unaffected = split_by_text(docs, text_of(text_column), grouped, count)
-    affected = affected.join(grouped, TEXT_KEY, "left")
+    has_words = F.col("doc")[text_column].rlike(WORD_PATTERN).eqNullSafe(True)
     order = [F.col("doc")[id_column].asc_nulls_last(), F.xxhash64(F.col("doc").cast("string"))]
-    leaders = top_per_group(affected.where("leads"), TEXT_KEY, order, 1, "rank")
-    kept = [unaffected, affected.where(F.col("leads").isNull()), leaders]
-    return kept[0].select("doc.*").union(kept[1].select("doc.*")).union(kept[2].select("doc.*"))
+    # Ranking comes before the join, so that each task drops its exact copies instead of shuffling them.
+    firsts = top_per_group(affected.where(has_words), TEXT_KEY, order, 1, "rank")
+    leaders = firsts.join(grouped, TEXT_KEY, "left").where("leads IS NOT FALSE")
+    return reduce(DataFrame.union, [rows.select("doc.*") for rows in (unaffected, affected.where(~has_words), leaders)])
 
 
 class _Search:
