@@ -9,6 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.frames import join_summary
 from tillhouse.sources.scratch import Scratch
 
 
@@ -28,14 +29,14 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect the larger neighbours of each node to its least neighbour."""
-    least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    joined = edges.join(least, F.col("low") == F.col("node"), "left")
+    least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    joined = join_summary(edges, least, "low", "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the least of them."""
-    joined = edges.join(edges.groupBy("high").agg(F.min("low").alias("least")), "high")
+    joined = join_summary(edges, edges.groupBy("high").agg(F.min("low").alias("least")), "high")
     moves = F.col("low") != F.col("least")
     rewired = joined.select(
         F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),

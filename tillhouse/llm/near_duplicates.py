@@ -107,7 +107,7 @@ class _Search:
         texts = self.scratch.stage(_labelled(texts, merged))
         precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *TEXT_KEY)
         groups = texts.groupBy("component").agg(F.min(precedence).alias("leader"), F.sum("copies").alias("rows"))
-        return texts.join(groups.where("rows > 1"), "component").select(
+        return join_summary(texts, groups.where("rows > 1"), "component").select(
             *TEXT_KEY, F.col("leader.doc_id").alias("component_id"), (precedence == F.col("leader")).alias("leads")
         )
 
@@ -116,14 +116,14 @@ class _Search:
         bands = self._nodes.select("node", "n_shingles", F.posexplode("signature").alias("band", "minima"))
         members = bands.select(F.xxhash64("band", "minima").alias("bucket"), "band", "node", "n_shingles")
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        return self.scratch.stage(members.join(self.scratch.stage(sizes), "bucket"))
+        return self.scratch.stage(join_summary(members, sizes, "bucket"))
 
     def _around_hubs(self, members: DataFrame) -> DataFrame:
         """One group for each hub, with the nodes that share more buckets with it than with any other hub."""
         # A node in many large buckets is close to what its near copies have in common.
         ranked = members.withColumn("centrality", F.sum("size").over(Window.partitionBy("node")))
-        hubs = self.scratch.stage(ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("hub")))
-        met = members.join(hubs, "bucket").where("node != hub.node").groupBy("node", "hub").count()
+        hubs = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("hub"))
+        met = join_summary(members, hubs, "bucket").where("node != hub.node").groupBy("node", "hub").count()
         spokes = met.groupBy("node").agg(F.max(F.struct("count", "hub"))["hub"]["node"].alias("group"))
         both_ends = spokes.select("group", F.explode(F.array("node", "group")).alias("node")).distinct()
         return both_ends.selectExpr(
@@ -139,7 +139,7 @@ class _Search:
             F.min("n").alias("fewest_shingles"),
         )
         is_crowded = F.col("size") > CROWDED_BUCKET
-        unsettled = members.join(self.scratch.stage(buckets.where("components > 1")), "bucket")
+        unsettled = join_summary(members, buckets.where("components > 1"), "bucket")
         members, crowded = self.scratch.stage_measured(unsettled, F.count_if(is_crowded))
         if crowded:
             members = members.join(self._own_shingles(members.where(is_crowded)), "node", "left")
@@ -191,7 +191,7 @@ class _Search:
             F.ceil(F.sum(filled * F.col("probe").cast("int"))).alias("probing"),
             F.ceil(F.sum(filled * (~F.col("probe")).cast("int"))).alias("passive"),
         )
-        placed = members.join(self.scratch.stage(layout.where("probing > 0")), "group").selectExpr(
+        placed = join_summary(members, layout.where("probing > 0"), "group").selectExpr(
             "*",
             "IF(probe, pmod(xxhash64(node), probing), probing + pmod(xxhash64(node), passive)) AS block",
             "explode(sequence(0L, IF(probe, probing + passive, probing) - 1)) AS partner",
@@ -211,7 +211,8 @@ def _gathered(rows: DataFrame, *columns: str) -> DataFrame:
     """One row for each tile that holds two components or more."""
     members = F.collect_list(F.struct("block", "component", *columns)).alias("members")
     mixed = (F.min("component") != F.max("component")).alias("mixed")
-    return rows.groupBy(*_TILE).agg(members, mixed).where("mixed").drop("mixed")
+    # Rows that a join has dealt out by group would satisfy the grouping too, and leave a whole group in one task.
+    return rows.repartition(*_TILE).groupBy(*_TILE).agg(members, mixed).where("mixed").drop("mixed")
 
 
 def _sides(tiles: pa.RecordBatch):
