@@ -70,6 +70,7 @@ def with_computed(
         for batch in batches:
             for part in slices(batch.field(0), slice_size):
                 yield record_batch(compute(*batch[part].flatten()), arrow_schema).to_struct_array()
+        _release_memory()
 
     # Otherwise Spark would copy the call into any filter on its results, and so compute them twice.
     once = F.arrow_udf(compute_slices, fields).asNondeterministic()
@@ -88,6 +89,7 @@ def map_slices(
         for batch in batches:
             for part in slices(batch[by], slice_size):
                 yield record_batch(compute(batch[part]), arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(compute_slices, schema)
 
@@ -113,3 +115,8 @@ def split_by_text(docs: DataFrame, text: Column, wanted: DataFrame, wanted_rows:
     Both have the key, and the document's own columns in the struct ``doc``, where no name can clash.
     """
     return split_by_keys(docs.select(*text_key(text), F.struct("*").alias("doc")), wanted, TEXT_KEY, wanted_rows)
+
+
+def _release_memory() -> None:
+    """A Python worker outlives its task, and while idle would hold on to all that Arrow has freed."""
+    pa.default_memory_pool().release_unused()

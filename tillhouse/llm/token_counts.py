@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import flat_bytes, list_array, offsets_of, owners, ranges, run_starts
-from tillhouse.llm.frames import map_slices, text_of, with_computed
+from tillhouse.llm.arrays import flat_bytes, list_array, owners, run_starts
+from tillhouse.llm.frames import map_slices, slices, text_of, with_computed
 from tillhouse.llm.words import spaced_chunks
 from tillhouse.llm.workspace import Workspace
 
@@ -28,7 +28,10 @@ FREQUENT_WORDS = 400_000
 _FREQUENT_WORD_BYTES = 32
 
 # The larger a slice, the more of its words are repeats that need no second look.
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 10 << 20
+
+# As Python objects, words take twenty times their bytes.
+_SPLIT_AT_ONCE_BYTES = 64 << 10
 
 
 class PreTokenizer:
@@ -74,15 +77,18 @@ class PreTokenizer:
         """The distinct pre-tokens of the texts, and triples of a text, a pre-token's number and its uses there."""
         data, byte_offsets = flat_bytes(texts)
         chunks, cuts = spaced_chunks(data, byte_offsets)
-        distinct = chunks.dictionary.cast(pa.string()).to_pylist()
-        split = pa.array(map(self.split, distinct), pa.list_(pa.string()), size=len(distinct))
-        pre_tokens, sizes = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
-        chunk = chunks.indices.to_numpy()
-        pairs = np.repeat(owners(np.diff(np.searchsorted(cuts, byte_offsets))) << 32, sizes[chunk])
-        pairs |= pre_tokens.indices.to_numpy()[ranges(offsets_of(sizes)[chunk], sizes[chunk])]
+        distinct = chunks.dictionary.cast(pa.string())
+        blocks = (distinct[part].to_pylist() for part in slices(distinct, _SPLIT_AT_ONCE_BYTES))
+        lists = pa.list_(pa.string())
+        split = pa.chunked_array([pa.array(map(self.split, block), lists) for block in blocks], lists).combine_chunks()
+        pre_tokens = split.flatten().dictionary_encode()
+        used = pa.ListArray.from_arrays(split.offsets, pre_tokens.indices).take(chunks.indices)
+        pairs = owners(np.diff(used.offsets.to_numpy()[np.searchsorted(cuts, byte_offsets)]))
+        pairs <<= 32
+        pairs |= used.values.to_numpy()
         pairs.sort()
         starts = run_starts(pairs)
-        text, pre_token = np.divmod(pairs[starts], 1 << 32)
+        pre_token, text = pairs[starts].astype("<i8", copy=False).view("<i4").reshape(-1, 2).T
         return pre_tokens.dictionary, text, pre_token, np.diff(starts, append=len(pairs))
 
 
