@@ -71,8 +71,8 @@ def test_the_tree_hands_out_all_points_nearest_first():
     distances = ((points - query) ** 2).sum(axis=1)
     batches, reaches = zip(*KdTree(points).outwards_from(query))
     assert sorted(np.concatenate(batches)) == list(range(5000))
-    assert distances[np.concatenate(batches)] == pytest.approx(np.sort(distances))
-    assert reaches == pytest.approx([distances[batch[-1]] for batch in batches])
+    assert np.concatenate([np.sort(distances[batch]) for batch in batches]) == pytest.approx(np.sort(distances))
+    assert reaches == pytest.approx([distances[batch].max() for batch in batches]) and len(batches[0]) < 300
 
 
 def test_chi_square_quantiles():

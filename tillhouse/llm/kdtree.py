@@ -8,7 +8,7 @@ import numpy as np
 from tillhouse.llm.arrays import ranges, run_starts
 
 _LEAF_POINTS = 64
-_FIRST_BATCH = 64
+_FIRST_BATCH, _LARGEST_BATCH = 256, 2048
 
 
 class Splits(NamedTuple):
@@ -61,7 +61,7 @@ class KdTree:
         leaf = Splits.fit(points, ((len(points) - 1) // _LEAF_POINTS).bit_length()).leaf_of(points)
         self._order = np.argsort(leaf, kind="stable")
         self._points, self._starts = points[self._order], run_starts(leaf[self._order])
-        self._sizes = np.diff(self._starts, append=len(points))
+        self._sizes, self._squares = np.diff(self._starts, append=len(points)), (self._points**2).sum(axis=1)
         self._boxes = np.minimum.reduceat(self._points, self._starts), np.maximum.reduceat(self._points, self._starts)
 
     def outwards_from(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
@@ -75,13 +75,13 @@ class KdTree:
         waiting, distances = np.empty(0, np.int64), np.empty(0)
         opened, size = 0, _FIRST_BATCH
         while opened < len(leaves) or len(waiting):
-            reach = distances[:size][-1] if len(waiting) else bounds[opened]
+            nearest = min(size, len(waiting)) - 1
+            reach = np.partition(distances, nearest)[nearest] if len(waiting) else bounds[opened]
             if (needed := np.searchsorted(bounds, reach, "right")) > opened:
                 new = ranges(self._starts[leaves[opened:needed]], self._sizes[leaves[opened:needed]])
-                gaps = self._points.take(new, axis=0) - point
-                waiting, distances = np.append(waiting, new), np.append(distances, np.einsum("ij,ij->i", gaps, gaps))
-                order, opened = np.argsort(distances), needed
-                waiting, distances = waiting[order], distances[order]
+                squares = self._squares[new] - 2 * (self._points.take(new, axis=0) @ point) + point @ point
+                waiting, distances, opened = np.append(waiting, new), np.append(distances, squares), needed
             else:
-                yield self._order[waiting[:size]], reach
-                waiting, distances, size = waiting[size:], distances[size:], size + size // 2
+                ready, later = np.flatnonzero(distances <= reach), np.flatnonzero(distances > reach)
+                yield self._order[waiting[ready]], reach
+                waiting, distances, size = waiting[later], distances[later], min(2 * size, _LARGEST_BATCH)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -136,29 +137,41 @@ class _Space:
     def search(self, queries: pa.Table, points: pa.Table) -> pa.Table:
         """The best points of a shard for each query, as far as they reach the query's ``floor``."""
         asked, found, scores = [], [np.empty(0, np.int64)], [np.empty(0)]
-        ids = points["ids"].combine_chunks()
         if len(queries) and len(points):
-            vectors, targets = (_matrix(side["vector"].combine_chunks()) for side in (points, queries))
-            least_id = ids.values.to_numpy()[ids.offsets.to_numpy()[:-1]]
-            tree = KdTree(self.project_points(vectors))
+            shard, targets = _Shard(self, points), _matrix(queries["vector"].combine_chunks())
             for row, query in enumerate(zip(targets, *self.project_queries(targets), queries["floor"].to_numpy())):
-                best, score = self._search_one(tree, vectors, least_id, *query)
+                best, score = shard.search(*query)
                 asked += [row] * len(best)
                 found.append(best)
                 scores.append(score)
-        query_ids, found_ids = queries["query_id"].take(np.array(asked, np.int64)), ids.take(np.concatenate(found))
-        return pa.table({"query_id": query_ids, "ids": found_ids, "score": np.concatenate(scores)})
+        query_ids, ids = queries["query_id"].take(np.array(asked, np.int64)), points["ids"].take(np.concatenate(found))
+        return pa.table({"query_id": query_ids, "ids": ids, "score": np.concatenate(scores)})
 
-    def _search_one(self, tree: KdTree, vectors, least_id, target, projected, norm, floor):
+
+class _Shard:
+    """The points of one task, under the lower part of the tree."""
+
+    def __init__(self, space: _Space, points: pa.Table):
+        self._space, self._vectors = space, _matrix(points["vector"].combine_chunks())
+        self._least_id = pc.list_element(points["ids"], 0).to_numpy()
+        self._tree = KdTree(space.project_points(self._vectors))
+        # Single precision, with a bound on its rounding error, rules out most points at half the memory traffic.
+        self._rough = (self._vectors / space.radius).astype(np.float32)
+        self._rounding = (self._vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
+
+    def search(self, target: np.ndarray, projected: np.ndarray, norm: float, floor: float):
+        """The numbers and exact scores of the best points that were verified before the stopping test held."""
+        space, direction = self._space, (target / norm).astype(np.float32)
         best, scores = np.empty(0, np.int64), np.empty(0)
-        for batch, searched in tree.outwards_from(projected):
-            verified = np.einsum("ij,j->i", vectors.take(batch, axis=0), target)
+        for batch, searched in self._tree.outwards_from(projected):
+            batch = batch[self._rough.take(batch, axis=0) @ direction >= floor / norm / space.radius - self._rounding]
+            verified = np.einsum("ij,j->i", self._vectors.take(batch, axis=0), target)
             if (good := verified >= floor).any():
                 best, scores = np.append(best, batch[good]), np.append(scores, verified[good])
-                order = np.lexsort([least_id[best], -scores])[: self.wanted]
+                order = np.lexsort([self._least_id[best], -scores])[: space.wanted]
                 best, scores = best[order], scores[order]
-                floor = scores[-1] if len(best) == self.wanted else floor
-            if searched > self.reach(floor, norm):
+                floor = scores[-1] if len(best) == space.wanted else floor
+            if searched > space.reach(floor, norm):
                 break
         return best, scores
 
