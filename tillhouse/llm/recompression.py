@@ -7,6 +7,9 @@ names without a shared dictionary.
 How a passage is parsed near its ends depends on the words around it. Each symbol therefore carries its *context*,
 the span of words that decided it, and is *interior* to a window that contains this span. Equal windows have the
 same interior symbols wherever they stand, and so the same highest one, which is the window's *anchor*.
+
+In a large corpus a symbol of a few words recurs by chance. So an anchor is named together with its context, which is
+widened to a good third of a window where it is narrower.
 """
 
 from typing import NamedTuple
@@ -18,8 +21,10 @@ from tillhouse.llm.arrays import pair_hashes, run_starts
 # By then a typical symbol spans ten words, and its context more than a usual window.
 _ROUNDS = 8
 
-# Symbols of this many words are rare enough. Not preferring longer ones lets more windows share an anchor.
-_TELLING_WORDS = 7
+# Not preferring symbols of more words than this lets more windows share an anchor.
+_TELLING_WORDS = 6
+
+_LEAST_CONTEXT_SHARE = 0.37
 
 _INDEX_BITS = 32
 
@@ -47,13 +52,17 @@ def window_anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
         level, is_new = _replace_pairs(level, number) if number % 2 else _replace_runs(level, words)
         made.append(level.take(np.flatnonzero(is_new & (level.high - level.low <= width))))
     symbols = Symbols(*map(np.concatenate, zip(*made)))
+    lacking = np.maximum(int(_LEAST_CONTEXT_SHARE * width) - (symbols.high - symbols.low), 0)
+    low, high = symbols.low - lacking // 2, symbols.high + (lacking + 1) // 2
     height = np.minimum(symbols.end - symbols.start, _TELLING_WORDS).astype(np.uint64)
     rank = (height << np.uint64(28) | symbols.name >> np.uint64(36)) << np.uint64(_INDEX_BITS)
     rank |= np.arange(len(rank), dtype=np.uint64)
     windows = len(words) - width + 1
-    best = _greatest_over(np.maximum(symbols.high - width, 0), np.minimum(symbols.low + 1, windows), rank, windows)
+    best = _greatest_over(np.maximum(high - width, 0), np.minimum(low + 1, windows), rank, windows)
     anchor = (best & np.uint64((1 << _INDEX_BITS) - 1)).view(np.int64)
-    return symbols.name[anchor], symbols.start[anchor]
+    # A sum of word hashes is enough to tell contexts apart, since a false match only costs a verification.
+    sums = np.append(np.uint64(0), np.cumsum(words))
+    return pair_hashes(symbols.name[anchor], sums[high[anchor]] - sums[low[anchor]]), symbols.start[anchor]
 
 
 def _replace_runs(level: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndarray]:

@@ -29,6 +29,7 @@ from tillhouse.llm.arrays import (
 )
 from tillhouse.llm.frames import (
     TEXT_KEY,
+    join_summary,
     map_slices,
     split_by_text,
     text_key,
@@ -81,14 +82,14 @@ def _repeated_places(docs: DataFrame, text: Column, width: int, scratch: Workspa
         texts = docs.select(*text_key(text), text.alias("text"))
         stretches = early.stage(map_slices(texts, lambda rows: _parse(rows, width), f"{_STRETCH}, uses int", "text"))
         shared = stretches.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor")
-        suspects = scratch.stage(stretches.drop("uses").join(early.stage(shared), "anchor", "left_semi"))
+        suspects = scratch.stage(join_summary(stretches.drop("uses"), shared, "anchor"))
     kinds = scratch.stage(
         suspects.groupBy(*_CONTENT).agg(F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("place"))
     )
     whole = suspects.join(kinds.where("copies > 1"), _CONTENT, "left_semi")
 
-    unsettled = scratch.stage(kinds.where("copies = 1").select("anchor").distinct())
-    examples = kinds.join(unsettled, "anchor").select("anchor", "place.*")
+    unsettled = kinds.where("copies = 1").select("anchor").distinct()
+    examples = join_summary(kinds, unsettled, "anchor").select("anchor", "place.*")
     wanted = examples.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("places"))
     wanted, count = scratch.stage_counted(wanted)
     reread = wanted.join(texts_of(docs, text, wanted, count), TEXT_KEY)
