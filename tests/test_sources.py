@@ -6,13 +6,16 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock, call, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.support import at, data_files, rows_of
+from tillhouse.operators.lookups import near_in_time
 from tillhouse.reports.dashboard import dashboard_from_store
-from tillhouse.schemas import LONG, TEXT, record
+from tillhouse.schemas import LONG, TEXT, TIME, record
+from tillhouse.session import TIMESTAMP_TYPE
 from tillhouse.sources.batches import BatchTable, SnapshotTable, UpsertTable
 from tillhouse.sources.redis_mirror import mirror_to_redis, redis_at
 from tillhouse.sources.scratch import Scratch, shared_root
@@ -67,6 +70,34 @@ def test_folders_are_folded_whichever_batches_were_empty(spark, output):
     assert rows_of(table.read()) == [("0", 18), ("1", 22), ("2", 20)]
 
 
+def test_a_dated_table_opens_only_the_days_near_a_batch(spark, output, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.batches.FOLDED_AT_ONCE", 2)
+    stay = record(since=TIME, until=TIME)
+    table = UpsertTable(spark, output, stay, stay.names, dated_by=stay.names)
+    old = at("10:00:00", "2025-01-05"), at("11:00:00", "2025-01-05")
+    long = at("10:00:00", "2025-03-01"), at("10:00:00", "2025-04-09")
+    last_night = at("23:00:00", "2025-03-30"), at("23:50:00", "2025-03-30")
+    for rows in ([old], [long], [last_night], [], []):
+        table.upsert(literal_table(spark, stay, rows))
+    # Damaged on purpose: a reader that opened these files would fail.
+    outdated = [path for path in data_files(Path(output)) if "since_date=2025-01-05" in path.parts]
+    for path in outdated:
+        path.write_bytes(b"not Parquet")
+    batch = literal_table(spark, record(time=TIME), [(at("00:00:00"),)])
+    near = near_in_time(batch, "time", 600, stay.names, dated=True)
+    assert outdated and rows_of(table.read(narrow=lambda rows: rows.where(near))) == [long, last_night]
+
+
+def test_stored_times_have_statistics_in_a_session_with_default_settings(spark, settings, output):
+    settings({TIMESTAMP_TYPE: "INT96"})
+    spark.conf.unset(TIMESTAMP_TYPE)
+    times = literal_table(spark, record(time=TIME), [(at("10:00:00"),)]).coalesce(1)
+    BatchTable(spark, output, times.schema).write(times)
+    [file] = data_files(Path(output))
+    assert pq.read_metadata(file).row_group(0).column(0).statistics.max == at("10:00:00")
+    assert spark.conf.get(TIMESTAMP_TYPE, None) is None
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark, settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     (tmp_path / "other.txt").write_text("not ours")

@@ -78,6 +78,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def date_column(time: str) -> str:
+    """The name under which a table with date folders keeps the UTC date of a time column."""
+    return f"{time}_date"
+
+
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of day, 0 to 23."""
     return F.pmod(period_number(time, HOUR), F.lit(24)).cast("int")

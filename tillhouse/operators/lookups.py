@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import HOUR, period_number
+from tillhouse.functions.times import DAY, HOUR, date_column, period_number
 from tillhouse.operators.skew import hot_keys, shuffle_tasks
 from tillhouse.sources.scratch import Scratch
 
@@ -93,10 +93,13 @@ def rows_missing_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]
     return joined.where(F.col("_stored").isNull()).select(*incoming.columns)
 
 
-def near_in_time(batch: DataFrame, time: str, margin_seconds: int = 0, span: Sequence[str] = ()) -> Column:
+def near_in_time(
+    batch: DataFrame, time: str, margin_seconds: int = 0, span: Sequence[str] = (), dated: bool = False
+) -> Column:
     """A filter that keeps at least the stored rows whose ``time`` is within the margin of one in the batch.
 
-    For stored rows that last a while, ``span`` names their first and last time instead.
+    For stored rows that last a while, ``span`` names their first and last time instead. With ``dated``,
+    the filter also picks the date folders of these times.
 
     The filter is made of plain ranges, which Parquet answers from its statistics. It leaves out the longest gaps
     between the batch's hours, so a reset till clock does not stretch it over all history. One task orders
@@ -111,12 +114,18 @@ def near_in_time(batch: DataFrame, time: str, margin_seconds: int = 0, span: Seq
     runs = sorted(longest_first.take(_MAX_TIME_RANGES))
     firsts = [run.hour for run in runs]
     lasts = [run.hour - run.gap for run in runs[1:]] + [run.final for run in runs[:1]]
-    ranges = [
-        f"({end} >= timestamp_seconds({first * HOUR - margin_seconds})"
-        f" AND {start} < timestamp_seconds({(last + 1) * HOUR + margin_seconds}))"
-        for first, last in zip(firsts, lasts)
+    ranges = [(first * HOUR - margin_seconds, (last + 1) * HOUR + margin_seconds) for first, last in zip(firsts, lasts)]
+    times = [f"{end} >= timestamp_seconds({low}) AND {start} < timestamp_seconds({high})" for low, high in ranges]
+    dates = [
+        f"{date_column(end)} >= date_from_unix_date({low // DAY})"
+        f" AND {date_column(start)} <= date_from_unix_date({(high - 1) // DAY})"
+        for low, high in ranges
     ]
-    return F.expr(" OR ".join(ranges) or "false")
+    return _any_of(times) & _any_of(dates) if dated else _any_of(times)
+
+
+def _any_of(conditions: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(dict.fromkeys(conditions)) or "false")
 
 
 def _spread(rows: DataFrame, key: Sequence[str]) -> Column:

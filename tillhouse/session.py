@@ -3,12 +3,15 @@
 The jobs give the same results in any session, whatever its time zone; these settings are about speed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,7 +26,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike INT96 this type has column statistics, so filters on time skip whole row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    TIMESTAMP_TYPE: "TIMESTAMP_MICROS",
 }
 
 # These can be set only before the session starts.
@@ -45,6 +48,19 @@ def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None =
     return spark
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a setting for the length of a ``with`` block, unless the session has its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for a run on one machine: one shuffle partition, and one state store in memory, per core."""
     return {

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.times import date_column, utc_date
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.schemas import FLAG, LONG, TEXT, extended
+from tillhouse.schemas import DATE, FLAG, LONG, TEXT, extended
+from tillhouse.session import SETTINGS, TIMESTAMP_TYPE, default_setting
 from tillhouse.sources import folders
 from tillhouse.sources.tables import empty_table
 
@@ -57,7 +59,8 @@ class BatchTable:
         attempt = "-".join(filter(None, [uuid.uuid4().hex[:12], label]))
         folder = f"{self.path}/batch={number}/attempt={attempt}"
         writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        with default_setting(rows.sparkSession, TIMESTAMP_TYPE, SETTINGS[TIMESTAMP_TYPE]):
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return Batch(number, label, folder)
 
     def replace(self, rows: DataFrame) -> Batch:
@@ -116,16 +119,24 @@ class SnapshotTable(BatchTable):
 
 
 class UpsertTable(BatchTable):
-    """A table with one row per key, nulls equal. A batch holds only the rows that it changes."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        super().__init__(spark, path, extended(schema, removed=FLAG))
+    """A table with one row per key, nulls equal. A batch holds only the rows that it changes.
+
+    ``dated_by`` names time columns of the key by whose dates the rows are put in folders, so that a reader
+    which narrows by these dates opens no file of any other day.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], dated_by: Sequence[str] = ()
+    ):
+        self._dates = {date_column(time): utc_date(time) for time in dated_by}
+        stored = extended(schema, removed=FLAG, **dict.fromkeys(self._dates, DATE))
+        super().__init__(spark, path, stored, list(self._dates))
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, number: int | None = None, remove: Column | None = None) -> None:
         """Write ``rows``, one per key, over the stored ones; where ``remove`` is true, take the key out."""
         number = self.next_number() if number is None else number
-        changes = rows.withColumn("removed", F.lit(False) if remove is None else remove)
+        changes = rows.withColumns({"removed": F.lit(False) if remove is None else remove, **self._dates})
         live, upserts, taken = list(self.batches(number)), 1, 0
         peers = FOLDED_AT_ONCE - 1
         while [_folded(batch)[0] for batch in live[taken : taken + peers]] == [upserts] * peers:
@@ -138,8 +149,8 @@ class UpsertTable(BatchTable):
     def read(self, before: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` found.
 
-        ``narrow`` may cut the stored rows down, by key columns only, before versions are compared. It is
-        not called while the table is empty.
+        ``narrow`` may cut the stored rows down, by key columns and their dates only, before versions are
+        compared. It is not called while the table is empty.
         """
         batches = list(self.batches(before))
         rows = self.scan(batches)
@@ -147,7 +158,7 @@ class UpsertTable(BatchTable):
             rows = narrow(rows)
         if len(batches) > 1:
             rows = self._newest(rows)
-        return rows.where(~F.col("removed")).drop("removed", "batch")
+        return rows.where(~F.col("removed")).drop("removed", "batch", *self._dates)
 
     def batches(self, before: int | None = None) -> Iterator[Batch]:
         """The completed batches that no later one has taken in, newest first."""

@@ -109,12 +109,13 @@ def card_in_two_cities_stream(
     alert is corrected or withdrawn. Returns all alerts.
     """
     with StreamJob(spark, "card-alerts", output, interval) as job:
-        uses = UpsertTable(spark, job.path("card_uses"), CARD_USE, ["sale_timestamp", "customer_id", "msg_offset"])
+        use_key = ["sale_timestamp", "customer_id", "msg_offset"]
+        uses = UpsertTable(spark, job.path("card_uses"), CARD_USE, use_key, dated_by=["sale_timestamp"])
         alerts = UpsertTable(spark, job.path("card_alerts"), CARD_ALERT, ["msg_offset"])
 
         def compare(batch: DataFrame, number: int) -> None:
             def nearby(stored: DataFrame) -> DataFrame:
-                in_reach = near_in_time(batch, "sale_timestamp", travel_seconds)
+                in_reach = near_in_time(batch, "sale_timestamp", travel_seconds, dated=True)
                 return narrow_to_keys(stored.where(in_reach), batch, ["customer_id"], batch.count())
 
             uses.upsert(batch, number)

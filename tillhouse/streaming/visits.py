@@ -17,6 +17,7 @@ VISIT_GAP_SECONDS = 30 * MINUTE
 VISIT = record(customer_id=TEXT, store_id=LONG, visit_start=TIME, visit_end=TIME, line_count=LONG, amount=TOTAL)
 
 _VISITOR = ("customer_id", "store_id")
+_ENDS = ("visit_start", "visit_end")
 
 
 def customer_visits_stream(
@@ -36,11 +37,11 @@ def customer_visits_stream(
     lines = message_lines(stream_messages(spark, tables)).dropna(subset=[*_VISITOR, "sale_timestamp"])
     with StreamJob(spark, "visits", output, interval) as job:
         # With both ends in the key, a filter on time applies before stored versions are compared.
-        visits = UpsertTable(spark, job.path("visits"), VISIT, [*_VISITOR, "visit_start", "visit_end"])
+        visits = UpsertTable(spark, job.path("visits"), VISIT, [*_VISITOR, *_ENDS], dated_by=_ENDS)
 
         def extend(batch: DataFrame, number: int) -> None:
             def nearby(rows: DataFrame) -> DataFrame:
-                in_reach = near_in_time(batch, "sale_timestamp", gap_seconds, ["visit_start", "visit_end"])
+                in_reach = near_in_time(batch, "sale_timestamp", gap_seconds, _ENDS, dated=True)
                 return narrow_to_keys(rows.where(in_reach), batch, _VISITOR, batch.count())
 
             stored = visits.read(number, nearby).withColumn("stored", F.lit(True))
