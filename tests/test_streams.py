@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import add_file, add_messages, assert_matches_sql, at, data_files, rows_of, sale, silver_line
 from tillhouse.definitions import definition
 from tillhouse.plans.sales import message_lines
+from tillhouse.sources import folders
 from tillhouse.sources.tables import read_table, stream_messages
 from tillhouse.streaming.alerts import card_in_two_cities_stream, store_silences_stream
 from tillhouse.streaming.layers import bronze_stream, silver_fresh_products_stream
@@ -237,3 +238,13 @@ def test_a_late_card_use_moves_the_alert(spark, shop, output):
     assert alerts() == [(1, 0)]
     add_messages(shop, 2, sale("c", "09:59:00", store=2))
     assert alerts() == [(2, 0)]
+
+
+def test_a_frozen_dimension_lasts_as_long_as_its_job(spark, shop, output):
+    with StreamJob(spark, "frozen", output, None) as job:
+        stores = job.freeze(shop, "dim_stores")
+        add_file(shop, "dim_stores", [(3, "Station", "Cole", "East")])
+        copies = stores.inputFiles()
+        assert copies and stores.count() == 2
+    assert not any(folders.exists(spark, copy) for copy in copies)
+    assert read_table(spark, shop, "dim_stores").count() == 3

@@ -13,6 +13,7 @@ Every job takes two options:
 import logging
 import time
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -41,6 +42,7 @@ class StreamJob:
         self.interval = interval
         self._queries: list[StreamingQuery] = []
         self._last_logged: dict[str, int] = {}
+        self._frozen = ExitStack()
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -52,14 +54,15 @@ class StreamJob:
         finally:
             while self._queries:
                 self._queries.pop().stop()
+            self._frozen.close()
 
     def path(self, table: str) -> str:
         """Where the job keeps a table."""
         return f"{self.output}/{table}"
 
     def freeze(self, tables: Tables, name: str) -> DataFrame:
-        """Read a dimension once. Unlike a cache, the copy stays the same when an executor is lost."""
-        return Scratch(self.spark).stage(read_table(self.spark, tables, name))
+        """Copy a dimension until the ``with`` block ends. Unlike a cache, it stays the same if an executor is lost."""
+        return self._frozen.enter_context(Scratch(self.spark)).stage(read_table(self.spark, tables, name))
 
     def append_files(
         self, rows: DataFrame, table: str, partition_by: Sequence[str] = (), interval: str | None = None

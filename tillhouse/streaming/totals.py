@@ -19,7 +19,7 @@ from tillhouse.plans.sales import message_lines, parse_sales, sale_fields, with_
 from tillhouse.schemas import BRONZE, INT, LONG, TEXT, TIME, TOTAL, record
 from tillhouse.sources.batches import SnapshotTable, UpsertTable
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import Tables, stream_messages
+from tillhouse.sources.tables import Tables, read_table, stream_messages
 from tillhouse.streaming.replay import EVENING, MIDDAY, deliveries
 from tillhouse.streaming.runner import StreamJob
 from tillhouse.streaming.sums import add_to_totals
@@ -122,7 +122,8 @@ def late_lines_dropped_stream(
     store name and city, the lines in bronze next to the lines and sales that the totals counted.
     """
     job = StreamJob(spark, "late-lines", output, None)
-    stores = job.freeze(tables, "dim_stores")
+    # The result reads this copy too, so it outlives the job.
+    stores = Scratch(spark).stage(read_table(spark, tables, "dim_stores"))
     measures = [F.count("*").alias("counted_lines"), total("line_item_total").alias("total_sales")]
     for _, messages in deliveries(job, tables, cuts):
         with job:
