@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
@@ -19,6 +20,7 @@ from tillhouse.llm import token_counts as counting
 from tillhouse.llm.bpe import BytePairCode, decode_ids, encode_texts
 from tillhouse.llm.pre_tokens import PRE_TOKEN
 from tillhouse.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY, bpe_round_trip, token_counts
+from tillhouse.llm.tokenizer_files import open_tokenizer
 from tillhouse.llm.vocabularies import vocabulary_file
 
 FRAGMENTS = [*"ab e  \n\t'sldt1.<|>éΣİ漢😀\xa0\u3000\u0301\x1c\x85\x00", "'re", "ing", "\r\n"]
@@ -68,6 +70,25 @@ def test_counts_of_unusual_texts_with_few_frequent_words(stored, monkeypatch, na
     assert [tokens for *_, tokens in rows_of(counted)] == expected
 
 
+def test_counts_match_a_sentencepiece_model(stored, corpus, monkeypatch):
+    monkeypatch.setattr(counting, "FREQUENT_WORDS", 50)
+    path, scrambled = vocabulary_file("piece_bpe_32k.model"), scrambled_texts(10 * len(corpus))
+    texts = [*corpus["text"].to_pylist(), *scrambled, *(text.replace("e", "▁") + "<s>" for text in scrambled)]
+    expected = SentencePieceProcessor(model_file=str(path)).encode([text or "" for text in texts])
+    counted = counting.count_tokens(with_clashing_columns(stored(documents(texts))), path)
+    assert [tokens for *_, tokens in rows_of(counted)] == list(map(len, expected))
+
+
+def test_tokenizers_that_cannot_be_counted_by_word_are_refused(tmp_path):
+    unsplit = Tokenizer.from_file(str(vocabulary_file(WORD_VOCABULARY)))
+    unsplit.pre_tokenizer = None
+    unsplit.save(str(tmp_path / "unsplit.json"))
+    with pytest.raises(ValueError, match="at spaces"):
+        open_tokenizer(tmp_path / "unsplit.json")
+    with pytest.raises(ValueError, match="neither"):
+        open_tokenizer(vocabulary_file(BYTE_VOCABULARY))
+
+
 def test_digests_of_the_round_trip_match_the_library(spark, tables, corpus, library):
     expected = Counter()
     for row in corpus.to_pylist():

@@ -7,7 +7,6 @@ Word frequencies are as skewed as keys can be, so the join has two parts. The mo
 table, meet the documents where these are read. Only the others are shuffled.
 """
 
-import re
 from itertools import accumulate
 from pathlib import Path
 
@@ -16,11 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import flat_bytes, list_array, owners, run_starts
+from tillhouse.llm.arrays import list_array, owners, run_starts
 from tillhouse.llm.frames import map_slices, slices, text_of, with_computed
-from tillhouse.llm.words import spaced_chunks
+from tillhouse.llm.tokenizer_files import PreTokenizer, open_tokenizer
 from tillhouse.llm.workspace import Workspace
 
 # The table that every task gets holds the pre-tokens of at most this many words of at most this many bytes.
@@ -34,78 +32,21 @@ _SLICE_BYTES = 10 << 20
 _SPLIT_AT_ONCE_BYTES = 64 << 10
 
 
-class PreTokenizer:
-    """The two halves of a ``tokenizers`` file whose pre-tokens never reach across the space before a word."""
-
-    def __init__(self, path: str | Path):
-        self.__setstate__(Path(path).read_text(encoding="utf-8"))
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.normalized or token.lstrip or token.rstrip or token.single_word for token in added):
-            raise ValueError("added tokens must be matched exactly as they are written")
-        if not self._tokenizer.pre_tokenizer or self.split("a. b c") != sum(map(self.split, ["a.", " b", " c"]), []):
-            raise ValueError("the tokenizer must split texts at spaces")
-
-    def __getstate__(self) -> str:
-        return self._definition
-
-    def __setstate__(self, definition: str) -> None:
-        self._definition = definition
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._normalizer, self._splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        self._added = {token.content for token in self._tokenizer.get_added_tokens_decoder().values()}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def split(self, text: str) -> list[str]:
-        """The pre-tokens of a text. The string of an added token is one, marked by a leading space."""
-        found = []
-        for part in self._added_pattern.split(text):
-            if part in self._added:
-                found.append(f" {part}")
-            elif part:
-                normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                found += [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(normal)]
-        return found
-
-    def pieces(self, rows: pa.RecordBatch) -> dict:
-        """The number of tokens into which each ``pre_token`` falls."""
-        tokenize, marked = self._tokenizer.model.tokenize, {f" {token}" for token in self._added}
-        counts = [1 if pre_token in marked else len(tokenize(pre_token)) for pre_token in rows["pre_token"].to_pylist()]
-        return {"pre_token": rows["pre_token"], "pieces": counts}
-
-    def frequencies(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct pre-tokens of the texts, and triples of a text, a pre-token's number and its uses there."""
-        data, byte_offsets = flat_bytes(texts)
-        chunks, cuts = spaced_chunks(data, byte_offsets)
-        distinct = chunks.dictionary.cast(pa.string())
-        blocks = (distinct[part].to_pylist() for part in slices(distinct, _SPLIT_AT_ONCE_BYTES))
-        lists = pa.list_(pa.string())
-        split = pa.chunked_array([pa.array(map(self.split, block), lists) for block in blocks], lists).combine_chunks()
-        pre_tokens = split.flatten().dictionary_encode()
-        used = pa.ListArray.from_arrays(split.offsets, pre_tokens.indices).take(chunks.indices)
-        pairs = owners(np.diff(used.offsets.to_numpy()[np.searchsorted(cuts, byte_offsets)]))
-        pairs <<= 32
-        pairs |= used.values.to_numpy()
-        pairs.sort()
-        starts = run_starts(pairs)
-        pre_token, text = pairs[starts].astype("<i8", copy=False).view("<i4").reshape(-1, 2).T
-        return pre_tokens.dictionary, text, pre_token, np.diff(starts, append=len(pairs))
-
-
 def count_tokens(
     docs: DataFrame, tokenizer_file: str | Path, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Per input row: ``doc_id``, ``n_bytes`` and ``n_tokens``, as the ``tokenizers`` library would encode the text.
+    """Per input row: ``doc_id``, ``n_bytes`` and ``n_tokens``, as the file's own library would encode the text.
 
-    No special token is added, but the string of one inside a text counts as that token. A null text has no tokens.
-    Rows are counted apart even if they share an id or have none.
+    That is ``tokenizers`` for a ``.json`` and ``sentencepiece`` for a ``.model``. No special token is added. The string
+    of one inside a text counts as that token with the former, and as plain text with the latter. A null text has no
+    tokens. Rows are counted apart even if they share an id or have none.
     """
-    tokenizer, scratch = PreTokenizer(tokenizer_file), Workspace(docs.sparkSession)
+    tokenizer, scratch = open_tokenizer(tokenizer_file), Workspace(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"))
     frequent = _with_pieces(_frequent_pre_tokens(texts, tokenizer, scratch), tokenizer).toArrow().combine_chunks()
 
     def join_frequent(batch: pa.Array) -> dict:
-        pre_tokens, text, pre_token, uses = tokenizer.frequencies(batch)
+        pre_tokens, text, pre_token, uses = _frequencies(batch, tokenizer)
         known = frequent["pieces"].take(pc.index_in(pre_tokens, frequent["pre_token"]))
         pieces = known.fill_null(-1).to_numpy()[pre_token]
         rare = np.flatnonzero(pieces < 0)
@@ -129,17 +70,38 @@ def count_tokens(
     return rows.join(rare_tokens, "row", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
 
 
+def _frequencies(texts: pa.Array, tokenizer: PreTokenizer) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pre-tokens of the texts, and triples of a text, a pre-token's number and its uses there."""
+    chunks, chunk_offsets = tokenizer.chunks(texts)
+    distinct = chunks.dictionary.cast(pa.string())
+    blocks = (distinct[part].to_pylist() for part in slices(distinct, _SPLIT_AT_ONCE_BYTES))
+    lists = pa.list_(pa.string())
+    split = pa.chunked_array([pa.array(map(tokenizer.split, block), lists) for block in blocks], lists).combine_chunks()
+    pre_tokens = split.flatten().dictionary_encode()
+    used = pa.ListArray.from_arrays(split.offsets, pre_tokens.indices).take(chunks.indices)
+    pairs = owners(np.diff(used.offsets.to_numpy()[chunk_offsets]))
+    pairs <<= 32
+    pairs |= used.values.to_numpy()
+    pairs.sort()
+    starts = run_starts(pairs)
+    pre_token, text = pairs[starts].astype("<i8", copy=False).view("<i4").reshape(-1, 2).T
+    return pre_tokens.dictionary, text, pre_token, np.diff(starts, append=len(pairs))
+
+
 def _with_pieces(rows: DataFrame, tokenizer: PreTokenizer) -> DataFrame:
     """Each distinct ``pre_token`` with its number of ``pieces``."""
-    distinct = rows.select("pre_token").distinct()
-    return map_slices(distinct, tokenizer.pieces, "pre_token string, pieces long", by="pre_token")
+
+    def counted(batch: pa.RecordBatch) -> dict:
+        return {"pre_token": batch["pre_token"], "pieces": tokenizer.count_pieces(batch["pre_token"].to_pylist())}
+
+    return map_slices(rows.select("pre_token").distinct(), counted, "pre_token string, pieces long", by="pre_token")
 
 
 def _frequent_pre_tokens(texts: DataFrame, tokenizer: PreTokenizer, scratch: Workspace) -> DataFrame:
     """The pre-tokens of the words that slices repeat most. Which ones these are decides only where they are joined."""
 
     def repeated_words(batch: pa.RecordBatch) -> dict:
-        chunks, _ = spaced_chunks(*flat_bytes(batch["text"]))
+        chunks, _ = tokenizer.chunks(batch["text"])
         uses = np.bincount(chunks.indices.to_numpy())
         chosen = (uses > 1) & (pc.binary_length(chunks.dictionary).to_numpy() <= _FREQUENT_WORD_BYTES)
         return {"word": chunks.dictionary.filter(chosen), "uses": uses[chosen]}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse.session import default_setting
 from tillhouse.sources.scratch import Scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,11 +16,5 @@ class Workspace(Scratch):
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a scan of the stored result."""
-        settings = rows.sparkSession.conf
-        if settings.get(_RELEASE_SHUFFLES, None) is not None:
+        with default_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
             return super().stage(rows)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
-            return super().stage(rows)
-        finally:
-            settings.unset(_RELEASE_SHUFFLES)
