@@ -1,8 +1,12 @@
-"""Scratch space for operators that run many jobs over a corpus."""
+"""Scratch space for operators that run many jobs over a corpus, and results that outlast a failed run."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import default_setting
+from tillhouse.sources import folders
 from tillhouse.sources.scratch import Scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -18,3 +22,16 @@ class Workspace(Scratch):
         """Compute ``rows`` once and return them as a scan of the stored result."""
         with default_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
             return super().stage(rows)
+
+
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that a completed call left in ``folder``, or else the result of ``compute``, stored there.
+
+    Each attempt writes a new subfolder, so what a failed one left is neither read nor overwritten.
+    """
+    for name in sorted(folders.child_names(spark, folder)):
+        if folders.exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{folder}/{name}")
+    attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
+    compute().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
+    return spark.read.parquet(attempt)
