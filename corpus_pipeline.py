@@ -4,6 +4,8 @@ Each stage is a function of the session, the documents that the stage before it
 tables. All but the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.pii import redact_personal_data, train_pii_model
 from tillhouse.llm.queries import BYTE_VOCABULARY, MIX, read_corpus_table
 from tillhouse.llm.vocabularies import vocabulary_file
+from tillhouse.llm.workspace import stored_once
 from tillhouse.sources.scratch import Scratch
 
 # The share of a document's words that must be in one language.
@@ -67,11 +70,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads what the one before it wrote to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each reads what the one before it wrote as Parquet.
+
+    Without ``output`` these are scratch tables in the shared folder. With it they stay, in a subfolder for each stage,
+    and a run on the same folder goes on after the last stage that was completed. So each corpus needs its own.
+    """
     scratch, docs = Scratch(spark), read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch.stage(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = stored_once(spark, f"{output}/{name}", compute) if output else scratch.stage(compute())
     return docs
 
 
