@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, documents, edited, odd_documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -29,6 +32,21 @@ def test_the_decisions_of_every_stage_take_effect(spark, stored):
     assert all(row.size == row.copies == str(row.doc_id) for row in kept[4] if row.doc_id is not None)
 
 
+def test_a_failed_run_goes_on_after_its_last_completed_stage(spark, stored, output, monkeypatch):
+    tables, (_, _, redact, _, tokenise) = {"documents": stored(odd_documents())}, corpus_pipeline.STAGES
+
+    def failing(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.isnotnull("doc_id"), "failed on purpose").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [redact, (tokenise[0], failing)])
+    with pytest.raises(Exception, match="failed on purpose"):
+        corpus_pipeline.run(spark, tables, output=output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(redact[0], failing), tokenise])
+    resumed = corpus_pipeline.run(spark, tables, output=output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [redact, tokenise])
+    assert rows_of(resumed) == rows_of(corpus_pipeline.run(spark, tables))
+
+
 def test_an_empty_corpus_passes_through(spark, stored):
     result = corpus_pipeline.run(spark, {"documents": stored(DOCUMENTS.empty_table())})
     assert result.columns == [*DOCUMENTS.names, "n_tokens", "token_ids", "round_trip"] and result.isEmpty()
