@@ -50,6 +50,17 @@ def test_many_cells_unequal_norms_and_a_hot_vector(spark, stored, monkeypatch):
     assert_good_search(rows_of(found), vectors.astype(float))
 
 
+def test_one_huge_vector_and_a_query_with_only_negative_scores(spark, stored, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_COMPONENTS", 40_000)
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(8000, 29)).astype(np.float32)
+    vectors[:, 0] = np.abs(vectors[:, 0]) + 0.1
+    vectors[0], vectors[1] = -np.eye(29)[0], 1000 * vectors[1]
+    found = rows_of(embedding_neighbours(spark, {"embeddings": stored(embeddings(enumerate(vectors.tolist())))}))
+    assert_good_search(found, vectors.astype(float))
+    assert len({row[2] for row in found if row[0] == 0} & {*np.argsort(vectors[:, 0])[1:21]}) >= 18
+
+
 def test_unusable_vectors_repeated_ids_and_ties(spark, stored):
     unusable = [None, [], [0, 0], [1, None], [float("nan"), 1], [float("inf"), 1], [1, 2, 3]]
     rows = [(0, [1, 0]), (0, [1, 0]), (3, [2, 5]), (2, [2, -1]), (1, [-1, 0]), (1, [9, 9]), (None, [5, 5])]

@@ -1,9 +1,9 @@
 """Nearest neighbours by inner product, from a kd-tree over stable random projections (Sun and others, 2014).
 
-One more coordinate puts all vectors on a sphere, where the largest inner product is the least distance (Bachrach and
-others, 2014). A Gaussian projection to a few dimensions multiplies a squared distance by a chi-square variable. So a
-query verifies its projected neighbours, nearest first, until a vector better than its worst find would have turned up
-with the wanted confidence.
+The tree holds the directions of the vectors, and a Gaussian projection to a few dimensions multiplies their squared
+distances by a chi-square variable. Among vectors of about one norm, a *ring*, only a near direction can have a large
+inner product (Yan and others, 2018). So ring by ring, longest first, a query verifies its projected neighbours from the
+nearest outwards, until a vector better than its worst find would have turned up with the wanted confidence.
 
 The top of the tree divides the vectors among Spark's tasks, which build the rest. A query first searches its own
 cell, and then only those cells that the chi-square test does not rule out by what it found there.
@@ -11,6 +11,7 @@ cell, and then only those cells that the chi-square test does not rule out by wh
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ BLOCK_QUERIES = 1024
 SAMPLE_ROWS = 200_000
 _MAX_TOP_DEPTH = 14
 
+# The norms of this many rings span a factor of two.
+_RINGS_PER_OCTAVE = 3
+
 _FOUND = "query_id long, ids array<long>, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
@@ -60,19 +64,19 @@ def nearest_neighbours(
         raise ValueError("count must be positive, dimensions positive and even, and confidence between 0 and 1")
     spark, scratch = vectors.sparkSession, Workspace(vectors.sparkSession)
     queries, vectors = (_usable(rows, id_column, vector_column) for rows in (queries, vectors))
-    by_length = vectors.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("rows"), F.max("norm"))
+    by_length = vectors.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("rows"))
     usual = by_length.orderBy(F.desc("rows"), "length").first()
     if usual is None:
         return empty_table(spark, StructType.fromDDL(_RESULT))
-    length, rows, radius = usual
+    length, rows = usual
     queries, vectors = (least_per_key(side.where(F.size("vector") == length), ["id"]) for side in (queries, vectors))
 
     # One more than is asked for, since a query may find itself. Copies of a vector beyond that can never rank.
     wanted = count + 1
     points = top_per_group(vectors, ["vector"], ["id"], wanted, "copy").groupBy("vector")
     points = scratch.stage(points.agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    matrix = np.random.default_rng(seed).standard_normal((length + 1, dimensions))
-    space = _Space(matrix, radius, chi_square_quantile(confidence, dimensions), wanted)
+    matrix = np.random.default_rng(seed).standard_normal((length, dimensions))
+    space = _Space(matrix, chi_square_quantile(confidence, dimensions), wanted)
     index = _Index(points, rows, space, scratch)
 
     queries = scratch.stage(index.with_home(queries.select(F.col("id").alias("query_id"), "vector")))
@@ -101,10 +105,10 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """``id``, ``vector`` and ``norm``, which a null or non-finite component makes null or non-finite too."""
+    """``id`` and ``vector`` where the norm is positive and finite, which no null or non-finite component allows."""
     named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part.cast("double") * part))
-    return named.withColumn("norm", norm).where("id IS NOT NULL AND norm > 0 AND norm < double('inf')")
+    return named.where(F.col("id").isNotNull() & (norm > 0) & (norm < math.inf))
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -116,30 +120,28 @@ class _Space:
     """The projection, and the search within one task."""
 
     matrix: np.ndarray
-    radius: float
     quantile: float
     wanted: int
 
-    def project_points(self, vectors: np.ndarray) -> np.ndarray:
-        inside = vectors / self.radius
-        height = np.sqrt(np.maximum(1 - (inside**2).sum(axis=1), 0))
-        return np.column_stack([inside, height]) @ self.matrix
-
-    def project_queries(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The projections of the queries' directions, and their norms."""
+    def project(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The projections of the vectors' directions, and their norms."""
         norms = np.linalg.norm(vectors, axis=1)
-        return vectors / norms[:, None] @ self.matrix[:-1], norms
+        return vectors / norms[:, None] @ self.matrix, norms
+
+    def reach(self, score: float, norm: float, shortest, longest):
+        """The squared projected distance within which a vector of at least that score lies, with the confidence.
 
-    def reach(self, score: float, norm: float) -> float:
-        """The squared projected distance within which a vector of at least that score lies, with the confidence."""
-        return self.quantile * (2 - 2 * score / norm / self.radius + 1e-12)
+        ``norm`` is the query's. Bounds on the vector's own may be arrays; if they rule it out, the reach is negative.
+        """
+        least_cosine = score / norm / (longest if score > 0 else shortest)
+        return self.quantile * (2 - 2 * least_cosine + 1e-12)
 
     def search(self, queries: pa.Table, points: pa.Table) -> pa.Table:
         """The best points of a shard for each query, as far as they reach the query's ``floor``."""
         asked, found, scores = [], [np.empty(0, np.int64)], [np.empty(0)]
         if len(queries) and len(points):
             shard, targets = _Shard(self, points), _matrix(queries["vector"].combine_chunks())
-            for row, query in enumerate(zip(targets, *self.project_queries(targets), queries["floor"].to_numpy())):
+            for row, query in enumerate(zip(targets, *self.project(targets), queries["floor"].to_numpy())):
                 best, score = shard.search(*query)
                 asked += [row] * len(best)
                 found.append(best)
@@ -148,31 +150,48 @@ class _Space:
         return pa.table({"query_id": query_ids, "ids": ids, "score": np.concatenate(scores)})
 
 
+class _Ring(NamedTuple):
+    """The numbers of some points, the least and greatest of their norms, and the tree of their projections."""
+
+    points: np.ndarray
+    norms: tuple[float, float]
+    tree: KdTree
+
+
 class _Shard:
-    """The points of one task, under the lower part of the tree."""
+    """The points of one task, with the lower part of the tree built for each ring."""
 
     def __init__(self, space: _Space, points: pa.Table):
         self._space, self._vectors = space, _matrix(points["vector"].combine_chunks())
         self._least_id = pc.list_element(points["ids"], 0).to_numpy()
-        self._tree = KdTree(space.project_points(self._vectors))
+        projections, norms = space.project(self._vectors)
+        octaves = np.log2(norms)
+        ring = np.floor(_RINGS_PER_OCTAVE * (octaves.max() - octaves))
+        rings = (np.flatnonzero(ring == number) for number in np.unique(ring))
+        self._rings = [_Ring(own, (norms[own].min(), norms[own].max()), KdTree(projections[own])) for own in rings]
         # Single precision, with a bound on its rounding error, rules out most points at half the memory traffic.
-        self._rough = (self._vectors / space.radius).astype(np.float32)
+        self._norms, self._directions = norms, (self._vectors / norms[:, None]).astype(np.float32)
         self._rounding = (self._vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
 
     def search(self, target: np.ndarray, projected: np.ndarray, norm: float, floor: float):
-        """The numbers and exact scores of the best points that were verified before the stopping test held."""
+        """The numbers and exact scores of the best points that were verified before the stopping tests held."""
         space, direction = self._space, (target / norm).astype(np.float32)
         best, scores = np.empty(0, np.int64), np.empty(0)
-        for batch, searched in self._tree.outwards_from(projected):
-            batch = batch[self._rough.take(batch, axis=0) @ direction >= floor / norm / space.radius - self._rounding]
-            verified = np.einsum("ij,j->i", self._vectors.take(batch, axis=0), target)
-            if (good := verified >= floor).any():
-                best, scores = np.append(best, batch[good]), np.append(scores, verified[good])
-                order = np.lexsort([self._least_id[best], -scores])[: space.wanted]
-                best, scores = best[order], scores[order]
-                floor = scores[-1] if len(best) == space.wanted else floor
-            if searched > space.reach(floor, norm):
+        for ring in self._rings:
+            if space.reach(floor, norm, *ring.norms) < 0:
                 break
+            for places, searched in ring.tree.outwards_from(projected):
+                batch = ring.points[places]
+                greatest_cosine = self._directions.take(batch, axis=0) @ direction + self._rounding
+                batch = batch[greatest_cosine * self._norms[batch] >= floor / norm]
+                verified = np.einsum("ij,j->i", self._vectors.take(batch, axis=0), target)
+                if (good := verified >= floor).any():
+                    best, scores = np.append(best, batch[good]), np.append(scores, verified[good])
+                    order = np.lexsort([self._least_id[best], -scores])[: space.wanted]
+                    best, scores = best[order], scores[order]
+                    floor = scores[-1] if len(best) == space.wanted else floor
+                if searched > space.reach(floor, norm, *ring.norms):
+                    break
         return best, scores
 
 
@@ -185,7 +204,7 @@ class _Index:
         dimensions = space.matrix.shape[1]
 
         def project(vectors: pa.Array) -> dict:
-            projections = space.project_points(_matrix(vectors))
+            projections, _ = space.project(_matrix(vectors))
             return {"projection": list_array(dimensions * np.arange(len(vectors) + 1), projections.ravel())}
 
         drawn = points.where(F.pmod(F.xxhash64("vector"), F.lit(rows)) < min(SAMPLE_ROWS, 256 << depth))
@@ -193,10 +212,16 @@ class _Index:
         top = Splits.fit(sample.toArrow()[0].combine_chunks().flatten().to_numpy().reshape(-1, dimensions), depth)
 
         def locate(vectors: pa.Array) -> dict:
-            return {"cell": top.leaf_of(space.project_points(_matrix(vectors)))}
+            projections, norms = space.project(_matrix(vectors))
+            return {"cell": top.leaf_of(projections), "norm": norms}
 
         self._space, self._top, self._scratch = space, top, scratch
-        self._points = scratch.stage(with_computed(points, locate, "cell long", F.col("vector")))
+        located = scratch.stage(with_computed(points, locate, "cell long, norm double", F.col("vector")))
+        # The least and greatest norm of each cell. Those of an empty one are NaN, which no query reaches.
+        self._norms = np.full((2, 1 << depth), np.nan)
+        for cell, *norms in located.groupBy("cell").agg(F.min("norm"), F.max("norm")).collect():
+            self._norms[:, cell] = norms
+        self._points = located.drop("norm")
         self._shards = self._points.groupBy("cell").agg(F.ceil(F.count("*") / (2 * shard_rows)).alias("shards"))
 
     def with_home(self, queries: DataFrame) -> DataFrame:
@@ -204,17 +229,19 @@ class _Index:
         space, top = self._space, self._top
 
         def locate(vectors: pa.Array) -> dict:
-            return {"home": top.leaf_of(space.project_queries(_matrix(vectors))[0])}
+            return {"home": top.leaf_of(space.project(_matrix(vectors))[0])}
 
         return with_computed(queries, locate, "home long", F.col("vector"))
 
     def with_other_cells(self, queries: DataFrame) -> DataFrame:
         """A row for each ``cell`` but its ``home`` in which a query may find a score of at least its ``floor``."""
-        space, boxes = self._space, self._top.leaf_boxes(self._space.matrix.shape[1])
+        space, norms, boxes = self._space, self._norms, self._top.leaf_boxes(self._space.matrix.shape[1])
 
         def locate(vectors: pa.Array, floors: pa.Array) -> dict:
-            asked = zip(*space.project_queries(_matrix(vectors)), floors.to_numpy())
-            cells = [np.flatnonzero(box_distances(at, *boxes) <= space.reach(floor, norm)) for at, norm, floor in asked]
+            cells = [
+                np.flatnonzero(box_distances(projected, *boxes) <= space.reach(floor, norm, *norms))
+                for projected, norm, floor in zip(*space.project(_matrix(vectors)), floors.to_numpy())
+            ]
             return {"cells": list_array(offsets_of([len(near) for near in cells]), np.concatenate(cells))}
 
         inputs = F.col("vector"), F.col("floor")
