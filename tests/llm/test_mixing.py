@@ -1,6 +1,7 @@
 """Targets against repeated resharing, the flow against enumeration, and the selection against its targets."""
 
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import cycle, product
 
@@ -67,6 +68,25 @@ def test_the_flow_is_greatest_and_of_those_the_cheapest(monkeypatch):
         assert merit([flows[source].get(pattern, 0) for source, pattern in arcs]) == best
 
 
+def test_thousands_of_overlapping_patterns_are_routed_in_seconds():
+    chance = random.Random(0)
+    patterns = (tuple(sorted(chance.sample(range(30), chance.randint(1, 5)))) for _ in range(20_000))
+    sizes = {pattern: chance.randint(1, 10**6) for pattern in patterns}
+    wanted = {source: weight * sum(sizes.values()) // 60 for source, weight in zip(range(30), cycle([5, 2, 1]))}
+    began = time.process_time()
+    flows = quotas.route(sizes, wanted, 2)
+    assert time.process_time() - began < 20
+    assert {source: sum(taken.values()) for source, taken in flows.items()} == wanted
+    assert all(sum(flows[source].get(pattern, 0) for source in pattern) <= 2 * size for pattern, size in sizes.items())
+
+
+def test_supply_is_handed_over_along_a_chain_of_any_length(monkeypatch):
+    monkeypatch.setattr(quotas, "STEPS_PER_EPOCH", 1)
+    sizes = {(source, source + 1): 7 for source in range(3000)} | {(3000,): 7}
+    flows = quotas.route(sizes, dict.fromkeys(range(3001), 7), 1)
+    assert flows == {pattern[0]: {pattern: 7} for pattern in sizes}
+
+
 def test_overlapping_sources_are_served_without_needless_repeats(stored, monkeypatch):
     tags = [["news"], ["science", "news", "news"], ["science"], None, ["unwanted"]]
     table = pa.table({"doc_id": range(5000), "text": ["ten words"] * 5000, "source": tags * 1000})

@@ -1,7 +1,7 @@
 """How many tokens each source gives to a mix, and from which of its overlapping parts. Works on totals only."""
 
-from collections import defaultdict, deque
-from collections.abc import Hashable, Mapping
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Mapping
 from fractions import Fraction
 
 # The set of sources to which a document belongs.
@@ -29,42 +29,86 @@ def route(sizes: Mapping[Pattern, int], quotas: Mapping[Hashable, int], max_epoc
     As nothing else has a cost, successive shortest paths come down to opening the steps in turn and augmenting until
     no path is left. A path may hand an earlier supply over to another source, but never withdraws it.
     """
-    flows = {source: defaultdict(int) for source in quotas}
-    lacking, supplied = dict(quotas), dict.fromkeys(sizes, 0)
-    # Sources from which no path leads to an unmet quota. That never changes back.
-    closed = set()
-    for step in range(1, max_epochs * STEPS_PER_EPOCH + 1):
-        for pattern, size in sizes.items():
-            while (spare := size * step // STEPS_PER_EPOCH - supplied[pattern]) > 0:
-                path = _path_to_quota(pattern, flows, lacking, closed)
-                if not path:
-                    break
-                end = path[0][2]
-                amount = min(spare, lacking[end], *(flows[giver][via] for giver, via, _ in path[:-1]))
-                for giver, via, _ in path[:-1]:
-                    flows[giver][via] -= amount
-                for _, via, taker in path:
-                    flows[taker][via] += amount
-                supplied[pattern] += amount
-                lacking[end] -= amount
-    return {source: {pattern: flow for pattern, flow in taken.items() if flow} for source, taken in flows.items()}
-
-
-def _path_to_quota(pattern: Pattern, flows: Mapping, lacking: Mapping, closed: set) -> list[tuple]:
-    """Hand-overs ``(giver, via pattern, taker)`` from an unmet quota back to ``pattern``, whose giver is itself."""
-    reached = {source: (source, pattern, source) for source in pattern if source not in closed}
-    queue = deque(reached)
-    while queue:
-        source = queue.popleft()
-        if lacking[source]:
-            path = [reached[source]]
-            while path[-1][0] != path[-1][2]:
-                path.append(reached[path[-1][0]])
-            return path
-        for via in (via for via, flow in flows[source].items() if flow):
-            for taker in via:
-                if taker not in reached and taker not in closed:
-                    reached[taker] = (source, via, taker)
-                    queue.append(taker)
-    closed.update(reached)
-    return []
+    network = _Network(sizes, quotas)
+    for step in range(max_epochs * STEPS_PER_EPOCH):
+        spare = {pattern: _step_size(size, step) for pattern, size in sizes.items()}
+        while spare:
+            spare = network.fill_shortest_paths(spare)
+    flows = network.flows.items()
+    return {source: {pattern: flow for pattern, flow in taken.items() if flow} for source, taken in flows}
+
+
+def _step_size(size: int, step: int) -> int:
+    return size * (step + 1) // STEPS_PER_EPOCH - size * step // STEPS_PER_EPOCH
+
+
+class _Network:
+    """The ``flows`` of each source from each of its patterns.
+
+    One search finds the shortest paths of all patterns at once (Dinitz, 1970), and the next is needed only when these
+    are full. So the work grows with the memberships times the length of the paths, not with the square of the patterns.
+    """
+
+    def __init__(self, patterns: Iterable[Pattern], quotas: Mapping[Hashable, int]):
+        self.flows, self._lacking = {source: {} for source in quotas}, dict(quotas)
+        for pattern in patterns:
+            for source in pattern:
+                self.flows[source][pattern] = 0
+
+    def fill_shortest_paths(self, spare: Mapping[Pattern, int]) -> dict[Pattern, int]:
+        """Send spare tokens to unmet quotas; returns those that are left and may yet find a longer path."""
+        takers, handovers = self._next_steps()
+        left = {}
+        for pattern, tokens in spare.items():
+            if pattern in takers:
+                while tokens and (path := self._path(pattern, takers, handovers)):
+                    tokens -= self._augment(path, [takers[via][-1] for via in path], tokens)
+                if tokens:
+                    left[pattern] = tokens
+        return left
+
+    def _next_steps(self) -> tuple[dict, dict]:
+        """On shortest paths to unmet quotas: the sources that take from each pattern, and what each can hand over."""
+        takers, handovers = {}, {}
+        sources = {source: [] for source, tokens in self._lacking.items() if tokens}
+        while sources:
+            handovers |= sources
+            patterns = defaultdict(list)
+            for source in sources:
+                for pattern in self.flows[source]:
+                    if pattern not in takers:
+                        patterns[pattern].append(source)
+            takers |= patterns
+            sources = defaultdict(list)
+            for pattern in patterns:
+                for source in pattern:
+                    if source not in handovers and self.flows[source][pattern]:
+                        sources[source].append(pattern)
+        return takers, handovers
+
+    def _path(self, pattern: Pattern, takers: dict, handovers: dict) -> list[Pattern]:
+        """Patterns whose last takers each hand over the next one, up to an unmet quota. Dead ends are struck out."""
+        path = [pattern]
+        while path:
+            if not (sources := takers[path[-1]]):
+                path.pop()
+            elif self._lacking[source := sources[-1]]:
+                break
+            elif not (onward := handovers[source]):
+                sources.pop()
+            elif self.flows[source][onward[-1]] and takers[onward[-1]]:
+                path.append(onward[-1])
+            else:
+                onward.pop()
+        return path
+
+    def _augment(self, path: list[Pattern], sources: list[Hashable], tokens: int) -> int:
+        """Send as many of the tokens as the path admits, and return their number."""
+        handed = list(zip(sources, path[1:]))
+        amount = min(tokens, self._lacking[sources[-1]], *[self.flows[source][via] for source, via in handed])
+        for source, via in handed:
+            self.flows[source][via] -= amount
+        for source, via in zip(sources, path):
+            self.flows[source][via] += amount
+        self._lacking[sources[-1]] -= amount
+        return amount
