@@ -110,3 +110,33 @@ def test_links_in_either_direction_across_files_and_past_damage(spark, tmp_path)
     assert (alone.payload, alone.requests, alone.metadata) == (b"plain", [], [])
     assert (answer.payload, answer.requests[0].fields) == (b"hello", {"accept": "a, b, c"})
     assert [note.payload for note in answer.metadata] == [b"early", b"later"]
+
+
+def test_chunked_bodies_and_revisits_that_state_only_a_digest(spark, tmp_path):
+    head, http = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n", "Content-Type: application/http"
+    digest, unfinished = "WARC-Payload-Digest: sha1:SAME", b"5\r\nhello\r\nff\r\n wor"
+    records = [
+        record("response", "chunked", head + b"5;x=1\r\nhello\r\nA\r\n\r\n\r\n world\r\n0\r\n\r\n", http, digest),
+        record("response", "joined", head + b"<p>plain</p>", http),
+        record("response", "unfinished", head + unfinished, http),
+        record("revisit", "again", head, http, digest),
+        record("revisit", "lost", head, http),
+    ]
+    (tmp_path / "1.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    captures = resolve_revisits(assemble_captures(read_records(spark, str(tmp_path))))
+    assert rows_of(captures.select("record_id", "refers_to", "payload")) == [
+        ("<again>", "<chunked>", b"hello\r\n\r\n world"),
+        ("<chunked>", None, b"hello\r\n\r\n world"),
+        ("<joined>", None, b"<p>plain</p>"),
+        ("<lost>", None, None),
+        ("<unfinished>", None, unfinished),
+    ]
+
+
+def test_an_unfinished_download_fails_unless_it_is_salvaged(spark, tmp_path):
+    members = [gzip.compress(record("resource", str(n), random.Random(n).randbytes(3000))) for n in range(100)]
+    (tmp_path / "1.warc.gz").write_bytes(b"".join(members)[:-1000])
+    with pytest.raises(Exception, match="1.warc.gz"):
+        read_records(spark, str(tmp_path)).collect()
+    salvaged = read_records(spark, str(tmp_path), salvage=True).collect()
+    assert Counter(row.problem for row in salvaged) == {None: 99, "cut off": 1}

@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import join_summary, text_of
+from tillhouse.llm.frames import join_summary, text_of, unused_name
 from tillhouse.llm.warc_files import header_lines, warc_record, write_records
 from tillhouse.llm.workspace import Workspace
 from tillhouse.operators.lookups import split_by_keys
@@ -76,7 +76,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def resolve_revisits(captures: DataFrame, *carried: str) -> DataFrame:
     """Give each revisit the payload columns of the response it refers to, and its ``carried`` columns as ``original``.
 
-    All of these are null for a revisit whose response is missing. ``original`` is null for any other capture.
+    A revisit need not name its response. If the captures have their ``stated_digest``, such a one refers to the least
+    record id that states the same. The new values are null for a revisit whose response is missing, and ``original``
+    is null for any other capture.
     """
     captures = Workspace(captures.sparkSession).stage(captures.drop("original"))
     is_revisit = F.col("record_type") == "revisit"
@@ -84,7 +86,10 @@ def resolve_revisits(captures: DataFrame, *carried: str) -> DataFrame:
     original = F.struct("record_id", *carried).alias("original")
     responses = captures.where(~is_revisit).select(F.col("record_id").alias("refers_to"), *content, original)
     responses = responses.dropDuplicates(["refers_to"])
-    revisits = join_summary(captures.where(is_revisit).drop(*content), responses, "refers_to", "left")
+    revisits = captures.where(is_revisit).drop(*content)
+    if "stated_digest" in captures.columns:
+        revisits = _linked_by_digest(revisits, captures.where(~is_revisit))
+    revisits = join_summary(revisits, responses, "refers_to", "left")
     return captures.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
@@ -93,6 +98,13 @@ def page_id_of(metadata: Column) -> Column:
     return F.get(metadata, 0)["fields"]["page-id"].try_cast("long")
 
 
+def _linked_by_digest(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    holder = unused_name()
+    holders = responses.groupBy("stated_digest").agg(F.min("record_id").alias(holder))
+    linked = join_summary(revisits, holders, "stated_digest", "left")
+    return linked.withColumn("refers_to", F.coalesce("refers_to", holder)).drop(holder)
+
+
 def _transaction(archive: str, captured_at: str) -> Column:
     """The three records of a capture, which is a revisit if it has the ``first`` row of its payload."""
     is_revisit, uri = F.col("first").isNotNull(), F.col("uri")

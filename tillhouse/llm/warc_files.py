@@ -31,6 +31,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _VERSION = b"WARC/1."
 _FIELD = re.compile(r"^([^\s:]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 _FOLD = re.compile(r"\r?\n[ \t]+")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def header_lines(fields: Mapping[str, Column]) -> Column:
@@ -60,14 +61,17 @@ def write_records(rows: DataFrame, records: Column, folder: str, level: int = 1)
                 raise OSError(f"could not name {folder}/{name} as an archive")
 
 
-def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, path: str, payloads: bool = True, salvage: bool = False) -> DataFrame:
     """A row of ``RECORD`` for each record of the ``.warc.gz`` files at ``path``.
 
-    Of an HTTP message, ``start_line`` and ``fields`` are its head and the payload is its body. ``fields`` also holds a
-    block of named fields; names are in lower case, and values of one name are joined by commas. ``payload_digest`` is
-    computed, as base32 SHA-1, and ``offset`` counts uncompressed bytes. Without ``payloads`` that column is null.
+    Of an HTTP message, ``start_line`` and ``fields`` are its head and the payload is its body, with any chunks joined.
+    ``fields`` also holds a block of named fields; names are in lower case, and values of one name are joined by commas.
+    ``payload_digest`` is computed, as base32 SHA-1, and ``offset`` counts uncompressed bytes. Without ``payloads`` that
+    column is null.
 
-    Damaged bytes give a row that has only its place and a ``problem``, and reading goes on with the next record.
+    Damaged bytes give a row that has only its place and a ``problem``, and reading goes on with the next record. Broken
+    compression, as in an unfinished download, fails the read. With ``salvage`` such a file gives the records before the
+    break instead, but so does one whose storage fails, and only the executor's log is sure to tell.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD))
 
@@ -85,7 +89,8 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
         yield pa.RecordBatch.from_pylist(stream.close(), schema)
 
     # Spark never splits a gzip file, so its pieces between blank lines reach one task, in order.
-    pieces = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
+    reader = spark.read.option("ignoreCorruptFiles", salvage)
+    pieces = reader.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
     piece = F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE))
     return pieces.select(F.col("_metadata.file_path").alias("file"), piece.alias("piece")).mapInArrow(parse, RECORD)
 
@@ -156,6 +161,8 @@ class _RecordStream:
             head, _, block = block.partition(_BLANK_LINE)
             first_line, _, head = head.partition(b"\r\n")
             start_line, fields = first_line.decode(errors="replace"), _fields(head)
+            if fields.get("transfer-encoding", "").lower().endswith("chunked"):
+                block = _unchunked(block)
         elif content_type.startswith("application/warc-fields"):
             fields = _fields(block)
         return {
@@ -176,6 +183,20 @@ class _RecordStream:
         }
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The chunks of a body, joined. Any other body stays as it is: some crawlers join them but keep the field."""
+    chunks, position = [], 0
+    while size := _CHUNK_SIZE.match(body, position):
+        start, end = size.end(), size.end() + int(size[1], 16)
+        if start == end:
+            return b"".join(chunks)
+        if not body.startswith(b"\r\n", end):
+            break
+        chunks.append(body[start:end])
+        position = end + 2
+    return body
+
+
 def _fields(lines: bytes | bytearray) -> dict[str, str]:
     fields = {}
     for name, value in _FIELD.findall(_FOLD.sub(" ", lines.decode(errors="replace"))):
