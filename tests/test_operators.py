@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of
 from tillhouse.operators import graph, itemsets, lookups
 from tillhouse.operators.dedup import least_per_key, mark_duplicates, row_digest
-from tillhouse.operators.ordering import earlier_maximum, in_slices, numbered, running_sums, with_predecessor
+from tillhouse.operators.ordering import (
+    earlier_maximum,
+    in_slices,
+    numbered,
+    running_sums,
+    top_per_group,
+    with_predecessor,
+)
 from tillhouse.operators.quantiles import exact_percentiles
 from tillhouse.operators.rollup import rollup
 from tillhouse.operators.skew import hot_keys
@@ -74,6 +81,14 @@ def test_percentiles_are_exact_over_the_whole_range(spark):
     assert Counter(rows_of(exact_percentiles(frame(spark, rows), "key", "value", percents))) == Counter(expected)
 
 
+@pytest.mark.parametrize("count, first_step", [(1000, "1000, Partial"), (1001, "SPARK_PARTITION_ID")])
+def test_a_hot_group_is_thinned_before_it_is_ranked_under_any_limit(spark, count, first_step):
+    rows = spark.range(9000, numPartitions=3).select((F.col("id") >= 10).alias("is_hot"), "id")
+    top = top_per_group(rows, ["is_hot"], ["id"], count, "rank")
+    assert first_step in plan_of(top)
+    assert rows_of(top) == [(False, n, n + 1) for n in range(10)] + [(True, n + 10, n + 1) for n in range(count)]
+
+
 def test_running_figures_carry_over_blocks(spark, scratch):
     values = random.Random(1).choices(range(-50, 50), k=300)
     rows = spark.createDataFrame(list(enumerate(values)), "place long, value long")

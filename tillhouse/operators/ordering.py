@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import Scratch
 
+_GREATEST_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every input partition before the shuffle, so however large a group is, its
-    task receives at most ``count`` rows from each.
+    However large a group is, its task receives at most ``count`` rows from each input partition. Spark applies
+    a small limit before the shuffle. Under a larger one, the rows of each partition first compete among themselves.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+
+    def first_among(candidates: DataFrame, *subgroup: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group, *subgroup).orderBy(*order))
+        return candidates.withColumn(rank, place).where(F.col(rank) <= count)
+
+    if count > int(rows.sparkSession.conf.get(_GREATEST_EARLY_LIMIT)):
+        rows = first_among(rows.withColumn("_split", F.spark_partition_id()), "_split").drop("_split")
+    return first_among(rows)
 
 
 def in_slices(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
