@@ -24,7 +24,6 @@ MISS_COST = 2.0
 
 _HELD_OUT_EVERY = 4
 _SCORED_AT_ONCE = 8192
-_PROSE_CHARS = 1000
 _SPAN = "struct<kind: string, start: int, end: int, base: boolean, probability: double>"
 
 
@@ -55,12 +54,20 @@ def fit_pii_model(examples: Iterable[tuple[str, Iterable[Span]]], miss_cost: flo
 
 
 def train_pii_model(
-    docs: DataFrame, examples: int = 6000, prose_docs: int = 200, seed: int = 0, text_column: str = "text"
+    docs: DataFrame,
+    examples: int = 6000,
+    prose_docs: int = 200,
+    prose_chars: int = 1000,
+    seed: int = 0,
+    text_column: str = "text",
 ) -> PiiModel:
-    """Fit on ``examples`` made-up cases, planted among words of at most ``prose_docs`` texts that the seed draws."""
+    """Fit on ``examples`` made-up cases, planted among words of the corpus.
+
+    Those words are a bounded sample: the first ``prose_chars`` characters of at most ``prose_docs`` seeded texts.
+    """
     text = text_of(text_column)
     draw = F.pmod(F.xxhash64(F.lit(seed), text), F.lit(max(docs.count(), 1)))
-    drawn = docs.where(draw < prose_docs).select(F.substring(text, 1, _PROSE_CHARS).alias("prose")).distinct()
+    drawn = docs.where(draw < prose_docs).select(F.substring(text, 1, prose_chars).alias("prose")).distinct()
     prose = [row.prose for row in drawn.orderBy(F.xxhash64("prose")).take(prose_docs)]
     return fit_pii_model(planted_examples(prose, examples, seed))
 
