@@ -29,9 +29,13 @@ def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFram
 
     Each attempt writes a new subfolder, so what a failed one left is neither read nor overwritten.
     """
-    for name in sorted(folders.child_names(spark, folder)):
-        if folders.exists(spark, f"{folder}/{name}/_SUCCESS"):
-            return spark.read.parquet(f"{folder}/{name}")
-    attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
-    compute().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
+    if not (attempt := completed_attempt(spark, folder)):
+        attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
+        compute().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
     return spark.read.parquet(attempt)
+
+
+def completed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The Parquet folder in which :func:`stored_once` has left its table, if it has."""
+    attempts = (f"{folder}/{name}" for name in sorted(folders.child_names(spark, folder)))
+    return next((attempt for attempt in attempts if folders.exists(spark, f"{attempt}/_SUCCESS")), None)
