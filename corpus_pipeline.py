@@ -1,9 +1,12 @@
 """From raw documents to a tokenised training mix.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Every stage reads whole texts
+of any length, and gives an empty table for an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,8 @@ from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.pii import redact_personal_data, train_pii_model
 from tillhouse.llm.queries import BYTE_VOCABULARY, MIX, read_corpus_table
 from tillhouse.llm.vocabularies import vocabulary_file
-from tillhouse.llm.workspace import stored_once
+from tillhouse.llm.workspace import completed_attempt, stored_once
+from tillhouse.session import build_session, local_settings
 from tillhouse.sources.scratch import Scratch
 
 # The share of a document's words that must be in one language.
@@ -25,7 +29,10 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or a main language. If no document has a ``lang``, only the former go."""
+    """Drop documents without a letter or a main language. If no document has a ``lang``, only the former go.
+
+    A null or empty text has no letter. Only the text decides, so a null ``lang`` or a repeated row is no reason to go.
+    """
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(text_of("text").rlike(r"\p{L}"))
@@ -34,12 +41,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    Null ids come last, and of repeated rows one stays. Null and empty texts are copies of nothing, so they all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and correct ``n_chars`` where a text has changed."""
+    """Replace personal data by the name of its kind, and correct ``n_chars`` where a text has changed.
+
+    Every row stays, repeated ones too. A text without personal data, null or empty included, is unchanged.
+    """
     found = redact_personal_data(_with_doc(docs, "text"), train_pii_model(docs))
     doc = F.col("doc").withField("text", F.col("redacted_text"))
     if "n_chars" in docs.columns:
@@ -49,12 +62,18 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its target share."""
+    """Leave out or repeat documents until each source has its target share.
+
+    Repeats keep their document's id. Null is a source like any other, and a text without words is left out.
+    """
     return repeat_documents(mix_sources(_with_doc(docs, "doc_id", "text", "source"), **MIX)).select("doc.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``n_tokens``, ``token_ids``, and ``round_trip``: whether the ids decode to the text."""
+    """Add ``n_tokens``, ``token_ids``, and ``round_trip``: whether the ids decode to the text.
+
+    These replace any columns of their names. Every row stays, and a null or empty text has no tokens.
+    """
     encoded = encode_texts(_with_doc(docs, "text"), BytePairCode(vocabulary_file(BYTE_VOCABULARY)), decoded=True)
     doc = F.col("doc").withField("n_tokens", F.col("n_tokens")).withField("token_ids", F.col("token_ids"))
     doc = doc.withField("round_trip", F.col("decoded") == text_of("text").cast("binary"))
@@ -83,6 +102,24 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage with its number of documents and its Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages of this corpus")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not where spark-submit says")
+    args = parser.parse_args(argv)
+    spark = build_session("tillhouse corpus", local_settings(args.local) if args.local else None)
+    run(spark, args.data, output=args.output)
+    for name, _ in STAGES:
+        folder = completed_attempt(spark, f"{args.output}/{name}")
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
 def _with_doc(docs: DataFrame, *columns: str) -> DataFrame:
     """These columns, and the whole row as the struct ``doc``, where no result of an operator can replace a column."""
     return docs.select(*columns, F.struct("*").alias("doc"))
+
+
+if __name__ == "__main__":
+    main()
