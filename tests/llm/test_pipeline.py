@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,14 @@ def test_a_failed_run_goes_on_after_its_last_completed_stage(spark, stored, outp
     assert rows_of(resumed) == rows_of(corpus_pipeline.run(spark, tables))
 
 
+def test_the_command_names_a_plain_table_for_each_stage(spark, tmp_path, output, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    pq.write_table(documents([(1, "words", None), (2, "123", None)]), tmp_path / "documents.parquet")
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", output])
+    name, count, folder = capsys.readouterr().out.strip().split("\t")
+    assert (name, count, pq.read_table(folder)["doc_id"].to_pylist()) == ("language_id", "1", [1])
+
+
 def test_an_empty_corpus_passes_through(spark, stored):
     result = corpus_pipeline.run(spark, {"documents": stored(DOCUMENTS.empty_table())})
     assert result.columns == [*DOCUMENTS.names, "n_tokens", "token_ids", "round_trip"] and result.isEmpty()
