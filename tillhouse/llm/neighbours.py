@@ -36,9 +36,6 @@ BLOCK_QUERIES = 1024
 SAMPLE_ROWS = 200_000
 _MAX_TOP_DEPTH = 14
 
-# The norms of this many rings span a factor of two.
-_RINGS_PER_OCTAVE = 3
-
 _FOUND = "query_id long, ids array<long>, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
@@ -159,14 +156,13 @@ class _Ring(NamedTuple):
 
 
 class _Shard:
-    """The points of one task, with the lower part of the tree built for each ring."""
+    """The points of one task, with the lower part of the tree built for each ring, a halving of the norm."""
 
     def __init__(self, space: _Space, points: pa.Table):
         self._space, self._vectors = space, _matrix(points["vector"].combine_chunks())
         self._least_id = pc.list_element(points["ids"], 0).to_numpy()
         projections, norms = space.project(self._vectors)
-        octaves = np.log2(norms)
-        ring = np.floor(_RINGS_PER_OCTAVE * (octaves.max() - octaves))
+        ring = np.floor(np.log2(norms.max() / norms))
         rings = (np.flatnonzero(ring == number) for number in np.unique(ring))
         self._rings = [_Ring(own, (norms[own].min(), norms[own].max()), KdTree(projections[own])) for own in rings]
         # Single precision, with a bound on its rounding error, rules out most points at half the memory traffic.
