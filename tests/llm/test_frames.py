@@ -4,7 +4,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.support import plan_of
-from tillhouse.llm.frames import join_summary, slices, text_of, with_computed
+from tillhouse.llm.frames import join_summary, map_slices, slices, text_of, with_computed
+
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def test_slices_hold_every_value_once_and_stay_small():
@@ -29,3 +31,26 @@ def test_bytes_that_are_no_utf8_reach_a_task_as_replacement_characters(spark):
     rows = spark.range(1).select(F.lit(b"a\xff\x80b").cast("string").alias("text"))
     seen = with_computed(rows, lambda texts: {"seen": texts.to_pylist()}, "seen string", text_of("text"))
     assert seen.select("seen").first().seen == "a\ufffd\ufffdb"
+
+
+def test_a_task_holds_one_slice_of_long_texts_at_a_time(spark):
+    size = 3 << 20
+    rows = spark.range(0, 3000, 1, 1).select("id", F.rpad(F.col("id").cast("string"), 5000, " ").alias("text"))
+
+    def held(texts):
+        return {"seen": list(map(int, texts.to_pylist())), "held": [texts.get_total_buffer_size()] * len(texts)}
+
+    for compute in (
+        lambda: with_computed(rows, held, "seen long, held long", F.col("text"), slice_size=size).where("seen = id"),
+        lambda: map_slices(rows, lambda batch: held(batch["text"]), "seen long, held long", "text", size),
+    ):
+        spark.conf.unset(BATCH_LIMIT)
+        seen, sizes = zip(*compute().select("seen", "held").collect())
+        assert list(seen) == list(range(3000))
+        assert size / 2 < max(sizes) <= size
+
+
+def test_a_session_keeps_its_own_batch_limit(spark, settings):
+    settings({BATCH_LIMIT: "12345"})
+    with_computed(spark.range(1), lambda texts: {"seen": texts}, "seen string", text_of("id"))
+    assert spark.conf.get(BATCH_LIMIT) == "12345"

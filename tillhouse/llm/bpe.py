@@ -26,7 +26,6 @@ from tillhouse.llm.pre_tokens import character_classes, pre_token_borders
 LEAF_BYTES = 256
 LEAF_TOKENS = 4096
 
-_SLICE_BYTES = 4 << 20
 _NO_TOKEN = np.iinfo(np.int32).max
 
 
@@ -198,7 +197,7 @@ def encode_texts(
         return columns | ({"decoded": code.decode(ids)} if decoded else {})
 
     schema = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}{', decoded binary' if decoded else ''}"
-    return with_computed(docs, encode, schema, text_of(text_column), slice_size=_SLICE_BYTES)
+    return with_computed(docs, encode, schema, text_of(text_column))
 
 
 def decode_ids(rows: DataFrame, code: BytePairCode, ids_column: str = "token_ids") -> DataFrame:

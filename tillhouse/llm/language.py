@@ -16,7 +16,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 # Bytes of text in a slice, times the number of languages, which the work arrays grow with.
-_SLICE_BUDGET = 12 << 20
+_SLICE_BUDGET = 6 << 20
 
 _RESULT = "lang_pred string, score double, lang_spans array<struct<start: int, end: int, lang: string>>"
 
