@@ -4,7 +4,9 @@ import datetime as dt
 import json
 import math
 import os
+import uuid
 from collections import Counter
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from decimal import Decimal
 from io import StringIO
@@ -13,7 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.schemas import TABLES
@@ -114,3 +116,18 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The bytes and the rows that the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, status = context.statusTracker(), context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [status.statusStore().lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return sum(stage.shuffleWriteBytes() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import day_start
 from tillhouse.operators.lookups import narrow_to_keys, near_keys
 from tillhouse.plans.catalogue import ATTRIBUTES, check_changes
-from tillhouse.plans.facts import accepted_facts, as_facts, improving_facts, kept_lines, rejected, with_reject_reason
+from tillhouse.plans.facts import (
+    accepted_facts,
+    as_facts,
+    improving_facts,
+    kept_lines_by_sale,
+    rejected,
+    with_reject_reason,
+)
 from tillhouse.schemas import FACT_KEY, LINE_KEY, REJECTED_LINE, SILVER
 from tillhouse.sources import folders
 from tillhouse.sources.batches import BatchTable, SnapshotTable
@@ -56,7 +63,7 @@ def fact_sales_restate(
     candidates = silver.where((sold >= start) & (sold < end))
     count = candidates.count()
     earlier = narrow_to_keys(silver.where(sold < start).select(*LINE_KEY, sold), candidates, LINE_KEY, count)
-    kept = kept_lines(candidates.unionByName(earlier, allowMissingColumns=True)).where(sold >= start)
+    kept = kept_lines_by_sale(candidates.unionByName(earlier, allowMissingColumns=True)).where(sold >= start)
 
     outside = warehouse.read("fact_sales").where(F.col("date_key").isNull() | ~in_period)
     with Scratch(spark) as scratch:

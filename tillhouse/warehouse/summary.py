@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_or_zero
 from tillhouse.operators.lookups import look_up, narrow_to_keys, rows_missing_from
-from tillhouse.plans.facts import accepted_facts, kept_lines, with_reject_reason
+from tillhouse.plans.facts import accepted_facts, kept_lines_by_sale, matching_by_sale, with_reject_reason
 from tillhouse.schemas import COUNTED_LINE, FACT_KEY, LONG, TOTAL, record
 from tillhouse.sources.batches import SEED, BatchTable, UpsertTable
 from tillhouse.sources.scratch import Scratch, output_folder
@@ -35,8 +35,8 @@ def daily_store_summary_merge(spark: SparkSession, tables: Tables, *, output: st
 
     load = summary.next_number()
     counted = merged.read(before=load)
-    valid = accepted_facts(with_reject_reason(kept_lines(silver), stores, products)).select(*COUNTED_LINE.names)
-    with Scratch(spark) as scratch:
+    valid = accepted_facts(with_reject_reason(kept_lines_by_sale(silver), stores, products)).select(*COUNTED_LINE.names)
+    with Scratch(spark) as scratch, matching_by_sale(spark):
         new = rows_missing_from(valid, loaded_keys(facts, silver, silver.count()), FACT_KEY)
         if not first_run:
             new, count = scratch.stage_counted(new.unionByName(_facts_of_unsettled_days(facts, counted, scratch)))
