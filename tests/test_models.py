@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, rows_of, run_sql, sample_tables
+from tests.support import add_file, assert_matches_sql, rows_of, run_sql, sample_tables
 from tillhouse.definitions import definition
 from tillhouse.models import recommendations
 from tillhouse.models.churn import customer_churn_scores
@@ -174,6 +174,26 @@ def test_the_products_scored_for_a_customer_do_not_grow_with_the_catalogue(spark
         assert [20 <= count <= 80 for _, count in rows_of(scored)] == [True] * 50
 
 
+@pytest.mark.parametrize("purchases_per_block, product_blocks", [(None, 8), (4000, 10)])
+def test_more_tasks_do_not_mean_more_copies_of_a_customers_tastes(
+    spark, shop, settings, monkeypatch, purchases_per_block, product_blocks
+):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    add_file(shop, "dim_date", [(year, dt.date(year, 1, 1), None, None, year) for year in (2024, 2025)])
+    facts = [(str(n), 2024 if n else 2025, 1, n % 100, f"card-{n}", 1, None, None) for n in range(40_001)]
+    add_file(shop, "fact_sales", facts)
+    if purchases_per_block:
+        monkeypatch.setattr(recommendations, "_PURCHASES_PER_BLOCK", purchases_per_block)
+
+    def stop_at_training(model, _):
+        raise InterruptedError(model.getNumUserBlocks(), model.getNumItemBlocks())
+
+    monkeypatch.setattr(recommendations.ALS, "fit", stop_at_training)
+    with pytest.raises(InterruptedError) as stopped:
+        recommendations.product_recommendations(spark, shop)
+    assert stopped.value.args == (32, product_blocks)
+
+
 def test_anchor_scores_solve_the_page_rank_equations(spark, odd_tables):
     pairs = f"SELECT product_a, product_b, basket_count FROM ({definition('product_pairs')}) WHERE basket_count >= 2"
     edges = rows_of(run_sql(pairs, odd_tables))
